@@ -1,0 +1,27 @@
+"""Intermediate results that plans in several modules start from."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from firmlake.operators.deals import deal_events, features_at_opening, fold_deals
+from firmlake.operators.intent import score_companies
+from firmlake.sources.tables import read_tables
+
+SCORING_TABLES = ("companies", "activities", "headcounts")
+
+
+def scored_companies(spark: SparkSession, tables: str, as_of: date) -> DataFrame:
+    """The company master with each company's features and scores on a day."""
+    return score_companies(*read_tables(spark, tables, *SCORING_TABLES), as_of)
+
+
+def current_deals(spark: SparkSession, tables: str) -> DataFrame:
+    """Every deal as its webhooks leave it."""
+    crm_events, companies = read_tables(spark, tables, "crm_events", "companies")
+    return fold_deals(deal_events(crm_events), companies)
+
+
+def featured_deals(spark: SparkSession, tables: str) -> DataFrame:
+    """The deals that are linked to a company, with its features from the day before each opened."""
+    return features_at_opening(current_deals(spark, tables), *read_tables(spark, tables, "activities", "headcounts"))
