@@ -9,7 +9,7 @@ from firmlake.jobs import crm as jobs
 from firmlake.jobs.delivery import Channel, drill_channel
 from firmlake.operators import deals, leads
 from firmlake.plans import AS_OF
-from firmlake.plans.inputs import scored_companies
+from firmlake.plans._inputs import scored_companies
 from firmlake.sources.lake import open_lake
 from firmlake.sources.tables import read_table, read_tables
 

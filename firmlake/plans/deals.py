@@ -10,7 +10,7 @@ from firmlake.functions.times import midnight
 from firmlake.jobs import crm, features
 from firmlake.operators import deals
 from firmlake.plans import AS_OF
-from firmlake.plans.inputs import current_deals, featured_deals, scored_companies
+from firmlake.plans._inputs import current_deals, featured_deals, scored_companies
 from firmlake.sources.lake import open_lake
 from firmlake.sources.tables import read_tables
 

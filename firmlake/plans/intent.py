@@ -8,7 +8,7 @@ from firmlake.functions.times import end_of
 from firmlake.jobs import features as jobs
 from firmlake.operators import intent, prospects
 from firmlake.plans import AS_OF
-from firmlake.plans.inputs import SCORING_TABLES, scored_companies
+from firmlake.plans._inputs import SCORING_TABLES, scored_companies
 from firmlake.sources.lake import open_lake
 from firmlake.sources.tables import read_table, read_tables
 

@@ -11,7 +11,7 @@ from firmlake.jobs import features as jobs
 from firmlake.operators import embedding, models, research, vectors
 from firmlake.operators.deals import ACCOUNT_COLUMNS
 from firmlake.plans import AS_OF
-from firmlake.plans.inputs import current_deals
+from firmlake.plans._inputs import current_deals
 from firmlake.sources.lake import open_lake
 from firmlake.sources.tables import read_table, read_tables
 
