@@ -33,18 +33,18 @@ def is_json(text: Column) -> Column:
     return F.slice(elements, 2, 2).eqNullSafe(F.array(seal))
 
 
+def is_json_object(text: Column) -> Column:
+    """True if the text is exactly one well-formed JSON object."""
+    return text.rlike(r"\A\s*\{") & is_json(text)
+
+
 def parse_object(text: Column, names: Sequence[str]) -> Column:
     """Parse the named top-level members of a JSON object; null if the text is anything else.
 
     Select the result as a column and read it with the ``*_member`` functions. Of repeated members the
     last counts.
     """
-
-    def members(data_type: str) -> Column:
-        return F.from_json(text, ", ".join(f"`{name}` {data_type}" for name in names), STRICT)
-
-    parsed = F.struct(members("string").alias("text"), members("variant").alias("value"))
-    return F.when(text.rlike(r"\A\s*\{") & is_json(text), parsed)
+    return F.when(is_json_object(text), _members(text, names))
 
 
 def any_member(parsed: Column, name: str) -> Column:
@@ -76,5 +76,20 @@ def strings_member(parsed: Column, name: str) -> Column:
     return F.filter(elements, _is_string).cast("array<string>")
 
 
+def object_member(parsed: Column, name: str, names: Sequence[str]) -> Column:
+    """Like ``parse_object``, for a member that is itself an object."""
+    text = any_member(parsed, name)
+    return F.when(text.startswith("{") & ~_is_string(parsed["value"][name]), _members(text, names))
+
+
+def _members(text: Column, names: Sequence[str]) -> Column:
+    """Each member twice: as text, which keeps a number's spelling, and as a variant, which keeps its type."""
+
+    def read_as(data_type: str) -> Column:
+        return F.from_json(text, ", ".join(f"`{name}` {data_type}" for name in names), STRICT)
+
+    return F.struct(read_as("string").alias("text"), read_as("variant").alias("value"))
+
+
 def _is_string(value: Column) -> Column:
     return F.schema_of_variant(value).eqNullSafe("STRING")

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from firmlake.functions.text import is_filled, nfkc
 
-# Hiragana, katakana, common kanji, and full-width and half-width forms.
-JAPANESE = r"[\u3040-\u309F\u30A0-\u30FF\u4E00-\u9FFF\uFF00-\uFFEF]"
+# Hiragana and katakana, common kanji, and full-width and half-width forms.
+JAPANESE = r"[\x{3040}-\x{30FF}\x{4E00}-\x{9FFF}\x{FF00}-\x{FFEF}]"
 # Letters up to the end of Latin Extended-B.
-LATIN = r"[\u0000-\u024F&&\p{L}]"
+LATIN = r"[A-\x{24F}&&\p{L}]"
 # What UTF-8 continuation bytes look like when they are read as Latin-1.
-STRAY_BYTE = r"[\u0080-\u00BF]"
+STRAY_BYTE = r"[\x80-\xBF]"
 REPLACEMENT_CHARACTER = "\ufffd"
 
 # Stray bytes signal damage from this many, when they also exceed this share of the text.
@@ -48,10 +48,9 @@ def is_garbled(text: Column) -> Column:
     folded = nfkc(text)
     strays = F.regexp_count(folded, F.lit(STRAY_BYTE))
     dense = F.when(strays >= MIN_STRAY_BYTES, strays / F.length(folded) > MAX_STRAY_SHARE)
-    # Plain ASCII, kana and kanji never fold to a stray byte, which spares most texts the folding.
-    unusual = text.rlike(r"[^\u0000-\u007F\u3000-\u30FF\u4E00-\u9FFF\uFF00-\uFFDF]")
-    verdict = F.when(text.contains(REPLACEMENT_CHARACTER), True).when(unusual, dense)
-    return F.coalesce(verdict, F.lit(False))
+    verdict = text.contains(REPLACEMENT_CHARACTER) | dense
+    # Nothing outside these ranges can show damage even after folding, which spares most texts the test.
+    return F.coalesce(F.when(text.rlike(r"[\x80-\x{2FFF}\x{FFE0}-\x{FFFD}]"), verdict), F.lit(False))
 
 
 def is_publishable(text: Column) -> Column:
@@ -76,5 +75,5 @@ def language_errors(text: Column, require_japanese: bool = True) -> Column:
 
 def undo_latin1(text: Column) -> Column:
     """The original of a UTF-8 text that was read as Latin-1; null if it cannot have arisen that way."""
-    only_bytes = ~text.rlike(r"[^\u0000-\u00FF]")
+    only_bytes = text.rlike(r"\A[\x00-\xFF]*+\z")
     return F.try_validate_utf8(F.encode(F.when(only_bytes, text), "ISO-8859-1").cast("string"))

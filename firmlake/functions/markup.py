@@ -6,23 +6,25 @@ linear pass over the tags does, without building a tree, and it accepts any byte
 
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from html.entities import html5
 from typing import NamedTuple
 
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
-_MARKUP = re.compile(
-    r"""<(?:(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)(>?)"""
-    r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)|\Z",
-    _FLAGS,
-)
+# A tag, which takes the plain text of a script or the like along, or else a comment or declaration.
+_MARKUP = r"""
+    <(?:(?P<closing>%s)(?P<tag>(?P<plain>(?<=<)(?:script|style|textarea|title))(?![^\s/>])|[a-z][^\s/>]*+)
+        (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)(?P<complete>>?)
+        (?(plain)(?P<text>.*?)(?=</(?P=plain)[\s/>]|\Z))
+    |!--(?:-?>|.*?(?:--!?>|\Z))|(?:[!?]|/(?=[^a-z]))[^>]*+>?)"""
+_ANY_MARKUP = re.compile(_MARKUP % "/?" + r"|\Z", _FLAGS | re.VERBOSE)
+_OPENING_MARKUP = re.compile(_MARKUP % "", _FLAGS | re.VERBOSE)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
+_CLASS = re.compile(r"\S+", _FLAGS)
 _ENTITY = re.compile(r"&(#\d{1,20}(?!\d);?|#x[\da-f]+;?|[a-z\d]+[;=]?)", _FLAGS)
 _SELECTOR = re.compile(r"([\w-]+)?(?:\.([\w-]+))?(?:\[([\w-]+)\])?")
 
-# HTML elements that hold plain text up to their end tag, and those that hold nothing.
-_TEXT_END = {tag: re.compile(rf"</{tag}[\s/>]|\Z", _FLAGS) for tag in ("script", "style", "textarea", "title")}
+# HTML elements that hold nothing.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # HTML elements whose end tag is optional, with the start tags that end them.
 _ENDED_BY = {
@@ -59,51 +61,50 @@ def decode_page(body: bytes, charset: str | None) -> str:
 
 
 def select(page: str, selectors: Sequence[Selector]) -> Iterator[tuple[int, str]]:
-    """Yield (position of the selector, value) for everything selected, in document order."""
-    open_tags: list[tuple[str, Sequence[int]]] = [("", ())]
-    depth: Counter[str] = Counter()
-    for text, closing, tag, attributes in _tags(page):
-        if text:
-            for index in open_tags[-1][1]:
-                yield index, _ENTITY.sub(lambda entity: html.unescape(entity[0]), text)
-        if closing:
-            outer_depth = depth[tag] - 1
-            while depth[tag] > outer_depth >= 0:
-                depth[open_tags.pop()[0]] -= 1
-        elif tag:
-            while tag in _ENDED_BY.get(open_tags[-1][0], ()):
-                depth[open_tags.pop()[0]] -= 1
-            text_wanted = []
-            for index, (wanted_tag, css_class, attribute) in enumerate(selectors):
-                if css_class in attributes and wanted_tag in ("", tag) and attribute in attributes.lower():
-                    values = _attribute_values(attributes)
-                    if css_class and css_class not in re.split(r"[ \t\n\f\r]", values.get("class", "")):
-                        continue
-                    if not attribute:
-                        text_wanted.append(index)
-                    elif attribute in values:
-                        yield index, _ENTITY.sub(_attribute_entity, values[attribute])
-            if tag not in _VOID:
-                open_tags.append((tag, text_wanted))
-                depth[tag] += 1
-
-
-def _tags(page: str) -> Iterator[tuple[str, str, str, str]]:
-    """Yield (text before, "/" if closing, tag, attribute text); comments and the page's end have no tag."""
-    text_start = position = 0
-    while text_start < len(page):
-        found = _MARKUP.search(page, position)
-        closing, tag, attributes, complete = found.groups("")
-        tag = tag.lower() if complete else ""
-        yield page[text_start : found.start()], closing, tag, attributes
-        text_start = position = found.end()
-        if tag in _TEXT_END and not closing:
-            position = _TEXT_END[tag].search(page, position).start()
-
-
-def _attribute_values(attributes: str) -> dict[str, str]:
-    """Attributes by lower-case name; of repeated ones the first counts."""
-    return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attributes))}
+    """Yield (position of the selector, value) for each selected attribute or first direct text, in page order.
+
+    Nesting is followed only from a selected element to its text; elsewhere only start tags are looked at.
+    """
+    telltale = re.compile("|".join(each.css_class or each.attribute or each.tag for each in selectors), _FLAGS)
+    open_tags: list[tuple[str, list[int]]] = []
+    position = 0
+    while position < len(page) and (found := (_ANY_MARKUP if open_tags else _OPENING_MARKUP).search(page, position)):
+        if open_tags and found.start() > position:
+            yield from _hand_out(page[position : found.start()], open_tags[-1][1])
+            if not open_tags[0][1]:
+                open_tags.clear()
+        position = found.end()
+        if not (open_tags or telltale.search(found[0])) or not found["complete"]:
+            continue
+        tag = found["tag"].lower()
+        if found["closing"]:
+            # An end tag that matches no open element closes an ancestor, and with it all of them.
+            while tag not in _VOID and open_tags and open_tags.pop()[0] != tag:
+                pass
+            continue
+        while open_tags and tag in _ENDED_BY.get(open_tags[-1][0], ()):
+            open_tags.pop()
+
+        # Of repeated attributes the first counts.
+        values = {name.lower(): a or b or c for name, a, b, c in reversed(_ATTRIBUTE.findall(found["attributes"]))}
+        classes = ["", *_CLASS.findall(values.get("class", ""))]
+        waiting = []
+        for index, (wanted_tag, css_class, attribute) in enumerate(selectors):
+            if css_class in classes and wanted_tag in ("", tag):
+                if not attribute:
+                    waiting.append(index)
+                elif attribute in values:
+                    yield index, _ENTITY.sub(_attribute_entity, values[attribute])
+        if found["text"]:
+            yield from _hand_out(found["text"], waiting)
+        if (waiting or open_tags) and tag not in _VOID:
+            open_tags.append((tag, waiting))
+
+
+def _hand_out(text: str, waiting: list[int]) -> Iterator[tuple[int, str]]:
+    """Give a text to the selectors that wait for one, which ends their wait."""
+    while waiting:
+        yield waiting.pop(0), _ENTITY.sub(lambda entity: html.unescape(entity[0]), text)
 
 
 def _attribute_entity(entity: re.Match) -> str:

@@ -1,5 +1,6 @@
 """UTC calendar arithmetic on epoch offsets, so that the session time zone never matters."""
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -34,6 +35,12 @@ def utc_day(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / (DAY // SECOND)).cast("int"))
 
 
+def is_one_of(column: str, days: Iterable[date]) -> Column:
+    """Like ``isin`` for a date column, but built in one call to the JVM rather than several per day."""
+    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"`{column}` IN ({literals})" if literals else "false")
+
+
 def utc_hour(instant: Column) -> Column:
     """The UTC hour of an instant, as two digits."""
     return F.lpad(F.floor(F.pmod(F.unix_micros(instant), F.lit(DAY)) / HOUR).cast("string"), 2, "0")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.operators.delivery import Delivery, Receiver, RetryPolicy, as_messages, attempt_delivery
-from firmlake.sources.lake import KeyedTable
+from firmlake.sources.lake import KeyedTable, without_keys
 
 DEAD_LETTERS = "delivery_key string, payload string, error string, attempts int"
 OUTCOMES = f"{DEAD_LETTERS}, status string, nominal_delay_s double, delay_s double"
@@ -32,8 +32,8 @@ class Channel:
 
     def deliver(self, records: DataFrame, key: str) -> int:
         """Send the records whose ``key`` has no outcome yet. Returns the number of dead letters now waiting."""
-        spark = records.sparkSession
-        return self._send(as_messages(records, key).join(self.outcomes.read(spark), "delivery_key", "left_anti"))
+        settled = self.outcomes.read(records.sparkSession)
+        return self._send(without_keys(as_messages(records, key), settled, ["delivery_key"]))
 
     def replay(self, spark: SparkSession) -> int:
         """Give every dead letter a fresh set of attempts. Returns the number still waiting.

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlake.functions.json_values import is_json_object
 from firmlake.functions.times import utc_day
 from firmlake.operators.pages import ProfileSelectors, extract_profiles
 from firmlake.operators.registry import parse_lines
@@ -55,6 +56,6 @@ def read_register(spark: SparkSession, bronze: str, days: Iterable[date] | None
 def ingest_register(lines: DataFrame, bronze: str, silver: str) -> DataFrame:
     """Land deliveries of the register and quarantine their malformed lines. Returns them as ``read_register``."""
     days = land_register(lines, bronze)
-    records = read_register(lines.sparkSession, bronze, days)
-    malformed_lines(silver).replace_days(records.where(F.col("status") == "malformed"), days)
-    return records
+    landed = register_lines(bronze).read(lines.sparkSession, days)
+    malformed_lines(silver).replace_days(landed.where(~is_json_object(F.col("raw_line"))), days)
+    return parse_lines(landed)

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from firmlake.functions.rules import MIN_PASS_RATE
 from firmlake.functions.times import utc_day
-from firmlake.operators.monitoring import service_levels
+from firmlake.operators.monitoring import TARGETS, service_levels
 from firmlake.operators.skew import lookup_join
 from firmlake.operators.texts import repair_texts, split_by_language
 from firmlake.operators.validation import is_valid, reassess, require_ok, summarize, with_errors
 from firmlake.sources import tables
 from firmlake.sources.files import checkpointed
-from firmlake.sources.lake import Dataset, KeyedTable, distinct_days
+from firmlake.sources.lake import Dataset, KeyedTable, distinct_days, without_keys
 
 BATCH = ["source", "dt"]
 TEXT_KEY = ["origin", "text_id"]
@@ -32,7 +32,7 @@ def held_records(silver: str) -> KeyedTable:
 
 def published_texts(silver: str) -> Dataset:
     """The texts that passed the language gate or were repaired."""
-    return Dataset(f"{silver}/texts", TEXTS)
+    return Dataset(f"{silver}/texts", f"{TEXTS}, repaired boolean")
 
 
 def held_texts(silver: str) -> Dataset:
@@ -70,15 +70,15 @@ def gate_records(
         require_ok(verdicts, BATCH)
     days = distinct_days(verdicts, "dt")
 
-    judged = lookup_join(records.dropDuplicates(["record_id"]), verdicts.select(*BATCH, "ok"), BATCH, ["record_id"])
-    unheld = judged.join(held.read(spark), "record_id", "left_anti")
+    judged = lookup_join(records, verdicts.select(*BATCH, "ok"), BATCH, ["record_id"])
     cleared = F.col("ok") & is_valid()
-    held.upsert(with_errors(unheld.where(~cleared).join(published.read(spark, days), "record_id", "left_anti")))
-    published.append_new(unheld.where(cleared), ["record_id"])
+    passing, failing = (judged.where(side).dropDuplicates(["record_id"]) for side in (cleared, ~cleared))
+    routed_before = held.read(spark).select("record_id").union(published.read(spark, days).select("record_id"))
+    held.upsert(with_errors(without_keys(failing, routed_before, ["record_id"])))
+    published.append(without_keys(passing, routed_before, ["record_id"]))
 
-    report = verdicts.select(
-        *BATCH, "total", "passed", "pass_rate", F.when(F.col("ok"), "published").otherwise("quarantined").alias("outcome")
-    )
+    outcome = F.when(F.col("ok"), "published").otherwise("quarantined").alias("outcome")
+    report = verdicts.select(*BATCH, "total", "passed", "pass_rate", outcome)
     for name, rows in {"published_rows": published.read(spark, days), "quarantined_rows": held.read(spark)}.items():
         report = report.join(rows.groupBy(*BATCH).agg(F.count("*").alias(name)), BATCH, "left").fillna({name: 0})
     return report
@@ -98,13 +98,13 @@ def gate_texts(texts: DataFrame, silver: str, require_japanese: bool = True) ->
     """Route every text, once, to silver or to the quarantine that its fault calls for."""
     passed, held = split_by_language(texts, require_japanese)
     held_texts(silver).append_new(held, TEXT_KEY)
-    published_texts(silver).append_new(passed, TEXT_KEY)
+    published_texts(silver).append_new(passed.withColumn("repaired", F.lit(False)), TEXT_KEY)
 
 
 def text_routes(spark: SparkSession, silver: str) -> DataFrame:
     """Where the language gate has sent each text, and for which errors."""
-    passed = published_texts(silver).read(spark).withColumns({"errors": F.array(), "route": F.lit("publish")})
-    return held_texts(silver).read(spark).unionByName(passed).drop("text")
+    passed = published_texts(silver).read(spark).where(~F.col("repaired"))
+    return held_texts(silver).read(spark).drop("text").union(passed.select(*TEXT_KEY, F.array(), F.lit("publish")))
 
 
 def repair_held_texts(spark: SparkSession, silver: str) -> DataFrame:
@@ -112,7 +112,8 @@ def repair_held_texts(spark: SparkSession, silver: str) -> DataFrame:
     garbled = held_texts(silver).read(spark).where(F.col("route") == "quarantine_encoding")
     outcomes = checkpointed(repair_texts(garbled))
     repaired = F.col("status") == "repaired"
-    published_texts(silver).append_new(outcomes.where(repaired).withColumn("text", F.col("repaired_text")), TEXT_KEY)
+    restored = outcomes.where(repaired).withColumns({"text": F.col("repaired_text"), "repaired": repaired})
+    published_texts(silver).append_new(restored, TEXT_KEY)
     recrawl_queue(silver).append_new(outcomes.where(~repaired), TEXT_KEY)
     return outcomes
 
@@ -123,8 +124,9 @@ def audit_service_levels(
     """Measure the service levels once per ``run_id`` and alert on the missed ones. Returns the run's records."""
     spark, audit = companies.sparkSession, quality_audit(ops)
     this_run, key = F.col("run_id") == run_id, ["run_id", "metric"]
-    measured = service_levels(companies, activities, crm_events).withColumn("run_id", F.lit(run_id))
-    audit.append_new(measured, key, among=this_run)
+    if audit.read(spark).where(this_run).count() < len(TARGETS):
+        measured = service_levels(companies, activities, crm_events).withColumn("run_id", F.lit(run_id))
+        audit.append_new(measured, key, among=this_run)
     report = audit.read(spark).where(this_run)
     quality_alerts(ops).append_new(report.where(~F.col("met")), key, among=this_run)
     return report

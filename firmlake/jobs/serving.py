@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firmlake.functions.json_values import json_object
 from firmlake.operators.constraints import screen_for_serving
-from firmlake.sources.files import checkpointed
+from firmlake.sources.files import materialized
 from firmlake.sources.lake import Dataset
 from firmlake.sources.serving import COMPANIES, SERVING_TABLES, ServingStore, ServingTable
 
@@ -30,11 +30,12 @@ def publish(store: ServingStore, ops: str, companies: DataFrame, **dependents: D
     for name, rows in dependents.items():
         table = SERVING_TABLES[name]
         reports.append(_load(store, ops, table, screen_for_serving(rows, table, served)))
+    store.create_indexes()
     return reduce(DataFrame.union, reports)
 
 
 def _load(store: ServingStore, ops: str, table: ServingTable, screened: DataFrame) -> DataFrame:
-    screened, rejects = checkpointed(screened), rejected_rows(ops, table)
+    screened, rejects = materialized(screened), rejected_rows(ops, table)
     sound = screened.where(F.col("reject_reason").isNull()).drop("reject_reason")
     # Writing the rejects is the action that runs the upsert, whose refusals are among them.
     set_aside = screened.where(F.col("reject_reason").isNotNull()).unionByName(store.upsert(sound, table))

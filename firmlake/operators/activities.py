@@ -6,7 +6,14 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmlake.functions.json_values import integer_member, is_json, parse_object, string_member, strings_member
+from firmlake.functions.json_values import (
+    integer_member,
+    is_json,
+    object_member,
+    parse_object,
+    string_member,
+    strings_member,
+)
 from firmlake.functions.language import is_publishable
 from firmlake.functions.text import empty_to_null, nfkc, strip
 from firmlake.functions.times import DAY, elapsed, midnight, utc_day
@@ -17,6 +24,7 @@ from firmlake.sources.files import checkpointed
 
 ACTIVITY_TYPES = ("job_posting", "news", "funding", "ir_filing")
 DELTA_STRENGTH = 1.0
+HEADLINES = 3
 HIRING_PAUSE_DAYS = 60
 MAX_PLAUSIBLE_JPY = 10**15
 
@@ -90,9 +98,11 @@ def timelines(activities: DataFrame, types: Sequence[str] = ACTIVITY_TYPES, leng
 def headlines(activities: DataFrame, before: datetime, types: Sequence[str] = ACTIVITY_TYPES) -> DataFrame:
     """Per company, the ``headlines``: its three newest titles that pass the language gate, newest first."""
     past = activities.where(F.col("activity_type").isin(*types) & (F.col("activity_date") < before))
-    newest = timelines(past.where(is_publishable(F.col("title"))), types, length=3)
-    titles = F.sort_array(F.collect_list(F.struct("timeline_position", "title")))["title"]
-    return newest.groupBy("company_id").agg(titles.alias("headlines"))
+    newest = timelines(past.where(is_publishable(F.col("title"))), types, HEADLINES)
+    in_order = Window.partitionBy("company_id").orderBy(*newest_first())
+    titles = F.array_compact(F.array(*(F.lead("title", ahead).over(in_order) for ahead in range(HEADLINES))))
+    listed = newest.withColumn("headlines", titles)
+    return listed.where(F.col("timeline_position") == 1).select("company_id", "headlines")
 
 
 def resumed_hiring(activities: DataFrame, companies: DataFrame, pause_days: int = HIRING_PAUSE_DAYS) -> DataFrame:
@@ -151,5 +161,36 @@ def funding_totals(activities: DataFrame) -> DataFrame:
     return joined.select("company_id", "rounds", "disclosed_rounds", "total_jpy", investors, "latest_round")
 
 
+def demand_by_role(activities: DataFrame) -> DataFrame:
+    """Per month and advertised role: postings, hiring companies, openings and the mean of the salary ranges.
+
+    A posting that states no positive number of openings counts as one; only sound ranges enter the mean.
+    """
+    postings = activities.where((F.col("activity_type") == "job_posting") & F.col("activity_date").isNotNull())
+    payload, salary = F.col("payload"), F.col("salary")
+    low, high = (integer_member(salary, bound).try_cast("bigint") for bound in ("min", "max"))
+    offers = (
+        postings.withColumn("payload", parse_object(F.col("raw_payload"), ["role", "openings", "salary_jpy"]))
+        .withColumn("salary", object_member(payload, "salary_jpy", ["min", "max"]))
+        .withColumns({"low": low, "high": high})
+        .select(
+            "activity_id",
+            "company_id",
+            F.trunc(utc_day(F.col("activity_date")), "month").alias("month_start"),
+            F.coalesce(string_member(payload, "role"), F.lit("unknown")).alias("role"),
+            F.greatest(integer_member(payload, "openings").try_cast("int"), F.lit(1)).alias("openings"),
+            "low",
+            "high",
+        )
+    )
+    sound = (F.col("low") > 0) & F.col("high").between(F.col("low"), MAX_PLAUSIBLE_JPY)
+    return offers.distinct().groupBy("month_start", "role").agg(
+        F.count("*").alias("postings"),
+        F.count_distinct("company_id").alias("companies"),
+        F.sum("openings").alias("openings"),
+        F.avg(F.when(sound, F.col("low") / 2 + F.col("high") / 2)).alias("mean_salary_jpy"),
+    )
+
+
 def _tidy_type() -> Column:
     return F.lower(strip(F.col("activity_type")))

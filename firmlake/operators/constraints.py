@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from firmlake.functions.json_values import is_json, json_object
+from firmlake.functions.json_values import is_json
 from firmlake.functions.text import stable_uuid
 from firmlake.operators.skew import lookup_join
+from firmlake.sources.lake import without_keys
 from firmlake.sources.serving import ServingTable
 
 
@@ -21,7 +22,7 @@ def conform(rows: DataFrame, table: ServingTable, now: datetime, id_from: Sequen
     """
     defaults = {name: F.lit(value) for name, value in {**table.defaults, **dict.fromkeys(table.stamps, now)}.items()}
     if id_from:
-        defaults[table.key[0]] = stable_uuid(json_object(*id_from))
+        defaults[table.key[0]] = stable_uuid(F.concat_ws("|", *id_from))
     present = set(rows.columns)
 
     def shaped(field: StructField) -> Column:
@@ -71,7 +72,7 @@ def find_key_collisions(rows: DataFrame, key: Sequence[str], identity: Sequence[
 def find_orphans(rows: DataFrame, companies: DataFrame) -> DataFrame:
     """The company ids that rows refer to and ``companies`` lacks, with their ``row_count``."""
     mentioned = rows.where(F.col("company_id").isNotNull()).groupBy("company_id").agg(F.count("*").alias("row_count"))
-    return mentioned.join(companies, "company_id", "left_anti")
+    return without_keys(mentioned, companies, ["company_id"])
 
 
 def flag_orphans(rows: DataFrame, orphans: DataFrame, row_id: Sequence[str]) -> DataFrame:

@@ -12,9 +12,9 @@ from firmlake.functions.text import is_filled, strip
 from firmlake.functions.times import DAY, elapsed, utc_day
 from firmlake.operators.enrichment import with_sector
 from firmlake.operators.intent import FEATURES, features_on_days, with_scores
-from firmlake.operators.quantiles import percentile_rank, upper_median_rank, values_at_ranks
+from firmlake.operators.quantiles import percentile_rank, upper_median_rank, value_counts, values_at_ranks
 from firmlake.operators.skew import salted_join
-from firmlake.sources.files import checkpointed
+from firmlake.sources.files import checkpointed, materialized
 
 DEAL_KEY = ("tenant_id", "deal_id")
 # The master's column for the account id in each CRM.
@@ -91,7 +91,8 @@ def wins_by_sector(deals: DataFrame, companies: DataFrame, code_lists: DataFrame
     """Per tenant and sector: deals won and lost, the revenue won and the median days it took."""
     group = ["tenant_id", "sector"]
     sectors = with_sector(companies, code_lists).select("company_id", "sector")
-    placed = checkpointed(salted_join(deals, sectors, ["company_id"], DEAL_KEY).fillna({"sector": "unknown"}))
+    placed = salted_join(materialized(deals), sectors, ["company_id"], DEAL_KEY)
+    placed = checkpointed(placed.fillna({"sector": "unknown"}))
     totals = placed.groupBy(*group).agg(
         F.count("*").alias("deals"),
         F.count_if(is_won()).alias("won"),
@@ -100,15 +101,15 @@ def wins_by_sector(deals: DataFrame, companies: DataFrame, code_lists: DataFrame
         F.try_sum(F.coalesce(F.when(is_won(), F.col("amount_jpy")), F.lit(0))).alias("won_amount_jpy"),
     )
     middle = {"lower": percentile_rank(50), "upper": upper_median_rank}
-    durations = values_at_ranks(placed.where(is_won()), group, elapsed("opened_at", "closed_at"), middle)
+    durations = value_counts(placed.where(is_won()), group, elapsed("opened_at", "closed_at"))
     median = ((F.col("lower") + F.col("upper")) / (2 * DAY)).alias("median_days_to_win")
-    return totals.join(durations.select(*group, median), group, "left")
+    return totals.join(values_at_ranks(durations, group, middle).select(*group, median), group, "left")
 
 
 def features_at_opening(deals: DataFrame, activities: DataFrame, headcounts: DataFrame) -> DataFrame:
     """Add to each linked deal its company's features and score as known the day before it opened."""
     linked = deals.where(F.col("company_id").isNotNull())
-    linked = checkpointed(linked.withColumn("day", F.date_sub(utc_day(F.col("opened_at")), 1)))
+    linked = materialized(linked.withColumn("day", F.date_sub(utc_day(F.col("opened_at")), 1)))
     first, last = (day or date.today() for day in linked.agg(F.min("day"), F.max("day")).first())
     points = linked.select("company_id", "day").distinct()
     features = with_scores(features_on_days(points, activities, headcounts, first, last, as_known=True))

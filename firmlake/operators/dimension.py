@@ -22,14 +22,15 @@ TRACKED = (
 )
 
 
+def newest_per_number(records: DataFrame) -> DataFrame:
+    """Per well-formed corporate number, the newest record that names the company."""
+    usable = records.where(is_filled(F.col("company_name")) & F.col("corporate_number").rlike(CORPORATE_NUMBER))
+    return top_per_key(usable, ["corporate_number"], [F.desc("updated_at"), F.desc("record_id")])
+
+
 def latest_changes(records: DataFrame) -> DataFrame:
-    """Per well-formed corporate number, the newest dated record that names the company."""
-    usable = records.where(
-        is_filled(F.col("company_name"))
-        & F.col("updated_at").isNotNull()
-        & F.col("corporate_number").rlike(CORPORATE_NUMBER)
-    )
-    newest = top_per_key(usable, ["corporate_number"], [F.desc("updated_at"), F.desc("record_id")])
+    """What the dated records have to tell the dimension. An undated one cannot be shown to be news."""
+    newest = newest_per_number(records.where(F.col("updated_at").isNotNull()))
     return newest.select("corporate_number", *TRACKED, "updated_at")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from firmlake.functions.language import is_publishable
 from firmlake.functions.text import nfkc
+from firmlake.sources.lake import without_keys
 
 # Maps a column of text to a column of vectors; a pandas UDF or ``predict_batch_udf`` around a model fits.
 Encoder = Callable[[Column], Column]
@@ -45,7 +46,7 @@ def embed_titles(
     ids = ["activity_id", "company_id", "activity_type"]
     titles = activities.select(*ids, "title").where(is_publishable(F.col("title"))).distinct()
     if skip is not None:
-        titles = titles.join(skip, "activity_id", "left_anti")
+        titles = without_keys(titles, skip, ["activity_id"])
     folded = titles.withColumn("title", nfkc(F.col("title")))
     return folded.select(*ids, encoder(F.col("title")).cast("array<float>").alias("embedding"))
 

@@ -1,6 +1,7 @@
 """Graph walks as repeated joins. Edges are the columns ``source`` and ``target``.
 
-Every step is checkpointed to shared storage, so plans stay short and a lost executor costs one step.
+Every step is written to shared storage, so plans stay short, a lost executor costs one step, and Spark picks
+each join by the true size of its inputs.
 """
 
 from functools import reduce
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.skew import salted_join
-from firmlake.sources.files import checkpointed
+from firmlake.sources.files import materialized
 
 _MAX_UNION_WIDTH = 16
 
@@ -20,45 +21,48 @@ def reachable(starts: DataFrame, edges: DataFrame) -> DataFrame:
 
     The walk is breadth first and runs until a level is empty. Each step writes only its new nodes.
     """
-    edges = checkpointed(edges.select("source", "target"))
-    frontier = checkpointed(starts.select("node").distinct().withColumn("depth", F.lit(0)))
+    edges = materialized(edges.select("source", F.col("target").alias("node")))
+    frontier = materialized(starts.select("node").distinct().withColumn("depth", F.lit(0)))
     levels = [frontier]
-    while not frontier.isEmpty():
+    for depth in count(1):
+        visited = reduce(DataFrame.union, levels)
+        if frontier.isEmpty():
+            return visited
         if len(levels) > _MAX_UNION_WIDTH:
-            levels = [checkpointed(reduce(DataFrame.union, levels).hint("rebalance"))]
-        reached = edges.join(frontier.withColumnRenamed("node", "source"), "source")
-        reached = reached.select(F.col("target").alias("node"), (F.col("depth") + 1).alias("depth")).distinct()
-        frontier = checkpointed(reached.join(reduce(DataFrame.union, levels).select("node"), "node", "left_anti"))
+            levels = [materialized(visited.hint("rebalance"))]
+        onward = edges.join(frontier.withColumnRenamed("node", "source"), "source", "left_semi")
+        # As an anti join this would be pushed below the distinct, where a much-linked page is a hot key.
+        marked = onward.select("node").distinct().join(visited, "node", "left")
+        frontier = materialized(marked.where(F.col("depth").isNull()).withColumn("depth", F.lit(depth)))
         levels.append(frontier)
-    return reduce(DataFrame.union, levels)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` that has a neighbour with a ``component``: some node connected to it.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Each node merges into the
-    neighbour with the lowest hash, which shrinks any graph by a constant factor per step, so a long chain
-    needs only logarithmically many steps.
+    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Each node takes the name with the
+    lowest hash among its own and its neighbours', which shrinks any graph by a constant factor, so a long chain
+    needs only logarithmically many steps. Every other step leaves its own name out, which collapses a hub and
+    all its leaves at once.
     """
+    source, target = F.col("source"), F.col("target")
     merges = []
     for step in count():
-        source, target = F.col("source"), F.col("target")
-        undirected = edges.where(source != target).select(
-            F.least(source, target).alias("source"), F.greatest(source, target).alias("target")
-        )
-        edges = checkpointed(undirected.distinct())
+        undirected = edges.where(source != target).select(F.least(source, target), F.greatest(source, target))
+        edges = materialized(undirected.toDF("source", "target").distinct())
         if edges.isEmpty():
             break
-        lowest = F.least(*(F.struct(F.xxhash64(end, F.lit(step)), end.alias("id")) for end in (source, target)))
-        ends = edges.select(F.explode(F.array(source, target)).alias("node"), lowest.alias("lowest"))
-        merges.append(checkpointed(ends.groupBy("node").agg(F.min("lowest")["id"].alias("component"))))
+        offers = [(source, target), (target, source)] + ([] if step % 2 else [(source, source), (target, target)])
+        offered = edges.select(F.inline(F.array(*(F.struct(a.alias("node"), b.alias("name")) for a, b in offers))))
+        lowest = F.min_by("name", F.xxhash64("name", F.lit(step))).alias("component")
+        merges.append(materialized(offered.groupBy("node").agg(lowest)))
         edges = edges.withColumn("edge", F.xxhash64(source, target))
         for end in ("source", "target"):
             edges = _relabel(edges, end, merges[-1], "edge")
 
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for earlier in reversed(merges):
-        labels = _relabel(earlier, "component", labels, "node")
+        labels = materialized(_relabel(earlier, "component", labels, "node"))
     return labels.select("node", "component")
 
 

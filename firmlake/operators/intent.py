@@ -63,6 +63,14 @@ def with_scores(features: DataFrame, weights: Weights = Weights()) -> DataFrame:
     return exact.withColumns({name: round_exact(F.col(name), SCORE_PLACES) for name in [*parts, "composite_score"]})
 
 
+def explain_scores(scored: DataFrame, weights: Weights = Weights()) -> DataFrame:
+    """Add ``leading_signal``: the part that adds most to the score, the first of equals; null at a score of 0."""
+    added = contributions(weights)
+    most = F.greatest(*added.values())
+    leader = F.coalesce(*(F.when(amount == most, part) for part, amount in added.items()))
+    return scored.withColumn("leading_signal", F.when(most > 0, leader))
+
+
 def score_companies(companies: DataFrame, activities: DataFrame, headcounts: DataFrame, as_of: date) -> DataFrame:
     """Add the features and scores of one day to every company."""
     features = with_signal_counts(growth(companies, headcounts, as_of), activities, as_of)

@@ -11,9 +11,9 @@ from firmlake.functions.segments import size_segment
 from firmlake.functions.text import is_filled
 from firmlake.functions.urls import host_of
 from firmlake.operators.ordering import top_per_key
-from firmlake.operators.similarity import best_matches
+from firmlake.operators.similarity import NameIndex
 from firmlake.operators.skew import salted_join
-from firmlake.sources.files import checkpointed
+from firmlake.sources.files import materialized
 
 MATCH_SIMILARITY = 0.5
 # What a lead is matched on, as typed in, and what the master answers with.
@@ -38,18 +38,13 @@ class LeadMatcher:
     """
 
     def __init__(self, companies: DataFrame, threshold: float = MATCH_SIMILARITY):
-        self.threshold = threshold
-        self.numbers = (
+        self._numbers = (
             companies.where(F.col("corporate_number").isNotNull())
             .groupBy(F.col("corporate_number").alias("number"))
             .agg(F.min("company_id").alias("by_number"))
         )
-        self.names = checkpointed(
-            companies.select("company_id", "prefecture_code", name_key(F.col("company_name")).alias("key"))
-            .dropna()
-            .groupBy(F.col("prefecture_code").alias("block"), trigrams(F.col("key")).alias("grams"))
-            .agg(F.min("company_id").alias("id"))
-        )
+        names = companies.select("prefecture_code", name_key(F.col("company_name")), "company_id")
+        self._names = NameIndex(names.toDF("block", "name", "id").dropna(), threshold)
 
     def match(self, leads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Per ``event_id``: the ``keep`` columns, ``match_type``, ``company_id`` and ``similarity``.
@@ -61,25 +56,24 @@ class LeadMatcher:
             *keep,
             number_key(F.col("corporate_number")).alias("number"),
             F.col("prefecture_code").alias("block"),
-            name_key(F.col("company_name")).alias("id"),
+            name_key(F.col("company_name")).alias("name"),
         ).distinct()
-        tried = checkpointed(salted_join(keyed, self.numbers, ["number"], ["event_id"]))
-        by_number, by_name = F.col("by_number").isNotNull(), F.col("match").isNotNull()
+        tried = materialized(salted_join(keyed, self._numbers, ["number"], ["event_id"]))
+        by_number, by_name = F.col("by_number").isNotNull(), F.col("id").isNotNull()
 
-        names = tried.where(~by_number).select("block", "id").dropna().distinct()
-        closest = best_matches(names.withColumn("grams", trigrams(F.col("id"))), self.names, self.threshold)
-        return salted_join(tried, closest, ["block", "id"], ["event_id"]).select(
+        closest = self._names.best_matches(tried.where(~by_number).select("block", "name").dropna().distinct())
+        return salted_join(tried, closest, ["name", "block"], ["event_id"]).select(
             "event_id",
             *keep,
             F.when(by_number, "number").when(by_name, "name").otherwise("none").alias("match_type"),
-            F.coalesce("by_number", "match").alias("company_id"),
+            F.coalesce("by_number", "id").alias("company_id"),
             F.when(by_number, 1.0).otherwise(F.col("similarity")).alias("similarity"),
         )
 
 
 def attach_company(matches: DataFrame, facts: DataFrame) -> DataFrame:
     """Add the columns of ``facts``, one row per company, to matched leads; null for the unmatched."""
-    return salted_join(checkpointed(matches), facts, ["company_id"], ["event_id"])
+    return salted_join(materialized(matches), facts, ["company_id"], ["event_id"])
 
 
 def enrichment_rows(crm_events: DataFrame, companies: DataFrame, scored: DataFrame) -> DataFrame:

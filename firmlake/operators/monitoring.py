@@ -13,7 +13,7 @@ from firmlake.functions.text import is_filled
 from firmlake.functions.times import MINUTE, SECOND, delay, utc_day
 from firmlake.operators.activities import of_known_type
 from firmlake.operators.leads import LeadMatcher, lead_events
-from firmlake.operators.quantiles import percentile_rank, values_at_ranks
+from firmlake.operators.quantiles import percentile_rank, value_counts, values_at_ranks
 
 
 class Target(NamedTuple):
@@ -60,7 +60,7 @@ def service_levels(companies: DataFrame, activities: DataFrame, crm_events: Data
         return rows.agg(F.try_divide(F.count_if(condition), F.count("*")))
 
     def p95_minutes(delays: DataFrame) -> DataFrame:
-        return values_at_ranks(delays, [], F.col("delay"), {"p95": percentile_rank(95)}).select(F.col("p95") / MINUTE)
+        return values_at_ranks(delays, [], {"p95": percentile_rank(95)}).select(F.col("p95") / MINUTE)
 
     def report(metric: str, measure: DataFrame) -> DataFrame:
         target = TARGETS[metric]
@@ -83,11 +83,10 @@ def daily_freshness(activities: DataFrame) -> DataFrame:
     """Per arrival day and type: how many signals came late, and the exact median and p95 of their delay."""
     group, target = ["dt", "activity_type"], TARGETS["freshness_minutes"]
     delays = _arrival_delays(activities.where(of_known_type()).withColumn("dt", utc_day(F.col("created_at"))), group)
-    counts = delays.groupBy(*group).agg(
-        F.count("*").alias("activity_count"), F.count_if(~target.met_by(F.col("delay") / MINUTE)).alias("late_count")
-    )
+    late = _rows_where(~target.met_by(F.col("value") / MINUTE))
+    counts = delays.groupBy(*group).agg(F.sum("count").alias("activity_count"), late.alias("late_count"))
     ranks = {"p50_minutes": percentile_rank(50), "p95_minutes": percentile_rank(95)}
-    percentiles = values_at_ranks(delays, group, F.col("delay"), ranks)
+    percentiles = values_at_ranks(delays, group, ranks)
     percentiles = percentiles.withColumns({name: F.col(name) / MINUTE for name in ranks})
     return counts.join(percentiles, group).withColumn("met", target.met_by(F.col("p95_minutes")))
 
@@ -118,17 +117,17 @@ def estimate_coverage(activities: DataFrame) -> DataFrame:
 
 def sync_timeliness(crm_events: DataFrame) -> DataFrame:
     """Per tenant: how many lead events were answered in time, late or never, and the exact p95 latency."""
-    latency = F.col("delay")
-    on_time = F.count_if(TARGETS["crm_latency_minutes"].met_by(latency / MINUTE))
-    delays = _answer_delays(crm_events)
+    latency = F.col("value")
+    on_time = _rows_where(TARGETS["crm_latency_minutes"].met_by(latency / MINUTE))
+    delays = _answer_delays(crm_events, ["tenant_id"])
     counts = delays.groupBy("tenant_id").agg(
-        F.count("*").alias("lead_events"),
+        F.sum("count").alias("lead_events"),
         on_time.alias("on_time"),
-        (F.count(latency) - on_time).alias("late"),
-        F.count_if(latency.isNull()).alias("unanswered"),
-        (on_time / F.count("*")).alias("on_time_rate"),
+        (_rows_where(latency.isNotNull()) - on_time).alias("late"),
+        _rows_where(latency.isNull()).alias("unanswered"),
+        (on_time / F.sum("count")).alias("on_time_rate"),
     )
-    p95 = values_at_ranks(delays, ["tenant_id"], latency, {"p95": percentile_rank(95)})
+    p95 = values_at_ranks(delays, ["tenant_id"], {"p95": percentile_rank(95)})
     return counts.join(p95.select("tenant_id", (F.col("p95") / SECOND).alias("p95_seconds")), "tenant_id", "left")
 
 
@@ -175,11 +174,17 @@ def feed_volumes(feeds: Mapping[str, DataFrame]) -> DataFrame:
     return days.withColumn("day_share", F.try_divide("content_bytes", whole_day))
 
 
-def _arrival_delays(activities: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    timed = activities.select("activity_id", *keep, delay("activity_date", "created_at").alias("delay"))
-    return timed.where(F.col("delay").isNotNull()).distinct()
+def _arrival_delays(activities: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """The ``value_counts`` of the time that distinct activities took to arrive."""
+    timed = activities.select("activity_id", *group, delay("activity_date", "created_at").alias("delay"))
+    return value_counts(timed.where(F.col("delay").isNotNull()).distinct(), group, F.col("delay"))
+
+
+def _answer_delays(crm_events: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """The ``value_counts`` of the time that distinct lead events waited for an answer; null if none came."""
+    timed = lead_events(crm_events).select("event_id", *group, delay("occurred_at", "enriched_at").alias("delay"))
+    return value_counts(timed.distinct(), group, F.col("delay"))
 
 
-def _answer_delays(crm_events: DataFrame) -> DataFrame:
-    timed = lead_events(crm_events).withColumn("delay", delay("occurred_at", "enriched_at"))
-    return timed.select("event_id", "tenant_id", "delay").distinct()
+def _rows_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))

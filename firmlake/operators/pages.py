@@ -64,6 +64,19 @@ def extract_profiles(pages: DataFrame, selectors: ProfileSelectors = ProfileSele
     )
 
 
+def field_yield(items: DataFrame) -> DataFrame:
+    """Per day and hour of crawl items: pages, bytes, and the share of pages that gave each field a value.
+
+    All shares fall together in an outage; one falling alone means that a selector no longer fits the markup.
+    """
+    shares = [
+        F.avg(is_filled(F.col(field).cast("string")).cast("int")).alias(f"{field}_share")
+        for field in ProfileSelectors._fields
+    ]
+    size = F.sum("raw_html_length").alias("html_bytes")
+    return items.groupBy("dt", "hour").agg(F.count("*").alias("pages"), size, *shares)
+
+
 def page_links(pages: DataFrame, selector: str = LINK_SELECTOR) -> DataFrame:
     """The web links on the latest fetch of every URL: ``from_url``, ``to_url`` and the number of ``anchors``."""
     parsed = Selector.parse(selector)

@@ -9,6 +9,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmlake.sources.files import checkpointed
+
 # A rank from 1, as a function of the size of the group.
 Rank = Callable[[Column], Column]
 
@@ -26,18 +28,15 @@ def upper_median_rank(size: Column) -> Column:
     return F.shiftright(size, 1) + 1
 
 
-def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: Column, ranks: Mapping[str, Rank]) -> DataFrame:
-    """One row per group that has a value: the keys, and under each name in ``ranks`` the value at that rank.
+def value_counts(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """The ``count`` of each numeric ``value`` per group, null included, computed once for several readers."""
+    return checkpointed(rows.groupBy(*keys, value.alias("value")).count())
 
-    Values are numbers; nulls are left out.
-    """
-    counts = (
-        rows.select(F.struct(*keys).alias("group"), value.alias("value"))
-        .where(F.col("value").isNotNull())
-        .groupBy("group", "value")
-        .count()
-        .withColumn("bin", F.floor(F.signum("value") * F.log1p(F.abs("value")) * _BINS_PER_E_FOLD))
-    )
+
+def values_at_ranks(counts: DataFrame, keys: Sequence[str], ranks: Mapping[str, Rank]) -> DataFrame:
+    """From ``value_counts``, per group that has a non-null value: the value at each of the named ranks."""
+    fine_bin = F.floor(F.signum("value") * F.log1p(F.abs("value")) * _BINS_PER_E_FOLD).alias("bin")
+    counts = counts.where(F.col("value").isNotNull()).select(F.struct(*keys).alias("group"), fine_bin, "value", "count")
     whole_group = Window.partitionBy("group")
     histogram = counts.groupBy("group", "bin").agg(F.sum("count").alias("in_bin"))
     histogram = histogram.withColumns(
@@ -53,9 +52,10 @@ def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: Column, ranks:
     ).dropna("all", subset=list(ranks))
 
     reached = F.sum("count").over(Window.partitionBy("place").orderBy("value"))
-    candidates = counts.select(F.struct("group", "bin").alias("place"), "value", "count").join(wanted_bins, "place")
     return (
-        candidates.withColumn("reached", reached)
+        counts.select(F.struct("group", "bin").alias("place"), "value", "count")
+        .join(wanted_bins, "place")
+        .withColumn("reached", reached)
         .groupBy(*(F.col("place.group")[key].alias(key) for key in keys))
         .agg(*(F.min(F.when(F.col("reached") >= F.col(name), F.col("value"))).alias(name) for name in ranks))
     )

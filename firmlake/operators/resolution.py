@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.functions.names import CORPORATE_NUMBER, match_key, name_key, normalized_name, number_key, trigrams
+from firmlake.functions.names import CORPORATE_NUMBER, match_key, name_key, normalized_name, number_key
 from firmlake.functions.text import is_filled, strip
 from firmlake.functions.times import HOUR, period_start
 from firmlake.operators.graph import connected_components
 from firmlake.operators.ordering import top_per_key, with_position, with_previous
-from firmlake.operators.similarity import similar_pairs
+from firmlake.operators.similarity import NameIndex
 from firmlake.operators.skew import salted_join
-from firmlake.sources.files import checkpointed
+from firmlake.sources.files import checkpointed, materialized
 
 DUPLICATE_SIMILARITY = 0.6
 ENTITY_KEY_TYPE = "struct<number:string,name:string,prefecture:string>"
@@ -106,7 +106,7 @@ def link_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
     placed = F.col("name").isNotNull() & is_filled(F.col("prefecture_code"))
     local_name = F.when(placed, F.struct("name", "prefecture_code")).alias("name")
-    keyed = checkpointed(keyed.select("record_id", "updated_at", "number", local_name, *keep).distinct())
+    keyed = materialized(keyed.select("record_id", "updated_at", "number", local_name, *keep).distinct())
 
     bridges = keyed.select("name", "number").dropna().distinct()
     owners = bridges.groupBy("name").agg(F.min("number").alias("owner"))
@@ -114,14 +114,14 @@ def link_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     components = connected_components(rivals.withColumnsRenamed({"number": "source", "owner": "target"}))
 
     anchored = salted_join(keyed, owners, ["name"], ["record_id"]).withColumn("node", F.coalesce("number", "owner"))
-    labelled = salted_join(checkpointed(anchored), components, ["node"], ["record_id"])
+    labelled = salted_join(materialized(anchored), components, ["node"], ["record_id"])
     unanchored = F.col("node").isNull()
     cluster = F.struct(
         F.coalesce("component", "node").alias("number"),
         F.when(unanchored, F.col("name")).alias("name"),
         F.when(unanchored & F.col("name").isNull(), F.col("record_id")).alias("record"),
     )
-    return checkpointed(labelled.select("record_id", "updated_at", "number", cluster.alias("cluster"), *keep))
+    return materialized(labelled.select("record_id", "updated_at", "number", cluster.alias("cluster"), *keep))
 
 
 def cluster_entities(records: DataFrame) -> DataFrame:
@@ -136,6 +136,25 @@ def cluster_entities(records: DataFrame) -> DataFrame:
     return salted_join(members.select("record_id", "cluster"), clusters, ["cluster"], ["record_id"]).drop("cluster")
 
 
+def merge_entities(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One row per cluster, with each field from the newest record that fills it.
+
+    Unlike the survivor, this loses no address or headcount merely because the newest sighting lacks it.
+    """
+
+    def newest_filled(name: str) -> Column:
+        return F.max_by(name, F.when(is_filled(F.col(name).cast("string")), recency()))
+
+    merged = link_records(records, keep=fields).groupBy("cluster").agg(
+        F.min("record_id").alias("cluster_id"),
+        F.count("*").alias("records"),
+        (F.min("number") != F.max("number")).eqNullSafe(True).alias("numbers_conflict"),
+        newest_filled("number").alias("corporate_number"),
+        *(newest_filled(name).alias(name) for name in fields),
+    )
+    return merged.drop("cluster")
+
+
 def likely_duplicates(companies: DataFrame, threshold: float = DUPLICATE_SIMILARITY) -> DataFrame:
     """All pairs of companies in one prefecture with similar names and no conflicting corporate numbers.
 
@@ -143,29 +162,24 @@ def likely_duplicates(companies: DataFrame, threshold: float = DUPLICATE_SIMILAR
     be discarded: an unnumbered company searches its prefecture, a numbered one only its own number.
     """
     number = F.col("corporate_number")
-    named = checkpointed(
+    named = materialized(
         companies.where(F.col("prefecture_code").isNotNull())
-        .select("company_id", "prefecture_code", number, name_key(F.col("company_name")).alias("id"))
-        .where(F.col("id").isNotNull())
+        .select("company_id", "prefecture_code", number, name_key(F.col("company_name")).alias("name"))
+        .where(F.col("name").isNotNull())
     )
-    own_block = F.struct("prefecture_code", number).alias("block")
-    open_block = F.struct("prefecture_code", F.lit(None).cast("string").alias("corporate_number")).alias("block")
-    by_number = named.where(number.isNotNull()).select(own_block, "id", "company_id")
+    own_block = F.array("prefecture_code", number).alias("block")
+    open_block = F.array("prefecture_code").alias("block")
+    by_number = named.where(number.isNotNull()).select(own_block, "name", "company_id")
     crowded = by_number.groupBy("block").count().where(F.col("count") > 1)
     sharing = salted_join(by_number, crowded, ["block"], ["company_id"], "left_semi")
-    seekers = checkpointed(named.where(number.isNull()).select(open_block, "id", "company_id").union(sharing))
-    sought = named.select(open_block, "id", "company_id").union(
-        seekers.where(F.col("block.corporate_number").isNotNull())
-    )
-
-    def names_of(side: DataFrame) -> DataFrame:
-        return side.select("block", "id").distinct().withColumn("grams", trigrams(F.col("id")))
-
-    same_name = names_of(seekers).select("block", "id", F.col("id").alias("match"), F.lit(1.0).alias("similarity"))
-    name_pairs = similar_pairs(names_of(seekers), names_of(sought), threshold).unionByName(same_name)
-
-    halves = salted_join(seekers, name_pairs, ["block", "id"], ["company_id"], "inner")
-    pairs = salted_join(sought.toDF("block", "match", "other_id"), halves, ["block", "match"], ["other_id"], "inner")
+    seekers = materialized(named.where(number.isNull()).select(open_block, "name", "company_id").union(sharing))
+    sought = named.select(open_block, "name", "company_id").union(seekers.where(F.size("block") > 1))
+
+    # Spellings are matched first, and only matching ones are expanded to the companies that bear them.
+    index = NameIndex(sought.select("block", "name", F.col("name").alias("id")).distinct(), threshold)
+    spellings = index.all_matches(seekers.select("block", "name").distinct())
+    halves = salted_join(seekers, spellings, ["name", "block"], ["company_id"], "inner")
+    pairs = salted_join(sought.toDF("block", "id", "other_id"), halves, ["id", "block"], ["other_id"], "inner")
     return (
         pairs.where(F.col("company_id") != F.col("other_id"))
         .select(

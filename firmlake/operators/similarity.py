@@ -1,110 +1,116 @@
 """Exact similarity joins on names, without comparing all pairs.
 
-Names are rows of ``block`` (only names of one block are compared), ``id`` and ``grams``, the trigram set.
-Similarity is the Jaccard index of two sets.
+Names are rows of ``block`` and ``name``; only names of one block are compared. Their similarity is the
+Jaccard index of their trigram sets, as ``functions.names.trigrams`` defines them.
 
 Each name's trigrams are ordered from rare to common. Whatever two names share lies in their *tails*, from
 the rarest shared trigram onwards, and only long tails can reach the threshold (prefix and position
 filtering: Xiao, Wang, Lin and Yu, WWW 2008). So tails are joined on their first trigram. Equal tails are
 merged before that: a tail that starts at a common trigram holds only more common ones, so the thousands
-of names ending in ``キャピタル`` meet there as a few rows.
+of names ending in ``キャピタル`` are a few rows there.
 """
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions.names import jaccard
 from firmlake.operators.skew import salted_join
-from firmlake.sources.files import checkpointed
-
-
-def best_matches(queries: DataFrame, targets: DataFrame, threshold: float) -> DataFrame:
-    """Each query's most similar target, ties to the lowest id: ``block``, ``id``, ``match``, ``similarity``.
-
-    Queries with no target at ``threshold`` or above are left out. ``targets`` must hold each trigram set
-    once per block, and is read several times.
-    """
-    twins = checkpointed(queries.join(targets.withColumnRenamed("id", "match"), ["block", "grams"], "left"))
-    identical = twins.where(F.col("match").isNotNull()).withColumn("similarity", F.lit(1.0))
-
-    asked, offered = _tails(twins.where(F.col("match").isNull()), targets, threshold)
-    pairs = _join_tails(asked, offered.groupBy("other").agg(F.min("id").alias("match")), threshold)
-    closeness = F.struct((-F.col("similarity")).alias("distance"), "match")
-    per_tail = pairs.groupBy("tail").agg(F.min(closeness).alias("best"))
-    closest = (
-        salted_join(asked, per_tail, ["tail"], ["id"], "inner")
-        .groupBy("tail.block", "id")
-        .agg(F.min("best").alias("best"))
-        .select("block", "id", "best.match", (-F.col("best.distance")).alias("similarity"))
-    )
-    return closest.unionByName(identical.select(*closest.columns))
-
-
-def similar_pairs(queries: DataFrame, targets: DataFrame, threshold: float) -> DataFrame:
-    """Every query and target with different ids at ``threshold`` or above, in the columns of ``best_matches``.
-
-    A name may be on both sides under one id.
-    """
-    asked, offered = _tails(queries, targets, threshold, worth_joining=F.min("id") != F.max("id"))
-    pairs = _join_tails(asked, offered.select("other").distinct(), threshold)
-    # A tail that only pairs with itself and belongs to one name falls out at the final filter.
-    from_queries = salted_join(asked, pairs, ["tail"], ["id"], "inner")
-    both = salted_join(offered.withColumnRenamed("id", "match"), from_queries, ["other"], ["match"], "inner")
-    return (
-        both.where(F.col("id") != F.col("match"))
-        .groupBy("tail.block", "id", "match")
-        .agg(F.max("similarity").alias("similarity"))
-    )
-
-
-def _tails(
-    queries: DataFrame, targets: DataFrame, threshold: float, worth_joining: Column | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The tails long enough to reach the threshold: (``id``, ``tail``) of queries, (``id``, ``other``) of targets.
-
-    Trigrams that the other side lacks cannot be shared and are left out, as are those that fail the
-    aggregate condition ``worth_joining``.
-    """
-    if not 0 < threshold <= 1:
-        raise ValueError(f"threshold must be above 0 and at most 1, got {threshold}")
-
-    def postings(names: DataFrame, asks: bool) -> DataFrame:
-        size = F.size("grams").alias("size")
-        return names.select("block", "id", F.lit(asks).alias("asks"), size, F.explode("grams").alias("gram"))
-
-    grams = postings(queries, True).union(postings(targets, False))
-    meetings = F.count_if("asks").cast("double") * F.count_if(~F.col("asks"))
-    cost = meetings if worth_joining is None else F.when(worth_joining, meetings)
-    costs = grams.groupBy("block", "gram").agg(cost.alias("cost")).where(F.col("cost") > 0)
-    ordered = (
-        salted_join(grams, costs, ["block", "gram"], ["id"], "inner")
-        .groupBy("block", "id", "asks", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("cost", "gram")))["gram"].alias("grams"))
-    )
-    length = F.size("grams") - F.col("start")
-    tail = F.struct("block", "size", F.slice("grams", F.col("start") + 1, length).alias("grams"))
-    tails = checkpointed(
-        ordered.select("*", F.posexplode("grams").alias("start", "gram"))
-        .where(length / F.col("size") >= threshold)
-        .select("asks", "id", tail.alias("tail"))
-    )
-    asked, offered = tails.where("asks").drop("asks"), tails.where(~F.col("asks")).drop("asks")
-    return asked, offered.withColumnRenamed("tail", "other")
-
-
-def _join_tails(asked: DataFrame, offered: DataFrame, threshold: float) -> DataFrame:
-    """Pair the distinct tails that start alike and reach the threshold.
-
-    The similarity is exact for names whose rarest shared trigram starts the tails, and never too high.
-    """
-    tail, other = F.col("tail"), F.col("other")
-    at_best = jaccard(F.least(F.size(tail["grams"]), F.size(other["grams"])), tail["size"], other["size"])
-    start_alike = (tail["block"] == other["block"]) & (tail["grams"][0] == other["grams"][0])
-    shared = F.size(F.array_intersect(tail["grams"], other["grams"]))
-    return (
-        asked.select("tail")
-        .distinct()
-        .join(offered, start_alike & (at_best >= threshold))
-        .withColumn("similarity", jaccard(shared, tail["size"], other["size"]))
-        .where(F.col("similarity") >= threshold)
-    )
+from firmlake.sources.files import materialized
+
+# How many of the commonest trigrams are ranked. The rest count as equally rare: any fixed order is exact.
+_RANKED_TRIGRAMS = 100_000
+_CODE_POINT_BITS = 21
+_TAIL = ["head", "block", "other_size", "other_tail"]
+
+
+class NameIndex:
+    """The tails of a table of names that also has an ``id``, stored once and searched any number of times."""
+
+    def __init__(self, names: DataFrame, threshold: float):
+        if not 0 < threshold <= 1:
+            raise ValueError(f"threshold must be above 0 and at most 1, got {threshold}")
+        self.threshold = threshold
+        self._rare_first = _rarity_order(names)
+        tails = self._tails(names).withColumnsRenamed({"size": "other_size", "tail": "other_tail"})
+        self._members = tails.select(*_TAIL, "id")
+        self._merged = materialized(self._members.groupBy(*_TAIL).agg(F.min("id").alias("id")))
+        self._longest = self._merged.agg(F.max("other_size")).first()[0] or 0
+
+    def best_matches(self, queries: DataFrame) -> DataFrame:
+        """Each query's most similar name at the threshold or above, ties to the lowest id.
+
+        Returns the query's ``block`` and ``name``, the match's ``id`` and the ``similarity``.
+        """
+        pairs = self._probe(queries)
+        closest = F.min(F.struct((-F.col("similarity")).alias("distance"), "id"))
+        return pairs.groupBy("name", "block").agg(closest["id"].alias("id"), F.max("similarity").alias("similarity"))
+
+    def all_matches(self, queries: DataFrame) -> DataFrame:
+        """Every match at the threshold or above, in the columns of ``best_matches``."""
+        expanded = salted_join(self._members, self._probe(queries).drop("id"), _TAIL, ["id"], "inner")
+        return expanded.groupBy("name", "block", "id").agg(F.max("similarity").alias("similarity"))
+
+    def _probe(self, queries: DataFrame) -> DataFrame:
+        """Pair queries with the merged tails that reach the threshold, each under the lowest id that has it.
+
+        The similarity is exact where the tails start at the rarest shared trigram, and never too high.
+        """
+        size, other_size = F.col("size"), F.col("other_size")
+        at_best = jaccard(F.least(F.size("tail"), F.size("other_tail")), size, other_size)
+        similarity = jaccard(F.size(F.array_intersect("tail", "other_tail")), size, other_size)
+        # A text far longer than any indexed name cannot match, and is not worth unfolding.
+        asked = self._tails(queries).where(self._longest / size >= self.threshold)
+        return (
+            salted_join(asked, self._merged, ["head", "block"], ["name"], "inner")
+            .withColumn("similarity", F.when(at_best >= self.threshold, similarity))
+            .where(F.col("similarity") >= self.threshold)
+        )
+
+    def _tails(self, names: DataFrame) -> DataFrame:
+        """A row for each ``tail`` long enough to reach the threshold, with its ``head`` and the set's ``size``."""
+        length = F.col("size") - F.col("start")
+        return (
+            names.withColumn("grams", self._rare_first("name"))
+            .withColumn("size", F.size("grams"))
+            .select("*", F.posexplode("grams").alias("start", "head"))
+            .where(length / F.col("size") >= self.threshold)
+            .select(*names.columns, "size", "head", F.slice("grams", F.col("start") + 1, length).alias("tail"))
+        )
+
+
+def _rarity_order(names: DataFrame) -> Callable[[str], Column]:
+    """A column function from a name to its trigram codes, rarest among ``names`` first."""
+
+    def ordered_by(frequencies: pa.Table) -> Callable[[str], Column]:
+        shared = names.sparkSession.sparkContext.broadcast(frequencies)
+
+        @F.arrow_udf("array<bigint>")
+        def trigram_codes(texts: pa.Array) -> pa.Array:
+            return _trigram_codes(texts.to_pylist(), shared.value)
+
+        # Keeps Catalyst from copying the call into the filters on its result.
+        return trigram_codes.asNondeterministic()
+
+    unranked = ordered_by(pa.table({"code": [0], "count": [0]}))
+    counts = names.select(F.explode(unranked("name")).alias("code")).groupBy("code").count()
+    commonest = counts.orderBy(F.desc("count")).limit(_RANKED_TRIGRAMS).toArrow()
+    return ordered_by(commonest.sort_by("code")) if commonest.num_rows else unranked
+
+
+def _trigram_codes(texts: list[str], frequencies: pa.Table) -> pa.Array:
+    """Each text's distinct trigrams, three code points packed in an integer, by rising frequency."""
+    points = np.frombuffer("".join(f"  {text} " for text in texts).encode("utf-32-le"), np.uint32).astype(np.int64)
+    owners = np.repeat(np.arange(len(texts)), [len(text) + 3 for text in texts])
+    inside = owners[:-2] == owners[2:]
+    codes = ((points[:-2] << _CODE_POINT_BITS | points[1:-1]) << _CODE_POINT_BITS | points[2:])[inside]
+    owners = owners[2:][inside]
+
+    known, counts = frequencies["code"].to_numpy(), frequencies["count"].to_numpy()
+    slots = np.searchsorted(known, codes).clip(max=len(known) - 1)
+    codes = codes[np.lexsort((codes, np.where(known[slots] == codes, counts[slots], 0), owners))]
+    first = (np.diff(codes, prepend=-1) != 0) | (np.diff(owners, prepend=-1) != 0)
+    return pa.ListArray.from_arrays(np.searchsorted(owners[first], np.arange(len(texts) + 1)), codes[first])

@@ -7,7 +7,7 @@ here are aggregates, which rules that out, so hot keys are found and salted expl
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.sources.files import checkpointed
@@ -16,6 +16,8 @@ ROWS_PER_SALT = 25_000
 # A key that is not among this many largest holds under a ten-thousandth of the rows and joins unsalted.
 MAX_SALTED_KEYS = 10_000
 MAX_BROADCAST_BYTES = 32 * 2**20
+# One task gets through this much in less time than it takes to look for hot keys.
+TRIVIAL_BYTES = 4 * 2**20
 
 
 def salted_join(
@@ -29,22 +31,24 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
+    if _estimated_bytes(rows) <= TRIVIAL_BYTES:
+        return rows.join(lookup, list(keys), how)
     key_hash = F.xxhash64(*keys)
     sizes = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > ROWS_PER_SALT)
     hot = dict(sizes.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect())
     if not hot:
         return rows.join(lookup, list(keys), how)
 
-    salt_counts = pa.table({"_hash": list(hot), "_salts": [size // ROWS_PER_SALT + 1 for size in hot.values()]})
-    salt_table = F.broadcast(rows.sparkSession.createDataFrame(salt_counts))
+    salt_counts = {"_hash": list(hot), "_salts": [size // ROWS_PER_SALT + 1 for size in hot.values()]}
+    salt_table = F.broadcast(rows.sparkSession.createDataFrame(pa.table(salt_counts)))
     salts = F.coalesce("_salts", F.lit(1))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(salt_table, key_hash == F.col("_hash"), "left")
         return marked.withColumn("_salt", salt).drop("_hash", "_salts")
 
     # The hash depends on the type, so both sides must agree on it.
-    lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys})
     spread = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
@@ -54,6 +58,8 @@ def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join to a lookup that is usually small: broadcast if it measures small, salted if it does not."""
+    if _estimated_bytes(rows) <= TRIVIAL_BYTES:
+        return rows.join(lookup, list(keys), how)
     lookup = checkpointed(lookup)
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     if (size or 0) <= MAX_BROADCAST_BYTES:
@@ -68,3 +74,8 @@ def on_all_cores(rows: DataFrame, scan: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if scan.rdd.getNumPartitions() <= cores else rows
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """Catalyst's size estimate, which starts from file sizes and errs far on the high side across joins."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -6,7 +6,6 @@ each query's best few leave it.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
@@ -21,14 +20,14 @@ from firmlake.sources.files import checkpointed
 MAX_BROADCAST_QUERIES = 10_000
 # About the most queries, and the most stored vectors, that one task scores against each other.
 TILE_SIZE = 8192
-TARGET_RECALL = 0.85
+TARGET_RECALL = 0.8
 
 _HITS = "id bigint, neighbour_id bigint, cosine double"
 _SCORES_AT_ONCE = 2**18
 _CALIBRATION_QUERIES = 100
-_CELL_SIZE = 2048
-_MAX_CELLS_PER_VECTOR = 64
-_MAX_CODEBOOK = 32_768
+_MAX_CELLS_PER_VECTOR = 48
+# Bounds the broadcast: 64 MiB of centres at 64 dimensions.
+_MAX_CELLS = 2**18
 
 
 def usable_vectors(rows: DataFrame, dimensions: int) -> DataFrame:
@@ -67,15 +66,16 @@ def nearest(queries: DataFrame, stored: DataFrame, k: int = 10) -> DataFrame:
 def approximate_neighbours(vectors: DataFrame, k: int = 10, target_recall: float = TARGET_RECALL) -> DataFrame:
     """About ``target_recall`` of the ``k`` nearest other vectors of every vector, in the columns of ``nearest``.
 
-    Every vector is filed under its few best cells and compared within them. How many cells it takes depends
-    on the data, so that is measured against exact answers for a small sample first.
+    This is an inverted file: sampled vectors serve as cell centres, so dense regions are cut finer, and every
+    vector is filed under its few nearest cells and compared within them. How many it takes depends on the data,
+    so that is measured against exact answers for a small sample first.
     """
     vectors = checkpointed(_plain(vectors))
-    index = _calibrate(vectors, k, target_recall)
+    index = vectors.sparkSession.sparkContext.broadcast(_calibrate(vectors, k, target_recall))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = index.cells(_unit_rows(pa.Table.from_batches([batch])))
+            cells = _nearest_cells(_unit_rows(pa.Table.from_batches([batch])), *index.value)
             yield batch.append_column("cells", pa.array(cells.tolist(), pa.list_(pa.int64())))
 
     # Among equal vectors only the k + 1 lowest ids can be anyone's neighbours; the others only ask.
@@ -87,67 +87,42 @@ def approximate_neighbours(vectors: DataFrame, k: int = 10, target_recall: float
     return _ranked(others.groupBy("id", "neighbour_id").agg(F.max("cosine").alias("cosine")), k)
 
 
-@dataclass(frozen=True)
-class _MultiIndex:
-    """Cells are pairs of codewords, one for each half of a vector (Babenko and Lempitsky, CVPR 2012).
+def _nearest_cells(rows: np.ndarray, centres: np.ndarray, cells_per_vector: int) -> np.ndarray:
+    """The cells of each row. With too few centres to choose from, all rows share one cell."""
+    if len(centres) <= cells_per_vector or not len(rows):
+        return np.zeros((len(rows), 1), np.int64)
+    blocks = np.array_split(rows.astype(np.float32), math.ceil(len(rows) * len(centres) / _SCORES_AT_ONCE / 16))
+    ranked = (np.argpartition(-(block @ centres.T), cells_per_vector, axis=1) for block in blocks)
+    return np.vstack([cells[:, :cells_per_vector].copy() for cells in ranked])
 
-    The codebook therefore grows only with the square root of the number of cells. Its words are sampled from
-    the data, so dense regions are cut finer.
-    """
 
-    codebook: np.ndarray
-    cells_per_vector: int
-
-    def cells(self, unit_rows: np.ndarray) -> np.ndarray:
-        """The best cells of each row."""
-        words = len(self.codebook)
-        if words < 2 or not len(unit_rows):
-            return np.zeros((len(unit_rows), 1), np.int64)
-        step = max(1, _SCORES_AT_ONCE // words)
-        return np.vstack([self._best(unit_rows[start : start + step]) for start in range(0, len(unit_rows), step)])
-
-    def _best(self, rows: np.ndarray) -> np.ndarray:
-        words, middle = len(self.codebook), rows.shape[1] // 2
-        ranks = np.arange(1, min(words, self.cells_per_vector) + 1)
-        # The pair of the i-th and j-th best words is beaten by i * j - 1 others.
-        rank_pairs = np.nonzero(np.outer(ranks, ranks) <= self.cells_per_vector)
-        total, cell = 0.0, 0
-        for half, rank in zip((slice(None, middle), slice(middle, None)), rank_pairs):
-            codewords = self.codebook[:, half]
-            closeness = rows[:, half] @ codewords.T - (codewords**2).sum(axis=1) / 2
-            word = np.argsort(-closeness, axis=1)[:, rank]
-            total, cell = total + np.take_along_axis(closeness, word, axis=1), cell * words + word
-        return np.take_along_axis(cell, np.argsort(-total, axis=1)[:, : self.cells_per_vector], axis=1)
-
-
-def _calibrate(vectors: DataFrame, k: int, target_recall: float) -> _MultiIndex:
-    """The cheapest index under which sampled vectors share a cell with enough of their true neighbours."""
+def _calibrate(vectors: DataFrame, k: int, target_recall: float) -> tuple[np.ndarray, int]:
+    """The centres, and the fewest cells per vector, with which a sample meets enough of its true neighbours."""
     total = vectors.count()
     if total <= k + 1:
-        return _MultiIndex(np.empty((0, 0)), 1)
-    cell_size = min(_CELL_SIZE, 4 * math.sqrt(total))
-
-    def words_for(cells_per_vector: int, size: float) -> int:
-        return min(_MAX_CODEBOOK, math.ceil(math.sqrt(total * cells_per_vector / size)))
+        return np.empty((0, 0)), 1
 
     def sample(size: int, seed: int) -> DataFrame:
         draw = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(total))
         return vectors.where(draw < 2 * size).orderBy(draw, "id").limit(size)
 
-    words = _unit_rows(sample(words_for(_MAX_CELLS_PER_VECTOR, cell_size), seed=0).toArrow())
+    def cell_count(cells_per_vector: int) -> int:
+        # Gives cells of three times the square root of the total, which balances filing against comparing.
+        return min(_MAX_CELLS, total // 8, math.ceil(cells_per_vector * math.sqrt(total) / 3))
+
+    centres = _unit_rows(sample(cell_count(_MAX_CELLS_PER_VECTOR), seed=0).toArrow()).astype(np.float32)
     truth = nearest(sample(_CALIBRATION_QUERIES, seed=1), vectors, k + 1).where(F.col("id") != F.col("neighbour_id"))
     ends = truth.select("id", "neighbour_id", F.posexplode(F.array("id", "neighbour_id")).alias("end", "member"))
     pairs = vectors.toDF("member", "embedding").join(F.broadcast(ends), "member").toArrow()
     pair_rows = _unit_rows(pairs.sort_by([(column, "ascending") for column in ("end", "id", "neighbour_id")]))
 
-    # Effort goes into more cells per vector first, then into larger cells; one cell is exact, so this ends.
-    for effort in (1.25**step for step in count()):
+    # Effort goes into more cells per vector first, then into fewer, larger cells; one cell is exact, so this ends.
+    for effort in (1.15**step for step in count()):
         cells_per_vector = min(_MAX_CELLS_PER_VECTOR, int(effort))
-        size = cell_size * max(1, effort / _MAX_CELLS_PER_VECTOR)
-        index = _MultiIndex(words[: words_for(cells_per_vector, size)], cells_per_vector)
-        mine, theirs = np.split(index.cells(pair_rows), 2)
+        chosen = centres[: int(cell_count(cells_per_vector) * min(1, _MAX_CELLS_PER_VECTOR / effort))]
+        mine, theirs = np.split(_nearest_cells(pair_rows, chosen, cells_per_vector), 2)
         if (mine[:, :, None] == theirs[:, None, :]).any(axis=(1, 2)).sum() >= min(target_recall, 1) * len(mine):
-            return index
+            return chosen, cells_per_vector
 
 
 def _search_cells(members: DataFrame, k: int) -> DataFrame:
@@ -184,11 +159,13 @@ def _best_hits(queries: pa.Table, stored: pa.Table, k: int) -> pa.Table:
         asking, offered = _unit_rows(queries), _unit_rows(stored)
         query_ids, stored_ids = queries["id"].to_numpy(), stored["id"].to_numpy()
         k, step = min(k, len(offered)), max(1, _SCORES_AT_ONCE // len(offered))
+        rough = offered.T.astype(np.float32)
+        margin = 2 * (len(rough) + 2) * np.finfo(np.float32).eps
         for start in range(0, len(asking), step):
-            scores = asking[start : start + step] @ offered.T
-            query, other = np.nonzero(scores >= np.partition(scores, -k, axis=1)[:, [-k]] - 1e-9)
-            query = query + start
-            # A matrix product's last bits depend on a row's position; summing pair by pair makes ties exact.
+            # A single-precision product shortlists whatever its error could hide; exact sums then decide.
+            scores = asking[start : start + step].astype(np.float32) @ rough
+            shortlist = np.flatnonzero(scores >= np.partition(scores, -k, axis=1)[:, [-k]] - margin)
+            query, other = np.divmod(shortlist + start * len(offered), len(offered))
             cosine = (asking[query] * offered[other]).sum(axis=1)
             order = np.lexsort((stored_ids[other], -cosine, query))
             best = order[np.arange(len(query)) - np.searchsorted(query, query) < k]

@@ -76,6 +76,11 @@ def entity_clusters(spark: SparkSession, tables: str) -> DataFrame:
     return resolution.cluster_entities(read_table(spark, tables, "company_records"))
 
 
+def golden_records(spark: SparkSession, tables: str) -> DataFrame:
+    """The fullest picture of each entity: every field from the newest of its records that fills it."""
+    return resolution.merge_entities(read_table(spark, tables, "company_records"), dimension.TRACKED)
+
+
 def name_variants(spark: SparkSession, tables: str) -> DataFrame:
     """The spellings behind each normalised name, showing where exact resolution splits one company."""
     return resolution.spelling_dictionary(read_table(spark, tables, "company_records"))

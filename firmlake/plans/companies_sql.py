@@ -42,7 +42,7 @@ FROM {GROUPED_RECORDS}
 
 GOLD_DIMENSIONAL_MODEL = f"""
 WITH changes AS (
-    SELECT *, sha256(corporate_number) AS digest FROM company_records
+    SELECT * FROM company_records
     WHERE company_name <> '' AND updated_at IS NOT NULL AND regexp_full_match(corporate_number, '[0-9]{{13}}')
     QUALIFY row_number() OVER (PARTITION BY corporate_number {_NEWEST_FIRST}) = 1),
 merged AS (
@@ -56,8 +56,7 @@ merged AS (
         if(n.record_id IS NULL, c.updated_at, {x.RUN_TIME}) AS updated_at
     FROM companies c LEFT JOIN changes n ON n.corporate_number = c.corporate_number AND n.updated_at > c.updated_at
     UNION ALL
-    SELECT 'inserted', corporate_number,
-        concat_ws('-', digest[1:8], digest[9:12], '8' || digest[14:16], '8' || digest[18:20], digest[21:32]),
+    SELECT 'inserted', corporate_number, {x.stable_uuid("corporate_number")},
         corporate_number, company_name, prefecture_code, address, postal_code, industry_code, employee_count,
         website_url, {x.RUN_TIME}, {x.RUN_TIME}
     FROM changes ANTI JOIN companies USING (corporate_number))
@@ -113,6 +112,20 @@ SELECT record_id, cluster_id, count(*) OVER entity AS cluster_size,
 FROM {CLUSTERED_RECORDS} WINDOW entity AS (PARTITION BY cluster_id)
 """
 
+
+def _newest_filled(column: str) -> str:
+    return f"first({column} {_NEWEST_FIRST}) FILTER ({column}::VARCHAR <> '')"
+
+
+GOLDEN_RECORDS = f"""
+SELECT cluster_id, count(*) AS records, count(DISTINCT number) > 1 AS numbers_conflict,
+    {_newest_filled("number")} AS corporate_number, {_newest_filled("company_name")} AS company_name,
+    {_newest_filled("prefecture_code")} AS prefecture_code, {_newest_filled("address")} AS address,
+    {_newest_filled("postal_code")} AS postal_code, {_newest_filled("industry_code")} AS industry_code,
+    {_newest_filled("employee_count")} AS employee_count, {_newest_filled("website_url")} AS website_url
+FROM {CLUSTERED_RECORDS} GROUP BY cluster_id
+"""
+
 COMPANY_TRIGRAMS = f"""(
 SELECT *, {x.trigrams("key")} AS grams
 FROM (SELECT *, {x.name_key("company_name")} AS key FROM companies) WHERE key IS NOT NULL

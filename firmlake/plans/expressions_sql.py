@@ -110,6 +110,12 @@ def member(document: str, name: str, *kinds: str) -> str:
     return f"CASE WHEN json_type({document}, '$.{name}') IN ({types}) THEN {document} ->> '$.{name}' END"
 
 
+def stable_uuid(seed: str) -> str:
+    """The id derived from a natural key."""
+    digest = f"sha256({seed})"
+    return f"concat_ws('-', {digest}[1:8], {digest}[9:12], '8' || {digest}[14:16], '8' || {digest}[18:20], {digest}[21:32])"
+
+
 def utc_day(instant: str) -> str:
     """The UTC date of an instant."""
     return f"make_timestamp(epoch_us({instant}))::DATE"

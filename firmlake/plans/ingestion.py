@@ -26,6 +26,11 @@ def crawl_corporate_sites(
     return landing.crawl_items(bronze).read(spark)
 
 
+def crawl_yield(spark: SparkSession, tables: str) -> DataFrame:
+    """How much each crawl hour fetched and how often each selector found a value, to spot outages and drift."""
+    return pages.field_yield(pages.extract_profiles(read_table(spark, tables, "crawl_pages")))
+
+
 def ingest_government_master(spark: SparkSession, tables: str, lake: str | None = None) -> DataFrame:
     """Land the company register's deliveries and read them as typed records, malformed lines included."""
     zones = open_lake(spark, lake)

@@ -36,6 +36,13 @@ def daily_intent_scores(spark: SparkSession, tables: str, lake: str | None = Non
     return jobs.intent_scores(features).read(spark, [as_of])
 
 
+def intent_breakdown(spark: SparkSession, tables: str, as_of: date = AS_OF) -> DataFrame:
+    """Why each company scores as it does: all four parts, news included, and the one that counts most."""
+    explained = intent.explain_scores(scored_companies(spark, tables, as_of))
+    parts = ["hiring_intent", "growth_intent", "funding_intent", "news_intent"]
+    return explained.select("company_id", *parts, "composite_score", "leading_signal")
+
+
 def intent_score_backfill(
     spark: SparkSession, tables: str, lake: str | None = None, as_of: date = AS_OF, since: date | None = None
 ) -> DataFrame:

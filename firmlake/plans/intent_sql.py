@@ -54,6 +54,16 @@ SELECT company_id, day AS score_date, hiring_intent, growth_intent, funding_inte
 FROM {SCORED_COMPANIES}
 """
 
+INTENT_BREAKDOWN = f"""
+WITH weighted AS (
+    SELECT *, [0.35e0 * hiring_intent, 0.3e0 * growth_intent, 0.25e0 * funding_intent, 0.1e0 * news_intent] AS added
+    FROM {SCORED_COMPANIES})
+SELECT company_id, hiring_intent, growth_intent, funding_intent, news_intent, composite_score,
+    if(list_max(added) > 0, ['hiring', 'growth', 'funding', 'news'][list_position(added, list_max(added))], NULL)
+        AS leading_signal
+FROM weighted
+"""
+
 INTENT_SCORE_BACKFILL = f"""
 SELECT company_id, day AS score_date, hiring_intent, growth_intent, funding_intent, composite_score
 FROM {_scored("range(30)")}

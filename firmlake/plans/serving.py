@@ -1,13 +1,18 @@
 """The relational serving store: what it would refuse, and loading it."""
 
 from collections.abc import Mapping
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlake.functions.times import end_of
 from firmlake.jobs.serving import publish
-from firmlake.operators.constraints import find_column_violations, find_key_collisions, find_orphans
+from firmlake.operators.constraints import conform, find_column_violations, find_key_collisions, find_orphans
+from firmlake.operators.dimension import newest_per_number
+from firmlake.operators.registry import parse_lines
+from firmlake.plans import AS_OF
 from firmlake.sources import serving
 from firmlake.sources.lake import open_lake
 from firmlake.sources.tables import read_table, read_tables
@@ -29,6 +34,12 @@ SERVING_KEYS = {
 DEPENDENT_TABLES = ("activities", "headcounts", "contacts", "ai_summaries")
 
 
+def conformed_register(spark: SparkSession, tables: str, as_of: date = AS_OF) -> DataFrame:
+    """The register's newest word on each numbered company, as a serving row with a stable id and defaults."""
+    records = parse_lines(read_table(spark, tables, "registry_lines")).withColumnRenamed("line_id", "record_id")
+    return conform(newest_per_number(records), serving.COMPANIES, end_of(as_of), id_from=["corporate_number"])
+
+
 def column_violations(spark: SparkSession, tables: str) -> DataFrame:
     """The missing required values and over-long strings that the serving schema would refuse."""
     return _stacked(

@@ -1,5 +1,18 @@
 """The results of ``plans.serving`` in DuckDB SQL."""
 
+from firmlake.plans import expressions_sql as x
+from firmlake.plans.ingestion_sql import INGEST_GOVERNMENT_MASTER
+
+CONFORMED_REGISTER = f"""
+SELECT {x.stable_uuid("corporate_number")} AS company_id, corporate_number, company_name,
+    NULL::VARCHAR AS prefecture_code, address, postal_code, industry_code, employee_count, capital_amount,
+    NULL::VARCHAR AS listing_status, NULL::DATE AS founded_date, NULL::VARCHAR AS website_url,
+    NULL::VARCHAR AS salesforce_account_id, NULL::VARCHAR AS hubspot_company_id, {x.RUN_TIME} AS created_at,
+    coalesce(line.updated_at, {x.RUN_TIME}) AS updated_at, NULL::VARCHAR AS company_name_normalized
+FROM ({INGEST_GOVERNMENT_MASTER}) line WHERE company_name <> '' AND regexp_full_match(corporate_number, '[0-9]{{13}}')
+QUALIFY row_number() OVER (PARTITION BY corporate_number ORDER BY line.updated_at DESC NULLS LAST, line_id DESC) = 1
+"""
+
 _SHARED_LIMITS = {
     "corporate_number": 13,
     "company_name": 500,

@@ -50,6 +50,11 @@ def hiring_resumed_alerts(spark: SparkSession, tables: str) -> DataFrame:
     return activities.resumed_hiring(*read_tables(spark, tables, "activities", "companies"))
 
 
+def hiring_demand(spark: SparkSession, tables: str) -> DataFrame:
+    """Which roles companies are hiring for each month, how many, and at what pay."""
+    return activities.demand_by_role(read_table(spark, tables, "activities"))
+
+
 def funding_history(spark: SparkSession, tables: str) -> DataFrame:
     """Each funded company's events, disclosed total, investors and latest stage."""
     return activities.funding_totals(read_table(spark, tables, "activities"))

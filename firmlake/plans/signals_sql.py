@@ -60,6 +60,23 @@ SELECT *, floor({x.elapsed("previous_posting_at", "resumed_at", 86400)})::INTEGE
 FROM postings WHERE pause_days >= 60
 """
 
+HIRING_DEMAND = f"""
+WITH postings AS (
+    SELECT *, {x.json_object("raw_payload")} AS doc FROM {x.ACTIVITIES}
+    WHERE activity_type = 'job_posting' AND activity_date IS NOT NULL),
+offers AS (
+    SELECT company_id, date_trunc('month', {x.utc_day("activity_date")})::DATE AS month_start,
+        coalesce({x.member("doc", "role", "string")}, 'unknown') AS role,
+        greatest(try_cast({x.member("doc", "openings", "integer")} AS INTEGER), 1) AS places,
+        try_cast({x.member("doc", "salary_jpy.min", "integer")} AS BIGINT) AS low,
+        try_cast({x.member("doc", "salary_jpy.max", "integer")} AS BIGINT) AS high
+    FROM postings)
+SELECT month_start, role, count(*) AS postings, count(DISTINCT company_id) AS companies,
+    sum(places)::BIGINT AS openings,
+    avg(low / 2 + high / 2) FILTER (low > 0 AND high BETWEEN low AND 1000000000000000) AS mean_salary_jpy
+FROM offers GROUP BY month_start, role
+"""
+
 FUNDING_HISTORY = f"""
 WITH fundings AS (
     SELECT *, {x.json_object("raw_payload")} AS doc FROM {x.ACTIVITIES}

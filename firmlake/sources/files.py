@@ -36,6 +36,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialized(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet: dearer to write, yet prunable by column and of a known size."""
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """True if there is a file or folder at the path."""
     file_system, location = _locate(spark, path)

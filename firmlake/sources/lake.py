@@ -8,7 +8,7 @@ at a time.
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -43,9 +43,19 @@ def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
     return sorted(value for (value,) in rows.select(day).distinct().collect() if value)
 
 
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimiser knows to be empty, so joins with it are planned away."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.sql(f"SELECT row.* FROM (SELECT cast(NULL AS struct<{schema}>) AS row) LIMIT 0")
+
+
+def without_keys(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The deduplicated ``rows`` whose key is not among the ``known`` rows.
+
+    Catalyst would push an anti join below the deduplication, where a much-repeated row is still a hot key.
+    An outer join stays where it is put.
+    """
+    marks = known.select(*key, F.lit(True).alias("_known"))
+    return rows.join(marks, list(key), "left").where(F.col("_known").isNull()).select(*rows.columns)
 
 
 @dataclass(frozen=True)
@@ -70,7 +80,7 @@ class Dataset:
             paths = list(self._stored_days(spark, days).values())
         if not paths:
             return no_rows(spark, self.schema)
-        schema = StructType.fromDDL(self.schema)
+        schema = _parsed(self.schema)
         rows = spark.read.load(paths, self.format, schema, basePath=self.path, **_FORMAT_OPTIONS[self.format])
         return rows.select(*schema.names)
 
@@ -98,7 +108,7 @@ class Dataset:
         if exists(spark, self.path):
             dated = self.partition_by and rows.schema[self.partition_by[0]].dataType == DateType()
             stored = self.read(spark, distinct_days(rows, self.partition_by[0]) if dated else None)
-            rows = rows.join(stored if among is None else stored.where(among), list(key), "left_anti")
+            rows = without_keys(rows, stored if among is None else stored.where(among), key)
         self.append(rows)
 
     def append(self, rows: DataFrame) -> None:
@@ -141,13 +151,12 @@ class KeyedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current row of every key."""
-        parts = [spark.read.schema(self.schema).parquet(f"{self.path}/{name}") for name in self.live_folders(spark)]
+        folders = self.live_folders(spark)
+        parts = [spark.read.schema(self.schema).parquet(f"{self.path}/{name}") for name in folders]
         if len(parts) < 2:
             return parts[0] if parts else no_rows(spark, self.schema)
-        snapshot, *upserts = (
-            part.select(F.struct(*self.key).alias("key"), F.struct("*").alias("row"), F.lit(age).alias("version"))
-            for age, part in enumerate(parts)
-        )
+        key, row = F.struct(*self.key).alias("key"), F.struct("*").alias("row")
+        snapshot, *upserts = (part.select(key, row, F.lit(age).alias("version")) for age, part in enumerate(parts))
         changes = reduce(DataFrame.union, upserts)
         untouched = snapshot.join(changes.select("key"), "key", "left_anti")
         if len(upserts) > 1:
@@ -185,5 +194,10 @@ class KeyedTable:
 
 def _conformed(rows: DataFrame, schema: str) -> DataFrame:
     """Exactly the declared columns, in order; a missing one is an error."""
-    fields = StructType.fromDDL(schema).fields
-    return rows.selectExpr(*(f"cast(`{f.name}` as {f.dataType.simpleString()}) as `{f.name}`" for f in fields))
+    casts = (f"cast(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in _parsed(schema))
+    return rows.selectExpr(*casts)
+
+
+@cache
+def _parsed(schema: str) -> StructType:
+    return StructType.fromDDL(schema)

@@ -5,7 +5,7 @@ Spark's JDBC writer can only append or replace, so rows go through a DB-API conn
 """
 
 import sqlite3
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
 from functools import partial
@@ -114,15 +114,19 @@ class ServingStore:
         if parts.scheme not in ("", "file"):
             raise ValueError(f"SQLite cannot open {location}; name a database that the executors can reach")
         Path(parts.path).parent.mkdir(parents=True, exist_ok=True)
-        return cls(partial(_open_sqlite, parts.path), placeholder="?", writers=4)
+        return cls(partial(_open_sqlite, parts.path), placeholder="?", writers=8)
 
     def create_tables(self) -> None:
-        """Create the tables and indexes that are absent."""
-        with closing(self.connect()) as connection:
-            for table in SERVING_TABLES.values():
-                for statement in _definitions(table):
-                    connection.cursor().execute(statement)
-            connection.commit()
+        """Create the tables that are absent, with their keys and constraints."""
+        self._execute(map(_table_definition, SERVING_TABLES.values()))
+
+    def create_indexes(self) -> None:
+        """Create the lookup indexes that are absent. That is far cheaper after a first load than during it."""
+        self._execute(
+            f"CREATE INDEX IF NOT EXISTS {table.name}_by_{'_'.join(columns)} ON {table.name} ({', '.join(columns)})"
+            for table in SERVING_TABLES.values()
+            for columns in table.indexes
+        )
 
     def count(self, table: ServingTable) -> int:
         """The number of rows that a table holds."""
@@ -149,15 +153,21 @@ class ServingStore:
                 for batch in batches:
                     yield from _write_batch(connection, statement, batch)
 
-        refusals = f"{rows.schema.toDDL()}, reject_reason string"
-        return rows.repartition(self.writers, *table.key).mapInArrow(write, refusals)
+        # In key order, each writer fills its own stretch of the primary index instead of touching all of it.
+        ordered = rows.repartitionByRange(self.writers, *table.key).sortWithinPartitions(*table.key)
+        return ordered.mapInArrow(write, f"{rows.schema.toDDL()}, reject_reason string")
+
+    def _execute(self, statements: Iterable[str]) -> None:
+        with closing(self.connect()) as connection:
+            for statement in statements:
+                connection.cursor().execute(statement)
+            connection.commit()
 
 
 def _write_batch(connection: Any, statement: str, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Write a batch in one transaction. If it is refused, halve it until the offending rows stand alone."""
-    columns = [column.cast(pa.string()) if pa.types.is_temporal(column.type) else column for column in batch.columns]
     try:
-        connection.cursor().executemany(statement, list(zip(*(column.to_pylist() for column in columns))))
+        connection.cursor().executemany(statement, list(zip(*map(_parameters, batch.columns))))
         connection.commit()
     except (connection.IntegrityError, connection.DataError) as refusal:
         connection.rollback()
@@ -168,14 +178,19 @@ def _write_batch(connection: Any, statement: str, batch: pa.RecordBatch) -> Iter
             yield from _write_batch(connection, statement, batch[len(batch) // 2 :])
 
 
-def _definitions(table: ServingTable) -> Iterator[str]:
+def _parameters(column: pa.Array) -> list:
+    """A column's values for binding, with dates and UTC times as ISO text, which every database reads."""
+    if pa.types.is_timestamp(column.type):
+        column = column.cast(pa.timestamp("us", "UTC"))
+    return (column.cast(pa.string()) if pa.types.is_temporal(column.type) else column).to_pylist()
+
+
+def _table_definition(table: ServingTable) -> str:
     clauses = [_column_definition(table, column) for column in StructType.fromDDL(table.schema)]
     clauses += [f"PRIMARY KEY ({', '.join(table.key)})", *(f"UNIQUE ({name})" for name in table.unique)]
     if table is not COMPANIES:
         clauses.append(f"FOREIGN KEY (company_id) REFERENCES {COMPANIES.name} (company_id)")
-    yield f"CREATE TABLE IF NOT EXISTS {table.name} ({', '.join(clauses)})"
-    for columns in table.indexes:
-        yield f"CREATE INDEX IF NOT EXISTS {table.name}_by_{'_'.join(columns)} ON {table.name} ({', '.join(columns)})"
+    return f"CREATE TABLE IF NOT EXISTS {table.name} ({', '.join(clauses)})"
 
 
 def _column_definition(table: ServingTable, column: StructField) -> str:
@@ -190,5 +205,5 @@ def _column_definition(table: ServingTable, column: StructField) -> str:
 
 def _open_sqlite(path: str) -> sqlite3.Connection:
     connection = sqlite3.connect(path, timeout=_SQLITE_LOCK_WAIT_S, isolation_level="IMMEDIATE")
-    connection.execute("PRAGMA foreign_keys = ON")
+    connection.executescript(f"PRAGMA foreign_keys = ON; PRAGMA mmap_size = {2**30}")
     return connection

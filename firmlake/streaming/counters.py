@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firmlake.functions.rules import MIN_PASS_RATE
-from firmlake.functions.times import HOUR, MINUTE, elapsed, period_start, utc_day
+from firmlake.functions.times import HOUR, MINUTE, elapsed, is_one_of, period_start, utc_day
 from firmlake.operators.validation import is_valid, pass_rate_columns
 from firmlake.sources import tables
 from firmlake.sources.files import checkpointed
@@ -88,7 +88,7 @@ def _start_counting(
 
     def store(batch: DataFrame) -> None:
         days = distinct_days(batch, "dt")
-        touched = F.col("dt").isin(days)
+        touched = is_one_of("dt", days)
         ledger.append_new(batch.distinct(), [row_id], among=touched)
         recount(ledger.read(batch.sparkSession, {day.replace(day=1) for day in days}).where(touched))
 

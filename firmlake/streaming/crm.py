@@ -10,9 +10,9 @@ from firmlake.jobs.delivery import Channel
 from firmlake.operators.contacts import address_digests, first_requests, removal_records
 from firmlake.operators.leads import COMPANY_ATTRIBUTES, TYPED_FIELDS, LeadMatcher, attach_company, lead_events
 from firmlake.operators.ordering import top_per_key
-from firmlake.operators.skew import salted_join
+from firmlake.operators.skew import lookup_join
 from firmlake.sources import tables
-from firmlake.sources.files import checkpointed
+from firmlake.sources.files import checkpointed, materialized
 from firmlake.sources.lake import Dataset, KeyedTable, Lake, distinct_days
 from firmlake.streaming.feed import Feed
 
@@ -99,8 +99,8 @@ def purge_opt_outs(spark: SparkSession, feed: Feed, lake: Lake) -> StreamingQuer
     def purge(batch: DataFrame) -> None:
         requests = first_requests(batch)
         live = address_digests(contacts.read(spark), "contact_id", "dt")
-        named = salted_join(live, requests, ["channel", "digest"], ["contact_id"], "left_semi")
-        leaving = checkpointed(live.join(named, "contact_id", "left_semi"))
+        named = lookup_join(live, requests, ["channel", "digest"], ["contact_id"], "left_semi")
+        leaving = materialized(lookup_join(live, named, ["contact_id"], ["contact_id"], "left_semi"))
         removed.append_new(leaving, ["contact_id", "channel"])
 
         found = removal_records(removed.read(spark), requests)

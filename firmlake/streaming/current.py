@@ -15,6 +15,7 @@ from firmlake.jobs.signals import activity_facts
 from firmlake.operators.activities import DELTA_STRENGTH, is_fresh
 from firmlake.operators.intent import score_companies, signal_counts, with_scores
 from firmlake.operators.resolution import ENTITY_KEY_TYPE, entity_key, recency
+from firmlake.operators.skew import lookup_join
 from firmlake.sources import tables
 from firmlake.sources.lake import KeyedTable, Lake, no_rows
 from firmlake.streaming.feed import Feed
@@ -85,7 +86,7 @@ def score_continuously(feed: Feed, companies: DataFrame, headcounts: DataFrame,
 
     def rescore(counts: DataFrame) -> None:
         known = scores.read(spark).select("company_id", "score_date", "employee_growth_rate")
-        scores.upsert(with_scores(known.join(counts, "company_id")))
+        scores.upsert(with_scores(lookup_join(known, counts, ["company_id"], ["company_id"], "inner")))
 
     counts = signal_counts(feed.read(spark, tables.ACTIVITIES), day)
     return feed.start(counts, rescore, f"{lake.checkpoints}/live_intent_scores/{day}")

@@ -55,7 +55,7 @@ class Feed:
         def handle(batch: DataFrame, _batch_id: int) -> None:
             # Computing the batch once commits its state once. The union moves it from the stream's own
             # session, where stateful queries turn adaptive execution off, to the caller's.
-            store(no_rows(rows.sparkSession, batch.schema).union(checkpointed(batch)))
+            store(no_rows(rows.sparkSession, batch.schema.toNullable().toDDL()).union(checkpointed(batch)))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)

@@ -2,9 +2,9 @@ import os
 
 import pytest
 
-from firmlake.operators import skew
 from firmlake.session import build_session
 from firmlake.sources.lake import Lake
+from tests.support import treat_everything_as_large
 
 
 def pytest_addoption(parser):
@@ -38,6 +38,4 @@ def lake(tmp_path):
 
 @pytest.fixture
 def everything_is_large(monkeypatch):
-    """Makes a few rows take the paths meant for hot keys and for lookups too large to broadcast."""
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    treat_everything_as_large(monkeypatch)

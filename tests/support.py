@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from firmlake.operators import skew
 from firmlake.sources.tables import SCHEMAS, table_path
 
 DAY = date(2026, 6, 30)
@@ -21,6 +22,18 @@ def at(text):
     return datetime.fromisoformat(f"2026-{text}").replace(tzinfo=UTC)
 
 
+def misread(text):
+    """A text as it looks when its UTF-8 is read as Latin-1."""
+    return text.encode().decode("latin-1")
+
+
+def treat_everything_as_large(monkeypatch):
+    """Make a few rows take the paths meant for hot keys and for lookups too large to broadcast."""
+    monkeypatch.setattr(skew, "TRIVIAL_BYTES", -1)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+
+
 def arrow_table(schema, rows):
     """Rows given as tuples, or as dicts that leave out their nulls."""
     struct = StructType.fromDDL(schema)
@@ -73,4 +86,4 @@ def _comparable(value):
         return tuple((key, _comparable(json.loads(item) if key == "payload" else item)) for key, item in value.items())
     if isinstance(value, list):
         return tuple(map(_comparable, value))
-    return float(f"{value:.12g}") if isinstance(value, float) and value == value else repr(value) if value != value else value
+    return f"{value:.12g}" if isinstance(value, float) else value

@@ -1,22 +1,47 @@
 """Every plan that has a DuckDB statement beside it returns exactly that statement's rows."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from firmlake.__main__ import find_plans
-from tests.support import assert_same_rows, run_sql
+from tests.awkward_tables import write_awkward_tables
+from tests.support import assert_same_rows, run_sql, treat_everything_as_large
 
 
 def statement_for(plan):
     return getattr(importlib.import_module(f"{plan.__module__}_sql"), plan.__name__.upper(), None)
 
 
-STATED_PLANS = [pytest.param(plan, id=name) for name, plan in find_plans().items() if statement_for(plan)]
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def folder(request, spark, tables, tmp_path_factory):
+    """The sample tables as they are, and awkward ones with every hot-key path switched on."""
+    if request.param == "sample":
+        yield tables
+        return
+    awkward = str(tmp_path_factory.mktemp("awkward"))
+    write_awkward_tables(awkward)
+    with pytest.MonkeyPatch.context() as patch:
+        treat_everything_as_large(patch)
+        yield awkward
 
 
-@pytest.mark.parametrize("plan", STATED_PLANS)
-def test_on_the_sample_tables(spark, tables, plan):
-    expected = run_sql(tables, statement_for(plan))
+@pytest.fixture(scope="module")
+def results(request, spark, folder):
+    """Runs the selected plans a few at a time, since each one leaves most cores idle on so little data."""
+
+    def run(plan):
+        return plan(spark.builder.getOrCreate(), folder).toArrow()
+
+    selected = {item.callspec.params["plan"]: None for item in request.session.items if item.module is request.module}
+    with ThreadPoolExecutor(4) as pool:
+        yield {plan: pool.submit(run, plan) for plan in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("plan", [*filter(statement_for, find_plans().values())], ids=lambda plan: plan.__name__)
+def test_plan_matches_its_statement(folder, results, plan):
+    expected = run_sql(folder, statement_for(plan))
     assert expected.num_rows > 0
-    assert_same_rows(plan(spark, tables).toArrow(), expected)
+    assert_same_rows(results[plan].result(), expected)
