@@ -66,6 +66,12 @@ def store_cleansed(cleansed: DataFrame, silver: str, run_dates: Sequence[date])
     return cleansed
 
 
+def clean_records(spark: SparkSession, silver: str, run_date: date) -> DataFrame:
+    """One run's clean companies as the records that ``merge_into_dimension`` takes."""
+    published = clean_companies(silver).read(spark, [run_date])
+    return published.withColumns({"record_id": F.col("origin_id"), "website_url": F.lit(None).cast("string")})
+
+
 def resolve_to_gold(spark: SparkSession, silver_path: str, gold_path: str) -> None:
     """Replace the table at ``gold_path`` with the resolved company records at ``silver_path``."""
     records = spark.read.schema(tables.COMPANY_RECORDS).parquet(silver_path)

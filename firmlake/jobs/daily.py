@@ -3,9 +3,10 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.frames import distinct_days, listed
 from firmlake.functions.times import end_of, midnight, utc_day
 from firmlake.jobs.companies import CLEAN_COMPANIES, clean_companies, store_cleansed
 from firmlake.jobs.landing import crawl_items, land_crawl
@@ -13,7 +14,7 @@ from firmlake.operators.cleansing import cleanse, crawl_sightings
 from firmlake.operators.resolution import ENTITY_KEY_TYPE, entity_key
 from firmlake.operators.validation import pass_rate_columns
 from firmlake.sources.files import exists, touch
-from firmlake.sources.lake import Dataset, KeyedTable, Lake, distinct_days
+from firmlake.sources.lake import Dataset, KeyedTable, Lake
 
 VERDICTS = "dt date, items bigint, passed bigint, pass_rate double, published boolean"
 
@@ -73,6 +74,8 @@ class DailyRun:
         verdicts = cleansed.groupBy("dt").agg(
             *pass_rate_columns(status != "quarantined"), F.count_if(status == "published").alias("companies")
         )
+        # A day without pages is a run too, and publishes nothing.
+        verdicts = listed(self.spark, "dt", days).join(verdicts, "dt", "left").fillna(0).fillna(False)
         gate_verdicts(self.lake.ops).upsert(verdicts.withColumnsRenamed({"total": "items", "ok": "published"}))
 
     def merge(self, days: list[date]) -> None:
@@ -102,7 +105,7 @@ class DailyRun:
         inserted = dict(gold.groupBy("first_dt").count().collect())
         finished = set(distinct_days(audit.read(self.spark), "dt"))
 
-        def counts(day: date):
+        def counts(day: date) -> Column:
             size = sum(rows for first, rows in inserted.items() if first <= day or first in finished)
             return F.struct(F.lit(inserted.get(day, 0)).alias("inserted"), F.lit(size).alias("gold_rows"))
 

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlake.frames import without_keys
 from firmlake.operators.delivery import Delivery, Receiver, RetryPolicy, as_messages, attempt_delivery
-from firmlake.sources.lake import KeyedTable, without_keys
+from firmlake.sources.lake import KeyedTable
 
 DEAD_LETTERS = "delivery_key string, payload string, error string, attempts int"
 OUTCOMES = f"{DEAD_LETTERS}, status string, nominal_delay_s double, delay_s double"

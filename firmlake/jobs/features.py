@@ -1,6 +1,7 @@
 """Fill the feature zone and the prospect mart: scores, training rows, models, summaries and vectors."""
 
 from datetime import date, datetime, timedelta
+from uuid import uuid4
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame
@@ -29,6 +30,9 @@ DEAL_FEATURES = """
     tenant_id bigint, deal_id bigint, company_id string, outcome string, feature_date date,
     job_postings_30d bigint, job_postings_prev_30d bigint, funding_events_90d bigint, news_mentions_30d bigint,
     employee_growth_rate double, composite_score double"""
+MODEL_QUALITY = """
+    score_date date, model_version string, model_path string, deals bigint, mean_won_score double,
+    mean_lost_score double, auc double"""
 
 
 def intent_scores(features: str) -> Dataset:
@@ -53,9 +57,8 @@ def model_scores(features: str) -> Dataset:
 
 
 def model_quality(features: str) -> Dataset:
-    """How well each day's model ranked the deals that it was not trained on."""
-    schema = "score_date date, model_version string, deals bigint, mean_won_score double, mean_lost_score double, auc double"
-    return Dataset(f"{features}/model_quality", schema, ("score_date",))
+    """Where each day's model is saved, and how well it ranked the deals that it was not trained on."""
+    return Dataset(f"{features}/model_quality", MODEL_QUALITY, ("score_date",))
 
 
 def title_embeddings(features: str) -> Dataset:
@@ -109,12 +112,12 @@ def learn_intent(featured_deals: DataFrame, scored: DataFrame, features: str, da
     examples = checkpointed(salted_join(featured_deals, facts, ["company_id"], DEAL_KEY))
     settled = (F.col("closed_at") < cutoff).eqNullSafe(True)
     model = train_win_model(examples.where(settled))
+    location = f"{features}/models/{WIN_MODEL_VERSION}/{day}/{uuid4().hex}" if model else None
     if model:
-        location = f"{features}/models/{WIN_MODEL_VERSION}/{day}"
-        model.write().overwrite().save(location)
+        model.save(location)
         model = GBTClassificationModel.load(location)
 
-    stamp = {"score_date": F.lit(day), "model_version": F.lit(WIN_MODEL_VERSION)}
+    stamp = {"score_date": F.lit(day), "model_version": F.lit(WIN_MODEL_VERSION), "model_path": F.lit(location)}
     held_out = with_win_probability(examples.where(~settled), model)
     model_quality(features).replace_days(ranking_quality(held_out, "win_probability").withColumns(stamp), [day])
     model_scores(features).replace_days(with_win_probability(scored, model).withColumns(stamp), [day])

@@ -6,12 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlake.frames import distinct_days
 from firmlake.functions.json_values import is_json_object
 from firmlake.functions.times import utc_day
 from firmlake.operators.pages import ProfileSelectors, extract_profiles
 from firmlake.operators.registry import parse_lines
 from firmlake.sources import tables
-from firmlake.sources.lake import Dataset, distinct_days
+from firmlake.sources.lake import Dataset
 
 CRAWL_ITEMS = """
     fetch_id bigint, source string, crawl_url string, crawl_timestamp timestamp, content_hash string,

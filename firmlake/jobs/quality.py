@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlake.frames import distinct_days, without_keys
 from firmlake.functions.rules import MIN_PASS_RATE
 from firmlake.functions.times import utc_day
 from firmlake.operators.monitoring import TARGETS, service_levels
@@ -11,7 +12,7 @@ from firmlake.operators.texts import repair_texts, split_by_language
 from firmlake.operators.validation import is_valid, reassess, require_ok, summarize, with_errors
 from firmlake.sources import tables
 from firmlake.sources.files import checkpointed
-from firmlake.sources.lake import Dataset, KeyedTable, distinct_days, without_keys
+from firmlake.sources.lake import Dataset, KeyedTable
 
 BATCH = ["source", "dt"]
 TEXT_KEY = ["origin", "text_id"]

@@ -167,28 +167,25 @@ def demand_by_role(activities: DataFrame) -> DataFrame:
     A posting that states no positive number of openings counts as one; only sound ranges enter the mean.
     """
     postings = activities.where((F.col("activity_type") == "job_posting") & F.col("activity_date").isNotNull())
-    payload, salary = F.col("payload"), F.col("salary")
-    low, high = (integer_member(salary, bound).try_cast("bigint") for bound in ("min", "max"))
-    offers = (
-        postings.withColumn("payload", parse_object(F.col("raw_payload"), ["role", "openings", "salary_jpy"]))
+    payload, low, high = F.col("payload"), F.col("min"), F.col("max")
+    openings = F.greatest(integer_member(payload, "openings").try_cast("int"), F.lit(1))
+    sound = (low > 0) & high.between(low, MAX_PLAUSIBLE_JPY)
+    return (
+        postings.select("activity_id", "company_id", "activity_date", "raw_payload")
+        .distinct()
+        .withColumn("payload", parse_object(F.col("raw_payload"), ["role", "openings", "salary_jpy"]))
         .withColumn("salary", object_member(payload, "salary_jpy", ["min", "max"]))
-        .withColumns({"low": low, "high": high})
-        .select(
-            "activity_id",
-            "company_id",
+        .withColumns({bound: integer_member(F.col("salary"), bound).try_cast("bigint") for bound in ("min", "max")})
+        .groupBy(
             F.trunc(utc_day(F.col("activity_date")), "month").alias("month_start"),
             F.coalesce(string_member(payload, "role"), F.lit("unknown")).alias("role"),
-            F.greatest(integer_member(payload, "openings").try_cast("int"), F.lit(1)).alias("openings"),
-            "low",
-            "high",
         )
-    )
-    sound = (F.col("low") > 0) & F.col("high").between(F.col("low"), MAX_PLAUSIBLE_JPY)
-    return offers.distinct().groupBy("month_start", "role").agg(
-        F.count("*").alias("postings"),
-        F.count_distinct("company_id").alias("companies"),
-        F.sum("openings").alias("openings"),
-        F.avg(F.when(sound, F.col("low") / 2 + F.col("high") / 2)).alias("mean_salary_jpy"),
+        .agg(
+            F.count("*").alias("postings"),
+            F.count_distinct("company_id").alias("companies"),
+            F.sum(openings).alias("openings"),
+            F.avg(F.when(sound, low / 2 + high / 2)).alias("mean_salary_jpy"),
+        )
     )
 
 

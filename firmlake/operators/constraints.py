@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from firmlake.frames import without_keys
 from firmlake.functions.json_values import is_json
 from firmlake.functions.text import stable_uuid
 from firmlake.operators.skew import lookup_join
-from firmlake.sources.lake import without_keys
 from firmlake.sources.serving import ServingTable
 
 

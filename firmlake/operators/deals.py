@@ -1,15 +1,15 @@
 """CRM deals: fold their webhooks, link them to companies, and learn from how they ended."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmlake.frames import listed, needed_for
 from firmlake.functions.scoring import POINTS_PER_UNIT, Weights, score_points
 from firmlake.functions.text import is_filled, strip
-from firmlake.functions.times import DAY, elapsed, utc_day
+from firmlake.functions.times import DAY, elapsed, utc_day, utc_today
 from firmlake.operators.enrichment import with_sector
 from firmlake.operators.intent import FEATURES, features_on_days, with_scores
 from firmlake.operators.quantiles import percentile_rank, upper_median_rank, value_counts, values_at_ranks
@@ -110,8 +110,10 @@ def features_at_opening(deals: DataFrame, activities: DataFrame, headcounts: Dat
     """Add to each linked deal its company's features and score as known the day before it opened."""
     linked = deals.where(F.col("company_id").isNotNull())
     linked = materialized(linked.withColumn("day", F.date_sub(utc_day(F.col("opened_at")), 1)))
-    first, last = (day or date.today() for day in linked.agg(F.min("day"), F.max("day")).first())
+    # Without any deal there is no span, and any day will do.
+    first, last = (day or utc_today() for day in linked.agg(F.min("day"), F.max("day")).first())
     points = linked.select("company_id", "day").distinct()
+    activities, headcounts = (needed_for(points, table, ["company_id"]) for table in (activities, headcounts))
     features = with_scores(features_on_days(points, activities, headcounts, first, last, as_known=True))
     featured = salted_join(linked, features, ["company_id", "day"], DEAL_KEY)
     return featured.select(*deals.columns, F.col("day").alias("feature_date"), *FEATURES, "composite_score")
@@ -126,6 +128,7 @@ def conversion_lift(featured: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("deals"), F.count_if(is_won()).alias("won"))
         .withColumn("win_rate", F.col("won") / F.col("deals"))
     )
+    # At most one row per band.
     all_bands = Window.partitionBy()
     overall = F.sum("won").over(all_bands) / F.sum("deals").over(all_bands)
     return bands.withColumn("lift", F.try_divide("win_rate", overall))
@@ -156,5 +159,5 @@ def compare_weights(featured: DataFrame, variants: Mapping[str, Weights]) -> Dat
     features = checkpointed(featured.select("outcome", *FEATURES))
     scored = [with_scores(features, weights).withColumn("variant", F.lit(name)) for name, weights in variants.items()]
     quality = ranking_quality(reduce(DataFrame.union, scored), "composite_score", ["variant"])
-    names = featured.sparkSession.range(1).select(F.explode(F.lit(list(variants))).alias("variant"))
+    names = listed(featured.sparkSession, "variant", list(variants))
     return names.join(quality, "variant", "left").fillna({"deals": 0})

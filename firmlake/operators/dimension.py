@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.frames import without_keys
 from firmlake.functions.names import CORPORATE_NUMBER, normalized_name
 from firmlake.functions.text import is_filled, stable_uuid
 from firmlake.operators.ordering import top_per_key
@@ -56,7 +57,7 @@ def changed_rows(dimension: DataFrame, changes: DataFrame, run_time: datetime) -
         .withColumns({name: F.coalesce(f"change.{name}", name) for name in TRACKED})
         .withColumn("last_action", F.lit("updated"))
     )
-    inserted = incoming.join(numbered.select("corporate_number").distinct(), "corporate_number", "left_anti").select(
+    inserted = without_keys(incoming, numbered.select("corporate_number").distinct(), ["corporate_number"]).select(
         "*",
         *(f"change.{name}" for name in TRACKED),
         stable_uuid(F.col("corporate_number")).alias("company_id"),

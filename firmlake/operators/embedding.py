@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.frames import without_keys
 from firmlake.functions.language import is_publishable
 from firmlake.functions.text import nfkc
-from firmlake.sources.lake import without_keys
 
 # Maps a column of text to a column of vectors; a pandas UDF or ``predict_batch_udf`` around a model fits.
 Encoder = Callable[[Column], Column]

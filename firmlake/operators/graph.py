@@ -4,16 +4,14 @@ Every step is written to shared storage, so plans stay short, a lost executor co
 each join by the true size of its inputs.
 """
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.frames import without_keys
 from firmlake.operators.skew import salted_join
-from firmlake.sources.files import materialized
-
-_MAX_UNION_WIDTH = 16
+from firmlake.sources.files import materialized, scratch_folder
 
 
 def reachable(starts: DataFrame, edges: DataFrame) -> DataFrame:
@@ -22,19 +20,17 @@ def reachable(starts: DataFrame, edges: DataFrame) -> DataFrame:
     The walk is breadth first and runs until a level is empty. Each step writes only its new nodes.
     """
     edges = materialized(edges.select("source", F.col("target").alias("node")))
-    frontier = materialized(starts.select("node").distinct().withColumn("depth", F.lit(0)))
-    levels = [frontier]
-    for depth in count(1):
-        visited = reduce(DataFrame.union, levels)
+    spark = starts.sparkSession
+    levels, level = scratch_folder(spark), starts.select("node").distinct()
+    node = level.schema.toDDL()
+    for depth in count():
+        level.write.parquet(f"{levels}/depth={depth}")
+        frontier = spark.read.schema(node).parquet(f"{levels}/depth={depth}")
+        visited = spark.read.schema(f"{node}, depth int").parquet(levels)
         if frontier.isEmpty():
             return visited
-        if len(levels) > _MAX_UNION_WIDTH:
-            levels = [materialized(visited.hint("rebalance"))]
         onward = edges.join(frontier.withColumnRenamed("node", "source"), "source", "left_semi")
-        # As an anti join this would be pushed below the distinct, where a much-linked page is a hot key.
-        marked = onward.select("node").distinct().join(visited, "node", "left")
-        frontier = materialized(marked.where(F.col("depth").isNull()).withColumn("depth", F.lit(depth)))
-        levels.append(frontier)
+        level = without_keys(onward.select("node").distinct(), visited, ["node"])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

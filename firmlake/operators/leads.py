@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.frames import needed_for
 from firmlake.functions.json_values import json_object
-from firmlake.functions.names import name_key, number_key, trigrams
+from firmlake.functions.names import name_key, number_key
 from firmlake.functions.segments import size_segment
 from firmlake.functions.text import is_filled
 from firmlake.functions.urls import host_of
@@ -58,7 +59,8 @@ class LeadMatcher:
             F.col("prefecture_code").alias("block"),
             name_key(F.col("company_name")).alias("name"),
         ).distinct()
-        tried = materialized(salted_join(keyed, self._numbers, ["number"], ["event_id"]))
+        numbers = needed_for(keyed, self._numbers, ["number"])
+        tried = materialized(salted_join(keyed, numbers, ["number"], ["event_id"]))
         by_number, by_name = F.col("by_number").isNotNull(), F.col("id").isNotNull()
 
         closest = self._names.best_matches(tried.where(~by_number).select("block", "name").dropna().distinct())
@@ -73,7 +75,8 @@ class LeadMatcher:
 
 def attach_company(matches: DataFrame, facts: DataFrame) -> DataFrame:
     """Add the columns of ``facts``, one row per company, to matched leads; null for the unmatched."""
-    return salted_join(materialized(matches), facts, ["company_id"], ["event_id"])
+    matches = materialized(matches)
+    return salted_join(matches, needed_for(matches, facts, ["company_id"]), ["company_id"], ["event_id"])
 
 
 def enrichment_rows(crm_events: DataFrame, companies: DataFrame, scored: DataFrame) -> DataFrame:

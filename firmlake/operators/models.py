@@ -40,7 +40,8 @@ def train_win_model(closed_deals: DataFrame) -> GBTClassificationModel | None:
     if len(sizes) < 2:
         return None
     tasks = math.ceil(sum(sizes.values()) / _ROWS_PER_TRAINING_TASK)
-    trainer = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.1, minInstancesPerNode=25, seed=1)
+    # Every level of every tree is a pass over the deals, and seven inputs gain nothing from deeper trees.
+    trainer = GBTClassifier(maxIter=10, maxDepth=2, stepSize=0.2, minInstancesPerNode=25, seed=1)
     return trainer.fit(checkpointed(examples.repartition(tasks, *DEAL_KEY).sortWithinPartitions(*DEAL_KEY)))
 
 

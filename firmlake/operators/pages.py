@@ -130,7 +130,7 @@ def crawl_reach(runs: DataFrame, pages: DataFrame, selector: str = LINK_SELECTOR
 
 def change_summary(pages: DataFrame) -> DataFrame:
     """Per URL, how often its content changed from one fetch to the next, and when it last did."""
-    fetches = pages.select("url", "fetched_at", "fetch_id", F.unhex(F.sha2("body", 256)).alias("digest")).distinct()
+    fetches = pages.select("url", "fetched_at", "fetch_id", F.sha2("body", 256).alias("digest")).distinct()
     fetches = fetches.withColumn("minute", period_start(F.col("fetched_at"), MINUTE))
     compared = with_previous(fetches, ["url"], ["fetched_at", "fetch_id"], "minute", "digest", "previous")
     changed = F.col("digest") != F.col("previous")
@@ -144,7 +144,7 @@ def change_summary(pages: DataFrame) -> DataFrame:
         F.sum("fetches").alias("fetches"),
         F.count("*").alias("versions"),
         F.sum("changes").alias("changes"),
-        F.lower(F.hex(F.max_by("digest", "last_fetch"))).alias("latest_hash"),
+        F.max_by("digest", "last_fetch").alias("latest_hash"),
         F.max("last_fetch.fetched_at").alias("last_fetched_at"),
         F.max("last_changed_at").alias("last_changed_at"),
     )

@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmlake.frames import listed
 from firmlake.functions.names import jaccard, name_key, trigrams
 from firmlake.functions.scoring import POINTS_PER_UNIT, score_points
 from firmlake.functions.segments import region_by_code, size_segment
@@ -14,6 +15,7 @@ from firmlake.operators.activities import newest_first
 from firmlake.operators.enrichment import industries, prefectures, with_sector
 from firmlake.operators.intent import SIGNAL_TYPES
 from firmlake.operators.ordering import MAX_TOP, numbered, top_per_key, with_score_ranks
+from firmlake.sources.files import checkpointed
 
 HIGH_INTENT = 0.5
 SHARP_CHANGE = 0.1
@@ -59,15 +61,16 @@ def select_targets(scored: DataFrame, code_lists: DataFrame, criteria: TargetCri
         & (F.col("job_postings_30d") >= criteria.min_job_postings)
         & (F.col("composite_score") >= criteria.min_score)
     )
-    listed = numbered(chosen.select("company_id", *shown), best_first(), "list_position")
-    return listed.select("company_id", "list_position", *shown)
+    ranked = numbered(chosen.select("company_id", *shown), best_first(), "list_position")
+    return ranked.select("company_id", "list_position", *shown)
 
 
 def call_first(scored: DataFrame, activities: DataFrame, before: datetime, count: int = 20) -> DataFrame:
     """The ``count`` best prospects, each with the newest signal to open the conversation with."""
     if count > MAX_TOP:
         raise ValueError(f"a call list holds at most {MAX_TOP} companies; use select_targets for more")
-    best = scored.select("company_id", "company_name", "composite_score").orderBy(*best_first()).limit(count)
+    candidates = scored.select("company_id", "company_name", "composite_score")
+    best = checkpointed(candidates.orderBy(*best_first()).limit(count))
     signals = activities.where(F.col("activity_type").isin(*SIGNAL_TYPES) & (F.col("activity_date") < before))
     theirs = signals.join(F.broadcast(best), "company_id", "left_semi")
     newest = top_per_key(theirs, ["company_id"], newest_first()).select(
@@ -76,6 +79,7 @@ def call_first(scored: DataFrame, activities: DataFrame, before: datetime, count
         F.col("activity_date").alias("signal_date"),
         F.col("title").alias("signal_title"),
     )
+    # The limit above bounds both the broadcast and this unpartitioned window.
     rank = F.row_number().over(Window.orderBy(*best_first())).alias("prospect_rank")
     return best.join(newest, "company_id", "left").select(rank, "*")
 
@@ -126,8 +130,7 @@ def search_names(
     """The best ``hits`` for each term among the names that contain or resemble it, in one scan for all terms."""
     # One value, as long as the caller's list, that every task unfolds beside its own companies.
     term_list = (
-        companies.sparkSession.range(0, 1, numPartitions=1)
-        .select(F.explode(F.lit(sorted(set(terms))).cast("array<string>")).alias("term"))
+        listed(companies.sparkSession, "term", sorted(set(terms)) or [""])
         .withColumn("term_key", name_key(F.col("term")))
         .withColumn("term_grams", trigrams(F.col("term_key")))
         .agg(F.collect_list(F.struct("term", "term_key", "term_grams")))

@@ -10,6 +10,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.frames import needed_for
 from firmlake.functions.json_values import integer_member, parse_object, string_member
 from firmlake.functions.language import is_garbled, is_publishable, language_errors
 from firmlake.functions.text import empty_to_null, nfkc, strip
@@ -19,7 +20,7 @@ from firmlake.operators.headcounts import growth
 from firmlake.operators.intent import SIGNAL_TYPES, SIGNAL_WINDOWS, with_signal_counts
 from firmlake.operators.leads import LeadMatcher, current_leads
 from firmlake.operators.skew import salted_join
-from firmlake.sources.files import checkpointed
+from firmlake.sources.files import checkpointed, materialized
 
 # Maps a struct column of facts to a text column; a pandas UDF that calls a language model fits.
 Writer = Callable[[Column], Column]
@@ -122,8 +123,9 @@ def rate_leads(
     The model answers with a JSON object of an integer ``score`` and a Japanese ``reason``. It is asked once
     per company, not once per lead. ``status`` is ``scored``, ``unmatched`` or ``bad_reply``.
     """
-    matches = checkpointed(LeadMatcher(companies).match(current_leads(crm_events), keep=["tenant_id", "lead_id"]))
+    matches = materialized(LeadMatcher(companies).match(current_leads(crm_events), keep=["tenant_id", "lead_id"]))
     asked_about = companies.join(matches.select("company_id").distinct(), "company_id")
+    activities = needed_for(matches.select("company_id"), activities, ["company_id"])
     profiles = _with_headlines(with_signal_counts(asked_about, activities, as_of), headlines(activities, now))
     facts = F.struct(_display_name(), "industry_code", "employee_count", *SIGNAL_WINDOWS, "headlines")
     replies = profiles.withColumn("facts", facts).select("company_id", rater(F.col("facts")).alias("reply"))

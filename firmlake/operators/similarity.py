@@ -5,9 +5,12 @@ Jaccard index of their trigram sets, as ``functions.names.trigrams`` defines the
 
 Each name's trigrams are ordered from rare to common. Whatever two names share lies in their *tails*, from
 the rarest shared trigram onwards, and only long tails can reach the threshold (prefix and position
-filtering: Xiao, Wang, Lin and Yu, WWW 2008). So tails are joined on their first trigram. Equal tails are
-merged before that: a tail that starts at a common trigram holds only more common ones, so the thousands
-of names ending in ``キャピタル`` are a few rows there.
+filtering: Xiao, Wang, Lin and Yu, WWW 2008). So tails are joined on their first trigram. Two measures keep
+that join small where this trigram is common:
+
+* Equal tails are merged. Such a tail holds only more common trigrams, so the thousands of names that end in
+  ``キャピタル`` are a few rows there.
+* The tails must also agree on the next trigram that they share, so each is listed once per choice of it.
 """
 
 from collections.abc import Callable
@@ -23,8 +26,13 @@ from firmlake.sources.files import materialized
 
 # How many of the commonest trigrams are ranked. The rest count as equally rare: any fixed order is exact.
 _RANKED_TRIGRAMS = 100_000
+# A trigram is common if more indexed names than this have it.
+_COMMON_COUNT = 400
+# Beyond this many trigrams, a name has too many choices of a second one to list them.
+_LONG_NAME = 64
 _CODE_POINT_BITS = 21
-_TAIL = ["head", "block", "other_size", "other_tail"]
+_SIGNATURE = ["head", "second", "block"]
+_TAIL = [*_SIGNATURE, "other_size", "other_tail"]
 
 
 class NameIndex:
@@ -65,20 +73,28 @@ class NameIndex:
         # A text far longer than any indexed name cannot match, and is not worth unfolding.
         asked = self._tails(queries).where(self._longest / size >= self.threshold)
         return (
-            salted_join(asked, self._merged, ["head", "block"], ["name"], "inner")
+            salted_join(asked, self._merged, _SIGNATURE, ["name"], "inner")
             .withColumn("similarity", F.when(at_best >= self.threshold, similarity))
             .where(F.col("similarity") >= self.threshold)
         )
 
     def _tails(self, names: DataFrame) -> DataFrame:
-        """A row for each ``tail`` long enough to reach the threshold, with its ``head`` and the set's ``size``."""
-        length = F.col("size") - F.col("start")
+        """Each ``tail`` long enough to reach the threshold, with its signature and the whole set's ``size``."""
+        size, start, common = F.col("size"), F.col("start"), F.col("head") < 0
+        # The positions at which a tail may resume after its head; -1 leaves it open, and matches on the head alone.
+        open_ended = F.when(~common | (_LONG_NAME * self.threshold <= size), F.array(F.lit(-1))).otherwise(F.array())
+        choices = F.when(common & (size <= _LONG_NAME), F.sequence(start + 1, size)).otherwise(F.array())
+        resume = F.greatest("choice", start + 1)
+        tail = F.concat(F.array("head"), F.slice("grams", resume + 1, size)).alias("tail")
+        second = F.coalesce(F.get("grams", "choice"), F.lit(0)).alias("second")
         return (
             names.withColumn("grams", self._rare_first("name"))
             .withColumn("size", F.size("grams"))
             .select("*", F.posexplode("grams").alias("start", "head"))
-            .where(length / F.col("size") >= self.threshold)
-            .select(*names.columns, "size", "head", F.slice("grams", F.col("start") + 1, length).alias("tail"))
+            .where((size - start) / size >= self.threshold)
+            .withColumn("choice", F.explode(F.concat(open_ended, choices)))
+            .where((size - resume + 1) / size >= self.threshold)
+            .select(*names.columns, "size", "head", second, tail)
         )
 
 
@@ -102,7 +118,10 @@ def _rarity_order(names: DataFrame) -> Callable[[str], Column]:
 
 
 def _trigram_codes(texts: list[str], frequencies: pa.Table) -> pa.Array:
-    """Each text's distinct trigrams, three code points packed in an integer, by rising frequency."""
+    """Each text's distinct trigrams, three code points packed in an integer, by rising frequency.
+
+    The codes of common trigrams are inverted, which makes them negative.
+    """
     points = np.frombuffer("".join(f"  {text} " for text in texts).encode("utf-32-le"), np.uint32).astype(np.int64)
     owners = np.repeat(np.arange(len(texts)), [len(text) + 3 for text in texts])
     inside = owners[:-2] == owners[2:]
@@ -111,6 +130,7 @@ def _trigram_codes(texts: list[str], frequencies: pa.Table) -> pa.Array:
 
     known, counts = frequencies["code"].to_numpy(), frequencies["count"].to_numpy()
     slots = np.searchsorted(known, codes).clip(max=len(known) - 1)
-    codes = codes[np.lexsort((codes, np.where(known[slots] == codes, counts[slots], 0), owners))]
-    first = (np.diff(codes, prepend=-1) != 0) | (np.diff(owners, prepend=-1) != 0)
+    frequency = np.where(known[slots] == codes, counts[slots], 0)
+    codes = np.where(frequency > _COMMON_COUNT, ~codes, codes)[np.lexsort((codes, frequency, owners))]
+    first = (np.diff(codes, prepend=0) != 0) | (np.diff(owners, prepend=-1) != 0)
     return pa.ListArray.from_arrays(np.searchsorted(owners[first], np.arange(len(texts) + 1)), codes[first])

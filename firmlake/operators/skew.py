@@ -10,14 +10,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.frames import is_trivial
 from firmlake.sources.files import checkpointed
 
 ROWS_PER_SALT = 25_000
 # A key that is not among this many largest holds under a ten-thousandth of the rows and joins unsalted.
 MAX_SALTED_KEYS = 10_000
 MAX_BROADCAST_BYTES = 32 * 2**20
-# One task gets through this much in less time than it takes to look for hot keys.
-TRIVIAL_BYTES = 4 * 2**20
 
 
 def salted_join(
@@ -31,7 +30,7 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
-    if _estimated_bytes(rows) <= TRIVIAL_BYTES:
+    if is_trivial(rows):
         return rows.join(lookup, list(keys), how)
     key_hash = F.xxhash64(*keys)
     sizes = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > ROWS_PER_SALT)
@@ -58,7 +57,7 @@ def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join to a lookup that is usually small: broadcast if it measures small, salted if it does not."""
-    if _estimated_bytes(rows) <= TRIVIAL_BYTES:
+    if is_trivial(rows):
         return rows.join(lookup, list(keys), how)
     lookup = checkpointed(lookup)
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
@@ -74,8 +73,3 @@ def on_all_cores(rows: DataFrame, scan: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if scan.rdd.getNumPartitions() <= cores else rows
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """Catalyst's size estimate, which starts from file sizes and errs far on the high side across joins."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

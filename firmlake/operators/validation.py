@@ -1,4 +1,4 @@
-"""Apply the record rules to company records, judge batches by their pass rate, and repair what can be."""
+"""Apply the record rules to company records, measure the pass rate of batches, and repair what can be."""
 
 from collections.abc import Sequence
 

@@ -33,7 +33,8 @@ def company_enrichment(spark: SparkSession, tables: str) -> DataFrame:
     """Every company record normalised, with its size segment and region also among its sorted attributes."""
     enriched = enrichment.enrich_companies(read_table(spark, tables, "company_records").dropDuplicates(["record_id"]))
     entries = F.sort_array(F.map_entries("attributes")).alias("attributes")
-    return enriched.select("record_id", "company_name", "corporate_number", "address", "size_segment", "region", entries)
+    cleaned_values = ["company_name", "corporate_number", "address"]
+    return enriched.select("record_id", *cleaned_values, "size_segment", "region", entries)
 
 
 def entity_resolution(spark: SparkSession, tables: str, lake: str | None = None) -> DataFrame:

@@ -53,7 +53,9 @@ def deliver_with_retry(
     return outcomes.select(_event_id(), "status", "attempts", "error", "nominal_delay_s", "delay_s")
 
 
-def dead_letters(spark: SparkSession, tables: str, lake: str | None = None, channel: Channel | None = None) -> DataFrame:
+def dead_letters(
+    spark: SparkSession, tables: str, lake: str | None = None, channel: Channel | None = None
+) -> DataFrame:
     """Send the CRM events not sent yet, and list those awaiting replay with payload, error and attempts."""
     letters = _deliver_events(spark, tables, lake, channel).dead_letters.read(spark)
     return letters.select(_event_id(), "payload", "error", "attempts")

@@ -84,7 +84,8 @@ def primary_script(text: str) -> str:
 
 def size_segment(count: str) -> str:
     """The size segment of a headcount."""
-    return f"CASE WHEN {count} < 50 THEN 'small' WHEN {count} < 300 THEN 'mid' WHEN {count} >= 300 THEN 'enterprise' END"
+    return f"""CASE WHEN {count} < 50 THEN 'small' WHEN {count} < 300 THEN 'mid'
+        WHEN {count} >= 300 THEN 'enterprise' END"""
 
 
 def record_errors(bad_headcount: str = "employee_count < 0") -> str:
@@ -113,7 +114,8 @@ def member(document: str, name: str, *kinds: str) -> str:
 def stable_uuid(seed: str) -> str:
     """The id derived from a natural key."""
     digest = f"sha256({seed})"
-    return f"concat_ws('-', {digest}[1:8], {digest}[9:12], '8' || {digest}[14:16], '8' || {digest}[18:20], {digest}[21:32])"
+    return f"""concat_ws('-', {digest}[1:8], {digest}[9:12], '8' || {digest}[14:16], '8' || {digest}[18:20],
+        {digest}[21:32])"""
 
 
 def utc_day(instant: str) -> str:

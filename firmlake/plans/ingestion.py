@@ -6,11 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlake.frames import distinct_days
 from firmlake.functions.times import utc_day
 from firmlake.jobs import landing
 from firmlake.jobs.daily import DailyRun
 from firmlake.operators import pages, registry
-from firmlake.sources.lake import distinct_days, open_lake
+from firmlake.sources.lake import open_lake
 from firmlake.sources.tables import read_table, read_tables
 
 

@@ -27,7 +27,8 @@ def with_scores(features: str, weights: tuple[float, ...] = (0.35, 0.30, 0.25, 0
     parts = ("hiring", "growth", "funding", "news")
     total = " + ".join(f"{weight}e0 * {part}" for weight, part in zip(weights, parts))
     return f"""(
-    SELECT *, {", ".join(f"{x.rounded(part)} AS {part}_intent" for part in parts)}, {x.rounded(total)} AS composite_score
+    SELECT *, {", ".join(f"{x.rounded(part)} AS {part}_intent" for part in parts)},
+        {x.rounded(total)} AS composite_score
     FROM (
         SELECT *, least(1, if(job_postings_prev_30d = 0, least(job_postings_30d, 1),
                 job_postings_30d / job_postings_prev_30d) / 3) AS hiring,
@@ -37,7 +38,8 @@ def with_scores(features: str, weights: tuple[float, ...] = (0.35, 0.30, 0.25, 0
 
 
 def _scored(days_back: str) -> str:
-    return with_scores(with_features(f"(SELECT *, {x.SCORE_DATE} - unnest({days_back})::INTEGER AS day FROM companies)"))
+    points = f"(SELECT *, {x.SCORE_DATE} - unnest({days_back})::INTEGER AS day FROM companies)"
+    return with_scores(with_features(points))
 
 
 SCORED_COMPANIES = _scored("[0]")

@@ -41,6 +41,7 @@ compared AS (
     SELECT means.label AS query_label, vec_id, list_cosine_similarity(means.vector, usable.vector) AS cosine
     FROM means, usable)
 SELECT query_label,
-    (row_number() OVER (PARTITION BY query_label ORDER BY cosine DESC, vec_id))::INTEGER AS neighbour_rank, vec_id, cosine
+    (row_number() OVER (PARTITION BY query_label ORDER BY cosine DESC, vec_id))::INTEGER AS neighbour_rank,
+    vec_id, cosine
 FROM compared QUALIFY neighbour_rank <= 10
 """

@@ -80,6 +80,7 @@ offers AS (
 accepted AS (
     SELECT table_name, row_id FROM offers SEMI JOIN served USING (company_id)
     ANTI JOIN violations USING (table_name, row_id) WHERE sound)
-SELECT table_name, count(*) AS offered, count(accepted.row_id) AS loaded, offered - loaded AS rejected
-FROM offers LEFT JOIN accepted USING (table_name, row_id) GROUP BY table_name
+SELECT table_name, count(offers.row_id) AS offered, count(accepted.row_id) AS loaded, offered - loaded AS rejected
+FROM (VALUES ('companies'), ('activities'), ('ai_summaries')) AS served_tables(table_name)
+LEFT JOIN offers USING (table_name) LEFT JOIN accepted USING (table_name, row_id) GROUP BY table_name
 """

@@ -44,7 +44,7 @@ def stream_opt_outs(spark: SparkSession, tables: str, lake: str | None = None, f
     """Purge published contacts as opt-out requests arrive; the compliance record of each removal."""
     zones = open_lake(spark, lake)
     contacts = published_contacts(zones.silver)
-    if not exists(spark, contacts.path):
+    if not exists(spark, f"{contacts.path}/_SUCCESS"):
         contacts.overwrite(clean_contacts(read_table(spark, tables, "contacts")))
     crm.purge_opt_outs(spark, feed or _replay(spark, tables, "opt_outs", zones), zones).awaitTermination()
     return crm.contact_removals(zones.ops).read(spark)

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Japanese text compresses well, so a shuffle that looks small can still keep several cores busy.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Unlike the default encoding, this one has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Stream state holds a row per company or lead, which is too much for the heap.

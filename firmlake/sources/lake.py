@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from firmlake.frames import distinct_days, no_rows, without_keys
 from firmlake.functions.json_values import LOSSLESS
 from firmlake.sources.files import exists, list_names, scratch_folder
 
@@ -38,26 +39,6 @@ def open_lake(spark: SparkSession, root: str | None) -> Lake:
     return Lake(root or scratch_folder(spark))
 
 
-def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
-    """The sorted dates that occur in a column. The calendar bounds the list, however many rows there are."""
-    return sorted(value for (value,) in rows.select(day).distinct().collect() if value)
-
-
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty frame that the optimiser knows to be empty, so joins with it are planned away."""
-    return spark.sql(f"SELECT row.* FROM (SELECT cast(NULL AS struct<{schema}>) AS row) LIMIT 0")
-
-
-def without_keys(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The deduplicated ``rows`` whose key is not among the ``known`` rows.
-
-    Catalyst would push an anti join below the deduplication, where a much-repeated row is still a hot key.
-    An outer join stays where it is put.
-    """
-    marks = known.select(*key, F.lit(True).alias("_known"))
-    return rows.join(marks, list(key), "left").where(F.col("_known").isNull()).select(*rows.columns)
-
-
 @dataclass(frozen=True)
 class Dataset:
     """A folder of Parquet, or of gzipped JSON Lines, with Hive-style partitions.

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from firmlake.frames import distinct_days
 from firmlake.functions.rules import MIN_PASS_RATE
 from firmlake.functions.times import HOUR, MINUTE, elapsed, is_one_of, period_start, utc_day
 from firmlake.operators.validation import is_valid, pass_rate_columns
 from firmlake.sources import tables
 from firmlake.sources.files import checkpointed
-from firmlake.sources.lake import Dataset, KeyedTable, Lake, distinct_days
+from firmlake.sources.lake import Dataset, KeyedTable, Lake
 from firmlake.streaming.feed import Feed
 
 SIGNAL_WINDOW = 15 * MINUTE
@@ -80,7 +81,13 @@ def monitor_pass_rates(
 
 
 def _start_counting(
-    feed: Feed, entries: DataFrame, row_id: str, window: str, recount: Callable[[DataFrame], None], lake: Lake, name: str
+    feed: Feed,
+    entries: DataFrame,
+    row_id: str,
+    window: str,
+    recount: Callable[[DataFrame], None],
+    lake: Lake,
+    name: str,
 ) -> StreamingQuery:
     """Enter each batch in the ledger, then pass ``recount`` all entries of the days that the batch touched."""
     dated = entries.withColumn("dt", utc_day(F.col(window))).withColumn("month", F.trunc("dt", "month"))

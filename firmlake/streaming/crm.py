@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from firmlake.frames import distinct_days
 from firmlake.functions.times import utc_day
 from firmlake.jobs.crm import published_contacts
 from firmlake.jobs.delivery import Channel
@@ -12,8 +13,8 @@ from firmlake.operators.leads import COMPANY_ATTRIBUTES, TYPED_FIELDS, LeadMatch
 from firmlake.operators.ordering import top_per_key
 from firmlake.operators.skew import lookup_join
 from firmlake.sources import tables
-from firmlake.sources.files import checkpointed, materialized
-from firmlake.sources.lake import Dataset, KeyedTable, Lake, distinct_days
+from firmlake.sources.files import materialized
+from firmlake.sources.lake import Dataset, KeyedTable, Lake
 from firmlake.streaming.feed import Feed
 
 LEAD_KEY = ("tenant_id", "lead_id")
@@ -80,7 +81,7 @@ def sync_leads(feed: Feed, companies: DataFrame, crm: Channel, lake: Lake) -> St
     def act(batch: DataFrame) -> None:
         typed = batch.withColumn("typed_name", F.col("company_name"))
         matches = matcher.match(typed, keep=[*LEAD_KEY, "typed_name", "website_url"])
-        decided = checkpointed(attach_company(matches, attributes).withColumn("action", next_step))
+        decided = materialized(attach_company(matches, attributes).withColumn("action", next_step))
         crm.deliver(decided.where(action == "push").select("event_id", *LEAD_KEY, *attributes.columns), "event_id")
         review_queue(lake.ops).append_new(decided.where(action == "review"), ["event_id"])
         crawl_queue(lake.ops).append_new(decided.where(action == "crawl"), ["event_id"])

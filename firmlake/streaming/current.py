@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from firmlake.frames import no_rows
 from firmlake.functions.times import utc_today
 from firmlake.jobs.signals import activity_facts
 from firmlake.operators.activities import DELTA_STRENGTH, is_fresh
@@ -17,7 +18,7 @@ from firmlake.operators.intent import score_companies, signal_counts, with_score
 from firmlake.operators.resolution import ENTITY_KEY_TYPE, entity_key, recency
 from firmlake.operators.skew import lookup_join
 from firmlake.sources import tables
-from firmlake.sources.lake import KeyedTable, Lake, no_rows
+from firmlake.sources.lake import KeyedTable, Lake
 from firmlake.streaming.feed import Feed
 
 CURRENT_SIGNALS = """
@@ -74,7 +75,9 @@ def track_signals(spark: SparkSession, feed: Feed, lake: Lake, as_of: date | Non
     return feed.start(newest.select("activity.*"), store, f"{lake.checkpoints}/current_signals")
 
 
-def score_continuously(feed: Feed, companies: DataFrame, headcounts: DataFrame, lake: Lake, day: date) -> StreamingQuery:
+def score_continuously(
+    feed: Feed, companies: DataFrame, headcounts: DataFrame, lake: Lake, day: date
+) -> StreamingQuery:
     """Keep a day's ``live_scores`` current from a feed of activities, starting from growth alone.
 
     Each score date has its own checkpoint, and ids are remembered only inside its signal windows, which bounds

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from firmlake.frames import no_rows
 from firmlake.sources.files import checkpointed, exists
-from firmlake.sources.lake import no_rows
 
 
 @dataclass(frozen=True)

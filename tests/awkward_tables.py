@@ -50,6 +50,7 @@ INSTANTS = [
         *("06-28T23:59:59.999999", "06-29", "06-30T23:59:59.999999", "07-01", "07-20"),
     )
 ]
+UPDATE_TIMES = ["2026-06-01T09:00:00+09:00", "2026-06-01T00:00:00.5Z", "2026-02-30T00:00:00Z", "2026", 5]
 DELAYS = [timedelta(seconds=s) for s in (-1, 0, 0.000001, 299.999999, 300, 899, 900, 3600, 86400 * 9)]
 DAYS = [date(2024, 1, 1), date(2025, 4, 1), *(date(y, 6, d) for y in (2025, 2026) for d in (1, 14, 24, 30))]
 
@@ -93,7 +94,7 @@ def write_awkward_tables(folder):
             "postal_code": pick([*POSTAL_CODES, 1500031, [1]]),
             "employee_count": pick([*HEADCOUNTS, 2**31, "52", 52.0, True]),
             "capital_amount": pick([None, -5, 2**63 - 1, 2**63]),
-            "updated_at": pick(["2026-06-01T09:00:00+09:00", "2026-06-01T00:00:00.5Z", "2026-02-30T00:00:00Z", "2026", 5]),
+            "updated_at": pick(UPDATE_TIMES),
         }
         text = json.dumps(members, ensure_ascii=pick([True, False]))
         return n, pick(INSTANTS), pick([text] * 8 + [f" {text}\n", text[:-1], text + "}", f"[{text}]", "", "null"])
@@ -110,6 +111,9 @@ def write_awkward_tables(folder):
         url = pick(["https://aozora.example/", "https://aozora.example/", "https://b.example/", "https://B.example/"])
         return n, url, pick(INSTANTS[-4:]) + pick(DELAYS), None, pick([b"", b"a", b"a", b"\xff"])
 
+    def summary(n):
+        return f"c{n + 5:02}", pick(TEXTS[1:]), None, "v", INSTANTS[0], pick([None, *INSTANTS])
+
     def vector(n):
         every_30th_alike = random.Random(n % 30)
         usable = [every_30th_alike.gauss(0, 1) for _ in range(64)]
@@ -134,5 +138,5 @@ def write_awkward_tables(folder):
     table("crm_events", 400, event, copied=True)
     table("contacts", 80, lambda n: (n, company(), None, pick(EMAILS), pick(PHONES), pick(INSTANTS[:6])), copied=True)
     table("opt_outs", 20, lambda n: (n, pick(EMAILS[:12]), pick(PHONES[:12]), pick(INSTANTS[:3])))
-    table("ai_summaries", 80, lambda n: (f"c{n + 5:02}", pick(TEXTS[1:]), None, "v", INSTANTS[0], pick([None, *INSTANTS])))
+    table("ai_summaries", 80, summary)
     table("embeddings", 90, vector)

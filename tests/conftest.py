@@ -16,6 +16,7 @@ def spark():
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "Asia/Tokyo",

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from firmlake.operators import skew
+from firmlake import frames
+from firmlake.operators import similarity, skew
 from firmlake.sources.tables import SCHEMAS, table_path
 
 DAY = date(2026, 6, 30)
@@ -29,9 +30,10 @@ def misread(text):
 
 def treat_everything_as_large(monkeypatch):
     """Make a few rows take the paths meant for hot keys and for lookups too large to broadcast."""
-    monkeypatch.setattr(skew, "TRIVIAL_BYTES", -1)
+    monkeypatch.setattr(frames, "TRIVIAL_BYTES", -1)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(similarity, "_COMMON_COUNT", 3)
 
 
 def arrow_table(schema, rows):

@@ -67,9 +67,9 @@ def crawl_sightings(tables):
 
 
 def test_cleansing_matches_a_plain_version(spark, tables, lake):
-    lines = run_sql(tables, INGEST_GOVERNMENT_MASTER).to_pylist()
-    parsed = [{"origin": "registry", "origin_id": line["line_id"], **line} for line in lines if line["status"] == "parsed"]
-    expected = sorted(row for _, row in cleansed_by_hand(crawl_sightings(tables) + parsed, rows_of(tables, "code_lists")))
+    parsed = f"SELECT 'registry' AS origin, line_id AS origin_id, * FROM ({INGEST_GOVERNMENT_MASTER})"
+    sightings = crawl_sightings(tables) + run_sql(tables, f"{parsed} WHERE status = 'parsed'").to_pylist()
+    expected = sorted(row for _, row in cleansed_by_hand(sightings, rows_of(tables, "code_lists")))
     found = silver_cleansing(spark, tables, lake.root).toArrow().to_pylist()
     assert sorted(tuple(row.values()) for row in found) == expected
     for status, stored in {"published": companies.clean_companies, "quarantined": companies.held_sightings}.items():
@@ -114,6 +114,11 @@ def test_a_daily_run_can_stop_after_any_stage(spark, lake, code_lists, monkeypat
     assert job.run(DAYS).count() == 3
 
 
+def test_a_day_without_pages_is_audited_and_not_published(spark, lake, code_lists):
+    job = DailyRun(frame(spark, schemas.CRAWL_PAGES, [fetch(1, "06-01", "A")]), code_lists, lake)
+    assert values(job.run(DAYS[:2]))[1] == (DAYS[1], 0, 0, 0.0, False, 0, 0, 1)
+
+
 def test_numbers_without_digits_do_not_collapse_into_one_company(spark, lake, code_lists):
     pages = [fetch(1, "06-01", "A", "INVALID"), fetch(2, "06-01", "B", ""), fetch(3, "06-01", "C", "")]
     landing.land_crawl(frame(spark, schemas.CRAWL_PAGES, [*pages, fetch(4, "06-01", "crawled", ONE)]), lake.bronze)

@@ -27,13 +27,15 @@ def test_late_and_repeated_events_merge_into_the_stored_deals(spark, lake):
     shown = "tenant_id", "outcome", "amount_jpy", "company_id", "event_count"
     assert values(deals.read(spark), *shown) == [(1, "won", 100, "c", 2), (2, "lost", None, None, 1)]
 
-    crm.merge_deals(frame(spark, schemas.CRM_EVENTS, [deal_event(3, "06-01", stage="proposal")]), companies, lake.silver)
+    reopened = deal_event(3, "06-01", stage="proposal")
+    crm.merge_deals(frame(spark, schemas.CRM_EVENTS, [reopened]), companies, lake.silver)
     assert values(deals.read(spark).where("tenant_id = 1"), "outcome", "closed_at") == [("open", None)]
 
 
 def test_no_file_keeps_a_contact_who_has_opted_out_since(spark, lake):
     rows = [(1, "c", None, "Gone@x.example", None, at("06-01")), (2, "c", None, "stays@x.example", "", at("06-02"))]
     for requests in ([], [(1, " ｇｏｎｅ@X.example", "", at("06-03"))]):
-        crm.publish_contacts(frame(spark, schemas.CONTACTS, rows), frame(spark, schemas.OPT_OUTS, requests), lake.silver)
+        registry = frame(spark, schemas.OPT_OUTS, requests)
+        crm.publish_contacts(frame(spark, schemas.CONTACTS, rows), registry, lake.silver)
     files = Path(lake.root).rglob("*.parquet")
     assert [email for file in files for email in pq.read_table(file)["email"].to_pylist()] == ["stays@x.example"]

@@ -40,8 +40,8 @@ def test_coverage_is_within_five_percent(spark, tables):
 
 
 def test_coverage_of_many_companies_ignores_repeats_and_order(spark):
-    signal = {"company_id": F.col("id").cast("string"), "activity_type": F.lit("news"), "activity_date": F.lit(at("06-01"))}
-    once = spark.range(200_000, numPartitions=1).withColumns(signal)
+    signal = {"activity_type": F.lit("news"), "activity_date": F.lit(at("06-01"))}
+    once = spark.range(200_000, numPartitions=1).selectExpr("string(id) AS company_id").withColumns(signal)
     estimates = values(estimate_coverage(once), "company_estimate")
     assert estimates == values(estimate_coverage(once.union(once).repartition(5)), "company_estimate")
     assert abs(estimates[0] - 200_000) < 0.02 * 200_000

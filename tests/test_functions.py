@@ -178,4 +178,5 @@ def test_days_and_hours_are_utc_whatever_the_session_zone(spark):
 
 
 def test_host_of_takes_urls_as_typed(spark):
-    check(spark, host_of, {"　HTTPS://WWW.A.example:8/x": "a.example", "www.www.b?q": "www.b", "ftp://c": "ftp", "/": ""})
+    examples = {"　HTTPS://WWW.A.example:8/x": "a.example", "www.www.b?q": "www.b", "ftp://c": "ftp", "/": ""}
+    check(spark, host_of, examples)

@@ -17,7 +17,14 @@ def explain(spark, tables):
 
 @pytest.mark.parametrize(
     "name",
-    ["company_enrichment", "language_profile", "name_search", "top_prospects", "validate_raw_lines", "validation_failures"],
+    [
+        "company_enrichment",
+        "language_profile",
+        "name_search",
+        "top_prospects",
+        "validate_raw_lines",
+        "validation_failures",
+    ],
 )
 def test_rules_run_in_the_jvm_without_pairing_rows(explain, name):
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", explain(name))
@@ -31,7 +38,8 @@ def test_date_bounds_and_column_pruning_reach_the_scan(explain, name):
 
 
 @pytest.mark.parametrize(
-    "name, shuffles", [("validate_raw_lines", 0), ("displayable_summaries", 0), ("latest_activity", 1), ("approx_freshness", 1)]
+    "name, shuffles",
+    [("validate_raw_lines", 0), ("displayable_summaries", 0), ("latest_activity", 1), ("approx_freshness", 1)],
 )
 def test_no_needless_shuffle(explain, name, shuffles):
     assert explain(name).count("Exchange") == shuffles

@@ -2,11 +2,13 @@
 
 import itertools
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from firmlake import frames
 from firmlake.operators import graph, ordering, quantiles, similarity, skew
 from tests import brute_force
 from tests.support import frame, physical_plan, values
@@ -48,12 +50,18 @@ def test_salted_join_spreads_a_hot_key_over_all_tasks(spark, without_automatic_t
 
 def test_lookup_join_broadcasts_only_what_measures_small(rows, monkeypatch, without_automatic_tuning):
     lookup = rows.select("id", F.col("value").alias("extra"))
-    monkeypatch.setattr(skew, "TRIVIAL_BYTES", -1)
+    monkeypatch.setattr(frames, "TRIVIAL_BYTES", -1)
     assert "BroadcastHashJoin" in physical_plan(skew.lookup_join(rows, lookup, ["id"], ["id"]))
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
     assert "Broadcast" not in physical_plan(skew.lookup_join(rows, lookup, ["id"], ["id"]))
 
 
+def test_a_small_batch_filters_a_large_table_before_any_shuffle(spark):
+    fresh = frames.without_keys(spark.range(-2, 2), spark.range(10_000_000), ["id"])
+    assert re.search("BroadcastHashJoin.*LeftSemi", physical_plan(fresh))
+    assert values(fresh, "id") == [-2, -1]
+
+
 def test_top_per_key_prunes_before_the_shuffle(rows):
     plan = physical_plan(ordering.top_per_key(rows, ["key"], ["id"], 3))
     assert plan.index("Exchange hashpartitioning(key") < plan.index("3, Partial")
@@ -83,10 +91,10 @@ def test_values_at_ranks_are_exact(rows):
     assert values(found) == expected
 
 
-def test_reachable_has_no_depth_limit_and_survives_cycles(spark, monkeypatch):
-    monkeypatch.setattr(graph, "_MAX_UNION_WIDTH", 3)
-    edges = [(n, n + 1) for n in range(9)] + [(5, 0), (3, 3), (2, 4), (2, 4), (70, 0)]
-    reached = graph.reachable(frame(spark, "node int", [(0,), (0,), (99,)]), frame(spark, "source int, target int", edges))
+def test_reachable_has_no_depth_limit_and_survives_cycles(spark):
+    edges = [(n, n + 1) for n in range(20)] + [(5, 0), (3, 3), (2, 4), (2, 4), (70, 0)]
+    starts = frame(spark, "node int", [(0,), (0,), (99,)])
+    reached = graph.reachable(starts, frame(spark, "source int, target int", edges))
     assert dict(values(reached)) == brute_force.depths([0, 99], edges)
 
 
@@ -100,21 +108,36 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     assert found == {frozenset(brute_force.depths([a], both_ways)) for a, b in edges if a != b}
 
 
-@pytest.mark.parametrize("threshold, ranked", [(0.3, 100_000), (0.5, 5), (0.6, 100_000), (1.0, 100_000)])
-def test_name_index_misses_no_match(spark, monkeypatch, threshold, ranked):
-    monkeypatch.setattr(similarity, "_RANKED_TRIGRAMS", ranked)
+@pytest.mark.parametrize(
+    "threshold, limits",
+    [
+        (0.3, {"_COMMON_COUNT": 0}),
+        (0.5, {"_RANKED_TRIGRAMS": 5}),
+        (0.5, {"_COMMON_COUNT": 10, "_LONG_NAME": 9}),
+        (0.6, {}),
+        (1.0, {"_COMMON_COUNT": 10}),
+    ],
+    ids=str,
+)
+def test_name_index_misses_no_match(spark, monkeypatch, threshold, limits):
+    for limit, value in limits.items():
+        monkeypatch.setattr(similarity, limit, value)
     draw = random.Random(5)
 
-    def name():
+    def draw_name():
         stem = "".join(draw.choices("aab 𠮷", k=draw.randint(1, 6)))
         return draw.choice("xy"), draw.choice(["", "有限会社"]) + stem + draw.choice(["", "キャピタル"])
 
-    indexed = [(*name(), number) for number in range(300)]
-    asked = {name() for _ in range(150)} | {("x", "".join(map(chr, range(0x4E00, 0x9000))))}
+    indexed = [(*draw_name(), number) for number in range(300)]
+    asked = {draw_name() for _ in range(150)} | {("x", "".join(map(chr, range(0x4E00, 0x9000))))}
     index = similarity.NameIndex(frame(spark, "block string, name string, id int", indexed), threshold)
     queries = frame(spark, "block string, name string", asked)
 
-    compared = [(*query, n, brute_force.similarity(query[1], b)) for query in asked for a, b, n in indexed if a == query[0]]
+    compared = [
+        (block, name, number, brute_force.similarity(name, other))
+        for (block, name), (other_block, other, number) in itertools.product(asked, indexed)
+        if block == other_block
+    ]
     matches = sorted(match for match in compared if match[3] >= threshold)
     best = [max(group, key=lambda match: match[3]) for _, group in itertools.groupby(matches, lambda match: match[:2])]
     assert values(index.all_matches(queries), "block", "name", "id", "similarity") == matches

@@ -95,7 +95,8 @@ def test_the_gate_can_let_latin_text_pass(spark, lake):
 
 def test_a_monitoring_run_is_recorded_once_and_alerts_when_there_is_nothing_to_measure(spark, lake):
     company = {"company_id": "c", "company_name": "A", "prefecture_code": "13", "address": "x"}
-    inputs = frame(spark, schemas.COMPANIES, [company]), *(frame(spark, s, []) for s in (schemas.ACTIVITIES, schemas.CRM_EVENTS))
+    contents = {schemas.COMPANIES: [company], schemas.ACTIVITIES: [], schemas.CRM_EVENTS: []}
+    inputs = [frame(spark, schema, rows) for schema, rows in contents.items()]
     for run_id in ("first", "first", "second"):
         report = quality.audit_service_levels(*inputs, lake.ops, run_id)
     unmeasured = ["crm_latency_minutes", "freshness_minutes", "match_rate"]

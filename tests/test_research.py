@@ -21,7 +21,6 @@ from tests.brute_force import rows_of
 from tests.support import DAY, at, frame, misread, run_sql, values
 
 NOW = at("07-01")
-NUMBER = "1234567890123"
 
 
 def auc(positives, negatives):
@@ -30,8 +29,8 @@ def auc(positives, negatives):
 
 @pytest.fixture
 def companies(spark):
-    rows = [{"company_id": "a", "company_name": "青空", "corporate_number": NUMBER}, {"company_id": "b", "company_name": ""}]
-    return frame(spark, schemas.COMPANIES, rows)
+    named = {"company_id": "a", "company_name": "青空"}
+    return frame(spark, schemas.COMPANIES, [named, {"company_id": "b", "company_name": ""}])
 
 
 @pytest.fixture
@@ -73,7 +72,7 @@ def test_a_writer_gets_only_sound_titles_and_its_unsound_text_is_quarantined(spa
 def test_an_opener_uses_only_its_own_tenants_history(spark, companies, activities):
     deals = frame(spark, "tenant_id bigint, company_id string, outcome string", [(1, "a", "won"), (2, "a", "lost")])
     openers = research.write_openers(companies, activities, deals, NOW, templates.opener_template)
-    talks = {(company, tenant): talk for company, tenant, talk in values(openers, "company_id", "tenant_id", "hook_talk")}
+    talks = {(row.company_id, row.tenant_id): row.hook_talk for row in openers.collect()}
     assert set(talks) == {("a", None), ("a", 1), ("a", 2), ("b", None)}
     assert [audience for audience, talk in talks.items() if "お取引" in talk] == [("a", 1)]
     assert all(("新工場を建設" in talk) == (company == "a") for (company, _), talk in talks.items())
@@ -85,7 +84,12 @@ def test_every_sample_company_gets_an_opener(spark, tables):
 
 
 def test_only_a_well_formed_reply_scores_a_lead(spark, activities):
-    replies = ['{"score": 70, "reason": "求人が多い"}', '{"score": 170, "reason": "高い"}', '{"score": 7, "reason": "ok"}', "70"]
+    replies = [
+        '{"score": 70, "reason": "求人が多い"}',
+        '{"score": 170, "reason": "高い"}',
+        '{"score": 7, "reason": "ok"}',
+        "70",
+    ]
     numbers = [f"{n:013}" for n in range(len(replies) + 1)]
     master = [{"company_id": n, "corporate_number": n, "company_name": reply} for n, reply in zip(numbers, replies)]
     leads = [{"event_id": int(n), "object_id": int(n), "object_type": "lead", "corporate_number": n} for n in numbers]
@@ -96,7 +100,8 @@ def test_only_a_well_formed_reply_scores_a_lead(spark, activities):
 
 
 def test_the_rubric_scores_every_matched_sample_lead(spark, tables):
-    expected = f"SELECT tenant_id, lead_id, company_id, if(company_id IS NULL, 'unmatched', 'scored') FROM {CURRENT_LEADS}"
+    status = "if(company_id IS NULL, 'unmatched', 'scored')"
+    expected = f"SELECT tenant_id, lead_id, company_id, {status} FROM {CURRENT_LEADS}"
     rated = values(plans.lead_scoring(spark, tables), "tenant_id", "lead_id", "company_id", "status")
     assert rated == sorted(tuple(row.values()) for row in run_sql(tables, expected).to_pylist())
 
@@ -130,11 +135,15 @@ def test_the_win_model_ranks_held_out_deals_and_stores_its_work(spark, lake):
 def test_training_ignores_row_order_and_needs_both_outcomes(spark):
     draw = random.Random(8)
     inputs = ", ".join(f"{name} double" for name in (*models.FEATURES, *models.COMPANY_INPUTS))
-    rows = [(1, n, draw.choice(["won", "lost"]), *(draw.choice([None, draw.random()]) for _ in range(7))) for n in range(200)]
+    rows = [
+        (1, deal, draw.choice(["won", "lost"]), *(draw.choice([None, draw.random()]) for _ in range(7)))
+        for deal in range(200)
+    ]
     deals = frame(spark, f"tenant_id bigint, deal_id bigint, outcome string, {inputs}", rows)
 
     def probabilities(training):
-        return values(models.with_win_probability(deals, models.train_win_model(training)), "deal_id", "win_probability")
+        model = models.train_win_model(training)
+        return values(models.with_win_probability(deals, model), "deal_id", "win_probability")
 
     assert probabilities(deals) == probabilities(deals.repartition(7))
     assert probabilities(deals.where("outcome = 'won'")) == [(n, 0.5) for n in range(200)]

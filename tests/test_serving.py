@@ -42,7 +42,8 @@ def test_rows_that_break_a_constraint_are_set_aside_and_loading_twice_changes_no
     for _ in range(2):
         report = publish(store, lake.ops, companies, activities=activities)
         assert values(report) == [("activities", 3, 1, 2), ("companies", 3, 1, 2)]
-    assert reasons(spark, lake, serving.COMPANIES) == [("a", "too_long: company_name"), ("c", "duplicate: corporate_number")]
+    turned_away = [("a", "too_long: company_name"), ("c", "duplicate: corporate_number")]
+    assert reasons(spark, lake, serving.COMPANIES) == turned_away
     assert reasons(spark, lake, serving.ACTIVITIES) == [("2", "unknown: company_id"), ("3", "not_json: raw_payload")]
     with pytest.raises(sqlite3.IntegrityError, match="FOREIGN KEY"):
         ask(store, "UPDATE activities SET company_id = 'nobody'")

@@ -67,7 +67,9 @@ def test_webhooks_land_once(spark, lake, run_with_restart):
 
 def test_a_late_older_record_moves_only_the_first_sighting(spark, lake, run_with_restart):
     first, later = [record(1, "06-05")], [record(2, "06-01", arrived="06-02")]
-    run_with_restart(lambda feed: current.resolve_continuously(spark, feed, lake), schemas.COMPANY_RECORDS, first, later)
+    run_with_restart(
+        lambda feed: current.resolve_continuously(spark, feed, lake), schemas.COMPANY_RECORDS, first, later
+    )
     (company,) = current.live_companies(lake.gold).read(spark).toArrow().to_pylist()
     assert (company["record_id"], company["first_ingested_at"]) == (1, at("06-02"))
 
@@ -111,7 +113,11 @@ def test_an_alert_is_withdrawn_when_late_records_lift_the_hour(spark, lake, run_
 def test_lead_events_are_pushed_or_queued_once(spark, lake, run_with_restart):
     company = {"company_id": "c", "corporate_number": NUMBER, "company_name": "青空物流", "prefecture_code": "13"}
     companies, channel = frame(spark, schemas.COMPANIES, [company]), drill_channel(f"{lake.ops}/crm")
-    first = [lead(1, 1, "06-02", corporate_number=NUMBER), lead(2, 2, "06-02", company_name="青空物流社"), lead(3, 3, "06-02")]
+    first = [
+        lead(1, 1, "06-02", corporate_number=NUMBER),
+        lead(2, 2, "06-02", company_name="青空物流社"),
+        lead(3, 3, "06-02"),
+    ]
     later = [*first, lead(4, 1, "06-01"), lead(49, 3, "06-03", corporate_number=NUMBER)]
     run_with_restart(lambda feed: crm.sync_leads(feed, companies, channel, lake), schemas.CRM_EVENTS, first, later)
 
