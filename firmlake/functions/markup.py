@@ -7,7 +7,9 @@ linear pass over the tags does, without building a tree, and it accepts any byte
 import html
 import re
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from html.entities import html5
+from itertools import repeat
 from typing import NamedTuple
 
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
@@ -60,51 +62,82 @@ def decode_page(body: bytes, charset: str | None) -> str:
     return body.decode("shift_jis" if charset == "shift_jis" else "utf-8", "replace")
 
 
-def select(page: str, selectors: Sequence[Selector]) -> Iterator[tuple[int, str]]:
-    """Yield (position of the selector, value) for each selected attribute or first direct text, in page order.
-
-    Nesting is followed only from a selected element to its text; elsewhere only start tags are looked at.
-    """
-    telltale = re.compile("|".join(each.css_class or each.attribute or each.tag for each in selectors), _FLAGS)
-    open_tags: list[tuple[str, list[int]]] = []
-    position = 0
-    while position < len(page) and (found := (_ANY_MARKUP if open_tags else _OPENING_MARKUP).search(page, position)):
-        if open_tags and found.start() > position:
-            yield from _hand_out(page[position : found.start()], open_tags[-1][1])
-            if not open_tags[0][1]:
-                open_tags.clear()
-        position = found.end()
-        if not (open_tags or telltale.search(found[0])) or not found["complete"]:
-            continue
-        tag = found["tag"].lower()
-        if found["closing"]:
-            # An end tag that matches no open element closes an ancestor, and with it all of them.
-            while tag not in _VOID and open_tags and open_tags.pop()[0] != tag:
-                pass
-            continue
-        while open_tags and tag in _ENDED_BY.get(open_tags[-1][0], ()):
-            open_tags.pop()
-
-        # Of repeated attributes the first counts.
-        values = {name.lower(): a or b or c for name, a, b, c in reversed(_ATTRIBUTE.findall(found["attributes"]))}
-        classes = ["", *_CLASS.findall(values.get("class", ""))]
-        waiting = []
-        for index, (wanted_tag, css_class, attribute) in enumerate(selectors):
-            if css_class in classes and wanted_tag in ("", tag):
-                if not attribute:
-                    waiting.append(index)
-                elif attribute in values:
-                    yield index, _ENTITY.sub(_attribute_entity, values[attribute])
-        if found["text"]:
-            yield from _hand_out(found["text"], waiting)
-        if (waiting or open_tags) and tag not in _VOID:
-            open_tags.append((tag, waiting))
-
-
-def _hand_out(text: str, waiting: list[int]) -> Iterator[tuple[int, str]]:
-    """Give a text to the selectors that wait for one, which ends their wait."""
-    while waiting:
-        yield waiting.pop(0), _ENTITY.sub(lambda entity: html.unescape(entity[0]), text)
+class PageReader:
+    """Applies selectors to many pages. Sites repeat their tags, so what a tag matches is remembered."""
+
+    def __init__(self, selectors: Sequence[Selector]):
+        self._selectors = selectors
+        self._telltale = re.compile("|".join(s.css_class or s.attribute or s.tag for s in selectors).lower())
+        self._matches = lru_cache(maxsize=4096)(self._match)
+
+    def first_values(self, page: str) -> list[str | None]:
+        """The first value that each selector finds, or None."""
+        found: dict[int, str] = {}
+        for index, value in self.values(page):
+            found.setdefault(index, value)
+            if len(found) == len(self._selectors):
+                break
+        return [found.get(index) for index in range(len(self._selectors))]
+
+    def values(self, page: str) -> Iterator[tuple[int, str]]:
+        """Yield (position of the selector, value) for each selected attribute or first direct text, in page order.
+
+        Nesting is followed only from a selected element to its text; elsewhere only start tags are looked at.
+        """
+        # Each open element, with the selectors that wait for its text.
+        nested: list[tuple[str, Sequence[int]]] = []
+        position = 0
+        while position < len(page) and (found := (_ANY_MARKUP if nested else _OPENING_MARKUP).search(page, position)):
+            if nested and found.start() > position:
+                tag, waiting = nested.pop()
+                yield from zip(waiting, repeat(_text_value(page[position : found.start()])))
+                if nested:
+                    nested.append((tag, ()))
+            position = found.end()
+            closing, tag, _, attributes, complete, plain_text = found.groups()
+            if not complete:
+                continue
+            tag, waiting, selected = self._matches(tag, attributes)
+            if nested:
+                _close_elements(nested, tag, bool(closing))
+            if closing:
+                continue
+            yield from selected
+            if plain_text and waiting:
+                yield from zip(waiting, repeat(_text_value(plain_text)))
+                waiting = ()
+            if (waiting or nested) and tag not in _VOID:
+                nested.append((tag, waiting))
+
+    def _match(self, tag: str, attributes: str) -> tuple[str, Sequence[int], Sequence[tuple[int, str]]]:
+        """A start tag's name, the selectors that want its text, and the attribute values that others select."""
+        tag, waiting, selected = tag.lower(), [], []
+        if self._telltale.search(tag + attributes.lower()):
+            # Of repeated attributes the first counts.
+            values = {name.lower(): a or b or c for name, a, b, c in reversed(_ATTRIBUTE.findall(attributes))}
+            classes = ["", *_CLASS.findall(values.get("class", ""))]
+            for index, (wanted_tag, css_class, attribute) in enumerate(self._selectors):
+                if css_class in classes and wanted_tag in ("", tag):
+                    if not attribute:
+                        waiting.append(index)
+                    elif attribute in values:
+                        selected.append((index, _ENTITY.sub(_attribute_entity, values[attribute])))
+        return tag, waiting, selected
+
+
+def _close_elements(nested: list[tuple[str, Sequence[int]]], tag: str, is_end_tag: bool) -> None:
+    """Pop the elements that a tag ends. An end tag that matches none closes an ancestor, and so all of them."""
+    if not is_end_tag:
+        while nested and tag in _ENDED_BY.get(nested[-1][0], ()):
+            nested.pop()
+    elif tag not in _VOID:
+        while nested and nested[-1][0] != tag:
+            nested.pop()
+        del nested[-1:]
+
+
+def _text_value(text: str) -> str:
+    return _ENTITY.sub(lambda entity: html.unescape(entity[0]), text) if "&" in text else text
 
 
 def _attribute_entity(entity: re.Match) -> str:

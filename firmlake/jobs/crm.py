@@ -27,7 +27,7 @@ OUTBOX = """
 
 def deal_log(silver: str) -> Dataset:
     """Every deal event seen so far, once, by the month in which it occurred."""
-    return Dataset(f"{silver}/crm_deal_events", DEAL_EVENTS, ("month",))
+    return Dataset(f"{silver}/crm_deal_events", DEAL_EVENTS, ("month",), gather=False)
 
 
 def stored_deals(silver: str) -> KeyedTable:

@@ -38,7 +38,8 @@ def published_texts(silver: str) -> Dataset:
 
 def held_texts(silver: str) -> Dataset:
     """The texts that the language gate holds back, in one folder per route."""
-    return Dataset(f"{silver}/quarantine/texts", f"{TEXTS}, errors array<string>, route string", ("route",))
+    schema = f"{TEXTS}, errors array<string>, route string"
+    return Dataset(f"{silver}/quarantine/texts", schema, ("route",), gather=False)
 
 
 def recrawl_queue(silver: str) -> Dataset:

@@ -25,12 +25,12 @@ def accepted_activities(silver: str) -> Dataset:
 def rejected_activities(silver: str) -> Dataset:
     """The raw activities that are not, by reason."""
     schema = f"{tables.ACTIVITIES}, dt date, reject_reason string"
-    return Dataset(f"{silver}/quarantine/activities", schema, ("reject_reason",))
+    return Dataset(f"{silver}/quarantine/activities", schema, ("reject_reason",), gather=False)
 
 
 def activity_facts(gold: str) -> Dataset:
     """The activities that were a company's newest fresh signal on some day, by type."""
-    return Dataset(f"{gold}/fact_activity", tables.ACTIVITIES, ("activity_type",))
+    return Dataset(f"{gold}/fact_activity", tables.ACTIVITIES, ("activity_type",), gather=False)
 
 
 def employee_trend_facts(gold: str) -> Dataset:

@@ -42,18 +42,23 @@ FEATURES = (*SIGNAL_WINDOWS, "employee_growth_rate")
 SCORES = ("hiring_intent", "growth_intent", "funding_intent", "composite_score")
 
 
-def signal_counts(activities: DataFrame, as_of: date) -> DataFrame:
-    """The distinct activities in each signal window, per company that has any. Works on a stream too."""
+def windowed_signals(activities: DataFrame, as_of: date) -> DataFrame:
+    """The activities that count on a day, each with its company and the ``slot`` of its signal window."""
     inside = [window.matters(as_of, as_of) for window in SIGNAL_WINDOWS.values()]
     slot = F.coalesce(*(F.when(condition, index) for index, condition in enumerate(inside)))
-    signals = activities.where(reduce(or_, inside)).select("activity_id", "company_id", slot.alias("slot")).distinct()
+    return activities.where(reduce(or_, inside)).select("activity_id", "company_id", slot.alias("slot"))
+
+
+def signal_counts(signals: DataFrame) -> DataFrame:
+    """The distinct ``windowed_signals`` in each window, per company that has any. Works on a stream too."""
     counts = [F.count_if(F.col("slot") == index).alias(name) for index, name in enumerate(SIGNAL_WINDOWS)]
-    return signals.groupBy("company_id").agg(*counts)
+    return signals.distinct().groupBy("company_id").agg(*counts)
 
 
 def with_signal_counts(companies: DataFrame, activities: DataFrame, as_of: date) -> DataFrame:
     """Add the signal counts to each company; 0 where it has none."""
-    return companies.join(signal_counts(activities, as_of), "company_id", "left").fillna(0, list(SIGNAL_WINDOWS))
+    counts = signal_counts(windowed_signals(activities, as_of))
+    return companies.join(counts, "company_id", "left").fillna(0, list(SIGNAL_WINDOWS))
 
 
 def with_scores(features: DataFrame, weights: Weights = Weights()) -> DataFrame:

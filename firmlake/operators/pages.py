@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.functions.markup import Selector, decode_page, select
+from firmlake.functions.markup import PageReader, Selector, decode_page
 from firmlake.functions.text import is_filled, joined_integer, strip
 from firmlake.functions.times import MINUTE, period_start, utc_day, utc_hour
 from firmlake.functions.urls import resolve_link
@@ -39,7 +39,8 @@ def extract_profiles(pages: DataFrame, selectors: ProfileSelectors = ProfileSele
 
     @F.pandas_udf("array<string>")
     def first_values(bodies: pd.Series, charsets: pd.Series) -> pd.Series:
-        return pd.Series([_first_values(page, parsed) for page in map(decode_page, bodies, charsets)])
+        reader = PageReader(parsed)
+        return pd.Series([reader.first_values(page) for page in map(decode_page, bodies, charsets)])
 
     found = {name: F.col("found")[index] for index, name in enumerate(selectors._fields)}
     return (
@@ -83,8 +84,9 @@ def page_links(pages: DataFrame, selector: str = LINK_SELECTOR) -> DataFrame:
 
     @F.pandas_udf("array<string>")
     def link_targets(urls: pd.Series, bodies: pd.Series, charsets: pd.Series) -> pd.Series:
-        texts = map(decode_page, bodies, charsets)
-        return pd.Series([_link_targets(url, page, parsed) for url, page in zip(urls, texts)])
+        found = map(PageReader([parsed]).values, map(decode_page, bodies, charsets))
+        resolved = ([resolve_link(url, href) for _, href in hrefs] for url, hrefs in zip(urls, found))
+        return pd.Series([list(filter(None, targets)) for targets in resolved])
 
     # Parsing a page costs far more than shuffling it, so outdated fetches go first.
     latest = top_per_key(pages, ["url"], [F.desc("fetched_at"), F.desc("fetch_id")])
@@ -148,17 +150,3 @@ def change_summary(pages: DataFrame) -> DataFrame:
         F.max("last_fetch.fetched_at").alias("last_fetched_at"),
         F.max("last_changed_at").alias("last_changed_at"),
     )
-
-
-def _first_values(page: str, selectors: Sequence[Selector]) -> list[str | None]:
-    values: list[str | None] = [None] * len(selectors)
-    for index, value in select(page, selectors):
-        if values[index] is None:
-            values[index] = value
-        if None not in values:
-            break
-    return values
-
-
-def _link_targets(url: str, page: str, selector: Selector) -> list[str]:
-    return [target for _, href in select(page, [selector]) if (target := resolve_link(url, href))]

@@ -113,7 +113,7 @@ def _rarity_order(names: DataFrame) -> Callable[[str], Column]:
 
     unranked = ordered_by(pa.table({"code": [0], "count": [0]}))
     counts = names.select(F.explode(unranked("name")).alias("code")).groupBy("code").count()
-    commonest = counts.orderBy(F.desc("count")).limit(_RANKED_TRIGRAMS).toArrow()
+    commonest = counts.where(F.col("count") > 1).orderBy(F.desc("count")).limit(_RANKED_TRIGRAMS).toArrow()
     return ordered_by(commonest.sort_by("code")) if commonest.num_rows else unranked
 
 

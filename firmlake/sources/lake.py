@@ -45,6 +45,8 @@ class Dataset:
 
     The declared schema also types the partition columns, which keeps the zero in ``hour=06``.
     ``sort_by`` orders the rows inside each file, so that filters on those columns skip row groups.
+    ``gather`` shuffles rows by partition first, or every task would leave a small file in every partition;
+    turn it off where a write touches only a few.
     """
 
     path: str
@@ -52,6 +54,7 @@ class Dataset:
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     format: str = "parquet"
+    gather: bool = True
 
     def read(self, spark: SparkSession, days: Iterable[date] | None = None) -> DataFrame:
         """All rows, or only those whose first partition column is in ``days``; others are not even listed."""
@@ -69,12 +72,12 @@ class Dataset:
         """Replace the whole dataset."""
         self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="static")
 
-    def replace_days(self, rows: DataFrame, days: Iterable[date]) -> None:
+    def replace_days(self, rows: DataFrame, days: Sequence[date]) -> None:
         """Make ``rows`` the whole content of these days, emptying any that they lack. Other days stay."""
         spark, day_column = rows.sparkSession, self.partition_by[0]
         stored = self._stored_days(spark, days)
         emptied = stored.keys() - distinct_days(rows, day_column) if stored else ()
-        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
+        self._writer(rows, one_day=len(days) == 1).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
         for day in emptied:
             nothing = no_rows(spark, self.schema).drop(day_column)
             nothing.write.save(stored[day], self.format, "overwrite", list(self.partition_by[1:]) or None)
@@ -101,10 +104,10 @@ class Dataset:
         folders = {day: f"{self.partition_by[0]}={day}" for day in days}
         return {day: f"{self.path}/{folder}" for day, folder in folders.items() if folder in present}
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, one_day: bool = False) -> DataFrameWriter:
         rows = _conformed(rows, self.schema)
-        if self.partition_by:
-            # Gathers each partition into few files, yet splits a large one over many tasks.
+        if self.partition_by and self.gather and not one_day:
+            # Unlike a repartition, this splits a large partition over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)

@@ -91,7 +91,7 @@ def _start_counting(
 ) -> StreamingQuery:
     """Enter each batch in the ledger, then pass ``recount`` all entries of the days that the batch touched."""
     dated = entries.withColumn("dt", utc_day(F.col(window))).withColumn("month", F.trunc("dt", "month"))
-    ledger = Dataset(f"{lake.ops}/ledgers/{name}", dated.schema.toDDL(), ("month",), sort_by=("dt",))
+    ledger = Dataset(f"{lake.ops}/ledgers/{name}", dated.schema.toDDL(), ("month",), sort_by=("dt",), gather=False)
 
     def store(batch: DataFrame) -> None:
         days = distinct_days(batch, "dt")

@@ -4,8 +4,10 @@ A streaming aggregate holds each key's value in Spark's state store and emits on
 touches, so the work per batch follows the size of the batch and not of the table.
 """
 
+from collections.abc import Iterator
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +16,7 @@ from firmlake.frames import no_rows
 from firmlake.functions.times import utc_today
 from firmlake.jobs.signals import activity_facts
 from firmlake.operators.activities import DELTA_STRENGTH, is_fresh
-from firmlake.operators.intent import score_companies, signal_counts, with_scores
+from firmlake.operators.intent import score_companies, signal_counts, windowed_signals, with_scores
 from firmlake.operators.resolution import ENTITY_KEY_TYPE, entity_key, recency
 from firmlake.operators.skew import lookup_join
 from firmlake.sources import tables
@@ -91,5 +93,18 @@ def score_continuously(
         known = scores.read(spark).select("company_id", "score_date", "employee_growth_rate")
         scores.upsert(with_scores(lookup_join(known, counts, ["company_id"], ["company_id"], "inner")))
 
-    counts = signal_counts(feed.read(spark, tables.ACTIVITIES), day)
+    counts = signal_counts(_thinned(windowed_signals(feed.read(spark, tables.ACTIVITIES), day)))
     return feed.start(counts, rescore, f"{lake.checkpoints}/live_intent_scores/{day}")
+
+
+def _thinned(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch.
+
+    A stream's ``distinct`` has no map-side step, so it would send every copy of a row to one task.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema)

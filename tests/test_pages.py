@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from firmlake.functions.markup import Selector, decode_page, select
+from firmlake.functions.markup import PageReader, Selector, decode_page
 from firmlake.functions.urls import resolve_link
 from firmlake.operators.pages import ProfileSelectors, extract_profiles
 from firmlake.plans import ingestion
@@ -17,7 +17,7 @@ from tests.support import at, frame, values
 
 
 def selected(page, selector):
-    return [value for _, value in select(page, [Selector.parse(selector)])]
+    return [value for _, value in PageReader([Selector.parse(selector)]).values(page)]
 
 
 @pytest.mark.parametrize(
