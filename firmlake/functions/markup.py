@@ -13,12 +13,15 @@ from itertools import repeat
 from typing import NamedTuple
 
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
-# A tag, which takes the plain text of a script or the like along, or else a comment or declaration.
-_MARKUP = r"""
-    <(?:(?P<closing>%s)(?P<tag>(?P<plain>(?<=<)(?:script|style|textarea|title))(?![^\s/>])|[a-z][^\s/>]*+)
-        (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)(?P<complete>>?)
-        (?(plain)(?P<text>.*?)(?=</(?P=plain)[\s/>]|\Z))
-    |!--(?:-?>|.*?(?:--!?>|\Z))|(?:[!?]|/(?=[^a-z]))[^>]*+>?)"""
+_MARKUP = r"""<(?:
+      (?P<closing>%s)
+      (?P<tag> (?P<plain>(?<=<)(?:script|style|textarea|title))(?![^\s/>]) | [a-z][^\s/>]*+ )
+      (?P<attributes> (?: [^>=]++ | =\s*+(?:"[^"]*+"?|'[^']*+'?)? )*+ )  # quoted values may hold ">"
+      (?P<complete>>?)                                                    # empty if the page is cut here
+      (?(plain) (?P<text>.*?)(?=</(?P=plain)[\s/>]|\Z) )                  # these elements hold no tags
+    | !-- (?: -?> | .*?(?:--!?>|\Z) )                                     # a comment
+    | (?: [!?] | /(?=[^a-z]) ) [^>]*+>?                                   # a declaration, or junk
+)"""
 _ANY_MARKUP = re.compile(_MARKUP % "/?" + r"|\Z", _FLAGS | re.VERBOSE)
 _OPENING_MARKUP = re.compile(_MARKUP % "", _FLAGS | re.VERBOSE)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)

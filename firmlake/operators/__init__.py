@@ -1 +1 @@
-"""DataFrame-to-DataFrame operators. They know nothing of paths and write nothing but checkpoints."""
+"""DataFrame-to-DataFrame operators. They know nothing of paths and store nothing but intermediate results."""

@@ -13,22 +13,30 @@ from firmlake.frames import without_keys
 from firmlake.operators.skew import salted_join
 from firmlake.sources.files import materialized, scratch_folder
 
+_LEVELS_PER_PRUNING = 8
+
 
 def reachable(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Every ``node`` that the start nodes lead to, with ``depth``, the fewest edges needed.
 
-    The walk is breadth first and runs until a level is empty. Each step writes only its new nodes.
+    The walk is breadth first and runs until a level is empty; each step writes only its new nodes. Every few
+    levels, the edges into visited nodes are dropped and those nodes forgotten, so a long chain of "next page"
+    links is followed on what is left of the graph rather than on all of it.
     """
+    spark, levels = starts.sparkSession, scratch_folder(starts.sparkSession)
     edges = materialized(edges.select("source", F.col("target").alias("node")))
-    spark = starts.sparkSession
-    levels, level = scratch_folder(spark), starts.select("node").distinct()
-    node = level.schema.toDDL()
+    level = starts.select("node").distinct()
+    schema = level.schema.toDDL()
+    recent: list[str] = []
     for depth in count():
-        level.write.parquet(f"{levels}/depth={depth}")
-        frontier = spark.read.schema(node).parquet(f"{levels}/depth={depth}")
-        visited = spark.read.schema(f"{node}, depth int").parquet(levels)
+        recent.append(f"{levels}/depth={depth}")
+        level.write.parquet(recent[-1])
+        frontier, visited = (spark.read.schema(schema).parquet(*folders) for folders in (recent[-1:], recent))
         if frontier.isEmpty():
-            return visited
+            return spark.read.schema(f"{schema}, depth int").parquet(levels)
+        if len(recent) == _LEVELS_PER_PRUNING:
+            edges = materialized(salted_join(edges, visited, ["node"], ["source"], "left_anti"))
+            recent.clear()
         onward = edges.join(frontier.withColumnRenamed("node", "source"), "source", "left_semi")
         level = without_keys(onward.select("node").distinct(), visited, ["node"])
 

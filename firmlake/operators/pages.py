@@ -1,6 +1,5 @@
 """What the crawl yields: company profiles, links, changes and the frontier, from fetched pages."""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import pandas as pd

@@ -179,7 +179,8 @@ def likely_duplicates(companies: DataFrame, threshold: float = DUPLICATE_SIMILAR
     index = NameIndex(sought.select("block", "name", F.col("name").alias("id")).distinct(), threshold)
     spellings = index.all_matches(seekers.select("block", "name").distinct())
     halves = salted_join(seekers, spellings, ["name", "block"], ["company_id"], "inner")
-    pairs = salted_join(sought.toDF("block", "id", "other_id"), halves, ["id", "block"], ["other_id"], "inner")
+    bearers = sought.toDF("block", "id", "other_id")
+    pairs = salted_join(bearers, halves, ["id", "block"], ["other_id"], "inner", fans_out=True)
     return (
         pairs.where(F.col("company_id") != F.col("other_id"))
         .select(

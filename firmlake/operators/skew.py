@@ -4,6 +4,7 @@ Adaptive execution splits a skewed join only when both inputs come straight from
 here are aggregates, which rules that out, so hot keys are found and salted explicitly.
 """
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -20,25 +21,31 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    fans_out: bool = False,
 ) -> DataFrame:
     """The result of ``rows.join(lookup, keys, how)``, with every hot key of ``rows`` split over many tasks.
 
     Rows of a hot key get a salt from the ``spread_by`` columns, which should tell them apart, and only
     that key's lookup rows are repeated per salt. Finding the hot keys reads the key columns once more,
-    so checkpoint ``rows`` first if they are costly.
+    so checkpoint ``rows`` first if they are costly. ``fans_out`` says that a key's output can grow with the
+    square of its rows, which makes far smaller keys hot.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
-    if is_trivial(rows):
+    if not fans_out and is_trivial(rows):
         return rows.join(lookup, list(keys), how)
-    key_hash = F.xxhash64(*keys)
-    sizes = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > ROWS_PER_SALT)
+    key_hash, per_salt = F.xxhash64(*keys), math.isqrt(ROWS_PER_SALT) if fans_out else ROWS_PER_SALT
+    sizes = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > per_salt)
     hot = dict(sizes.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect())
     if not hot:
         return rows.join(lookup, list(keys), how)
 
-    salt_counts = {"_hash": list(hot), "_salts": [size // ROWS_PER_SALT + 1 for size in hot.values()]}
+    salt_counts = {"_hash": list(hot), "_salts": [size // per_salt + 1 for size in hot.values()]}
     salt_table = F.broadcast(rows.sparkSession.createDataFrame(pa.table(salt_counts)))
     salts = F.coalesce("_salts", F.lit(1))
 

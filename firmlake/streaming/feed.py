@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from firmlake.frames import no_rows
-from firmlake.sources.files import checkpointed, exists
+from firmlake.sources.files import exists, scratch_folder
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -16,12 +17,14 @@ class Feed:
     """A folder in which Parquet files land.
 
     With an ``interval`` such as ``"15 minutes"`` a job keeps running; without one it works through what has
-    landed and stops. Either way it resumes from its checkpoint.
+    landed and stops. Either way it resumes from its checkpoint. ``state_partitions`` is fixed at a job's first
+    start, and defaults to the session's shuffle partitions.
     """
 
     path: str
     files_per_batch: int | None = None
     interval: str | None = None
+    state_partitions: int | None = None
 
     @classmethod
     def replaying(cls, spark: SparkSession, path: str, schema: str, staging: str, batches: int = 3) -> "Feed":
@@ -37,7 +40,9 @@ class Feed:
             if not exists(spark, f"{path}/_SUCCESS"):
                 rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path, mode="append")
             files = len(spark.read.schema(schema).parquet(path).inputFiles())
-        return cls(path, math.ceil(files / batches))
+        # Every state partition writes a file per batch, so a small table should not be given hundreds.
+        useful = max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+        return cls(path, math.ceil(files / batches), state_partitions=min(useful, int(spark.conf.get(_PARTITIONS))))
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The feed as a streaming DataFrame."""
@@ -51,12 +56,20 @@ class Feed:
 
         After a stop the last batch may be handed over again, so ``store`` must be safe to repeat.
         """
+        spark, staging = rows.sparkSession, scratch_folder(rows.sparkSession)
 
         def handle(batch: DataFrame, _batch_id: int) -> None:
-            # Computing the batch once commits its state once. The union moves it from the stream's own
-            # session, where stateful queries turn adaptive execution off, to the caller's.
-            store(no_rows(rows.sparkSession, batch.schema.toNullable().toDDL()).union(checkpointed(batch)))
+            # Staged, the batch commits its state once and has a known size. It also leaves the stream's own
+            # session, in which stateful queries turn adaptive execution off.
+            batch.write.parquet(staging, mode="overwrite")
+            store(spark.read.schema(batch.schema).parquet(staging))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-        return writer.start(checkpointLocation=checkpoint)
+        usual = spark.conf.get(_PARTITIONS)
+        # A query copies the session's settings as it starts.
+        spark.conf.set(_PARTITIONS, self.state_partitions or usual)
+        try:
+            return writer.start(checkpointLocation=checkpoint)
+        finally:
+            spark.conf.set(_PARTITIONS, usual)

@@ -3,6 +3,7 @@
 The addresses are made up for the tests.
 """
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -59,6 +60,17 @@ def lead(event_id, lead_id, when, **typed):
     return {**envelope, "occurred_at": at(when), "received_at": at(when), "prefecture_code": "13", **typed}
 
 
+def test_a_stored_table_replays_in_batches_on_its_own_state_partitions(spark, tables, lake):
+    feed = Feed.replaying(spark, schemas.table_path(tables, "opt_outs"), schemas.OPT_OUTS, f"{lake.ops}/replay")
+    feed, batches = replace(feed, state_partitions=2), []
+    requests = feed.read(spark, schemas.OPT_OUTS).groupBy("request_id").count()
+    query = feed.start(requests, lambda batch: batches.append(batch.count()), lake.checkpoints)
+    query.awaitTermination()
+    assert (len(batches), sum(batches)) == (3, schemas.read_table(spark, tables, "opt_outs").count())
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") != "2"
+
+
 def test_webhooks_land_once(spark, lake, run_with_restart):
     early, late = lead(1, 1, "06-20"), lead(2, 2, "01-01")
     run_with_restart(lambda feed: crm.land_webhooks(spark, feed, lake), schemas.CRM_EVENTS, [early] * 2, [late, early])
