@@ -15,11 +15,15 @@ OUTCOMES = f"{DEAD_LETTERS}, status string, nominal_delay_s double, delay_s doub
 
 @dataclass(frozen=True)
 class Channel:
-    """One downstream system, with the folder that records what was sent to it."""
+    """One downstream system, with the folder that records what was sent to it.
+
+    ``senders`` is the number of tasks that call the receiver at once; by default the size of the data decides.
+    """
 
     folder: str
     receiver: Receiver
     policy: RetryPolicy = RetryPolicy()
+    senders: int | None = None
 
     @property
     def outcomes(self) -> KeyedTable:
@@ -46,6 +50,8 @@ class Channel:
 
     def _send(self, messages: DataFrame) -> int:
         spark = messages.sparkSession
+        if self.senders:
+            messages = messages.repartition(self.senders, "delivery_key")
         self.outcomes.upsert(attempt_delivery(messages, self.receiver, self.policy))
         self.dead_letters.replace(self._undelivered(spark))
         return self.dead_letters.read(spark).count()

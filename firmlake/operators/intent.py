@@ -125,18 +125,19 @@ def _signal_steps(activities: DataFrame, first: date, last: date, as_known: bool
     relevant = activities.where(reduce(or_, (window.matters(first, last) for window in SIGNAL_WINDOWS.values())))
     dated = utc_day(F.col("activity_date")).alias("dated")
     known = (utc_day(F.col("created_at")) if as_known else F.lit(first)).alias("known")
-    signals = relevant.select("activity_id", "company_id", "activity_type", dated, known).distinct()
-    steps = []
-    for slot, window in enumerate(SIGNAL_WINDOWS.values()):
-        enters = F.greatest(F.date_add("dated", window.min_age), "known")
-        leaves = F.date_add("dated", window.max_age + 1)
-        applies = (F.col("activity_type") == window.activity_type) & (enters < leaves)
-        steps += [
-            F.struct(F.when(applies, day).alias("day"), F.lit(slot).alias("slot"), F.lit(change).alias("by"))
-            for day, change in ((enters, 1), (leaves, -1))
-        ]
-    changes = [F.when(F.col("slot") == slot, F.col("by")).alias(name) for slot, name in enumerate(SIGNAL_WINDOWS)]
-    return signals.select("company_id", F.inline(F.array(*steps))).select("company_id", "day", *changes)
+    windows = [F.struct(*map(F.lit, (slot, *window))) for slot, window in enumerate(SIGNAL_WINDOWS.values())]
+    enters = F.greatest(F.date_add("dated", "min_age"), "known")
+    leaves = F.date_add("dated", F.col("max_age") + 1)
+    step = F.col("step")
+    changes = [F.when(F.col("slot") == slot, step).alias(name) for slot, name in enumerate(SIGNAL_WINDOWS)]
+    return (
+        relevant.select("activity_id", "company_id", "activity_type", dated, known)
+        .distinct()
+        .select("*", F.inline(F.array(*windows)).alias("slot", "window_type", "min_age", "max_age"))
+        .where((F.col("activity_type") == F.col("window_type")) & (enters < leaves))
+        .withColumn("step", F.explode(F.lit([1, -1])))
+        .select("company_id", F.when(step > 0, enters).otherwise(leaves).alias("day"), *changes)
+    )
 
 
 def _headcount_steps(headcounts: DataFrame, last: date) -> DataFrame:

@@ -5,6 +5,7 @@ change in place. Both have a declared schema, read as empty before the first wri
 at a time.
 """
 
+import secrets
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -97,7 +98,9 @@ class Dataset:
 
     def append(self, rows: DataFrame) -> None:
         """Append rows that the caller knows to be new."""
-        self._writer(rows).save(self.path, mode="append")
+        # Under the default attempt id, Hadoop would also commit the finished tasks of a job that was killed.
+        attempt = secrets.randbits(31)
+        self._writer(rows).option("mapreduce.job.application.attempt.id", attempt).save(self.path, mode="append")
 
     def _stored_days(self, spark: SparkSession, days: Iterable[date]) -> dict[date, str]:
         present = set(list_names(spark, self.path))

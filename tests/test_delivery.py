@@ -4,6 +4,7 @@ import json
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from firmlake.jobs.delivery import Channel
@@ -78,6 +79,12 @@ def test_an_error_that_is_not_retryable_is_not_retried(spark, channel):
     assert values(strict.dead_letters.read(spark), "attempts") == [1]
 
 
+def test_a_channel_can_fix_its_number_of_senders(spark, channel, log):
+    limited = replace(channel, receiver=lambda delivery: log(TaskContext.get().partitionId()), senders=3)
+    limited.deliver(records(spark, *range(30)), "id")
+    assert set(log()) == {0, 1, 2}
+
+
 def test_backoffs_within_a_batch_overlap(spark, log):
     def refuse(delivery):
         raise ConnectionError

@@ -5,12 +5,13 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from firmlake.sources.files import scratch_folder, shared_folder
 from firmlake.sources.lake import Dataset, KeyedTable
-from tests.support import at, frame, values
+from tests.support import arrow_table, at, frame, values
 
 DATED = "id int, dt date"
 MONDAY, TUESDAY, WEDNESDAY = (date(2026, 6, day) for day in (1, 2, 3))
@@ -43,6 +44,15 @@ def test_append_new_adds_each_key_once_and_opens_no_other_day(spark, lake):
     assert values(dataset.read(spark, [TUESDAY, WEDNESDAY]), "id") == [2, 3, 4]
 
 
+def test_an_append_ignores_what_a_killed_job_left_behind(spark, lake):
+    finished_task = Path(lake.silver, "_temporary", "0", "task_202606010000_0001_m_000000")
+    finished_task.mkdir(parents=True)
+    pq.write_table(arrow_table(DATED, [(1, MONDAY)]), finished_task / "part-00000.parquet")
+    dataset = Dataset(lake.silver, DATED)
+    dataset.append_new(frame(spark, DATED, [(1, MONDAY)]), ["id"])
+    assert values(dataset.read(spark), "id") == [1]
+
+
 def test_replace_days_empties_a_day_without_rows_and_keeps_the_others(spark, lake):
     dataset = Dataset(lake.silver, DATED, ("dt",))
     dataset.overwrite(frame(spark, DATED, [(1, MONDAY), (2, TUESDAY), (3, WEDNESDAY)]))
