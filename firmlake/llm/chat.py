@@ -127,13 +127,14 @@ def with_turns(records: DataFrame, record: Column, layouts: Sequence[Layout] = L
         "layout": F.coalesce(*(F.when(one.matches(paths), one.name) for one in layouts)),
         "turns": F.coalesce(*(F.when(layout == one.name, one.turns(value)) for one in layouts)),
     }
+    kept = records.drop("schema_fingerprint", "layout", "turns").columns
+    aliases = [f"kept_{position}" for position in range(len(kept))]
     # A generated column is worked out once; a projected one would be copied into every later step by a pushed filter.
-    rows = records.select(F.struct("*").alias("row"), F.explode(F.array(record)).alias("value"))
+    rows = records.select(*kept, F.explode_outer(F.array(record))).toDF(*aliases, "value")
     for name, step in steps.items():
-        rows = rows.withColumn(name, F.explode(F.array(step)))
-    kept = {name: F.col("row")[name] for name in records.columns}
-    added = {"schema_fingerprint": schema_fingerprint(paths), "layout": layout, "turns": F.col("turns")}
-    return rows.select(*(column.alias(name) for name, column in (kept | added).items()))
+        rows = rows.withColumn(name, F.explode_outer(F.array(step)))
+    added = schema_fingerprint(paths), layout, "turns"
+    return rows.select(*aliases, *added).toDF(*kept, "schema_fingerprint", "layout", "turns")
 
 
 def format_conversations(
@@ -145,22 +146,19 @@ def format_conversations(
     what the trained roles said. A conversation is cut into parts by its records' integer ``position``, so that no
     task gathers a runaway one; its parts joined in order are its whole text.
 
-    Records with a null position come last, in a null part. Ties are ordered by role and text, repeated records are
+    Records with a null position come last, in a null part. Ties go by role and escaped text, repeated records are
     all kept, null is a conversation id like any other, and records without turns add nothing.
     """
-    part = F.floor(F.col(position) / positions_per_part).alias("part")
-    turns = records.select("conv_id", part, F.col(position).alias("position"), F.posexplode("turns").alias("nth", "turn"))
-    role = F.col("turn.role")
-    turns = turns.select(
-        "conv_id",
-        "part",
-        "position",
-        "nth",
-        "turn",
-        F.concat(F.lit(TURN_OPEN), _escaped(role, ROLE_ESCAPES), F.lit(ROLE_CLOSE)).alias("header"),
-        _escaped(F.col("turn.text"), TEXT_ESCAPES).alias("body"),
+    numbered = F.transform("turns", lambda turn, nth: F.struct(nth, or_empty(turn.role), or_empty(turn.text)))
+    turns = records.select("conv_id", F.floor(F.col(position) / positions_per_part), position, F.inline(numbered))
+    role = F.col("role")
+    turns = turns.toDF("conv_id", "part", "position", "nth", "role", "text").withColumns(
+        {
+            "header": F.concat(F.lit(TURN_OPEN), _escaped(role, ROLE_ESCAPES), F.lit(ROLE_CLOSE)),
+            "body": _escaped(F.col("text"), TEXT_ESCAPES),
+        }
     )
-    so_far = Window.partitionBy("conv_id", "part").orderBy("position", "nth", "turn")
+    so_far = Window.partitionBy("conv_id", "part").orderBy("position", "nth", "role", "body")
     line = F.concat("header", "body", F.lit(TURN_CLOSE))
     end = F.sum(F.octet_length(line)).over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - len(TURN_CLOSE)
     span = F.struct((F.col("end") - F.octet_length("body")).alias("start"), "end")

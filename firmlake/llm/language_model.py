@@ -2,7 +2,8 @@
 
 Tokens are words split at ASCII white space with A-Z lower-cased, then one end token per text. The model predicts a
 symbol: each of the most frequent tokens has its own, and all others share one by their last bytes. Within a shared
-symbol a token's probability follows its exact corpus count, so the vocabulary has no limit.
+symbol a token's probability follows its exact corpus count plus one, so the vocabulary has no limit, and a word
+that was never seen is less likely than any that was.
 """
 
 import math
@@ -28,9 +29,7 @@ _MODELLING_BYTES = 8 * 2**20
 _BLOCK_ROWS = 256
 _MERGE_FAN_IN = 256
 _UPDATES = "task bigint, block int, uses binary, change binary"
-_PARTIAL_SCORES = """
-    n_tokens bigint, n_known bigint, log_counts double, score double,
-    uncounted array<struct<token: string, unseen: float>>"""
+_PARTIAL_SCORES = "n_tokens bigint, n_known bigint, log_counts double, score double, uncounted array<string>"
 
 
 @dataclass(frozen=True)
@@ -53,8 +52,8 @@ class Symbols:
     """Maps tokens to symbols.
 
     ``head`` lists frequent tokens by falling ``head_counts``. A token's slot is its place there if that is under
-    ``own``, or else follows from its ending; ``by_slot`` gives a slot's symbol. ``masses`` counts each symbol's
-    training tokens and ``unseen`` the part of that kept for new ones, by Good-Turing.
+    ``own``, or else follows from its ending; ``by_slot`` gives a slot's symbol. ``masses`` sums count plus one over
+    each symbol's tokens, of which a shared symbol has one more for the unknown word.
     """
 
     head: pa.Array
@@ -62,7 +61,6 @@ class Symbols:
     own: int
     by_slot: np.ndarray
     masses: np.ndarray
-    unseen: np.ndarray
 
     def of(self, tokens: pa.Array) -> np.ndarray:
         """Each token's symbol."""
@@ -98,21 +96,18 @@ class LanguageModel:
         partial = materialized(partial.withColumn("serial", F.monotonically_increasing_id()))
 
         # The frequent tokens are settled by now, so only rare keys are left to join.
-        count = F.col("count")
-        rare = partial.select("serial", F.inline("uncounted")).join(self.counts, "token", "left").groupBy("serial")
-        rare = rare.agg(
-            F.count(count).alias("rare_known"),
-            F.sum(F.log10(count + 1)).alias("rare_log_counts"),
-            F.sum(F.log10(F.coalesce(count.cast("double"), "unseen"))).alias("rare_score"),
+        rare = partial.select("serial", F.explode("uncounted").alias("token")).join(self.counts, "token")
+        rare = rare.groupBy("serial").agg(
+            F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts")
         )
+        log_counts = F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0.0))
         smoothing = F.col("n_tokens") * math.log10(self.train_tokens + self.distinct_tokens + 1)
-        joined = partial.join(rare, "serial", "left").fillna(0, rare.columns)
-        return joined.select(
+        return partial.join(rare, "serial", "left").select(
             "doc_id",
             "n_tokens",
-            (F.col("n_known") + F.col("rare_known")).alias("n_known"),
-            (F.col("log_counts") + F.col("rare_log_counts") - smoothing).alias("base_score"),
-            (F.col("score") + F.col("rare_score")).alias("score"),
+            (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+            (log_counts - smoothing).alias("base_score"),
+            (log_counts + F.col("score")).alias("score"),
         )
 
 
@@ -170,15 +165,14 @@ def _choose_symbols(counts: DataFrame, settings: ModelSettings) -> Symbols:
     tokens, head_counts = head["token"].combine_chunks().cast(pa.string()), head["count"].to_numpy()
     own = min(len(tokens), size // 2)
 
-    masses, unseen = np.zeros(size), np.zeros(size)
-    masses[:own], unseen[own:] = head_counts[:own], 1
+    masses = np.ones(size)
+    masses[:own] += head_counts[:own]
     singled_out = F.broadcast(counts.sparkSession.createDataFrame(pa.table({"token": tokens[:own]})))
     shared = counts.join(singled_out, "token", "left_anti").groupBy(own + F.col("ending") % (size - own))
-    for slot, mass, singletons in shared.agg(F.sum(count), F.count_if(count == 1)).collect():
-        masses[slot], unseen[slot] = mass, singletons + 1
-    masses += unseen
+    for slot, mass in shared.agg(F.sum(count + 1)).collect():
+        masses[slot] += mass
     order = np.argsort(-masses, kind="stable")
-    return Symbols(tokens, head_counts, own, np.argsort(order).astype(np.int32), masses[order], unseen[order])
+    return Symbols(tokens, head_counts, own, np.argsort(order).astype(np.int32), masses[order])
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
@@ -243,19 +237,17 @@ def _unpacked(updates: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _partial_scores(tokens: Words, network: MaxEnt, symbols: Symbols) -> dict:
-    """Each text's sums as far as the head's counts give them, and the tokens whose counts are still to be added."""
-    kinds, codes, starts = symbols.of(tokens.distinct), tokens.codes, tokens.offsets[:-1]
+    """Each text's score less its log counts, those as far as the head gives them, and the tokens still to count."""
+    kinds, codes, starts = symbols.of(tokens.distinct)[tokens.codes], tokens.codes, tokens.offsets[:-1]
     places = pc.index_in(tokens.distinct, symbols.head).fill_null(-1).to_numpy()
     counts = np.append(symbols.head_counts, 0)[places]
-    within_symbol = np.log10(np.maximum(counts, 1) / symbols.masses[kinds])
-    logs = network.log10_probabilities(kinds[codes], _positions(tokens)) + within_symbol[codes]
+    logs = network.log10_probabilities(kinds, _positions(tokens)) - np.log10(symbols.masses)[kinds]
     counted = (counts > 0)[codes]
-    known, rest = np.add.reduceat(counted, starts, dtype=np.int64), codes[~counted]
-    fields = [tokens.distinct.take(rest), pa.array(symbols.unseen[kinds[rest]].astype(np.float32))]
+    known = np.add.reduceat(counted, starts, dtype=np.int64)
     return {
         "n_tokens": tokens.sizes.astype(np.int64),
         "n_known": known,
         "log_counts": np.add.reduceat(np.log10(counts + 1)[codes], starts),
         "score": np.add.reduceat(logs, starts),
-        "uncounted": as_lists(tokens.sizes - known, pa.StructArray.from_arrays(fields, ["token", "unseen"])),
+        "uncounted": as_lists(tokens.sizes - known, tokens.distinct.take(codes[~counted])),
     }

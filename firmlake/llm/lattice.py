@@ -90,8 +90,8 @@ class Lattice:
         order = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
         self.starts, self.ends, self.pieces = starts[order], ends[order], pieces[order]
 
-        # All strings advance together, one byte of depth per step.
-        reached, forward = vocabulary.costs[self.pieces], np.full(len(data) + 1, NO_PATH)
+        # All strings advance together, a byte per step. The view undoes pickling, which costs ``at`` its fast path.
+        reached, forward = vocabulary.costs.view(np.int64)[self.pieces], np.full(len(data) + 1, NO_PATH)
         steps = offsets_of(np.bincount(depths)).tolist()
         for step in map(slice, steps, steps[1:]):
             if step.start:

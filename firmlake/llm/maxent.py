@@ -9,9 +9,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# How far back each feature looks: a bigram, a trigram and two skip bigrams.
-FEATURES = ((1,), (1, 2), (2,), (3,))
-_BATCH_SYMBOLS = 2048
+# How far back each feature looks: a bigram, a skip bigram and a trigram.
+FEATURES = ((1,), (2,), (1, 2))
+# Trigrams are too sparse to choose within a class, so only the features before them do that.
+_MEMBER_FEATURES = 2
+_BATCH_SYMBOLS = 1024
 _LEARNING_RATE = 0.4
 _WARM_UP_UPDATES = 50
 
@@ -26,6 +28,8 @@ class MaxEnt:
     @classmethod
     def unigram(cls, masses: np.ndarray, rows_per_feature: int) -> "MaxEnt":
         """The untrained model, which predicts in proportion to a square matrix of positive masses, class by row."""
+        if len(masses) % 2:
+            raise ValueError(f"the number of classes must be even, got {len(masses)}")
         shares = np.vstack([masses.sum(axis=1), masses])
         prior = np.log(shares / shares.sum(axis=1, keepdims=True)).astype(np.float32)
         return cls(prior, np.zeros((len(FEATURES) * rows_per_feature, len(masses)), np.float32))
@@ -39,23 +43,22 @@ class MaxEnt:
         return logs
 
     def learn(self, symbols: np.ndarray, positions: np.ndarray, updates: np.ndarray) -> None:
-        """One pass of mini-batch gradient ascent, in place. ``updates`` counts the uses of each row of weights.
+        """One pass of mini-batch gradient ascent, in place. ``updates``, in doubles, counts each row's uses.
 
         A row's step shrinks with the root of its uses, and a row that fills a batch moves by its mean gradient at most.
         """
-        width = self.weights.shape[1]
+        # Scattering costs by the element, so neighbouring weights are added as one complex number.
+        pairs, lanes = self.weights.view(np.complex64).ravel(), np.arange(self.weights.shape[1] // 2)
         for _, nodes, rows, targets in self._decisions(symbols, positions):
             gradient, totals = self._odds(nodes, rows)
-            gradient *= (-1 / totals)[:, None]
-            gradient[np.arange(len(targets)), targets] += 1
-            for feature_rows in rows:
-                used, places, uses = np.unique(feature_rows, return_inverse=True, return_counts=True)
-                sums = np.zeros((len(used), width), np.float32)
-                np.add.at(sums.ravel(), (places[:, None] * width + np.arange(width)).ravel(), gradient.ravel())
-                updates[used] += uses
-                steps = np.minimum(_LEARNING_RATE / np.sqrt(updates[used] + _WARM_UP_UPDATES), 1 / uses)
-                sums *= steps.astype(np.float32)[:, None]
-                self.weights[used] = self.weights.take(used, axis=0) + sums
+            gradient[np.arange(len(targets)), targets] -= totals
+            earlier = updates[rows]
+            np.add.at(updates.view(np.float64), rows.ravel(), 1.0)
+            uses = updates[rows]
+            steps = np.minimum(_LEARNING_RATE / np.sqrt(uses + _WARM_UP_UPDATES), 1 / (uses - earlier)) / -totals
+            for feature_rows, step in zip(rows * len(lanes), steps.astype(np.float32), strict=True):
+                change = gradient * step[:, None]
+                np.add.at(pairs, (feature_rows[:, None] + lanes).ravel(), change.view(np.complex64).ravel())
 
     def _decisions(self, symbols: np.ndarray, positions: np.ndarray) -> Iterator[tuple]:
         """For each batch and both factors: the batch, each symbol's softmax, its rows of weights and its outcome."""
@@ -75,8 +78,8 @@ class MaxEnt:
             keys *= width + 1
             classes, members = np.divmod(symbols[batch], width)
             tables = np.arange(len(FEATURES))[:, None] * table_rows
-            for nodes, targets in ((np.zeros_like(classes), classes), (classes + 1, members)):
-                yield batch, nodes, tables + (keys + nodes) % table_rows, targets
+            yield batch, np.zeros_like(classes), tables + keys % table_rows, classes
+            yield batch, classes + 1, (tables + (keys + classes + 1) % table_rows)[:_MEMBER_FEATURES], members
 
     def _odds(self, nodes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         logits = self.prior.take(nodes, axis=0)
