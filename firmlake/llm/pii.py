@@ -30,7 +30,7 @@ class TaggerSettings:
 
     snippets_per_kind: int = 1000
     hidden: int = 12
-    steps: int = 500
+    steps: int = 700
 
 
 def train_tagger(docs: DataFrame, spans: str | None = None, settings: TaggerSettings = TaggerSettings()) -> Tagger:

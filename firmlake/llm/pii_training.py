@@ -41,6 +41,8 @@ _LOOK_ALIKES = (
     "#??,###,###", "$#??.##", "#?%", "(####)", "####-####", "#?? #?? #??", "~#~##~#", "@~", "~.~", "www.~.com",
     "~ at ~", "#######???",
 )
+# An unlabelled number this long may differ from a card only in its checksum, which is no lesson for a network.
+_DOUBTFUL = re.compile(r"(?:[0-9][ .-]?){12}")
 _AT_SIGNS = ("@", " [at] ", "[at]", " (at) ", "(at)", " @ ")
 _DOTS = (".", ".", "[.]", " [dot] ", "(dot)")
 
@@ -72,7 +74,11 @@ def training_batches(snippets: Sequence[Snippet], seed: int = 0) -> Iterator[tup
     """Endless batches of symbols and tags, shaped (step, batch), in which all kinds of snippet are equally common."""
     random, by_kind = Random(seed), {}
     for snippet in sorted(snippets):
-        by_kind.setdefault(snippet.kind, []).append(snippet)
+        if snippet.kind in KINDS:
+            before, after = _DOUBTFUL.split(snippet.before[::-1])[0][::-1], _DOUBTFUL.split(snippet.after)[0]
+            by_kind.setdefault(snippet.kind, []).append(snippet._replace(before=before, after=after))
+        elif not _DOUBTFUL.search("".join(snippet[1:])):
+            by_kind.setdefault(snippet.kind, []).append(snippet)
     groups = list(by_kind.values())
     windows = [_window(_varied(random.choice(random.choice(groups)), random), random) for _ in range(_POOL_WINDOWS)]
     symbols, tags = (np.stack(part, axis=1) for part in zip(*windows, strict=True))
