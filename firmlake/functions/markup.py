@@ -6,6 +6,7 @@ linear pass over the tags does, without building a tree, and it accepts any byte
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from html.entities import html5
@@ -60,9 +61,12 @@ class Selector(NamedTuple):
         return cls(tag.lower(), css_class, attribute.lower())
 
 
-def decode_page(body: bytes, charset: str | None) -> str:
-    """A page's text by its declared charset, UTF-8 by default. Bad bytes become U+FFFD."""
-    return body.decode("shift_jis" if charset == "shift_jis" else "utf-8", "replace")
+def decode_page(body: bytes, charset: str | None, shift_jis: str = "shift_jis") -> str:
+    """A page's text by its declared charset, UTF-8 by default. Bad bytes become U+FFFD.
+
+    ``shift_jis`` is the codec for pages that declare it; ``cp932`` also reads vendor characters such as ㈱ and ①.
+    """
+    return body.decode(shift_jis if charset == "shift_jis" else "utf-8", "replace")
 
 
 class PageReader:
@@ -89,7 +93,7 @@ class PageReader:
         """
         # Each open element, with the selectors that wait for its text.
         nested: list[tuple[str, Sequence[int]]] = []
-        position = 0
+        position, ancestors = 0, None
         while position < len(page) and (found := (_ANY_MARKUP if nested else _OPENING_MARKUP).search(page, position)):
             if nested and found.start() > position:
                 tag, waiting = nested.pop()
@@ -101,6 +105,10 @@ class PageReader:
             if not complete:
                 continue
             tag, waiting, selected = self._matches(tag, attributes)
+            if nested and closing and nested[-1][0] != tag:
+                ancestors = ancestors or _Ancestors(page)
+                if not ancestors.include(tag, found.start()):
+                    continue
             if nested:
                 _close_elements(nested, tag, bool(closing))
             if closing:
@@ -128,15 +136,34 @@ class PageReader:
         return tag, waiting, selected
 
 
-def _close_elements(nested: list[tuple[str, Sequence[int]]], tag: str, is_end_tag: bool) -> None:
-    """Pop the elements that a tag ends. An end tag that matches none closes an ancestor, and so all of them."""
-    if not is_end_tag:
-        while nested and tag in _ENDED_BY.get(nested[-1][0], ()):
-            nested.pop()
-    elif tag not in _VOID:
-        while nested and nested[-1][0] != tag:
-            nested.pop()
-        del nested[-1:]
+class _Ancestors:
+    """All open elements of a page. They are only needed to tell a stray end tag, so they are read on demand."""
+
+    def __init__(self, page: str):
+        self._tags = (found for found in _ANY_MARKUP.finditer(page) if found["complete"])
+        self._open: list[tuple[str, Sequence[int]]] = []
+        self._counts: Counter[str] = Counter()
+
+    def include(self, tag: str, position: int) -> bool:
+        """True if the end tag at this position has an element to end. Positions must rise from call to call."""
+        for found in self._tags:
+            name, is_open = found["tag"].lower(), self._counts[tag] > 0
+            if not found["closing"] or self._counts[name]:
+                self._counts.subtract(_close_elements(self._open, name, bool(found["closing"])))
+            if not found["closing"] and name not in _VOID:
+                self._open.append((name, ()))
+                self._counts[name] += 1
+            if found.start() >= position:
+                return is_open
+        return False
+
+
+def _close_elements(nested: list[tuple[str, Sequence[int]]], tag: str, is_end_tag: bool) -> list[str]:
+    """Pop and name the elements that a tag ends. An end tag that matches none is an ancestor's, and ends them all."""
+    ended: list[str] = []
+    while nested and (ended[-1:] != [tag] if is_end_tag else tag in _ENDED_BY.get(nested[-1][0], ())):
+        ended.append(nested.pop()[0])
+    return ended
 
 
 def _text_value(text: str) -> str:

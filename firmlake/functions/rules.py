@@ -26,13 +26,13 @@ def name_error(name: Column) -> Column:
 
 def number_error(number: Column, cleaned: Column | None = None) -> Column:
     """A corporate number, if given, has 13 digits. ``cleaned`` is tested in its place when passed."""
-    fits = _fits(number if cleaned is None else cleaned, NUMBER_FORMAT, allow_line_feed=True)
+    fits = _fits(number if cleaned is None else cleaned, NUMBER_FORMAT)
     return F.when(is_filled(number) & ~fits, F.concat(F.lit(NUMBER_ERROR), number))
 
 
-def postal_error(code: Column, allow_line_feed: bool = True) -> Column:
+def postal_error(code: Column) -> Column:
     """A postal code, if given, has three digits, an optional hyphen and four digits."""
-    fits = _fits(code, POSTAL_FORMAT, allow_line_feed)
+    fits = _fits(code, POSTAL_FORMAT)
     return F.when(is_filled(code) & ~fits, F.concat(F.lit(POSTAL_ERROR), code))
 
 
@@ -46,6 +46,6 @@ def error_list(*errors: Column) -> Column:
     return F.array_compact(F.array(*errors))
 
 
-def _fits(value: Column, pattern: str, allow_line_feed: bool) -> Column:
-    """Match a whole value, optionally tolerating the line feed that line-based exports leave on it."""
-    return value.rlike(rf"\A{pattern}\n?\z" if allow_line_feed else rf"\A{pattern}\z")
+def _fits(value: Column, pattern: str) -> Column:
+    """Match a whole value, tolerating the line feed that line-based exports leave on it."""
+    return value.rlike(rf"\A{pattern}\n?\z")

@@ -12,7 +12,10 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
+# ISO 8601 date and time in the extended and in the basic format, then a zone.
+_EXTENDED = r"\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:[.,]\d+)?)?"
+_BASIC = r"\d{8}T\d{4}(?:\d\d(?:[.,]\d+)?)?"
+_ISO_INSTANT = rf"\A(?:{_EXTENDED}|{_BASIC})(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 
 
 def midnight(day: date) -> datetime:
@@ -65,5 +68,6 @@ def delay(start: Column | str, end: Column | str) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """An ISO 8601 date and time with ``Z`` or an offset; null for anything else, impossible dates too."""
-    with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?=[Z+-])", "$1:00")
-    return F.when(text.rlike(_ISO_INSTANT), with_seconds.try_cast("timestamp"))
+    with_seconds = F.regexp_replace(F.translate(text, ",", "."), r"T\d\d:?\d\d(?=[Z+-])", "$0:00")
+    extended = F.regexp_replace(with_seconds, r"\A(\d{4})-?(\d\d)-?(\d\dT\d\d):?(\d\d):?", "$1-$2-$3:$4:")
+    return F.when(text.rlike(_ISO_INSTANT), extended.try_cast("timestamp"))

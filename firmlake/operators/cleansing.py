@@ -50,7 +50,7 @@ def cleanse(sightings: DataFrame, code_lists: DataFrame, within: Sequence[str] =
     errors = rules.error_list(
         rules.name_error(F.col("company_name")),
         rules.number_error(raw_number, cleaned=digits(raw_number)),
-        rules.postal_error(F.col("postal_code"), allow_line_feed=False),
+        rules.postal_error(F.col("postal_code")),
         rules.headcount_error(F.col("employee_count")),
     )
     cleaned = checkpointed(

@@ -29,17 +29,20 @@ class ProfileSelectors(NamedTuple):
     business_description: str = ".business-description"
 
 
-def extract_profiles(pages: DataFrame, selectors: ProfileSelectors = ProfileSelectors()) -> DataFrame:
+def extract_profiles(
+    pages: DataFrame, selectors: ProfileSelectors = ProfileSelectors(), shift_jis: str = "shift_jis"
+) -> DataFrame:
     """One crawl item per fetch, however broken the page: the first value of each field, with provenance.
 
     Pages are parsed where they are read, and repeated fetches are dropped from the far smaller items.
+    See ``decode_page`` for ``shift_jis``.
     """
     parsed = [Selector.parse(selector) for selector in selectors]
 
     @F.pandas_udf("array<string>")
     def first_values(bodies: pd.Series, charsets: pd.Series) -> pd.Series:
         reader = PageReader(parsed)
-        return pd.Series([reader.first_values(page) for page in map(decode_page, bodies, charsets)])
+        return pd.Series([reader.first_values(decode_page(*page, shift_jis)) for page in zip(bodies, charsets)])
 
     found = {name: F.col("found")[index] for index, name in enumerate(selectors._fields)}
     return (

@@ -34,6 +34,8 @@ def selected(page, selector):
         ('<div class="x"><div>no</div><ul><li>no<li>no</ul>A</div>', ["A"]),
         ('<dl><dd class="x"><dt>no</dt>no</dl>', []),
         ('<div><p class="x"></div>no', []),
+        ('<div class="x"></span>東京都港区</div>', ["東京都港区"]),
+        ('<h1 class="x"><b>no</b></b>青空</h1>', ["青空"]),
         ('<p class="x"><script>if (a < b) "</p>"</script>A</p>', ["A"]),
         ('<!-- <p class="x">no</p> --><script>"<p class=x>no</p>"</SCRIPT ><p class="xx">no</p>', []),
         ('<a title="<p class=x>no">no</a><p class="X">no</p><!-- <p class="x">never closed', []),
@@ -48,6 +50,12 @@ def test_text_is_the_first_direct_text_of_each_selected_element(page, expected):
     assert selected(page, ".x") == expected
 
 
+@given(st.lists(st.sampled_from(["<div>", "<b>", "<div class=x>", "<span class=x>", "</div>", "</b>", "</span>", "#"])))
+def test_stray_end_tags_are_read_as_the_standard_library_reads_them(pieces):
+    page = "".join(str(place) if piece == "#" else piece for place, piece in enumerate(pieces))
+    assert next(iter(selected(page, ".x")), None) == Page({"url": "", "body": page.encode(), "charset": None}).text("x")
+
+
 def test_attributes_are_decoded_but_not_stripped():
     page = '<a class=x href=" ?a=1&amp;b=2&copy=3 "><a class=x><b class=x href=no><A CLASS=x HREF=/u/><a class=x href>'
     assert selected(page, "a.x[href]") == [" ?a=1&b=2&copy=3 ", "/u/", ""]
@@ -72,6 +80,7 @@ def test_long_malformed_pages_take_linear_time(unit):
 def test_bad_bytes_become_replacement_characters():
     assert decode_page("青空".encode("shift_jis"), "shift_jis") == "青空"
     assert decode_page("青空".encode()[:-1], None) == "青" + chr(0xFFFD)
+    assert decode_page("㈱髙①".encode("cp932"), "shift_jis", shift_jis="cp932") == "㈱髙①"
 
 
 # The examples of RFC 3986 section 5.4, and links that lead to no web page.
