@@ -1,4 +1,4 @@
-"""Cosine nearest-neighbour search. Vectors are rows of a numeric ``id`` and an ``embedding``.
+"""Exact cosine nearest-neighbour search. Vectors are rows of a numeric ``id`` and an ``embedding``.
 
 Spark decides which vectors meet; inside a task, numpy scores one bounded block against another and only
 each query's best few leave it.
@@ -6,28 +6,20 @@ each query's best few leave it.
 
 import math
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from firmlake.operators.ordering import top_per_key
-from firmlake.operators.skew import lookup_join
-from firmlake.sources.files import checkpointed
 
 MAX_BROADCAST_QUERIES = 10_000
 # About the most queries, and the most stored vectors, that one task scores against each other.
 TILE_SIZE = 8192
-TARGET_RECALL = 0.8
 
 _HITS = "id bigint, neighbour_id bigint, cosine double"
 _SCORES_AT_ONCE = 2**18
-_CALIBRATION_QUERIES = 100
-_MAX_CELLS_PER_VECTOR = 48
-# Bounds the broadcast: 64 MiB of centres at 64 dimensions.
-_MAX_CELLS = 2**18
 
 
 def usable_vectors(rows: DataFrame, dimensions: int) -> DataFrame:
@@ -52,111 +44,48 @@ def nearest(queries: DataFrame, stored: DataFrame, k: int = 10) -> DataFrame:
     queries, stored = _plain(queries), _plain(stored)
     few = queries.limit(MAX_BROADCAST_QUERIES + 1).toArrow()
     if few.num_rows > MAX_BROADCAST_QUERIES:
-        roles = queries.withColumn("asks", F.lit(True)).union(stored.withColumn("asks", F.lit(False)))
-        return _ranked(_search_cells(roles.withColumns({"answers": ~F.col("asks"), "cell": F.lit(0)}), k), k)
+        return ranked_hits(_search_tiles(queries, stored, k), k)
     shared = stored.sparkSession.sparkContext.broadcast(few)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from _best_hits(shared.value, pa.Table.from_batches([batch]), k).to_batches()
 
-    return _ranked(stored.mapInArrow(scan, _HITS), k)
+    return ranked_hits(stored.mapInArrow(scan, _HITS), k)
 
 
-def approximate_neighbours(vectors: DataFrame, k: int = 10, target_recall: float = TARGET_RECALL) -> DataFrame:
-    """About ``target_recall`` of the ``k`` nearest other vectors of every vector, in the columns of ``nearest``.
+def unit_rows(vectors: pa.Table) -> np.ndarray:
+    """The embeddings of some rows as a matrix of unit vectors."""
+    flat = vectors["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64)
+    rows = flat.reshape(vectors.num_rows, len(flat) // max(vectors.num_rows, 1))
+    return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
-    This is an inverted file: sampled vectors serve as cell centres, so dense regions are cut finer, and every
-    vector is filed under its few nearest cells and compared within them. How many it takes depends on the data,
-    so that is measured against exact answers for a small sample first.
-    """
-    vectors = checkpointed(_plain(vectors))
-    index = vectors.sparkSession.sparkContext.broadcast(_calibrate(vectors, k, target_recall))
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells = _nearest_cells(_unit_rows(pa.Table.from_batches([batch])), *index.value)
-            yield batch.append_column("cells", pa.array(cells.tolist(), pa.list_(pa.int64())))
-
-    # Among equal vectors only the k + 1 lowest ids can be anyone's neighbours; the others only ask.
-    eligible = top_per_key(vectors, ["embedding"], ["id"], k + 1).select("id", F.lit(True).alias("answers"))
-    roles = vectors.join(eligible, "id", "left").fillna({"answers": False}).withColumn("asks", F.lit(True))
-    filed = checkpointed(roles.mapInArrow(assign, f"{roles.schema.toDDL()}, cells array<bigint>"))
-    hits = _search_cells(filed.withColumn("cell", F.explode("cells")).drop("cells"), k + 1)
-    others = hits.where(F.col("id") != F.col("neighbour_id"))
-    return _ranked(others.groupBy("id", "neighbour_id").agg(F.max("cosine").alias("cosine")), k)
-
-
-def _nearest_cells(rows: np.ndarray, centres: np.ndarray, cells_per_vector: int) -> np.ndarray:
-    """The cells of each row. With too few centres to choose from, all rows share one cell."""
-    if len(centres) <= cells_per_vector or not len(rows):
-        return np.zeros((len(rows), 1), np.int64)
-    blocks = np.array_split(rows.astype(np.float32), math.ceil(len(rows) * len(centres) / _SCORES_AT_ONCE / 16))
-    ranked = (np.argpartition(-(block @ centres.T), cells_per_vector, axis=1) for block in blocks)
-    return np.vstack([cells[:, :cells_per_vector].copy() for cells in ranked])
-
-
-def _calibrate(vectors: DataFrame, k: int, target_recall: float) -> tuple[np.ndarray, int]:
-    """The centres, and the fewest cells per vector, with which a sample meets enough of its true neighbours."""
-    total = vectors.count()
-    if total <= k + 1:
-        return np.empty((0, 0)), 1
-
-    def sample(size: int, seed: int) -> DataFrame:
-        draw = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(total))
-        return vectors.where(draw < 2 * size).orderBy(draw, "id").limit(size)
-
-    def cell_count(cells_per_vector: int) -> int:
-        # Gives cells of three times the square root of the total, which balances filing against comparing.
-        return min(_MAX_CELLS, total // 8, math.ceil(cells_per_vector * math.sqrt(total) / 3))
-
-    centres = _unit_rows(sample(cell_count(_MAX_CELLS_PER_VECTOR), seed=0).toArrow()).astype(np.float32)
-    truth = nearest(sample(_CALIBRATION_QUERIES, seed=1), vectors, k + 1).where(F.col("id") != F.col("neighbour_id"))
-    ends = truth.select("id", "neighbour_id", F.posexplode(F.array("id", "neighbour_id")).alias("end", "member"))
-    pairs = vectors.toDF("member", "embedding").join(F.broadcast(ends), "member").toArrow()
-    pair_rows = _unit_rows(pairs.sort_by([(column, "ascending") for column in ("end", "id", "neighbour_id")]))
-
-    # Effort goes into more cells per vector first, then into fewer, larger cells; one cell is exact, so this ends.
-    for effort in (1.15**step for step in count()):
-        cells_per_vector = min(_MAX_CELLS_PER_VECTOR, int(effort))
-        chosen = centres[: int(cell_count(cells_per_vector) * min(1, _MAX_CELLS_PER_VECTOR / effort))]
-        mine, theirs = np.split(_nearest_cells(pair_rows, chosen, cells_per_vector), 2)
-        if (mine[:, :, None] == theirs[:, None, :]).any(axis=(1, 2)).sum() >= min(target_recall, 1) * len(mine):
-            return chosen, cells_per_vector
-
-
-def _search_cells(members: DataFrame, k: int) -> DataFrame:
-    """Score each member that ``asks`` against each that ``answers`` in its ``cell``, keeping ``k`` per tile.
-
-    A crowded cell becomes a grid of tiles: a query joins one row of the grid, a stored vector one column.
-    """
-    asks, answers = F.col("asks"), F.col("answers")
-    grids = members.groupBy("cell").agg(
-        F.ceil(F.count_if(asks) / TILE_SIZE).alias("height"), F.ceil(F.count_if(answers) / TILE_SIZE).alias("width")
-    )
-    height, width = F.greatest("height", F.lit(1)), F.greatest("width", F.lit(1))
-    row, column = F.pmod(F.xxhash64("id"), height), F.pmod(F.xxhash64("id"), width)
-    along_row = F.when(asks, F.sequence(row * width, row * width + width - 1)).otherwise(F.array())
-    down_column = F.when(answers, F.sequence(column, height * width - 1, width)).otherwise(F.array())
-    placed = (
-        lookup_join(members, grids.where(height * width > 1), ["cell"], ["id"])
-        .withColumn("tile", F.explode(F.array_union(along_row, down_column)))
-        .withColumn("asks", asks & (F.floor(F.col("tile") / width) == row))
-        .withColumn("answers", answers & (F.col("tile") % width == column))
-        .drop("height", "width")
-    )
-
-    def search(tile: pa.Table) -> pa.Table:
-        return _best_hits(tile.filter(tile["asks"]), tile.filter(tile["answers"]), k)
-
-    return placed.groupBy("cell", "tile").applyInArrow(search, _HITS)
+def ranked_hits(hits: DataFrame, k: int) -> DataFrame:
+    """Each id's ``k`` best hits with their ``neighbour_rank``; ties go to the lowest neighbour."""
+    return top_per_key(hits, ["id"], [F.desc("cosine"), F.asc("neighbour_id")], k, "neighbour_rank")
+
+
+def _search_tiles(queries: DataFrame, stored: DataFrame, k: int) -> DataFrame:
+    """Score a grid of tiles, keeping ``k`` per query in each: a query joins one row, a stored vector one column."""
+    height, width = (max(1, math.ceil(side.count() / TILE_SIZE)) for side in (queries, stored))
+
+    def placed(side: DataFrame, own: str, own_count: int, other: str, other_count: int) -> GroupedData:
+        dealt = side.withColumn(own, F.pmod(F.hash("id"), F.lit(own_count)))
+        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))).groupBy("row", "column")
+
+    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        return _best_hits(asking, offered, k)
+
+    tiles = placed(queries, "row", height, "column", width).cogroup(placed(stored, "column", width, "row", height))
+    return tiles.applyInArrow(search, _HITS)
 
 
 def _best_hits(queries: pa.Table, stored: pa.Table, k: int) -> pa.Table:
     """Each query's ``k`` most similar stored vectors, ties to the lowest id."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if queries.num_rows and stored.num_rows:
-        asking, offered = _unit_rows(queries), _unit_rows(stored)
+        asking, offered = unit_rows(queries), unit_rows(stored)
         query_ids, stored_ids = queries["id"].to_numpy(), stored["id"].to_numpy()
         k, step = min(k, len(offered)), max(1, _SCORES_AT_ONCE // len(offered))
         rough = offered.T.astype(np.float32)
@@ -173,15 +102,5 @@ def _best_hits(queries: pa.Table, stored: pa.Table, k: int) -> pa.Table:
     return pa.table([np.concatenate(column) for column in zip(*found)], ["id", "neighbour_id", "cosine"])
 
 
-def _unit_rows(vectors: pa.Table) -> np.ndarray:
-    flat = vectors["embedding"].combine_chunks().flatten().to_numpy().astype(np.float64)
-    rows = flat.reshape(vectors.num_rows, len(flat) // max(vectors.num_rows, 1))
-    return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
-
-
 def _plain(vectors: DataFrame) -> DataFrame:
     return vectors.select(F.col("id").cast("bigint"), "embedding")
-
-
-def _ranked(hits: DataFrame, k: int) -> DataFrame:
-    return top_per_key(hits, ["id"], [F.desc("cosine"), F.asc("neighbour_id")], k, "neighbour_rank")

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from firmlake.functions.language import is_publishable
 from firmlake.jobs.features import embed_new_titles, title_embeddings
-from firmlake.operators import vectors
+from firmlake.operators import inverted_file, vectors
 from firmlake.operators.embedding import embed_titles
 from firmlake.plans.research import activity_embeddings, approx_vector_neighbours
+from firmlake.sources.files import materialized
 from firmlake.sources.tables import ACTIVITIES, read_table
 from tests.brute_force import rows_of
 from tests.support import frame, values
@@ -52,17 +53,29 @@ def test_nearest_is_exact_with_ties_to_the_lowest_id(spark, points, monkeypatch,
 
 
 def test_approximate_search_copes_with_a_crowd_of_copies(spark, points, monkeypatch):
-    monkeypatch.setattr(vectors, "TILE_SIZE", 50)
-    hits = vectors.approximate_neighbours(frame(spark, VECTORS, enumerate(points.tolist())))
+    monkeypatch.setattr(inverted_file, "TASK_VECTORS", 50)
+    hits = inverted_file.approximate_neighbours(frame(spark, VECTORS, enumerate(points.tolist())))
     assert recall_of(values(hits, "id", "neighbour_id", "neighbour_rank", "cosine"), points) >= 0.7
 
 
 @pytest.mark.parametrize("count", [1, 3, 14])
 def test_approximate_search_on_a_handful_of_vectors(spark, points, count):
-    hits = vectors.approximate_neighbours(frame(spark, VECTORS, enumerate(points[:count].tolist())))
+    hits = inverted_file.approximate_neighbours(frame(spark, VECTORS, enumerate(points[:count].tolist())))
     assert hits.count() == count * min(10, count - 1)
 
 
+@pytest.mark.parametrize("topics, effort, share", [(0, inverted_file.EFFORT, 0.3), (200, 0.4, 0.02)])
+def test_a_larger_table_keeps_its_recall_on_a_share_of_all_pairs(spark, topics, effort, share):
+    points = np.random.default_rng(7).normal(size=(20_000, 64)).astype(np.float32)
+    if topics:
+        points += 2 * np.resize(points[:topics], points.shape)
+    hits = materialized(inverted_file.probe_cells(frame(spark, VECTORS, enumerate(points.tolist())), 10, effort))
+    assert hits.agg(F.sum("compared")).first()[0] < share * len(points) ** 2
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    exact = {(query, other) for query in range(300) for other in np.argsort(-unit @ unit[query])[1:11]}
+    assert len(exact & set(values(vectors.ranked_hits(hits.where("id < 300"), 10), "id", "neighbour_id"))) >= 0.7 * 3000
+
+
 def test_recall_on_the_sample_vectors(spark, tables):
     stored = rows_of(tables, "embeddings")
     usable = [row for row in stored if len(row["embedding"] or ()) == 64 and any(row["embedding"])]
