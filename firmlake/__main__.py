@@ -24,6 +24,11 @@ OPTIONS = {
     "terms": {"nargs": "+", "help": "names or parts of names to look for"},
     "strict": {"action": "store_true", "help": "fail instead of quarantining a batch"},
     "allow_latin": {"action": "store_true", "help": "let text without Japanese pass"},
+    "release_batches": {"action": "store_true", "help": "also publish the sound records of batches that failed"},
+    "shift_jis": {"choices": ["shift_jis", "cp932"], "help": "codec for pages that declare Shift JIS"},
+    "after_version": {"type": int, "help": "the version of gold that the consumer already has"},
+    "effort": {"type": float, "help": "how widely to search, from 0 to 1; more finds more of the true neighbours"},
+    "switches": {"help": "Parquet table of company_id and switched, the known outcomes to learn from"},
 }
 
 

@@ -6,11 +6,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# One task gets through this much in less time than it would take to plan around it.
-TRIVIAL_BYTES = 4 * 2**20
-# From this size, a table is worth filtering so that it need not be shuffled.
-BULKY_BYTES = 32 * 2**20
-
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimiser knows to be empty, so joins with it are planned away."""
@@ -27,32 +22,13 @@ def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
     return sorted(value for (value,) in rows.select(day).distinct().collect() if value)
 
 
-def is_trivial(rows: DataFrame) -> bool:
-    """True if the rows are known to be too few for their distribution to matter."""
-    return _estimated_bytes(rows) <= TRIVIAL_BYTES
-
-
-def needed_for(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """As much of ``table`` as a join with ``rows`` needs.
-
-    Spark cannot broadcast the preserved side of an outer join, so even a small batch would have a large table
-    shuffled. Such a table is filtered by the batch's keys as it is read instead.
-    """
-    if _estimated_bytes(table) < BULKY_BYTES or not is_trivial(rows):
-        return table
-    return table.join(F.broadcast(rows.select(*keys).distinct()), list(keys), "left_semi")
-
-
 def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The deduplicated ``rows`` whose key is not among the ``known`` rows.
 
     Catalyst would push an anti join below the deduplication, where a much-repeated row is still a hot key.
-    An outer join stays where it is put.
+    An outer join stays where it is put. Spark cannot broadcast its preserved side, so the known keys are first cut
+    down by a semi join, which spares them the shuffle whenever ``rows`` are a small batch.
     """
-    marks = needed_for(rows, known.select(*keys), keys).withColumn("_known", F.lit(True))
-    return rows.join(marks, list(keys), "left").where(F.col("_known").isNull()).select(*rows.columns)
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """Catalyst's size estimate, which starts from file sizes and errs far on the high side across joins."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    wanted = known.select(*keys).join(rows.select(*keys), list(keys), "left_semi")
+    marked = rows.join(wanted.withColumn("_known", F.lit(True)), list(keys), "left")
+    return marked.where(F.col("_known").isNull()).select(*rows.columns)

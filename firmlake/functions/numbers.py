@@ -22,3 +22,8 @@ def round_exact(value: Column, places: int) -> Column:
 def unit_share(value: Column, full: float) -> Column:
     """``value / full`` kept within 0 and 1. Null counts as 0."""
     return F.least(F.greatest(value / full, F.lit(0.0)), F.lit(1.0))
+
+
+def exact_sum(amount: Column) -> Column:
+    """The aggregate sum of whole amounts, with null as 0. An overflow is an error, with or without ANSI mode."""
+    return F.coalesce(F.try_sum(F.coalesce(amount, F.lit(0))), F.raise_error("a total overflows 64 bits"))

@@ -18,6 +18,8 @@ LEAD_RUBRIC = {
     "news_mentions_30d": (15, 3),
     "employee_count": (20, ENTERPRISE_FROM),
 }
+# A lead without a company earns a few points for each typed detail by which it could still be traced.
+TRACEABILITY_RUBRIC = {"has_number": 8, "has_website": 8, "has_prefecture": 4}
 
 
 def summary_template(facts: Column) -> Column:
@@ -56,7 +58,11 @@ def lead_rubric(facts: Column) -> Column:
         facts["news_mentions_30d"],
         facts["funding_events_90d"],
     )
-    return json_object(F.rint(score).cast("int").alias("score"), reason.alias("reason"))
+    traceability = sum(F.when(facts[fact], points).otherwise(0) for fact, points in TRACEABILITY_RUBRIC.items())
+    return json_object(
+        F.when(facts["matched"], F.rint(score).cast("int")).otherwise(traceability).alias("score"),
+        F.when(facts["matched"], reason).otherwise("該当する企業がないため、入力内容のみで評価しました。").alias("reason"),
+    )
 
 
 def _around(value: Column, before: str, after: str) -> Column:

@@ -14,6 +14,7 @@ from firmlake.sources import serving, tables
 from firmlake.sources.files import checkpointed
 from firmlake.sources.lake import Dataset, KeyedTable
 
+CLEANSING_JOB = "cleansing"
 CLEAN_COMPANIES = """
     origin string, origin_id bigint, company_name string, corporate_number string, prefecture_code string,
     address string, postal_code string, industry_code string, employee_count int, updated_at timestamp, dt date"""
@@ -23,14 +24,14 @@ HELD_SIGHTINGS = """
     dt date"""
 
 
-def clean_companies(silver: str) -> Dataset:
-    """The clean, deduplicated sightings that each run published, by run date."""
-    return Dataset(f"{silver}/companies", CLEAN_COMPANIES, ("dt",))
+def clean_companies(silver: str, job: str = CLEANSING_JOB) -> Dataset:
+    """The clean, deduplicated sightings that a job published, by run date. Each job has a partition of its own."""
+    return Dataset(f"{silver}/companies/job={job}", CLEAN_COMPANIES, ("dt",))
 
 
-def held_sightings(silver: str) -> Dataset:
-    """The sightings that broke a rule, with raw values and errors, by run date."""
-    return Dataset(f"{silver}/quarantine/companies", HELD_SIGHTINGS, ("dt",))
+def held_sightings(silver: str, job: str = CLEANSING_JOB) -> Dataset:
+    """The sightings that broke a rule in a job, with raw values and errors, by run date."""
+    return Dataset(f"{silver}/quarantine/companies/job={job}", HELD_SIGHTINGS, ("dt",))
 
 
 def resolved_companies(path: str) -> Dataset:
@@ -58,11 +59,11 @@ def cleanse_companies(
     return store_cleansed(cleanse(sightings.withColumn("dt", F.lit(run_date)), code_lists), silver, [run_date])
 
 
-def store_cleansed(cleansed: DataFrame, silver: str, run_dates: Sequence[date]) -> DataFrame:
-    """Replace the run dates of silver and its quarantine. Returns the cleansed rows, computed only once."""
+def store_cleansed(cleansed: DataFrame, silver: str, run_dates: Sequence[date], job: str = CLEANSING_JOB) -> DataFrame:
+    """Replace a job's run dates of silver and its quarantine. Returns the cleansed rows, computed only once."""
     cleansed = checkpointed(cleansed)
-    held_sightings(silver).replace_days(cleansed.where(F.col("status") == "quarantined"), run_dates)
-    clean_companies(silver).replace_days(cleansed.where(F.col("status") == "published"), run_dates)
+    held_sightings(silver, job).replace_days(cleansed.where(F.col("status") == "quarantined"), run_dates)
+    clean_companies(silver, job).replace_days(cleansed.where(F.col("status") == "published"), run_dates)
     return cleansed
 
 

@@ -1,4 +1,4 @@
-"""The CRM tables of the lake: deals, contacts and the enrichment outbox."""
+"""The CRM tables of the lake: deals and the enrichment outbox."""
 
 from datetime import date
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions.times import utc_day
-from firmlake.operators.contacts import clean_contacts, without_opt_outs
 from firmlake.operators.deals import DEAL_KEY, deal_events, fold_deals
 from firmlake.operators.leads import enrichment_rows
 from firmlake.operators.skew import lookup_join
@@ -18,7 +17,6 @@ DEAL_EVENTS = """
 DEALS = """
     tenant_id bigint, deal_id bigint, account_id string, company_id string, stage string, outcome string,
     amount_jpy bigint, opened_at timestamp, closed_at timestamp, event_count bigint"""
-CONTACTS = "contact_id bigint, company_id string, department string, email string, phone string, dt date"
 OUTBOX = """
     tenant_id bigint, lead_id bigint, company_id string, needs_review boolean, company_name string,
     corporate_number string, industry_code string, employee_count int, size_segment string,
@@ -35,11 +33,6 @@ def stored_deals(silver: str) -> KeyedTable:
     return KeyedTable(f"{silver}/crm_deals", DEALS, DEAL_KEY)
 
 
-def published_contacts(silver: str) -> Dataset:
-    """The contacts that may be approached, by day of collection."""
-    return Dataset(f"{silver}/contacts", CONTACTS, ("dt",))
-
-
 def enrichment_outbox(ops: str) -> Dataset:
     """The rows to push to the CRMs in bulk, by day."""
     return Dataset(f"{ops}/outbox/lead_enrichment", OUTBOX, ("dt",))
@@ -56,11 +49,6 @@ def merge_deals(crm_events: DataFrame, companies: DataFrame, silver: str) -> Non
     deals.upsert(fold_deals(history, companies))
 
 
-def publish_contacts(contacts: DataFrame, opt_outs: DataFrame, silver: str) -> None:
-    """Replace the published contacts, so that no file keeps the address of someone who has opted out."""
-    published_contacts(silver).overwrite(without_opt_outs(clean_contacts(contacts), opt_outs))
-
-
 def fill_outbox(crm_events: DataFrame, companies: DataFrame, scored: DataFrame, ops: str, day: date) -> None:
     """Put the day's enrichment of every matched lead in the outbox."""
     rows = enrichment_rows(crm_events, companies, scored)

@@ -13,9 +13,10 @@ from firmlake.jobs.landing import crawl_items, land_crawl
 from firmlake.operators.cleansing import cleanse, crawl_sightings
 from firmlake.operators.resolution import ENTITY_KEY_TYPE, entity_key
 from firmlake.operators.validation import pass_rate_columns
-from firmlake.sources.files import exists, touch
+from firmlake.sources.files import read_note, write_note
 from firmlake.sources.lake import Dataset, KeyedTable, Lake
 
+JOB = "daily_run"
 VERDICTS = "dt date, items bigint, passed bigint, pass_rate double, published boolean"
 
 
@@ -30,17 +31,18 @@ def gate_verdicts(ops: str) -> KeyedTable:
     return KeyedTable(f"{ops}/daily_run/verdicts", f"{VERDICTS}, companies bigint", ("dt",))
 
 
-def run_audit(ops: str) -> Dataset:
-    """One record per finished run."""
-    return Dataset(f"{ops}/daily_run/audit", f"{VERDICTS}, inserted bigint, updated bigint, gold_rows bigint")
+def run_audit(ops: str) -> KeyedTable:
+    """One record per finished run, as if the runs had gone in the order of their dates."""
+    schema = f"{VERDICTS}, inserted bigint, updated bigint, gold_rows bigint"
+    return KeyedTable(f"{ops}/daily_run/audit", schema, ("dt",))
 
 
 class DailyRun:
     """Takes each run date's fetches through the lake.
 
-    A stage leaves a marker per date and is skipped where it finds one; a stage cut short is simply done
-    again. When several dates are due, each stage handles them all in one pass, with the same outcome as
-    running them one after another.
+    A stage notes for each date a fingerprint of the fetches that it has handled, and is skipped while that holds.
+    So a stage cut short is done again, and so is a day for which more pages have arrived. When several dates are
+    due, each stage handles them all in one pass, with the same outcome as running them one after another.
     """
 
     def __init__(self, pages: DataFrame, code_lists: DataFrame, lake: Lake):
@@ -51,25 +53,24 @@ class DailyRun:
         """Finish whatever is left to do for the dates, and return their audit records."""
         days = sorted(set(run_dates))
         stages = {"bronze": self.land, "silver": self.cleanse_and_gate, "gold": self.merge, "audit": self.audit}
+        inputs = self._fingerprints(days)
         for name, stage in stages.items():
-            markers = {day: f"{self.lake.ops}/daily_run/finished/{name}/{day}" for day in days}
-            due = [day for day in days if not exists(self.spark, markers[day])]
+            notes = {day: f"{self.lake.ops}/daily_run/finished/{name}/{day}" for day in days}
+            due = [day for day in days if read_note(self.spark, notes[day]) != inputs[day]]
             if due:
                 stage(due)
             for day in due:
-                touch(self.spark, markers[day])
+                write_note(self.spark, notes[day], inputs[day])
         return run_audit(self.lake.ops).read(self.spark).where(F.col("dt").isin(days))
 
     def land(self, days: list[date]) -> None:
         """Extract the pages fetched on the days into bronze."""
-        fetched = F.col("fetched_at")
-        in_span = (fetched >= midnight(days[0])) & (fetched < end_of(days[-1]))
-        land_crawl(self.pages.where(in_span & utc_day(fetched).isin(days)), self.lake.bronze)
+        land_crawl(self._fetched_on(days), self.lake.bronze)
 
     def cleanse_and_gate(self, days: list[date]) -> None:
         """Cleanse each day on its own into silver, and record whether it may go on to gold."""
         sightings = crawl_sightings(crawl_items(self.lake.bronze).read(self.spark, days))
-        cleansed = store_cleansed(cleanse(sightings, self.code_lists, within=["dt"]), self.lake.silver, days)
+        cleansed = store_cleansed(cleanse(sightings, self.code_lists, within=["dt"]), self.lake.silver, days, JOB)
         status = F.col("status")
         verdicts = cleansed.groupBy("dt").agg(
             *pass_rate_columns(status != "quarantined"), F.count_if(status == "published").alias("companies")
@@ -79,40 +80,58 @@ class DailyRun:
         gate_verdicts(self.lake.ops).upsert(verdicts.withColumnsRenamed({"total": "items", "ok": "published"}))
 
     def merge(self, days: list[date]) -> None:
-        """Upsert the companies of the days that passed the gate into gold."""
-        passed = distinct_days(self._verdicts(days).where("published"), "dt")
-        if not passed:
-            return
-        gold = crawled_companies(self.lake.gold)
-        clean = clean_companies(self.lake.silver).read(self.spark, passed)
-        incoming = clean.withColumn("entity", entity_key(F.col("company_name")))
-        stored = gold.read(self.spark).join(incoming, "entity", "left_semi")
-        merged = (
-            stored.unionByName(incoming, allowMissingColumns=True)
-            .groupBy("entity")
-            .agg(
-                F.max_by(F.struct(*clean.columns), "dt").alias("latest"),
-                F.coalesce(F.min("first_dt"), F.min("dt")).alias("first_dt"),
-            )
-        )
-        gold.upsert(merged.select("entity", "latest.*", "first_dt"))
+        """Upsert the companies of the days that passed the gate into gold.
+
+        A day that is done again may no longer publish a company, or anything. Gold is then rebuilt from silver.
+        """
+        gold, incoming = crawled_companies(self.lake.gold), self._published(self._verdicts(days))
+        stored = gold.read(self.spark)
+        claims = stored.select("entity", F.explode(F.array("dt", "first_dt")).alias("dt")).where(F.col("dt").isin(days))
+        if claims.join(incoming, ["entity", "dt"], "left_anti").isEmpty():
+            gold.upsert(_merged(stored.join(incoming, "entity", "left_semi"), incoming))
+        else:
+            gold.replace(_merged(stored.limit(0), self._published(gate_verdicts(self.lake.ops).read(self.spark))))
 
     def audit(self, days: list[date]) -> None:
-        """Record each run. Its counts are read off gold, so they survive a stop between the two stages."""
+        """Record each run, and correct the later ones. Counts are read off gold, so they survive a stop before this."""
         audit = run_audit(self.lake.ops)
         gold = crawled_companies(self.lake.gold).read(self.spark)
         # One row per run date.
         inserted = dict(gold.groupBy("first_dt").count().collect())
-        finished = set(distinct_days(audit.read(self.spark), "dt"))
+        days = sorted({*days, *distinct_days(audit.read(self.spark).where(F.col("dt") > days[0]), "dt")})
 
         def counts(day: date) -> Column:
-            size = sum(rows for first, rows in inserted.items() if first <= day or first in finished)
+            size = sum(rows for first, rows in inserted.items() if first <= day)
             return F.struct(F.lit(inserted.get(day, 0)).alias("inserted"), F.lit(size).alias("gold_rows"))
 
         by_day = F.map_from_arrays(F.lit(days), F.array(*map(counts, days)))
         updated = F.when(F.col("published"), F.col("companies") - F.col("inserted")).otherwise(0)
         records = self._verdicts(days).withColumn("counts", by_day[F.col("dt")]).select("*", "counts.*")
-        audit.append_new(records.withColumn("updated", updated), ["dt"])
+        audit.upsert(records.withColumn("updated", updated))
 
     def _verdicts(self, days: list[date]) -> DataFrame:
         return gate_verdicts(self.lake.ops).read(self.spark).where(F.col("dt").isin(days))
+
+    def _published(self, verdicts: DataFrame) -> DataFrame:
+        passed = distinct_days(verdicts.where("published"), "dt")
+        clean = clean_companies(self.lake.silver, JOB).read(self.spark, passed)
+        return clean.withColumn("entity", entity_key(F.col("company_name")))
+
+    def _fetched_on(self, days: list[date]) -> DataFrame:
+        fetched = F.col("fetched_at")
+        in_span = (fetched >= midnight(days[0])) & (fetched < end_of(days[-1])) if days else F.lit(False)
+        return self.pages.where(in_span & utc_day(fetched).isin(days))
+
+    def _fingerprints(self, days: list[date]) -> dict[date, str]:
+        """For each day, the number of its fetches and the sum of their ids' hashes."""
+        fingerprint = F.concat_ws(" ", F.count("*"), F.sum(F.xxhash64("fetch_id").cast("decimal(20)")))
+        found = self._fetched_on(days).groupBy(utc_day(F.col("fetched_at"))).agg(fingerprint)
+        return dict.fromkeys(days, "0") | dict(found.collect())
+
+
+def _merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Each entity's row of the latest day, the incoming one if both have that day, and the first day that had it."""
+    both = stored.unionByName(incoming, allowMissingColumns=True)
+    latest = F.max_by(F.struct(*incoming.drop("entity").columns), F.struct("dt", F.isnull("first_dt"))).alias("latest")
+    merged = both.groupBy("entity").agg(latest, F.min(F.coalesce("first_dt", "dt")).alias("first_dt"))
+    return merged.select("entity", "latest.*", "first_dt")

@@ -1,16 +1,19 @@
 """Deliver records downstream, remember each outcome, and replay what could not be delivered."""
 
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.frames import without_keys
+from firmlake.frames import distinct_days, without_keys
 from firmlake.operators.delivery import Delivery, Receiver, RetryPolicy, as_messages, attempt_delivery
-from firmlake.sources.lake import KeyedTable
+from firmlake.sources.lake import Dataset, KeyedTable
 
-DEAD_LETTERS = "delivery_key string, payload string, error string, attempts int"
-OUTCOMES = f"{DEAD_LETTERS}, status string, nominal_delay_s double, delay_s double"
+OUTCOMES = """
+    delivery_key string, payload string, error string, attempts int, status string, nominal_delay_s double,
+    delay_s double, dt date"""
+_UNDATED = date(1970, 1, 1)
 
 
 @dataclass(frozen=True)
@@ -25,39 +28,53 @@ class Channel:
     policy: RetryPolicy = RetryPolicy()
     senders: int | None = None
 
-    @property
-    def outcomes(self) -> KeyedTable:
+    def outcomes(self, spark: SparkSession) -> DataFrame:
         """The latest outcome of every record ever offered."""
-        return KeyedTable(f"{self.folder}/outcomes", OUTCOMES, ("delivery_key",))
+        return self._first_outcomes.read(spark).where(~_is_dead()).union(self._letters.read(spark))
 
-    @property
-    def dead_letters(self) -> KeyedTable:
+    def dead_letters(self, spark: SparkSession) -> DataFrame:
         """The records that have exhausted their attempts so far."""
-        return KeyedTable(f"{self.folder}/dead_letters", DEAD_LETTERS, ("delivery_key",))
+        return self._letters.read(spark).where(_is_dead()).select("delivery_key", "payload", "error", "attempts")
+
+    def deliver(self, records: DataFrame, key: str, day: str | None = None) -> int:
+        """Send the records whose ``key`` has no outcome yet. Returns the number of dead letters now waiting.
 
-    def deliver(self, records: DataFrame, key: str) -> int:
-        """Send the records whose ``key`` has no outcome yet. Returns the number of dead letters now waiting."""
-        settled = self.outcomes.read(records.sparkSession)
-        return self._send(without_keys(as_messages(records, key), settled, ["delivery_key"]))
+        ``day`` names a date column that is fixed for each key and is not sent. With it, only the outcomes of the
+        records' own days are read, however long the channel has run.
+        """
+        spark, messages = records.sparkSession, as_messages(records, key, keep=[day] if day else [])
+        messages = messages.withColumnRenamed(day, "dt") if day else messages.withColumn("dt", F.lit(_UNDATED))
+        days = distinct_days(records, day) if day else [_UNDATED]
+        unsent = without_keys(messages, self._first_outcomes.read(spark, days), ["delivery_key"])
+        self._first_outcomes.append(self._attempt(unsent))
+        # Read back rather than passed on, so that a repeat also files the letters of a call that stopped here.
+        failed = self._first_outcomes.read(spark, days).where(_is_dead())
+        self._letters.upsert(without_keys(failed, self._letters.read(spark), ["delivery_key"]))
+        return self.dead_letters(spark).count()
 
     def replay(self, spark: SparkSession) -> int:
-        """Give every dead letter a fresh set of attempts. Returns the number still waiting.
+        """Give every dead letter a fresh set of attempts. Returns the number still waiting."""
+        waiting = self._letters.read(spark).where(_is_dead())
+        self._letters.upsert(self._attempt(waiting.select("delivery_key", "payload", "attempts", "dt")))
+        return self.dead_letters(spark).count()
 
-        The outcomes have the last word, so a replay that stopped part-way resends nothing it had recorded.
-        """
-        letters = self.dead_letters.read(spark).select("delivery_key", "payload")
-        return self._send(letters.join(self._undelivered(spark).select("delivery_key", "attempts"), "delivery_key"))
+    @property
+    def _first_outcomes(self) -> Dataset:
+        return Dataset(f"{self.folder}/outcomes", OUTCOMES, ("dt",), gather=False)
+
+    @property
+    def _letters(self) -> KeyedTable:
+        """The latest outcome of each record that has ever been a dead letter."""
+        return KeyedTable(f"{self.folder}/dead_letters", OUTCOMES, ("delivery_key",))
+
+    def _attempt(self, messages: DataFrame) -> DataFrame:
+        spread = messages.repartition(self.senders, "delivery_key") if self.senders else messages
+        return attempt_delivery(spread, self.receiver, self.policy)
 
-    def _send(self, messages: DataFrame) -> int:
-        spark = messages.sparkSession
-        if self.senders:
-            messages = messages.repartition(self.senders, "delivery_key")
-        self.outcomes.upsert(attempt_delivery(messages, self.receiver, self.policy))
-        self.dead_letters.replace(self._undelivered(spark))
-        return self.dead_letters.read(spark).count()
 
-    def _undelivered(self, spark: SparkSession) -> DataFrame:
-        return self.outcomes.read(spark).where(F.col("status") == "dead_letter")
+def dry_channel(folder: str) -> Channel:
+    """A channel for a dry run: nothing leaves the cluster, and every record counts as accepted at once."""
+    return Channel(folder, lambda delivery: None)
 
 
 def drill_channel(folder: str) -> Channel:
@@ -69,3 +86,7 @@ def overloaded_receiver(delivery: Delivery) -> None:
     """Of every 50 consecutive numeric keys, accept 39 at once and refuse the others 1 to 11 times first."""
     if delivery.attempt <= int(delivery.key) % 50 - 38:
         raise ConnectionError("receiver busy")
+
+
+def _is_dead() -> Column:
+    return F.col("status") == "dead_letter"

@@ -4,10 +4,13 @@ from datetime import date, datetime, timedelta
 from uuid import uuid4
 
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.functions.templates import TEMPLATE_VERSION, summary_template
+from firmlake.functions.times import end_of
+from firmlake.jobs.companies import company_dimension
+from firmlake.jobs.signals import clean_facts, employee_trend_facts
 from firmlake.operators.deals import DEAL_KEY, features_at_opening, ranking_quality
 from firmlake.operators.embedding import Encoder, embed_titles, hashed_characters
 from firmlake.operators.intent import score_companies, score_history
@@ -17,7 +20,7 @@ from firmlake.operators.research import Writer, find_stale, write_summaries
 from firmlake.operators.skew import salted_join
 from firmlake.sources import tables
 from firmlake.sources.files import checkpointed
-from firmlake.sources.lake import Dataset, KeyedTable
+from firmlake.sources.lake import Dataset, KeyedTable, Lake
 
 INTENT_SCORES = """
     company_id string, score_date date, hiring_intent double, growth_intent double, funding_intent double,
@@ -77,6 +80,14 @@ def refused_summaries(features: str) -> Dataset:
     return Dataset(f"{features}/quarantine/ai_summaries", f"{tables.AI_SUMMARIES}, errors array<string>")
 
 
+def sales_openers(features: str) -> Dataset:
+    """The openers written on each day."""
+    schema = """
+        company_id string, tenant_id bigint, signal_title string, deals_won bigint, deals_lost bigint,
+        deals_open bigint, hook_talk string, dt date"""
+    return Dataset(f"{features}/hook_talks", schema, ("dt",))
+
+
 def score_day(companies: DataFrame, activities: DataFrame, headcounts: DataFrame, features: str, day: date) -> None:
     """Store every company's score for a day, replacing that day only."""
     intent_scores(features).replace_days(score_companies(companies, activities, headcounts, day), [day])
@@ -146,3 +157,13 @@ def refresh_summaries(
     refused_summaries(features).append_new(written.where(~sound), ["company_id", "generated_at"])
     summaries.upsert(written.where(sound))
     return written.where(sound)
+
+
+def features_from_gold(
+    spark: SparkSession, lake: Lake, day: date, writer: Writer = summary_template, version: str = TEMPLATE_VERSION
+) -> None:
+    """Store a day's scores and refresh the summaries from the gold dimension, clean facts and employee trend alone."""
+    dimension, facts = company_dimension(lake.gold).read(spark), clean_facts(lake.gold).read(spark)
+    monthly_counts = employee_trend_facts(lake.gold).read(spark).withColumnRenamed("month_start", "observed_on")
+    score_day(dimension, facts, monthly_counts, lake.features, day)
+    refresh_summaries(dimension, facts, lake.features, end_of(day), writer, version)

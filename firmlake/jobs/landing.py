@@ -11,7 +11,9 @@ from firmlake.functions.json_values import is_json_object
 from firmlake.functions.times import utc_day
 from firmlake.operators.pages import ProfileSelectors, extract_profiles
 from firmlake.operators.registry import parse_lines
+from firmlake.operators.skew import lookup_join
 from firmlake.sources import tables
+from firmlake.sources.files import exists, materialized
 from firmlake.sources.lake import Dataset
 
 CRAWL_ITEMS = """
@@ -36,9 +38,15 @@ def malformed_lines(silver: str) -> Dataset:
     return Dataset(f"{silver}/quarantine/register_lines", LANDED_LINES, ("dt",))
 
 
-def land_crawl(pages: DataFrame, bronze: str, selectors: ProfileSelectors = ProfileSelectors()) -> None:
-    """Extract a profile from every fetched page and land those that bronze does not hold yet."""
-    crawl_items(bronze).append_new(extract_profiles(pages, selectors), ["fetch_id"])
+def land_crawl(
+    pages: DataFrame, bronze: str, selectors: ProfileSelectors = ProfileSelectors(), shift_jis: str = "shift_jis"
+) -> None:
+    """Extract and land a profile from every fetched page that bronze does not hold yet; the others are not parsed."""
+    spark, items = pages.sparkSession, crawl_items(bronze)
+    if exists(spark, items.path):
+        landed = items.read(spark, distinct_days(pages, utc_day(F.col("fetched_at")))).select("fetch_id")
+        pages = materialized(lookup_join(pages, landed, ["fetch_id"], ["fetch_id"], "left_anti"))
+    items.append(extract_profiles(pages, selectors, shift_jis))
 
 
 def land_register(lines: DataFrame, bronze: str) -> list[date]:

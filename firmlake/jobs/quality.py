@@ -1,6 +1,6 @@
 """The gates in front of silver, the replay of what they hold back, and the service-level audit."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.frames import distinct_days, without_keys
@@ -8,15 +8,16 @@ from firmlake.functions.rules import MIN_PASS_RATE
 from firmlake.functions.times import utc_day
 from firmlake.operators.monitoring import TARGETS, service_levels
 from firmlake.operators.skew import lookup_join
-from firmlake.operators.texts import repair_texts, split_by_language
+from firmlake.operators.texts import repair_texts, with_routes
 from firmlake.operators.validation import is_valid, reassess, require_ok, summarize, with_errors
 from firmlake.sources import tables
-from firmlake.sources.files import checkpointed
+from firmlake.sources.files import checkpointed, exists, materialized
 from firmlake.sources.lake import Dataset, KeyedTable
 
 BATCH = ["source", "dt"]
 TEXT_KEY = ["origin", "text_id"]
 TEXTS = "origin string, text_id string, text string"
+ROUTED_TEXTS = f"{TEXTS}, errors array<string>, garbled_text string"
 MEASUREMENTS = "run_id string, metric string, value double, target double"
 
 
@@ -31,15 +32,17 @@ def held_records(silver: str) -> KeyedTable:
     return KeyedTable(f"{silver}/quarantine/company_records", schema, ("record_id",))
 
 
-def published_texts(silver: str) -> Dataset:
-    """The texts that passed the language gate or were repaired."""
-    return Dataset(f"{silver}/texts", f"{TEXTS}, repaired boolean")
+def routed_texts(silver: str) -> Dataset:
+    """Every text that met the language gate, in one folder per route, so that each quarantine lies apart.
+
+    A repaired text is published beside its quarantined original, which it keeps in ``garbled_text``.
+    """
+    return Dataset(f"{silver}/texts", f"{ROUTED_TEXTS}, route string", ("route",), gather=False)
 
 
-def held_texts(silver: str) -> Dataset:
-    """The texts that the language gate holds back, in one folder per route."""
-    schema = f"{TEXTS}, errors array<string>, route string"
-    return Dataset(f"{silver}/quarantine/texts", schema, ("route",), gather=False)
+def published_texts(silver: str) -> Dataset:
+    """The texts that passed the language gate or were repaired."""
+    return Dataset(f"{routed_texts(silver).path}/route=publish", ROUTED_TEXTS)
 
 
 def recrawl_queue(silver: str) -> Dataset:
@@ -86,37 +89,52 @@ def gate_records(
     return report
 
 
-def replay_held_records(spark: SparkSession, silver: str) -> DataFrame:
-    """Publish the held records that corrections recover and keep only the still invalid. Returns all, reassessed."""
+def replay_held_records(spark: SparkSession, silver: str, release_batches: bool = False) -> DataFrame:
+    """Publish the invalid held records that corrections recover, and keep the still invalid. Returns all reassessed.
+
+    The sound records of a batch that failed the gate stay held unless ``release_batches`` is set. Like published ones,
+    they overtake an older record of their company.
+    """
     published, held = published_records(silver), held_records(silver)
-    waiting = held.read(spark)
-    outcomes = checkpointed(reassess(waiting, published.read(spark)))
-    published.append_new(outcomes.where(F.col("status") == "recovered"), ["record_id"])
-    held.replace(waiting.join(outcomes.where(F.col("status") == "still_invalid"), "record_id", "left_semi"))
+    due, status = (F.size("errors") > 0) | release_batches, F.col("status")
+    waiting, sound = held.read(spark).where(due), held.read(spark).where(~due)
+    outcomes = checkpointed(reassess(waiting, published.read(spark).unionByName(sound.drop("errors"))))
+    published.append_new(outcomes.where(status == "recovered"), ["record_id"])
+    held.replace(sound.unionByName(waiting.join(outcomes.where(status == "still_invalid"), "record_id", "left_semi")))
     return outcomes
 
 
 def gate_texts(texts: DataFrame, silver: str, require_japanese: bool = True) -> None:
-    """Route every text, once, to silver or to the quarantine that its fault calls for."""
-    passed, held = split_by_language(texts, require_japanese)
-    held_texts(silver).append_new(held, TEXT_KEY)
-    published_texts(silver).append_new(passed.withColumn("repaired", F.lit(False)), TEXT_KEY)
+    """Give every text one route: to silver, or to the quarantine that its fault calls for.
+
+    When a text or its verdict has changed, its earlier row goes, along with any repair of it.
+    """
+    spark, stored = texts.sparkSession, routed_texts(silver)
+    routed = with_routes(texts, require_japanese).withColumn("garbled_text", F.lit(None).cast("string"))
+    if exists(spark, stored.path):
+        stored.recover(spark)
+        routed = materialized(routed)
+        verdict = F.struct("text", "errors")
+        compared = stored.read(spark).join(routed.select(*TEXT_KEY, verdict.alias("now")), TEXT_KEY)
+        holds = F.when(_is_repair(), F.equal_null("garbled_text", "now.text")).otherwise(verdict == F.col("now"))
+        stored.remove(materialized(compared.where(~holds).select(*TEXT_KEY, "route")), [*TEXT_KEY, "route"])
+    stored.append_new(routed, TEXT_KEY, among=~_is_repair())
 
 
 def text_routes(spark: SparkSession, silver: str) -> DataFrame:
     """Where the language gate has sent each text, and for which errors."""
-    passed = published_texts(silver).read(spark).where(~F.col("repaired"))
-    return held_texts(silver).read(spark).drop("text").union(passed.select(*TEXT_KEY, F.array(), F.lit("publish")))
+    return routed_texts(silver).read(spark).where(~_is_repair()).select(*TEXT_KEY, "errors", "route")
 
 
 def repair_held_texts(spark: SparkSession, silver: str) -> DataFrame:
     """Publish the garbled texts that can be restored and queue the others for a new crawl. Returns both."""
-    garbled = held_texts(silver).read(spark).where(F.col("route") == "quarantine_encoding")
+    routed_texts(silver).recover(spark)
+    garbled = routed_texts(silver).read(spark).where(F.col("route") == "quarantine_encoding")
     outcomes = checkpointed(repair_texts(garbled))
     repaired = F.col("status") == "repaired"
-    restored = outcomes.where(repaired).withColumns({"text": F.col("repaired_text"), "repaired": repaired})
-    published_texts(silver).append_new(restored, TEXT_KEY)
-    recrawl_queue(silver).append_new(outcomes.where(~repaired), TEXT_KEY)
+    mended = {"garbled_text": F.col("text"), "text": F.col("repaired_text"), "errors": F.array()}
+    published_texts(silver).append_new(outcomes.where(repaired).withColumns(mended), TEXT_KEY)
+    recrawl_queue(silver).overwrite(outcomes.where(~repaired))
     return outcomes
 
 
@@ -132,3 +150,7 @@ def audit_service_levels(
     report = audit.read(spark).where(this_run)
     quality_alerts(ops).append_new(report.where(~F.col("met")), key, among=this_run)
     return report
+
+
+def _is_repair() -> Column:
+    return F.col("garbled_text").isNotNull()

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlake.functions.language import is_publishable, language_errors
 from firmlake.functions.times import utc_day
 from firmlake.operators.activities import count_deltas, detect_deltas, is_fresh, normalize_activities, screen_activities
 from firmlake.operators.headcounts import monthly_trend
@@ -33,6 +34,16 @@ def activity_facts(gold: str) -> Dataset:
     return Dataset(f"{gold}/fact_activity", tables.ACTIVITIES, ("activity_type",), gather=False)
 
 
+def clean_facts(gold: str) -> Dataset:
+    """All accepted activities whose title passed the language gate, by type."""
+    return Dataset(f"{gold}/fact_clean_activity", tables.ACTIVITIES, ("activity_type",), ("activity_date",))
+
+
+def gated_activities(silver: str) -> Dataset:
+    """The accepted activities whose title did not, with the gate's errors."""
+    return Dataset(f"{silver}/quarantine/activity_titles", f"{tables.ACTIVITIES}, errors array<string>")
+
+
 def employee_trend_facts(gold: str) -> Dataset:
     """Each company's headcount per observed month."""
     return Dataset(f"{gold}/fact_employee_trend", EMPLOYEE_TREND)
@@ -46,6 +57,14 @@ def publish_activities(activities: DataFrame, companies: DataFrame, silver: str)
     accepted_activities(silver).append_new(normalize_activities(screened.where(accepted)), ["activity_id"])
 
 
+def promote_activities(spark: SparkSession, silver: str, gold: str) -> None:
+    """Take the accepted activities through the language gate into the clean facts, each once."""
+    accepted, title = accepted_activities(silver).read(spark), F.col("title")
+    held = accepted.where(~is_publishable(title)).withColumn("errors", language_errors(title))
+    gated_activities(silver).append_new(held, ["activity_id"])
+    clean_facts(gold).append_new(accepted.where(is_publishable(title)), ["activity_id"])
+
+
 def append_deltas(spark: SparkSession, silver_path: str, gold: str, as_of: date) -> DataFrame:
     """Append the fresh signals among the activities at ``silver_path`` to the facts. Returns their count by type."""
     activities = spark.read.schema(tables.ACTIVITIES).parquet(silver_path)

@@ -15,6 +15,7 @@ from firmlake.functions.json_values import (
     strings_member,
 )
 from firmlake.functions.language import is_publishable
+from firmlake.functions.numbers import exact_sum
 from firmlake.functions.text import empty_to_null, nfkc, strip
 from firmlake.functions.times import DAY, elapsed, midnight, utc_day
 from firmlake.operators.constraints import find_orphans, flag_orphans
@@ -150,7 +151,7 @@ def funding_totals(activities: DataFrame) -> DataFrame:
     totals = parsed.groupBy("company_id").agg(
         F.count("*").alias("rounds"),
         F.count("amount").alias("disclosed_rounds"),
-        F.try_sum(F.coalesce("amount", F.lit(0))).alias("total_jpy"),
+        exact_sum(F.col("amount")).alias("total_jpy"),
         F.max_by("stage", "order").alias("latest_round"),
     )
     # Names are made distinct across tasks first, so a company gathers no more than it returns.

@@ -1,6 +1,8 @@
 """Department contacts and the requests not to be contacted."""
 
-from pyspark.sql import DataFrame
+import hashlib
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions.names import email_key, phone_key
@@ -23,32 +25,41 @@ def clean_contacts(contacts: DataFrame) -> DataFrame:
 
 def without_opt_outs(contacts: DataFrame, opt_outs: DataFrame) -> DataFrame:
     """The clean contacts whose email and phone are both absent from the opt-out registry."""
-    requests = with_address_keys(opt_outs)
-    for channel in CHANNELS:
-        blocked = requests.select(channel).distinct()
-        contacts = salted_join(contacts, blocked, [channel], ["contact_id"], "left_anti")
-    return contacts
+    contacts, requests = checkpointed(contacts), with_address_keys(opt_outs)
+    blocked = _addresses(requests).distinct()
+    named = salted_join(_addresses(contacts, "contact_id"), blocked, ["channel", "address"], ["contact_id"], "left_semi")
+    return contacts.join(named, "contact_id", "left_anti")
 
 
-def address_digests(keyed: DataFrame, *keep: str) -> DataFrame:
-    """One row per address that a row has: its ``channel`` and a SHA-256 ``digest`` in place of the address."""
-    digests = F.map_from_arrays(F.lit(list(CHANNELS)), F.array(*(F.sha2(channel, 256) for channel in CHANNELS)))
-    return keyed.select(*keep, F.explode(digests).alias("channel", "digest")).where(F.col("digest").isNotNull())
+def address_digests(keyed: DataFrame, secret: str, *keep: str) -> DataFrame:
+    """One row per address that a row has: its ``channel`` and a keyed ``digest`` in place of the address."""
+    return _addresses(keyed, *keep).select(*keep, "channel", _hmac(F.col("address"), secret).alias("digest"))
 
 
-def first_requests(opt_outs: DataFrame) -> DataFrame:
+def first_requests(opt_outs: DataFrame, secret: str) -> DataFrame:
     """Per address digest, the earliest ``request`` that names it."""
-    addresses = address_digests(with_address_keys(opt_outs), "requested_at", "request_id")
+    addresses = address_digests(with_address_keys(opt_outs), secret, "requested_at", "request_id")
     earliest = F.min(F.struct("requested_at", "request_id")).alias("request")
     return checkpointed(addresses.groupBy("channel", "digest").agg(earliest))
 
 
-def removal_records(contact_digests: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per contact that one of the ``first_requests`` names: the earliest such request, and what it matched on."""
-    hits = salted_join(contact_digests, requests, ["channel", "digest"], ["contact_id"], "inner")
+def removal_records(hits: DataFrame) -> DataFrame:
+    """From contacts' digests joined to ``first_requests``: each contact's earliest request, and what it matched on."""
     on_both = (F.count("*") == len(CHANNELS)) & (F.min("request") == F.max("request"))
     earliest = hits.groupBy("contact_id").agg(
         F.min("request").alias("request"),
         F.when(on_both, "both").otherwise(F.min_by("channel", "request")).alias("matched_on"),
     )
     return earliest.select("contact_id", "request.request_id", "request.requested_at", "matched_on")
+
+
+def _addresses(keyed: DataFrame, *keep: str) -> DataFrame:
+    by_channel = F.map_from_arrays(F.lit(list(CHANNELS)), F.array(*CHANNELS))
+    return keyed.select(*keep, F.explode(by_channel).alias("channel", "address")).where(F.col("address").isNotNull())
+
+
+def _hmac(text: Column, secret: str) -> Column:
+    """HMAC-SHA-256 under the SHA-256 of the secret. A plain hash of a phone number yields to trying all numbers."""
+    key = hashlib.sha256(secret.encode()).digest().ljust(64, b"\0")
+    inner, outer = (F.lit(bytes(byte ^ pad for byte in key)) for pad in (0x36, 0x5C))
+    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, text.cast("binary")), 256))), 256)

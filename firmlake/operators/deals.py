@@ -6,14 +6,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmlake.frames import listed, needed_for
+from firmlake.frames import listed
+from firmlake.functions.numbers import exact_sum
 from firmlake.functions.scoring import POINTS_PER_UNIT, Weights, score_points
 from firmlake.functions.text import is_filled, strip
 from firmlake.functions.times import DAY, elapsed, utc_day, utc_today
 from firmlake.operators.enrichment import with_sector
 from firmlake.operators.intent import FEATURES, features_on_days, with_scores
 from firmlake.operators.quantiles import percentile_rank, upper_median_rank, value_counts, values_at_ranks
-from firmlake.operators.skew import salted_join
+from firmlake.operators.skew import needed_for, salted_join
 from firmlake.sources.files import checkpointed, materialized
 
 DEAL_KEY = ("tenant_id", "deal_id")
@@ -98,7 +99,7 @@ def wins_by_sector(deals: DataFrame, companies: DataFrame, code_lists: DataFrame
         F.count_if(is_won()).alias("won"),
         F.count_if(is_lost()).alias("lost"),
         F.try_divide(F.count_if(is_won()), F.count_if(is_won() | is_lost())).alias("win_rate"),
-        F.try_sum(F.coalesce(F.when(is_won(), F.col("amount_jpy")), F.lit(0))).alias("won_amount_jpy"),
+        exact_sum(F.when(is_won(), F.col("amount_jpy"))).alias("won_amount_jpy"),
     )
     middle = {"lower": percentile_rank(50), "upper": upper_median_rank}
     durations = value_counts(placed.where(is_won()), group, elapsed("opened_at", "closed_at"))

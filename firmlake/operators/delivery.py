@@ -3,7 +3,7 @@
 import heapq
 import time
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -47,11 +47,11 @@ class RetryPolicy:
         return (1 + noise) / 2 if self.jitter else 1.0
 
 
-def as_messages(records: DataFrame, key: str) -> DataFrame:
-    """Each distinct record as a message that has had no attempt yet, with the whole row as JSON payload."""
-    return records.dropDuplicates([key]).select(
-        F.col(key).cast("string").alias("delivery_key"), json_object("*").alias("payload"), F.lit(0).alias("attempts")
-    )
+def as_messages(records: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Each distinct record as a message that has had no attempt yet. All but the ``keep`` columns are its payload."""
+    payload = json_object(*records.drop(*keep).columns).alias("payload")
+    delivery_key = F.col(key).cast("string").alias("delivery_key")
+    return records.dropDuplicates([key]).select(delivery_key, payload, F.lit(0).alias("attempts"), *keep)
 
 
 def attempt_delivery(messages: DataFrame, receiver: Receiver, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
@@ -69,7 +69,7 @@ def attempt_delivery(messages: DataFrame, receiver: Receiver, policy: RetryPolic
 
     no_text = F.lit(None).cast("string")
     blank = {"status": no_text, "error": no_text, "nominal_delay_s": F.lit(0.0), "delay_s": F.lit(0.0)}
-    pending = messages.select("delivery_key", "payload", "attempts").withColumns(blank)
+    pending = messages.withColumns(blank)
     return pending.mapInArrow(deliver, pending.schema)
 
 

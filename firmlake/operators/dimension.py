@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.frames import without_keys
@@ -23,6 +23,11 @@ TRACKED = (
 )
 
 
+def row_key() -> Column:
+    """What a dimension row is known by outside the lake: its corporate number while it is new, else its id."""
+    return F.when(F.col("last_action") == "inserted", F.col("corporate_number")).otherwise(F.col("company_id"))
+
+
 def newest_per_number(records: DataFrame) -> DataFrame:
     """Per well-formed corporate number, the newest record that names the company."""
     usable = records.where(is_filled(F.col("company_name")) & F.col("corporate_number").rlike(CORPORATE_NUMBER))

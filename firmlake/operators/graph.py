@@ -9,36 +9,46 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.frames import without_keys
+from firmlake.operators.ordering import top_per_key
 from firmlake.operators.skew import salted_join
 from firmlake.sources.files import materialized, scratch_folder
 
-_LEVELS_PER_PRUNING = 8
+_STEPS_PER_PRUNING = 8
+# Two, so that a chain with both "next" and "previous" links is shortened in either direction.
+_SHORTCUTS_PER_NODE = 2
 
 
 def reachable(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Every ``node`` that the start nodes lead to, with ``depth``, the fewest edges needed.
 
-    The walk is breadth first and runs until a level is empty; each step writes only its new nodes. Every few
-    levels, the edges into visited nodes are dropped and those nodes forgotten, so a long chain of "next page"
-    links is followed on what is left of the graph rather than on all of it.
+    Each step offers new depths from the nodes that the step before improved, and writes only those that it improves
+    in turn. After k steps all depths up to k are final, so every few steps those nodes and the edges into them are
+    dropped. From then on, each step also adds shortcuts of twice the span of the last, by pointer doubling, so a chain
+    of "next page" links takes logarithmically many steps. A shortcut is a real path, so depths stay exact.
     """
-    spark, levels = starts.sparkSession, scratch_folder(starts.sparkSession)
-    edges = materialized(edges.select("source", F.col("target").alias("node")))
-    level = starts.select("node").distinct()
-    schema = level.schema.toDDL()
-    recent: list[str] = []
-    for depth in count():
-        recent.append(f"{levels}/depth={depth}")
-        level.write.parquet(recent[-1])
-        frontier, visited = (spark.read.schema(schema).parquet(*folders) for folders in (recent[-1:], recent))
+    spark, folder, depth = starts.sparkSession, scratch_folder(starts.sparkSession), F.col("depth")
+    edges = materialized(edges.select("source", F.col("target").alias("node"), F.lit(1).alias("span")))
+    improved = starts.select("node", F.lit(0).alias("depth")).distinct()
+    schema, recent = improved.schema, improved.limit(0)
+    shortcuts, doublings = None, 0
+    for step in count():
+        improved.write.parquet(f"{folder}/{step}")
+        frontier = spark.read.schema(schema).parquet(f"{folder}/{step}")
         if frontier.isEmpty():
-            return spark.read.schema(f"{schema}, depth int").parquet(levels)
-        if len(recent) == _LEVELS_PER_PRUNING:
-            edges = materialized(salted_join(edges, visited, ["node"], ["source"], "left_anti"))
-            recent.clear()
-        onward = edges.join(frontier.withColumnRenamed("node", "source"), "source", "left_semi")
-        level = without_keys(onward.select("node").distinct(), visited, ["node"])
+            return _least_depths(spark.read.schema(schema).parquet(f"{folder}/*"))
+        recent = recent.union(frontier)
+        if (step + 1) % _STEPS_PER_PRUNING == 0:
+            edges = materialized(salted_join(edges, recent.where(depth <= step), ["node"], ["source"], "left_anti"))
+            recent = materialized(_least_depths(recent).where(depth > step))
+            if shortcuts is None:
+                shortcuts, doublings = _few_per_node(edges), min(edges.count().bit_length() - 1, 24)
+        if doublings > 0:
+            shortcuts, doublings = _doubled(shortcuts), doublings - 1
+            edges = edges.unionByName(shortcuts)
+        onward = edges.join(frontier.toDF("source", "depth"), "source").withColumn("depth", depth + F.col("span"))
+        rivals = onward.select("node", F.col("depth").alias("offer")).unionByName(recent, allowMissingColumns=True)
+        best = rivals.groupBy("node").agg(F.min("offer").alias("offer"), F.min("depth").alias("depth"))
+        improved = best.where(depth.isNull() | (F.col("offer") < depth)).select("node", F.col("offer").alias("depth"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -70,6 +80,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.select("node", "component")
 
 
+def _least_depths(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("node").agg(F.min("depth").alias("depth"))
+
+
+def _few_per_node(edges: DataFrame) -> DataFrame:
+    distinct = edges.where(F.col("source") != F.col("node")).distinct()
+    return materialized(top_per_key(distinct, ["node"], [F.xxhash64("source")], _SHORTCUTS_PER_NODE))
+
+
+def _doubled(shortcuts: DataFrame) -> DataFrame:
+    """Shortcuts that follow two of the given ones, which all have the same span."""
+    first = shortcuts.select(F.col("node").alias("middle"), "source")
+    second = shortcuts.withColumnRenamed("source", "middle").withColumn("span", F.col("span") * 2)
+    return _few_per_node(salted_join(second, first, ["middle"], ["node"], "inner").drop("middle"))
+
+
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, spread_by: str) -> DataFrame:
     """Replace the nodes in a column by their components, where they have one."""
     renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))

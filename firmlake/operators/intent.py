@@ -50,7 +50,7 @@ def windowed_signals(activities: DataFrame, as_of: date) -> DataFrame:
 
 
 def signal_counts(signals: DataFrame) -> DataFrame:
-    """The distinct ``windowed_signals`` in each window, per company that has any. Works on a stream too."""
+    """The distinct ``windowed_signals`` in each window, per company that has any."""
     counts = [F.count_if(F.col("slot") == index).alias(name) for index, name in enumerate(SIGNAL_WINDOWS)]
     return signals.distinct().groupBy("company_id").agg(*counts)
 
@@ -61,6 +61,17 @@ def with_signal_counts(companies: DataFrame, activities: DataFrame, as_of: date)
     return companies.join(counts, "company_id", "left").fillna(0, list(SIGNAL_WINDOWS))
 
 
+def with_summed_signals(companies: DataFrame, daily: DataFrame, as_of: date) -> DataFrame:
+    """Like ``with_signal_counts``, from the number of ``signals`` per company, type and day ``dt``."""
+    inside = {
+        name: (F.col("activity_type") == kind) & F.col("dt").between(as_of - timedelta(most), as_of - timedelta(least))
+        for name, (kind, least, most) in SIGNAL_WINDOWS.items()
+    }
+    sums = [F.sum(F.when(holds, F.col("signals"))).alias(name) for name, holds in inside.items()]
+    counts = daily.where(reduce(or_, inside.values())).groupBy("company_id").agg(*sums)
+    return companies.join(counts, "company_id", "left").fillna(0, list(SIGNAL_WINDOWS))
+
+
 def with_scores(features: DataFrame, weights: Weights = Weights()) -> DataFrame:
     """Add the four parts and the ``composite_score``, which is summed before anything is rounded."""
     parts = intent_parts()

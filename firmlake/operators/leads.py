@@ -2,10 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.frames import needed_for
 from firmlake.functions.json_values import json_object
 from firmlake.functions.names import name_key, number_key
 from firmlake.functions.segments import size_segment
@@ -13,7 +12,7 @@ from firmlake.functions.text import is_filled
 from firmlake.functions.urls import host_of
 from firmlake.operators.ordering import top_per_key
 from firmlake.operators.similarity import NameIndex
-from firmlake.operators.skew import salted_join
+from firmlake.operators.skew import needed_for, salted_join
 from firmlake.sources.files import materialized
 
 MATCH_SIMILARITY = 0.5
@@ -35,16 +34,19 @@ def current_leads(crm_events: DataFrame) -> DataFrame:
 class LeadMatcher:
     """Matches leads by corporate number, else by the most similar name in their prefecture.
 
-    The master's names are indexed once, so a stream can keep one matcher for all its batches.
+    The master's names are indexed once, so a stream can keep one matcher for all its batches. Of companies that fit
+    equally well, the one with the lowest ``precedence`` wins, and then the one with the lowest id.
     """
 
-    def __init__(self, companies: DataFrame, threshold: float = MATCH_SIMILARITY):
+    def __init__(self, companies: DataFrame, threshold: float = MATCH_SIMILARITY, precedence: Column | None = None):
+        self._ranked = precedence is not None
+        choice = F.struct(precedence.alias("precedence"), "company_id") if self._ranked else F.col("company_id")
         self._numbers = (
             companies.where(F.col("corporate_number").isNotNull())
             .groupBy(F.col("corporate_number").alias("number"))
-            .agg(F.min("company_id").alias("by_number"))
+            .agg(F.min(choice).alias("by_number"))
         )
-        names = companies.select("prefecture_code", name_key(F.col("company_name")), "company_id")
+        names = companies.select("prefecture_code", name_key(F.col("company_name")), choice)
         self._names = NameIndex(names.toDF("block", "name", "id").dropna(), threshold)
 
     def match(self, leads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -58,17 +60,19 @@ class LeadMatcher:
             number_key(F.col("corporate_number")).alias("number"),
             F.col("prefecture_code").alias("block"),
             name_key(F.col("company_name")).alias("name"),
-        ).distinct()
+        )
+        keyed = materialized(keyed.distinct())
         numbers = needed_for(keyed, self._numbers, ["number"])
         tried = materialized(salted_join(keyed, numbers, ["number"], ["event_id"]))
         by_number, by_name = F.col("by_number").isNotNull(), F.col("id").isNotNull()
 
+        chosen = F.coalesce("by_number", "id")
         closest = self._names.best_matches(tried.where(~by_number).select("block", "name").dropna().distinct())
         return salted_join(tried, closest, ["name", "block"], ["event_id"]).select(
             "event_id",
             *keep,
             F.when(by_number, "number").when(by_name, "name").otherwise("none").alias("match_type"),
-            F.coalesce("by_number", "id").alias("company_id"),
+            (chosen["company_id"] if self._ranked else chosen).alias("company_id"),
             F.when(by_number, 1.0).otherwise(F.col("similarity")).alias("similarity"),
         )
 

@@ -14,9 +14,10 @@ from firmlake.functions.numbers import round_exact
 from firmlake.functions.scoring import SCORE_PLACES
 from firmlake.functions.segments import region_by_code, size_segment
 from firmlake.functions.text import is_filled
-from firmlake.operators.deals import DEAL_KEY, is_won
+from firmlake.operators.deals import DEAL_KEY, is_won, ranking_quality
 from firmlake.operators.enrichment import with_sector
 from firmlake.operators.intent import FEATURES
+from firmlake.operators.ordering import with_score_ranks
 from firmlake.sources.files import checkpointed
 
 WIN_MODEL_VERSION = "gbt-1.0.0"
@@ -28,6 +29,8 @@ UNINFORMED = 0.5
 ONLINE_SELLING_SECTORS = ("trade", "manufacturing")
 
 _ROWS_PER_TRAINING_TASK = 50_000
+# One labelled company in this many is kept out of training, to measure the model on.
+_HOLD_OUT_EVERY = 5
 
 
 def train_win_model(closed_deals: DataFrame) -> GBTClassificationModel | None:
@@ -50,11 +53,13 @@ def with_win_probability(rows: DataFrame, model: GBTClassificationModel | None)
     return _with_probability(rows.select("*", _win_inputs()), model, "win_probability").drop("features")
 
 
-def switch_scores(companies: DataFrame, code_lists: DataFrame, has_switched: Column, as_of: date) -> DataFrame:
+def switch_scores(companies: DataFrame, code_lists: DataFrame, labels: DataFrame, as_of: date) -> DataFrame:
     """How likely each company is to change its e-commerce platform: the mean of a rule and a learned part.
 
-    The rule rewards selling goods, having a website and a mid-market size. The learned part is a logistic
-    regression on firmographics for resembling the companies where ``has_switched`` holds.
+    The rule rewards selling goods, having a website and a mid-market size. The learned part is a logistic regression
+    on firmographics, taught by ``labels``, rows of ``company_id`` and ``switched``. Its probability, ``model_score``,
+    enters as a percentile among all companies, so that a rare outcome still spans the same range as the rule.
+    ``held_out_auc`` says how well it ranks the labelled companies that it was not taught; 0.5 is chance.
     """
     employees = F.col("employee_count")
     rules = [
@@ -70,23 +75,40 @@ def switch_scores(companies: DataFrame, code_lists: DataFrame, has_switched: Col
         "capital_digits": F.length(F.col("capital_amount").cast("string")),
         "decades_old": F.floor((as_of.year - F.year("founded_date")) / 10),
     }
+    outcomes = labels.groupBy("company_id").agg(F.max("switched").cast("double").alias("label"))
     examples = checkpointed(
-        with_sector(companies, code_lists).select(
+        with_sector(companies, code_lists)
+        .join(outcomes, "company_id", "left")
+        .select(
             "company_id",
             sum(F.when(holds, weight).otherwise(0.0) for weight, holds in rules).alias("rule_score"),
-            has_switched.eqNullSafe(True).cast("double").alias("label"),
+            "label",
             *(trait.cast("string").alias(name) for name, trait in traits.items()),
         )
     )
+    label, held_out = F.col("label"), F.pmod(F.xxhash64("company_id"), F.lit(_HOLD_OUT_EVERY)) == 0
+    training = examples.where(label.isNotNull() & ~held_out)
     stages = [
         FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=1024),
         LogisticRegression(maxIter=20, regParam=0.05),
     ]
-    model = Pipeline(stages=stages).fit(examples) if examples.select("label").distinct().count() == 2 else None
-    blend = (F.col("rule_score") + F.col("model_score")) / 2
-    blended = _with_probability(examples, model, "model_score").withColumn("blend", blend)
+    model = Pipeline(stages=stages).fit(training) if training.select("label").distinct().count() == 2 else None
+    scored = checkpointed(_with_probability(examples, model, "model_score"))
+    tested = scored.where(held_out).withColumn("outcome", F.when(label == 1, "won").when(label == 0, "lost"))
+    auc = ranking_quality(tested, "model_score").first()["auc"]
+
+    ranked = with_score_ranks(scored, "company_id", "model_score", {"model_rank": F.lit(0)})
+    percentile = 1 - (F.col("model_rank") - 1) / scored.count() if model else F.lit(UNINFORMED)
+    blended = ranked.withColumn("model_percentile", percentile).withColumn("blend", (F.col("rule_score") + percentile) / 2)
     score = round_exact(F.col("blend"), SCORE_PLACES).alias("ec_switch_score")
-    return blended.select("company_id", "rule_score", "model_score", score)
+    quality = F.lit(auc).cast("double").alias("held_out_auc")
+    return blended.select("company_id", "rule_score", "model_score", "model_percentile", score, quality)
+
+
+def online_seller_labels(companies: DataFrame, code_lists: DataFrame) -> DataFrame:
+    """A stand-in for known switches: only a company that sells goods and has a website can have a shop to move."""
+    sells_online = F.col("sector").isin(*ONLINE_SELLING_SECTORS) & is_filled(F.col("website_url"))
+    return with_sector(companies, code_lists).select("company_id", sells_online.alias("switched"))
 
 
 def _win_inputs() -> Column:

@@ -10,22 +10,24 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.frames import needed_for
 from firmlake.functions.json_values import integer_member, parse_object, string_member
 from firmlake.functions.language import is_garbled, is_publishable, language_errors
-from firmlake.functions.text import empty_to_null, nfkc, strip
+from firmlake.functions.names import number_key
+from firmlake.functions.text import empty_to_null, is_filled, nfkc, strip
 from firmlake.operators.activities import headlines, of_known_type
 from firmlake.operators.deals import is_lost, is_won
 from firmlake.operators.headcounts import growth
 from firmlake.operators.intent import SIGNAL_TYPES, SIGNAL_WINDOWS, with_signal_counts
 from firmlake.operators.leads import LeadMatcher, current_leads
-from firmlake.operators.skew import salted_join
+from firmlake.operators.skew import needed_for, salted_join
 from firmlake.sources.files import checkpointed, materialized
 
 # Maps a struct column of facts to a text column; a pandas UDF that calls a language model fits.
 Writer = Callable[[Column], Column]
 
 SUMMARY_LIFETIME = timedelta(days=30)
+# An opener that cites anything older would sound out of touch.
+OPENER_WINDOW = timedelta(days=30)
 # The dossier's count column for each activity type.
 DOSSIER_COUNTS = {
     "job_postings": "job_posting",
@@ -92,17 +94,24 @@ def write_summaries(stale: DataFrame, activities: DataFrame, now: datetime, writ
 
 
 def write_openers(
-    companies: DataFrame, activities: DataFrame, deals: DataFrame, now: datetime, writer: Writer
+    companies: DataFrame,
+    activities: DataFrame,
+    deals: DataFrame,
+    now: datetime,
+    writer: Writer,
+    window: timedelta = OPENER_WINDOW,
 ) -> DataFrame:
     """A sales opener, ``hook_talk``, for every company; null where the writer's text fails the language gate.
 
     Each tenant that has dealt with the company gets one written from its own history and no other tenant's.
-    The row with a null ``tenant_id`` is for everyone else.
+    The row with a null ``tenant_id`` is for everyone else. Only signals within ``window`` of now are cited, and the
+    writer is called once for each opener however often the result is read.
     """
     tallies = {"deals_won": is_won(), "deals_lost": is_lost(), "deals_open": F.col("outcome") == "open"}
     history = deals.groupBy("company_id", "tenant_id").agg(*(F.count_if(c).alias(name) for name, c in tallies.items()))
     audiences = history.unionByName(companies.select("company_id"), allowMissingColumns=True).fillna(0, list(tallies))
-    profiles = _with_headlines(companies.select("company_id", "company_name"), headlines(activities, now, SIGNAL_TYPES))
+    recent = activities.where(F.col("activity_date") >= now - window)
+    profiles = _with_headlines(companies.select("company_id", "company_name"), headlines(recent, now, SIGNAL_TYPES))
     briefed = salted_join(checkpointed(audiences), profiles, ["company_id"], ["tenant_id"], "inner")
     written = briefed.withColumn("facts", F.struct(_display_name(), "headlines", *tallies)).select(
         "company_id",
@@ -112,7 +121,7 @@ def write_openers(
         writer(F.col("facts")).alias("hook_talk"),
     )
     text = F.col("hook_talk")
-    return written.withColumn("hook_talk", F.when(is_publishable(text), text))
+    return checkpointed(written).withColumn("hook_talk", F.when(is_publishable(text), text))
 
 
 def rate_leads(
@@ -121,25 +130,41 @@ def rate_leads(
     """Have a model rate every lead from 0 to 100 by its company's facts and signals.
 
     The model answers with a JSON object of an integer ``score`` and a Japanese ``reason``. It is asked once
-    per company, not once per lead. ``status`` is ``scored``, ``unmatched`` or ``bad_reply``.
+    per company, not once per lead. A lead that matches no company is rated on what was typed in, with ``matched``
+    false among its facts. ``status`` is ``scored``, ``unmatched`` or ``bad_reply``; a bad reply leaves no score.
     """
-    matches = materialized(LeadMatcher(companies).match(current_leads(crm_events), keep=["tenant_id", "lead_id"]))
+    leads = materialized(current_leads(crm_events))
+    matches = materialized(LeadMatcher(companies).match(leads, keep=["tenant_id", "lead_id"]))
     asked_about = companies.join(matches.select("company_id").distinct(), "company_id")
-    activities = needed_for(matches.select("company_id"), activities, ["company_id"])
-    profiles = _with_headlines(with_signal_counts(asked_about, activities, as_of), headlines(activities, now))
-    facts = F.struct(_display_name(), "industry_code", "employee_count", *SIGNAL_WINDOWS, "headlines")
-    replies = profiles.withColumn("facts", facts).select("company_id", rater(F.col("facts")).alias("reply"))
+    activities = needed_for(matches, activities, ["company_id"])
+    known = _with_headlines(with_signal_counts(asked_about, activities, as_of), headlines(activities, now))
+    unknown = leads.join(matches.where(F.col("company_id").isNull()), "event_id", "left_semi")
+    profiles = known.unionByName(unknown.withColumn("headlines", F.array()), allowMissingColumns=True)
+
+    subject = F.coalesce(F.concat(F.lit("company "), "company_id"), F.concat(F.lit("lead "), "event_id"))
+    facts = F.struct(
+        _display_name(),
+        "industry_code",
+        "employee_count",
+        *(F.coalesce(name, F.lit(0)).alias(name) for name in SIGNAL_WINDOWS),
+        "headlines",
+        F.col("company_id").isNotNull().alias("matched"),
+        number_key(F.col("corporate_number")).isNotNull().alias("has_number"),
+        is_filled(F.col("website_url")).alias("has_website"),
+        is_filled(F.col("prefecture_code")).alias("has_prefecture"),
+    )
+    replies = profiles.withColumn("facts", facts).select(subject.alias("subject"), rater(F.col("facts")).alias("reply"))
 
     reply = F.col("reply")
     parsed = checkpointed(replies).withColumn("reply", parse_object(reply, ["score", "reason"]))
     ratings = parsed.select(
-        "company_id",
+        "subject",
         integer_member(reply, "score").try_cast("int").alias("lead_score"),
         string_member(reply, "reason").alias("reason"),
     )
     sound = ratings.where(F.col("lead_score").between(0, 100) & is_publishable(F.col("reason")))
     status = F.when(F.col("company_id").isNull(), "unmatched").when(F.col("lead_score").isNull(), "bad_reply")
-    return salted_join(matches, sound, ["company_id"], ["event_id"]).select(
+    return salted_join(matches.withColumn("subject", subject), sound, ["subject"], ["event_id"]).select(
         "tenant_id", "lead_id", "company_id", status.otherwise("scored").alias("status"), "lead_score", "reason"
     )
 

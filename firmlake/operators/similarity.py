@@ -59,7 +59,7 @@ class NameIndex:
 
     def all_matches(self, queries: DataFrame) -> DataFrame:
         """Every match at the threshold or above, in the columns of ``best_matches``."""
-        expanded = salted_join(self._members, self._probe(queries).drop("id"), _TAIL, ["id"], "inner")
+        expanded = salted_join(materialized(self._members), self._probe(queries).drop("id"), _TAIL, ["id"], "inner")
         return expanded.groupBy("name", "block", "id").agg(F.max("similarity").alias("similarity"))
 
     def _probe(self, queries: DataFrame) -> DataFrame:
@@ -71,9 +71,9 @@ class NameIndex:
         at_best = jaccard(F.least(F.size("tail"), F.size("other_tail")), size, other_size)
         similarity = jaccard(F.size(F.array_intersect("tail", "other_tail")), size, other_size)
         # A text far longer than any indexed name cannot match, and is not worth unfolding.
-        asked = self._tails(queries).where(self._longest / size >= self.threshold)
+        asked = materialized(self._tails(queries).where(self._longest / size >= self.threshold))
         return (
-            salted_join(asked, self._merged, _SIGNATURE, ["name"], "inner")
+            salted_join(asked, self._merged, _SIGNATURE, ["name"], "inner", fans_out=True)
             .withColumn("similarity", F.when(at_best >= self.threshold, similarity))
             .where(F.col("similarity") >= self.threshold)
         )

@@ -4,20 +4,20 @@ Adaptive execution splits a skewed join only when both inputs come straight from
 here are aggregates, which rules that out, so hot keys are found and salted explicitly.
 """
 
-import math
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.frames import is_trivial
 from firmlake.sources.files import checkpointed
 
 ROWS_PER_SALT = 25_000
 # A key that is not among this many largest holds under a ten-thousandth of the rows and joins unsalted.
 MAX_SALTED_KEYS = 10_000
 MAX_BROADCAST_BYTES = 32 * 2**20
+# More salts than this would repeat lookup rows without spreading a key any further.
+_SALTS_PER_TASK = 8
 
 
 def salted_join(
@@ -32,20 +32,24 @@ def salted_join(
 
     Rows of a hot key get a salt from the ``spread_by`` columns, which should tell them apart, and only
     that key's lookup rows are repeated per salt. Finding the hot keys reads the key columns once more,
-    so checkpoint ``rows`` first if they are costly. ``fans_out`` says that a key's output can grow with the
-    square of its rows, which makes far smaller keys hot.
+    so checkpoint ``rows`` first if they are costly. ``fans_out`` says that the lookup can hold many rows per key; a key
+    is then judged by the product of its rows on both sides.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
-    if not fans_out and is_trivial(rows):
-        return rows.join(lookup, list(keys), how)
-    key_hash, per_salt = F.xxhash64(*keys), math.isqrt(ROWS_PER_SALT) if fans_out else ROWS_PER_SALT
-    sizes = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > per_salt)
-    hot = dict(sizes.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect())
+    # The hash depends on the type, so both sides must agree on it.
+    lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys})
+    key_hash = F.xxhash64(*keys)
+    sizes, partners = (side.groupBy(key_hash.alias("key_hash")).count() for side in (rows, lookup))
+    if fans_out:
+        both = sizes.join(partners.toDF("key_hash", "partners"), "key_hash")
+        sizes = both.select("key_hash", ((F.col("count") - 1) * F.col("partners")).alias("count"))
+    hot = dict(sizes.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect())
     if not hot:
         return rows.join(lookup, list(keys), how)
 
-    salt_counts = {"_hash": list(hot), "_salts": [size // per_salt + 1 for size in hot.values()]}
+    most_salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt_counts = {"_hash": list(hot), "_salts": [min(size // ROWS_PER_SALT + 1, most_salts) for size in hot.values()]}
     salt_table = F.broadcast(rows.sparkSession.createDataFrame(pa.table(salt_counts)))
     salts = F.coalesce("_salts", F.lit(1))
 
@@ -53,8 +57,6 @@ def salted_join(
         marked = side.join(salt_table, key_hash == F.col("_hash"), "left")
         return marked.withColumn("_salt", salt).drop("_hash", "_salts")
 
-    # The hash depends on the type, so both sides must agree on it.
-    lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys})
     spread = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
@@ -64,15 +66,22 @@ def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join to a lookup that is usually small: broadcast if it measures small, salted if it does not."""
-    if is_trivial(rows):
-        return rows.join(lookup, list(keys), how)
     lookup = checkpointed(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    if (size or 0) <= MAX_BROADCAST_BYTES:
+    if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, spread_by, how)
 
 
+def needed_for(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """As much of ``table`` as a join with ``rows`` needs, if their keys measure small; otherwise all of it.
+
+    Spark cannot broadcast the preserved side of an outer join, so even a small batch would have a large table
+    shuffled. The table is filtered by the batch's keys as it is read instead.
+    """
+    wanted = checkpointed(rows.select(*keys).distinct())
+    return table.join(F.broadcast(wanted), list(keys), "left_semi") if _fits_broadcast(wanted) else table
+
+
 def on_all_cores(rows: DataFrame, scan: DataFrame) -> DataFrame:
     """Spread rows ahead of CPU-heavy work if ``scan``, their source, is too small to occupy every core.
 
@@ -80,3 +89,7 @@ def on_all_cores(rows: DataFrame, scan: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if scan.rdd.getNumPartitions() <= cores else rows
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= MAX_BROADCAST_BYTES

@@ -65,12 +65,11 @@ def route_of(text: Column, require_japanese: bool = True) -> Column:
     )
 
 
-def split_by_language(texts: DataFrame, require_japanese: bool = True) -> tuple[DataFrame, DataFrame]:
-    """The distinct texts that pass the gate, and the others with their ``errors`` and ``route``."""
-    routed = texts.withColumn("route", route_of(F.col("text"), require_japanese))
-    passed = routed.where(F.col("route") == "publish").drop("route").distinct()
-    held = routed.where(F.col("route") != "publish").distinct()
-    return passed, held.withColumn("errors", language.language_errors(F.col("text"), require_japanese))
+def with_routes(texts: DataFrame, require_japanese: bool = True) -> DataFrame:
+    """The distinct texts with their ``route`` and ``errors``. Only those that are held back are examined twice."""
+    text = F.col("text")
+    errors = F.when(F.col("route") == "publish", F.array()).otherwise(language.language_errors(text, require_japanese))
+    return texts.distinct().withColumn("route", route_of(text, require_japanese)).withColumn("errors", errors)
 
 
 def repair_texts(garbled: DataFrame) -> DataFrame:

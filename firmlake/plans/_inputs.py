@@ -1,12 +1,16 @@
 """Intermediate results that plans in several modules start from."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmlake.functions.times import end_of
+from firmlake.jobs.changes import ChangeFeed
+from firmlake.jobs.companies import company_dimension, merge_into_dimension
 from firmlake.operators.deals import deal_events, features_at_opening, fold_deals
+from firmlake.operators.dimension import initial_rows
 from firmlake.operators.intent import score_companies
-from firmlake.sources.tables import read_tables
+from firmlake.sources.tables import read_table, read_tables
 
 SCORING_TABLES = ("companies", "activities", "headcounts")
 
@@ -25,3 +29,13 @@ def current_deals(spark: SparkSession, tables: str) -> DataFrame:
 def featured_deals(spark: SparkSession, tables: str) -> DataFrame:
     """The deals that are linked to a company, with its features from the day before each opened."""
     return features_at_opening(current_deals(spark, tables), *read_tables(spark, tables, "activities", "headcounts"))
+
+
+def published_gold(spark: SparkSession, tables: str, gold: str, as_of: date) -> ChangeFeed:
+    """The feed after a day's gold run. A new feed starts from the master as it was scored the day before."""
+    feed, (companies, *signals) = ChangeFeed(gold), read_tables(spark, tables, *SCORING_TABLES)
+    if not feed.latest_version(spark):
+        feed.publish(score_companies(initial_rows(companies), *signals, as_of - timedelta(days=1)))
+    merge_into_dimension(companies, read_table(spark, tables, "company_records"), gold, end_of(as_of))
+    feed.publish(score_companies(company_dimension(gold).read(spark), *signals, as_of))
+    return feed

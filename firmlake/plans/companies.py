@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from firmlake.functions.times import end_of
 from firmlake.jobs import companies as jobs
-from firmlake.jobs import landing
-from firmlake.operators import dimension, enrichment, prospects, resolution
+from firmlake.jobs import landing, merging
+from firmlake.operators import contacts, dimension, enrichment, prospects, resolution
 from firmlake.plans import AS_OF
+from firmlake.plans._inputs import published_gold
 from firmlake.sources.lake import open_lake
 from firmlake.sources.tables import read_table, read_tables, table_path
 
@@ -31,10 +32,10 @@ def silver_cleansing(spark: SparkSession, tables: str, lake: str | None = None,
 
 def company_enrichment(spark: SparkSession, tables: str) -> DataFrame:
     """Every company record normalised, with its size segment and region also among its sorted attributes."""
-    enriched = enrichment.enrich_companies(read_table(spark, tables, "company_records").dropDuplicates(["record_id"]))
+    enriched = enrichment.enrich_companies(read_table(spark, tables, "company_records"))
     entries = F.sort_array(F.map_entries("attributes")).alias("attributes")
     cleaned_values = ["company_name", "corporate_number", "address"]
-    return enriched.select("record_id", *cleaned_values, "size_segment", "region", entries)
+    return enriched.select("record_id", *cleaned_values, "size_segment", "region", entries).distinct()
 
 
 def entity_resolution(spark: SparkSession, tables: str, lake: str | None = None) -> DataFrame:
@@ -49,13 +50,12 @@ def gold_dimensional_model(spark: SparkSession, tables: str, lake: str | None =
     """Upsert the newest company records into the company dimension; every company with what happened to it."""
     gold = open_lake(spark, lake).gold
     jobs.merge_into_dimension(*read_tables(spark, tables, "companies", "company_records"), gold, end_of(as_of))
-    inserted = F.col("last_action") == "inserted"
     return (
         jobs.company_dimension(gold)
         .read(spark)
         .select(
             F.col("last_action").alias("action"),
-            F.when(inserted, F.col("corporate_number")).otherwise(F.col("company_id")).alias("row_key"),
+            dimension.row_key().alias("row_key"),
             "company_id",
             "corporate_number",
             "company_name",
@@ -67,6 +67,30 @@ def gold_dimensional_model(spark: SparkSession, tables: str, lake: str | None =
     )
 
 
+def gold_change_feed(
+    spark: SparkSession, tables: str, lake: str | None = None, as_of: date = AS_OF, after_version: int = 1
+) -> DataFrame:
+    """Publish the day's gold, and list the companies whose facts or scores changed since a consumer's version."""
+    return published_gold(spark, tables, open_lake(spark, lake).gold, as_of).changes_after(spark, after_version)
+
+
+def merge_duplicate_companies(spark: SparkSession, tables: str, lake: str | None = None) -> DataFrame:
+    """Merge the master's duplicates and move their facts; every company with its survivor and its rows afterwards."""
+    zones = open_lake(spark, lake)
+    master, activities, headcounts = read_tables(spark, tables, "companies", "activities", "headcounts")
+    collected, opt_outs = read_tables(spark, tables, "contacts", "opt_outs")
+    reachable = contacts.without_opt_outs(contacts.clean_contacts(collected), opt_outs)
+    merges = merging.merge_master(master, zones, activities=activities, headcounts=headcounts, contacts=reachable)
+    survivor, merged = F.coalesce("survivor_id", "company_id"), F.col("survivor_id").isNotNull()
+    report = master.join(merges, "company_id", "left").select("company_id", survivor, merged)
+    report = report.toDF("company_id", "survivor_id", "merged")
+    counted = {"activities": "activity_rows", "headcounts": "headcount_rows", "contacts": "contact_rows"}
+    for name, column in counted.items():
+        stored = merging.merged_table(zones.gold, name).read(spark)
+        report = report.join(stored.groupBy("company_id").agg(F.count("*").alias(column)), "company_id", "left")
+    return report.fillna(0)
+
+
 def resolution_lineage(spark: SparkSession, tables: str) -> DataFrame:
     """The audit trail of entity resolution: every record and the record that replaces it."""
     return resolution.trace_lineage(read_table(spark, tables, "company_records"))

@@ -1,6 +1,7 @@
 """The results of ``plans.companies`` in DuckDB SQL."""
 
 from firmlake.plans import expressions_sql as x
+from firmlake.plans.intent_sql import DAILY_INTENT_SCORES, INTENT_SCORE_BACKFILL
 
 _NEWEST_FIRST = "ORDER BY updated_at DESC NULLS LAST, record_id DESC"
 
@@ -150,3 +151,54 @@ SELECT term, (row_number() OVER (PARTITION BY term ORDER BY similarity DESC, com
     company_id, company_name, similarity, is_substring
 FROM compared WHERE is_substring OR similarity >= 0.3 QUALIFY hit_rank <= 20
 """
+
+_FACTS = "company_name prefecture_code address postal_code industry_code employee_count website_url".split()
+_SCORES = "hiring_intent growth_intent funding_intent composite_score".split()
+WATCHED = _FACTS + _SCORES
+
+GOLD_CHANGE_FEED = f"""
+WITH earlier AS (
+    SELECT * FROM companies JOIN ({INTENT_SCORE_BACKFILL}) USING (company_id) WHERE score_date = {x.SCORE_DATE} - 1),
+later AS (
+    SELECT d.*, {", ".join(f"coalesce({name}, 0) AS {name}" for name in _SCORES)}
+    FROM ({GOLD_DIMENSIONAL_MODEL}) d LEFT JOIN ({DAILY_INTENT_SCORES}) USING (company_id))
+SELECT if(e.company_id IS NULL, 'insert', 'update') AS change_type, row_key, l.company_id, l.corporate_number,
+    list_filter([{", ".join(f"if(e.{name} IS DISTINCT FROM l.{name}, '{name}', NULL)" for name in WATCHED)}],
+        lambda name: name IS NOT NULL) AS changed_fields,
+    {", ".join(f"l.{name}" for name in WATCHED)}
+FROM later l LEFT JOIN earlier e ON e.company_id = l.company_id
+WHERE len(changed_fields) > 0
+"""
+
+REACHABLE_CONTACTS = f"""(
+WITH requests AS {x.with_address_keys("opt_outs")}
+SELECT contact_id, company_id, department, email, phone, {x.utc_day("collected_at")} AS dt
+FROM {x.with_address_keys("contacts")} c
+WHERE NOT EXISTS (SELECT 1 FROM requests r WHERE r.email = c.email OR r.phone = c.phone)
+)"""
+
+
+def _rows_moved_here(rows: str) -> str:
+    return f"(SELECT count(*) FROM {rows} r JOIN fates owner USING (company_id) WHERE owner.survivor_id = f.company_id)"
+
+
+MERGE_DUPLICATE_COMPANIES = f"""
+WITH keyed AS MATERIALIZED (
+    SELECT company_id, updated_at, nullif(corporate_number, '') AS number, nullif(prefecture_code, '') AS prefecture,
+        {x.name_key("company_name")} AS key
+    FROM companies),
+by_number AS (
+    SELECT *, if(number IS NULL, company_id,
+        first_value(company_id) OVER (PARTITION BY number ORDER BY updated_at DESC, company_id)) AS kept
+    FROM keyed),
+by_name AS (
+    SELECT kept, if(prefecture IS NULL OR key IS NULL OR count(number) OVER (PARTITION BY prefecture, key) > 1, kept,
+        first_value(kept) OVER (PARTITION BY prefecture, key ORDER BY number IS NULL, updated_at DESC, kept))
+        AS survivor_id
+    FROM by_number WHERE kept = company_id),
+fates AS MATERIALIZED (SELECT company_id, survivor_id FROM by_number JOIN by_name USING (kept))
+SELECT *, survivor_id <> company_id AS merged, {_rows_moved_here(x.ACTIVITIES)} AS activity_rows,
+    {_rows_moved_here("(SELECT DISTINCT * FROM headcounts)")} AS headcount_rows,
+    {_rows_moved_here(REACHABLE_CONTACTS)} AS contact_rows
+FROM fates f
+"""

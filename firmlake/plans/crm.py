@@ -5,11 +5,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlake.jobs import changes, contacts
 from firmlake.jobs import crm as jobs
-from firmlake.jobs.delivery import Channel, drill_channel
+from firmlake.jobs.delivery import Channel, drill_channel, dry_channel
 from firmlake.operators import deals, leads
+from firmlake.operators.ordering import top_per_key
 from firmlake.plans import AS_OF
-from firmlake.plans._inputs import scored_companies
+from firmlake.plans._inputs import published_gold, scored_companies
 from firmlake.sources.lake import open_lake
 from firmlake.sources.tables import read_table, read_tables
 
@@ -38,18 +40,31 @@ def crm_id_lookup(spark: SparkSession, tables: str) -> DataFrame:
     return deals.resolve_accounts(*read_tables(spark, tables, "crm_events", "companies"))
 
 
+def crm_account_refresh(
+    spark: SparkSession, tables: str, lake: str | None = None, as_of: date = AS_OF, channel: Channel | None = None
+) -> DataFrame:
+    """Push each changed company's new values to every customer that holds it; each account's latest refresh."""
+    zones = open_lake(spark, lake)
+    channel = channel or dry_channel(f"{zones.ops}/deliveries/account_dry_run")
+    published_gold(spark, tables, zones.gold, as_of)
+    changes.refresh_accounts(crm_id_lookup(spark, tables), channel, zones)
+    latest = top_per_key(changes.account_refreshes(zones.ops).read(spark), changes.ACCOUNT_KEY, [F.desc("version")])
+    accepted = channel.outcomes(spark).select("delivery_key", (F.col("status") == "delivered").alias("delivered"))
+    return latest.join(accepted, "delivery_key", "left").fillna({"delivered": False}).drop("delivery_key", "version")
+
+
 def silver_contacts(spark: SparkSession, tables: str, lake: str | None = None) -> DataFrame:
     """Publish department contacts with cleaned addresses, leaving out everyone who has opted out."""
-    silver = open_lake(spark, lake).silver
-    jobs.publish_contacts(*read_tables(spark, tables, "contacts", "opt_outs"), silver)
-    return jobs.published_contacts(silver).read(spark)
+    zones = open_lake(spark, lake)
+    contacts.publish_contacts(*read_tables(spark, tables, "contacts", "opt_outs"), zones)
+    return contacts.published_contacts(zones.silver).read(spark)
 
 
 def deliver_with_retry(
     spark: SparkSession, tables: str, lake: str | None = None, channel: Channel | None = None
 ) -> DataFrame:
     """Send every CRM event down a channel, by default an outage drill, and report each outcome."""
-    outcomes = _deliver_events(spark, tables, lake, channel).outcomes.read(spark)
+    outcomes = _deliver_events(spark, tables, lake, channel).outcomes(spark)
     return outcomes.select(_event_id(), "status", "attempts", "error", "nominal_delay_s", "delay_s")
 
 
@@ -57,7 +72,7 @@ def dead_letters(
     spark: SparkSession, tables: str, lake: str | None = None, channel: Channel | None = None
 ) -> DataFrame:
     """Send the CRM events not sent yet, and list those awaiting replay with payload, error and attempts."""
-    letters = _deliver_events(spark, tables, lake, channel).dead_letters.read(spark)
+    letters = _deliver_events(spark, tables, lake, channel).dead_letters(spark)
     return letters.select(_event_id(), "payload", "error", "attempts")
 
 
@@ -67,9 +82,9 @@ def replay_dead_letters(
     """Send the CRM events not sent yet, replay the dead letters, and report what became of each letter."""
     channel = _deliver_events(spark, tables, lake, channel)
     tenant = F.get_json_object("payload", "$.tenant_id").cast("bigint").alias("tenant_id")
-    letters = channel.dead_letters.read(spark).select("delivery_key", tenant)
+    letters = channel.dead_letters(spark).select("delivery_key", tenant)
     channel.replay(spark)
-    replayed = letters.join(channel.outcomes.read(spark), "delivery_key")
+    replayed = letters.join(channel.outcomes(spark), "delivery_key")
     return replayed.select(_event_id(), "tenant_id", "status", F.col("attempts").alias("total_attempts"), "error")
 
 

@@ -1,7 +1,7 @@
 """The results of ``plans.crm`` in DuckDB SQL, but for delivery with its jitter."""
 
 from firmlake.plans import expressions_sql as x
-from firmlake.plans.companies_sql import COMPANY_TRIGRAMS
+from firmlake.plans.companies_sql import COMPANY_TRIGRAMS, GOLD_CHANGE_FEED, REACHABLE_CONTACTS, WATCHED
 from firmlake.plans.intent_sql import SCORED_COMPANIES
 
 MATCHED_LEADS = f"""(
@@ -33,12 +33,6 @@ UNION ALL SELECT 'hubspot', hubspot_company_id, company_id, company_name FROM co
 )"""
 
 
-def with_address_keys(table: str) -> str:
-    """The distinct rows of a table with keys in place of ``email`` and ``phone``."""
-    return f"""(SELECT DISTINCT * REPLACE (nullif(lower({x.strip(x.nfkc("email"))}), '') AS email,
-        nullif({x.folded_digits("phone")}, '') AS phone) FROM {table})"""
-
-
 def _host(url: str) -> str:
     bare = f"regexp_replace(lower({x.strip(url)}), '^https?://', '')"
     return rf"regexp_replace(regexp_replace({bare}, '(?s)[/?#:].*', ''), '^www\.', '')"
@@ -72,11 +66,18 @@ FROM (SELECT DISTINCT tenant_id, crm, account_id FROM crm_events WHERE account_i
 LEFT JOIN {ACCOUNTS} USING (crm, account_id) GROUP BY tenant_id, crm, account_id
 """
 
-SILVER_CONTACTS = f"""
-WITH requests AS {with_address_keys("opt_outs")}
-SELECT contact_id, company_id, department, email, phone, {x.utc_day("collected_at")} AS dt
-FROM {with_address_keys("contacts")} c
-WHERE NOT EXISTS (SELECT 1 FROM requests r WHERE r.email = c.email OR r.phone = c.phone)
+SILVER_CONTACTS = f"SELECT * FROM {REACHABLE_CONTACTS}"
+
+_CHANGED_MEMBERS = ", ".join(
+    f"""if('{name}' IN changed_fields, '"{name}":' || coalesce(to_json({name}), 'null'), NULL)""" for name in WATCHED
+)
+CRM_ACCOUNT_REFRESH = f"""
+SELECT tenant_id, crm, account_id, company_id, changed_fields, if(matches = 1, 'push', 'review') AS action,
+    if(matches = 1, '{{' || concat_ws(',', '"company_id":' || to_json(company_id), {_CHANGED_MEMBERS}) || '}}', NULL)
+        AS payload,
+    matches = 1 AS delivered
+FROM (SELECT * EXCLUDE (company_name) FROM ({CRM_ID_LOOKUP})) JOIN ({GOLD_CHANGE_FEED}) USING (company_id)
+WHERE change_type = 'update'
 """
 
 REPLAY_DEAD_LETTERS = f"""

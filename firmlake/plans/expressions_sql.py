@@ -44,6 +44,12 @@ def folded_digits(text: str) -> str:
     return f"regexp_replace({nfkc(text)}, '[^0-9]', '', 'g')"
 
 
+def with_address_keys(table: str) -> str:
+    """The distinct rows of a table with keys in place of ``email`` and ``phone``."""
+    return f"""(SELECT DISTINCT * REPLACE (nullif(lower({strip(nfkc("email"))}), '') AS email,
+        nullif({folded_digits("phone")}, '') AS phone) FROM {table})"""
+
+
 def normalized_name(name: str) -> str:
     """A clean company name."""
     return strip(f"replace(replace({nfkc(name)}, '株式会社', ''), '(株)', '')")

@@ -20,10 +20,11 @@ def crawl_corporate_sites(
     tables: str,
     lake: str | None = None,
     selectors: pages.ProfileSelectors = pages.ProfileSelectors(),
+    shift_jis: str = "shift_jis",
 ) -> DataFrame:
     """Land a company profile from every fetched page in bronze, and read the landed items back."""
     bronze = open_lake(spark, lake).bronze
-    landing.land_crawl(read_table(spark, tables, "crawl_pages"), bronze, selectors)
+    landing.land_crawl(read_table(spark, tables, "crawl_pages"), bronze, selectors, shift_jis)
     return landing.crawl_items(bronze).read(spark)
 
 

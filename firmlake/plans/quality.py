@@ -31,11 +31,13 @@ def silver_quality_gate(spark: SparkSession, tables: str, lake: str | None = Non
     return jobs.gate_records(records, open_lake(spark, lake).silver, strict=strict)
 
 
-def replay_quarantine(spark: SparkSession, tables: str, lake: str | None = None) -> DataFrame:
+def replay_quarantine(
+    spark: SparkSession, tables: str, lake: str | None = None, release_batches: bool = False
+) -> DataFrame:
     """Quarantine the invalid company records, then correct them and publish those that recover."""
     silver = open_lake(spark, lake).silver
     jobs.gate_records(read_table(spark, tables, "company_records"), silver, min_pass_rate=0.0)
-    outcomes = jobs.replay_held_records(spark, silver)
+    outcomes = jobs.replay_held_records(spark, silver, release_batches)
     return outcomes.select("record_id", "corporate_number", "postal_code", "employee_count", "errors", "status")
 
 
@@ -65,4 +67,5 @@ def repair_mojibake(spark: SparkSession, tables: str, lake: str | None = None) -
     silver = open_lake(spark, lake).silver
     records, activities = read_tables(spark, tables, "company_records", "activities")
     jobs.gate_texts(texts.gather_texts(description=records, title=activities).where(is_garbled(F.col("text"))), silver)
-    return jobs.repair_held_texts(spark, silver).select("origin", "text_id", "status", "repaired_text")
+    outcomes = jobs.repair_held_texts(spark, silver).where(F.col("origin").isin("description", "title"))
+    return outcomes.select("origin", "text_id", "status", "repaired_text")

@@ -2,14 +2,16 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.functions import templates
 from firmlake.functions.times import end_of
 from firmlake.jobs import features as jobs
-from firmlake.operators import embedding, models, research, vectors
-from firmlake.operators.deals import ACCOUNT_COLUMNS
+from firmlake.jobs import signals
+from firmlake.jobs.companies import company_dimension, merge_into_dimension
+from firmlake.operators import embedding, inverted_file, models, research, vectors
+from firmlake.operators.dimension import row_key
 from firmlake.plans import AS_OF
 from firmlake.plans._inputs import current_deals
 from firmlake.sources.lake import open_lake
@@ -51,12 +53,53 @@ def company_summary_batch(
     )
 
 
+def ai_feature_generation(
+    spark: SparkSession,
+    tables: str,
+    lake: str | None = None,
+    as_of: date = AS_OF,
+    writer: research.Writer = templates.summary_template,
+    version: str = templates.TEMPLATE_VERSION,
+) -> DataFrame:
+    """Clean companies, activities and headcounts into gold, then score and summarise every company from there."""
+    zones = open_lake(spark, lake)
+    companies, records = read_tables(spark, tables, "companies", "company_records")
+    merge_into_dimension(companies, records, zones.gold, end_of(as_of))
+    signals.publish_activities(read_table(spark, tables, "activities"), companies, zones.silver)
+    signals.promote_activities(spark, zones.silver, zones.gold)
+    signals.build_employee_trend(companies, read_table(spark, tables, "headcounts"), zones.gold)
+    summaries = jobs.stored_summaries(zones.features)
+    if not summaries.exists(spark):
+        summaries.replace(read_table(spark, tables, "ai_summaries"))
+    jobs.features_from_gold(spark, zones, as_of, writer, version)
+
+    fact_counts = signals.clean_facts(zones.gold).read(spark).groupBy("company_id").agg(F.count("*").alias("fact_count"))
+    scores = jobs.intent_scores(zones.features).read(spark, [as_of])
+    identity = F.col("last_action").alias("action"), row_key().alias("row_key"), "company_id", "company_name"
+    return (
+        company_dimension(zones.gold)
+        .read(spark)
+        .join(fact_counts, "company_id", "left")
+        .join(scores, "company_id")
+        .join(summaries.read(spark).drop("model_version"), "company_id", "left")
+        .fillna({"fact_count": 0})
+        .select(*identity, "fact_count", *scores.columns[1:], "summary_text", "source_hash", "generated_at")
+    )
+
+
 def hook_talk_generation(
-    spark: SparkSession, tables: str, as_of: date = AS_OF, writer: research.Writer = templates.opener_template
+    spark: SparkSession,
+    tables: str,
+    lake: str | None = None,
+    as_of: date = AS_OF,
+    writer: research.Writer = templates.opener_template,
 ) -> DataFrame:
-    """A sales opener for each company, from its newest signal and each customer's own deals with it."""
+    """Store a sales opener for each company, from its last 30 days' signals and each customer's own deals with it."""
+    openers = jobs.sales_openers(open_lake(spark, lake).features)
     companies, activities = read_tables(spark, tables, "companies", "activities")
-    return research.write_openers(companies, activities, current_deals(spark, tables), end_of(as_of), writer)
+    written = research.write_openers(companies, activities, current_deals(spark, tables), end_of(as_of), writer)
+    openers.replace_days(written.withColumn("dt", F.lit(as_of)), [as_of])
+    return openers.read(spark, [as_of]).drop("dt")
 
 
 def lead_scoring(
@@ -67,16 +110,19 @@ def lead_scoring(
     return research.rate_leads(*inputs, as_of, end_of(as_of), rater)
 
 
-def ec_switch_score(
-    spark: SparkSession, tables: str, as_of: date = AS_OF, has_switched: Column | None = None
-) -> DataFrame:
+def ec_switch_score(spark: SparkSession, tables: str, as_of: date = AS_OF, switches: str | None = None) -> DataFrame:
     """Every company's propensity to change its e-commerce platform, from rules and a learned model.
 
-    The master records no switches. Unless ``has_switched`` marks real ones, the model learns from a weak proxy:
-    the companies that a sales team thought worth a CRM account.
+    ``switches`` is the path of a Parquet table of ``company_id`` and ``switched``. The master records no switches, so
+    without it the model learns only who resembles an online seller, and its held-out quality is about that.
+    The ``label`` column says which it was.
     """
-    label = F.coalesce(*ACCOUNT_COLUMNS.values()).isNotNull() if has_switched is None else has_switched
-    return models.switch_scores(*read_tables(spark, tables, "companies", "code_lists"), label, as_of)
+    companies, code_lists = read_tables(spark, tables, "companies", "code_lists")
+    if switches:
+        name, labels = "known_switches", spark.read.schema("company_id string, switched boolean").parquet(switches)
+    else:
+        name, labels = "online_seller_proxy", models.online_seller_labels(companies, code_lists)
+    return models.switch_scores(companies, code_lists, labels, as_of).withColumn("label", F.lit(name))
 
 
 def activity_embeddings(
@@ -96,9 +142,9 @@ def similar_vectors(spark: SparkSession, tables: str) -> DataFrame:
     return hits.select(label, "neighbour_rank", F.col("neighbour_id").alias("vec_id"), "cosine")
 
 
-def approx_vector_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+def approx_vector_neighbours(spark: SparkSession, tables: str, effort: float = inverted_file.EFFORT) -> DataFrame:
     """About the ten nearest neighbours of every stored vector, precomputed as an index would serve them."""
-    hits = vectors.approximate_neighbours(_stored_vectors(spark, tables))
+    hits = inverted_file.approximate_neighbours(_stored_vectors(spark, tables), effort=effort)
     return hits.select(F.col("id").alias("vec_id"), "neighbour_id", "neighbour_rank", "cosine")
 
 

@@ -1,7 +1,9 @@
 """The results of ``plans.research`` that involve no model, in DuckDB SQL."""
 
 from firmlake.plans import expressions_sql as x
-from firmlake.plans.signals_sql import EMPLOYEE_GROWTH, NEWEST_FIRST
+from firmlake.plans.companies_sql import GOLD_DIMENSIONAL_MODEL
+from firmlake.plans.intent_sql import DAILY_INTENT_SCORES
+from firmlake.plans.signals_sql import EMPLOYEE_GROWTH, EMPLOYEE_TREND, NEWEST_FIRST, SILVER_ACTIVITIES
 
 COMPANY_DOSSIER = f"""
 WITH past AS (
@@ -45,3 +47,20 @@ SELECT query_label,
     vec_id, cosine
 FROM compared QUALIFY neighbour_rank <= 10
 """
+
+# The result of ``ai_feature_generation`` without the wording of its summaries.
+FEATURES_FROM_CLEAN_TABLES = f"""
+WITH master AS MATERIALIZED ({GOLD_DIMENSIONAL_MODEL}),
+accepted AS MATERIALIZED (SELECT * FROM ({SILVER_ACTIVITIES}) WHERE reject_reason IS NULL),
+trend AS MATERIALIZED (SELECT company_id, month_start AS observed_on, employee_count FROM ({EMPLOYEE_TREND}))
+SELECT * FROM (
+    WITH companies AS (FROM master), headcounts AS (FROM trend),
+    activities AS MATERIALIZED (FROM accepted WHERE regexp_matches(title, '{x.JAPANESE}') AND NOT {x.garbled("title")})
+    SELECT action, row_key, c.company_id, company_name,
+        (SELECT count(*) FROM activities a WHERE a.company_id = c.company_id) AS fact_count,
+        scores.* EXCLUDE (company_id),
+        if(reason IS NULL, source_hash, sha256(company_name || '|' || activity_count)) AS source_hash,
+        if(reason IS NULL, stored.generated_at, {x.RUN_TIME}) AS generated_at
+    FROM companies c JOIN ({DAILY_INTENT_SCORES}) scores USING (company_id)
+    LEFT JOIN ({STALE_SUMMARIES}) USING (company_id) LEFT JOIN ai_summaries stored USING (company_id))
+"""

@@ -7,11 +7,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmlake.jobs.crm import published_contacts
+from firmlake.functions.times import end_of
+from firmlake.jobs.companies import merge_into_dimension
+from firmlake.jobs.contacts import contact_removals, contacts_edition, publish_contacts
 from firmlake.jobs.delivery import Channel, drill_channel
-from firmlake.operators.contacts import clean_contacts
+from firmlake.jobs.leads import lead_states, rematch_leads
 from firmlake.plans import AS_OF
-from firmlake.sources.files import exists
 from firmlake.sources.lake import Lake, open_lake
 from firmlake.sources.tables import SCHEMAS, read_table, read_tables, table_path
 from firmlake.streaming import counters, crm, current
@@ -37,17 +38,37 @@ def crm_enrichment_sync(
     feed = feed or _replay(spark, tables, "crm_events", zones)
     channel = channel or drill_channel(f"{zones.ops}/deliveries/lead_drill")
     crm.sync_leads(feed, read_table(spark, tables, "companies"), channel, zones).awaitTermination()
-    return crm.lead_states(zones.silver).read(spark)
+    return lead_states(zones.silver).read(spark)
+
+
+def rematch_queued_leads(
+    spark: SparkSession,
+    tables: str,
+    lake: str | None = None,
+    feed: Feed | None = None,
+    as_of: date = AS_OF,
+    channel: Channel | None = None,
+) -> DataFrame:
+    """Update the master, match the queued leads against it again, and push those that now match by number.
+
+    ``crm_enrichment_sync`` first works through whatever has landed, so that the queues are complete.
+    """
+    zones = open_lake(spark, lake)
+    channel = channel or drill_channel(f"{zones.ops}/deliveries/lead_drill")
+    crm_enrichment_sync(spark, tables, zones.root, feed, channel)
+    merge_into_dimension(*read_tables(spark, tables, "companies", "company_records"), zones.gold, end_of(as_of))
+    verdict = ["previous_action", "action", "match_type", "similarity"]
+    company = ["company_action", "row_key", "company_id", "company_name"]
+    return rematch_leads(spark, channel, zones).select("tenant_id", "lead_id", "event_id", *verdict, *company)
 
 
 def stream_opt_outs(spark: SparkSession, tables: str, lake: str | None = None, feed: Feed | None = None) -> DataFrame:
     """Purge published contacts as opt-out requests arrive; the compliance record of each removal."""
     zones = open_lake(spark, lake)
-    contacts = published_contacts(zones.silver)
-    if not exists(spark, f"{contacts.path}/_SUCCESS"):
-        contacts.overwrite(clean_contacts(read_table(spark, tables, "contacts")))
+    if not contacts_edition(spark, zones):
+        publish_contacts(read_table(spark, tables, "contacts"), None, zones)
     crm.purge_opt_outs(spark, feed or _replay(spark, tables, "opt_outs", zones), zones).awaitTermination()
-    return crm.contact_removals(zones.ops).read(spark)
+    return contact_removals(zones.ops).read(spark)
 
 
 def stream_entity_resolution(
@@ -77,8 +98,8 @@ def stream_intent_scores(
     zones = open_lake(spark, lake)
     feed = feed or _replay(spark, tables, "activities", zones)
     companies, headcounts = read_tables(spark, tables, "companies", "headcounts")
-    current.score_continuously(feed, companies, headcounts, zones, as_of).awaitTermination()
-    return current.live_scores(zones.features, as_of).read(spark).drop("employee_growth_rate")
+    counters.score_continuously(feed, companies, headcounts, zones, as_of).awaitTermination()
+    return counters.live_scores(zones.features, as_of).read(spark)
 
 
 def stream_signal_counts(

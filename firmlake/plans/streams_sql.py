@@ -1,8 +1,8 @@
 """The final results of ``plans.streams`` in DuckDB SQL: what one batch over all rows would give."""
 
 from firmlake.plans import expressions_sql as x
-from firmlake.plans.companies_sql import GROUPED_RECORDS
-from firmlake.plans.crm_sql import CURRENT_LEADS, with_address_keys
+from firmlake.plans.companies_sql import GOLD_DIMENSIONAL_MODEL, GROUPED_RECORDS
+from firmlake.plans.crm_sql import CURRENT_LEADS
 from firmlake.plans.intent_sql import DAILY_INTENT_SCORES
 from firmlake.plans.quality_sql import CHECKED_RECORDS
 from firmlake.plans.signals_sql import NEWEST_PER_TYPE
@@ -24,7 +24,7 @@ STREAM_OPT_OUTS = f"""
 SELECT contact_id, request_id, requested_at,
     CASE WHEN r.email = c.email AND r.phone = c.phone THEN 'both' WHEN r.email = c.email THEN 'email'
         ELSE 'phone' END AS matched_on
-FROM {with_address_keys("contacts")} c JOIN {with_address_keys("opt_outs")} r ON r.email = c.email OR r.phone = c.phone
+FROM {x.with_address_keys("contacts")} c JOIN {x.with_address_keys("opt_outs")} r ON r.email = c.email OR r.phone = c.phone
 QUALIFY row_number() OVER (PARTITION BY contact_id ORDER BY requested_at, request_id) = 1
 """
 
@@ -52,3 +52,16 @@ SELECT source, {x.period_start("ingested_at", 60)} AS hour_start, count(*) AS to
     passed / total AS pass_rate, pass_rate < 0.995 AS breached
 FROM {CHECKED_RECORDS} GROUP BY source, hour_start
 """
+
+REMATCH_QUEUED_LEADS = f"""
+WITH master AS MATERIALIZED (
+    SELECT *, (action = 'inserted')::INTEGER || row_key AS precedence FROM ({GOLD_DIMENSIONAL_MODEL})),
+again AS (
+    WITH companies AS (SELECT * REPLACE (precedence AS company_id) FROM master)
+    SELECT event_id, match_type, similarity, company_id AS precedence FROM {CURRENT_LEADS})
+SELECT tenant_id, lead_id, event_id, queued.action AS previous_action,
+    CASE again.match_type WHEN 'number' THEN 'push' WHEN 'name' THEN 'review' ELSE 'crawl' END AS action,
+    again.match_type, similarity, master.action AS company_action, row_key, master.company_id, master.company_name
+FROM ({CRM_ENRICHMENT_SYNC}) queued JOIN again USING (event_id) LEFT JOIN master USING (precedence)
+WHERE queued.action <> 'push'
+"""

@@ -4,10 +4,15 @@ Paths go through Hadoop's file system layer, so any URI that Spark can read work
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -27,7 +32,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A fresh path inside the shared folder."""
-    return f"{shared_folder(spark)}/firmlake-{uuid4().hex}"
+    folder = f"{shared_folder(spark)}/firmlake-{uuid4().hex}"
+    _scoped_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, free the scratch folders that were made inside, so that a long-running job does not pile them up."""
+    made: list[str] = []
+    token = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made:
+            file_system, location = _locate(spark, folder)
+            file_system.delete(location, True)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -63,6 +84,22 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def read_note(spark: SparkSession, path: str) -> str:
+    """The line that ``write_note`` left; empty if there is none, or if writing it was cut short."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode().rpartition("\n")[0]
+
+
+def write_note(spark: SparkSession, path: str, line: str) -> None:
+    """Keep a short line of text in a file, in place of an earlier one."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(f"{line}\n".encode())
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -7,7 +7,7 @@ at a time.
 
 import secrets
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cache, reduce
 
@@ -17,9 +17,11 @@ from pyspark.sql.types import DateType, StructType
 
 from firmlake.frames import distinct_days, no_rows, without_keys
 from firmlake.functions.json_values import LOSSLESS
-from firmlake.sources.files import exists, list_names, scratch_folder
+from firmlake.sources.files import exists, list_names, read_note, scratch_folder, write_note
 
 _FORMAT_OPTIONS = {"parquet": {}, "json": {**LOSSLESS, "compression": "gzip", "mode": "FAILFAST"}}
+# A keyed table gets a new snapshot once this share of its rows has changed.
+_SNAPSHOT_SHARE = 0.25
 
 
 class Lake:
@@ -77,12 +79,32 @@ class Dataset:
         """Make ``rows`` the whole content of these days, emptying any that they lack. Other days stay."""
         spark, day_column = rows.sparkSession, self.partition_by[0]
         stored = self._stored_days(spark, days)
-        emptied = stored.keys() - distinct_days(rows, day_column) if stored else ()
+        emptied = stored.keys() - map(str, distinct_days(rows, day_column)) if stored else ()
         self._writer(rows, one_day=len(days) == 1).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
         for day in emptied:
             nothing = no_rows(spark, self.schema).drop(day_column)
             nothing.write.save(stored[day], self.format, "overwrite", list(self.partition_by[1:]) or None)
 
+    def remove(self, gone: DataFrame, key: Sequence[str]) -> None:
+        """Take out the rows with the keys of ``gone``, which also has their first partition column.
+
+        Only their partitions are rewritten. The rows that stay are stored beside the dataset first, so a job that is
+        killed half-way loses none: call ``recover`` before reading the dataset for the next removal.
+        """
+        spark, days = gone.sparkSession, distinct_days(gone, self.partition_by[0])
+        if days:
+            self._survivors.overwrite(self.read(spark, days).join(gone, list(key), "left_anti"))
+            write_note(spark, self._pending, ",".join(map(str, days)))
+            self.recover(spark)
+
+    def recover(self, spark: SparkSession) -> None:
+        """Finish a removal that was cut short, if there is one."""
+        days = read_note(spark, self._pending)
+        if days:
+            self.replace_days(self._survivors.read(spark), days.split(","))
+            write_note(spark, self._pending, "")
+            self._survivors.overwrite(no_rows(spark, self.schema))
+
     def append_new(self, rows: DataFrame, key: Sequence[str], among: Column | None = None) -> None:
         """Append the rows whose key is not stored yet. ``rows`` must hold each key once.
 
@@ -102,9 +124,17 @@ class Dataset:
         attempt = secrets.randbits(31)
         self._writer(rows).option("mapreduce.job.application.attempt.id", attempt).save(self.path, mode="append")
 
-    def _stored_days(self, spark: SparkSession, days: Iterable[date]) -> dict[date, str]:
+    @property
+    def _survivors(self) -> "Dataset":
+        return replace(self, path=f"{self.path}/_survivors/rows", partition_by=(), sort_by=())
+
+    @property
+    def _pending(self) -> str:
+        return f"{self.path}/_survivors/partitions"
+
+    def _stored_days(self, spark: SparkSession, days: Iterable[date]) -> dict[str, str]:
         present = set(list_names(spark, self.path))
-        folders = {day: f"{self.partition_by[0]}={day}" for day in days}
+        folders = {str(day): f"{self.partition_by[0]}={day}" for day in days}
         return {day: f"{self.path}/{folder}" for day, folder in folders.items() if folder in present}
 
     def _writer(self, rows: DataFrame, one_day: bool = False) -> DataFrameWriter:
@@ -123,8 +153,9 @@ class KeyedTable:
     """Parquet with upserts: a full snapshot, then numbered folders of changed rows.
 
     An upsert writes only its own rows. A folder counts once Spark has marked it complete and is never
-    touched again, so a write that stops part-way leaves the earlier table readable. After
-    ``compact_after`` upserts the next snapshot is written. Null is a key value like any other.
+    touched again, so a write that stops part-way leaves the earlier table readable. After ``compact_after``
+    upserts their folders are merged into one, and the snapshot is rewritten only when a good share of it has changed,
+    so the cost of upkeep follows the changes. Null is a key value like any other.
     """
 
     path: str
@@ -138,17 +169,7 @@ class KeyedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current row of every key."""
-        folders = self.live_folders(spark)
-        parts = [spark.read.schema(self.schema).parquet(f"{self.path}/{name}") for name in folders]
-        if len(parts) < 2:
-            return parts[0] if parts else no_rows(spark, self.schema)
-        key, row = F.struct(*self.key).alias("key"), F.struct("*").alias("row")
-        snapshot, *upserts = (part.select(key, row, F.lit(age).alias("version")) for age, part in enumerate(parts))
-        changes = reduce(DataFrame.union, upserts)
-        untouched = snapshot.join(changes.select("key"), "key", "left_anti")
-        if len(upserts) > 1:
-            changes = changes.groupBy("key").agg(F.max_by("row", "version").alias("row"))
-        return untouched.select("row.*").union(changes.select("row.*"))
+        return self._combined(spark, self.live_folders(spark))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
@@ -156,21 +177,40 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows by key. ``rows`` must hold each key once."""
-        live = self.live_folders(rows.sparkSession)
-        self._commit(rows, "changes" if live else "snapshot")
-        if len(live) >= self.compact_after:
-            self.replace(self.read(rows.sparkSession))
+        spark = rows.sparkSession
+        earlier = self.live_folders(spark)
+        self._commit(rows, "changes" if earlier else "snapshot")
+        if len(earlier) >= self.compact_after:
+            snapshot, *later = self.live_folders(spark)
+            changes = self._combined(spark, later)
+            if changes.count() < _SNAPSHOT_SHARE * self._combined(spark, [snapshot]).count():
+                self._commit(changes, "merged")
+            else:
+                self.replace(self.read(spark))
 
     def live_folders(self, spark: SparkSession) -> list[str]:
-        """The folders that make up the table, oldest first. Those numbered lower can be expired."""
+        """The folders that make up the table, oldest first. All others can be expired."""
         live: list[str] = []
         for name in reversed(list_names(spark, self.path)):
-            if exists(spark, f"{self.path}/{name}/_SUCCESS"):
+            outdated = live and live[0].endswith("merged") and not name.endswith("snapshot")
+            if not outdated and exists(spark, f"{self.path}/{name}/_SUCCESS"):
                 live.insert(0, name)
                 if name.endswith("snapshot"):
                     break
         return live
 
+    def _combined(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+        parts = [spark.read.schema(self.schema).parquet(f"{self.path}/{name}") for name in folders]
+        if len(parts) < 2:
+            return parts[0] if parts else no_rows(spark, self.schema)
+        key, row = F.struct(*self.key).alias("key"), F.struct("*").alias("row")
+        snapshot, *upserts = (part.select(key, row, F.lit(age).alias("version")) for age, part in enumerate(parts))
+        changes = reduce(DataFrame.union, upserts)
+        untouched = snapshot.join(changes.select("key"), "key", "left_anti")
+        if len(upserts) > 1:
+            changes = changes.groupBy("key").agg(F.max_by("row", "version").alias("row"))
+        return untouched.select("row.*").union(changes.select("row.*"))
+
     def _commit(self, rows: DataFrame, kind: str) -> None:
         numbers = [name.partition("-")[0] for name in list_names(rows.sparkSession, self.path)]
         version = max((int(number) for number in numbers if number.isdigit()), default=0) + 1

@@ -5,6 +5,7 @@ row is entered once in a slim ledger, sorted by its window, and a batch recounts
 """
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +14,20 @@ from pyspark.sql.streaming import StreamingQuery
 from firmlake.frames import distinct_days
 from firmlake.functions.rules import MIN_PASS_RATE
 from firmlake.functions.times import HOUR, MINUTE, elapsed, is_one_of, period_start, utc_day
+from firmlake.operators.headcounts import growth
+from firmlake.operators.intent import SIGNAL_TYPES, with_scores, with_summed_signals
+from firmlake.operators.skew import needed_for
 from firmlake.operators.validation import is_valid, pass_rate_columns
 from firmlake.sources import tables
-from firmlake.sources.files import checkpointed
+from firmlake.sources.files import checkpointed, materialized
 from firmlake.sources.lake import Dataset, KeyedTable, Lake
 from firmlake.streaming.feed import Feed
 
 SIGNAL_WINDOW = 15 * MINUTE
 PASS_RATES = "source string, hour_start timestamp, total bigint, passed bigint, pass_rate double, breached boolean"
+LIVE_SCORES = """
+    company_id string, score_date date, hiring_intent double, growth_intent double, funding_intent double,
+    composite_score double"""
 
 
 def window_counts(gold: str) -> KeyedTable:
@@ -39,6 +46,17 @@ def pass_rate_alerts(ops: str) -> KeyedTable:
     return KeyedTable(f"{ops}/quality/pass_rate_alerts", PASS_RATES, ("source", "hour_start"))
 
 
+def daily_signals(features: str) -> KeyedTable:
+    """The number of each company's signals per type and day, from which any date can be scored."""
+    schema = "company_id string, activity_type string, dt date, signals bigint"
+    return KeyedTable(f"{features}/daily_signals", schema, ("company_id", "activity_type", "dt"))
+
+
+def live_scores(features: str, day: date) -> KeyedTable:
+    """The intent scores of a day, as of the activities that have arrived so far."""
+    return KeyedTable(f"{features}/live_intent_scores/{day}", LIVE_SCORES, ("company_id",))
+
+
 def count_signals(spark: SparkSession, feed: Feed, lake: Lake) -> StreamingQuery:
     """Keep ``window_counts`` current from a feed of activities."""
     entries = (
@@ -52,7 +70,7 @@ def count_signals(spark: SparkSession, feed: Feed, lake: Lake) -> StreamingQuery
         )
     )
 
-    def recount(touched: DataFrame) -> None:
+    def recount(touched: DataFrame, _batch: DataFrame) -> None:
         counts = [F.count("*").alias("signals"), F.count_if("late").alias("late_signals")]
         window_counts(lake.gold).upsert(touched.groupBy("window_start", "activity_type").agg(*counts))
 
@@ -70,7 +88,7 @@ def monitor_pass_rates(
     entries = feed.read(spark, tables.COMPANY_RECORDS).select("record_id", "source", hour, is_valid().alias("valid"))
     alerts = pass_rate_alerts(lake.ops)
 
-    def recount(touched: DataFrame) -> None:
+    def recount(touched: DataFrame, _batch: DataFrame) -> None:
         rates = touched.groupBy(*alerts.key).agg(*pass_rate_columns(F.col("valid"), min_pass_rate))
         rates = checkpointed(rates.withColumn("breached", ~F.col("ok")).drop("ok"))
         hourly_pass_rates(lake.ops).upsert(rates)
@@ -80,16 +98,40 @@ def monitor_pass_rates(
     return _start_counting(feed, entries, "record_id", "hour_start", recount, lake, "pass_rates")
 
 
+def score_continuously(
+    feed: Feed, companies: DataFrame, headcounts: DataFrame, lake: Lake, day: date
+) -> StreamingQuery:
+    """Keep a day's ``live_scores`` current from a feed of activities.
+
+    All dates share one checkpoint and the ``daily_signals``, so a new date starts from those counts and reads only
+    the files that have landed since. Run one date at a time.
+    """
+    spark, counts, scores = companies.sparkSession, daily_signals(lake.features), live_scores(lake.features, day)
+    grown = materialized(growth(companies.select("company_id", F.lit(day).alias("score_date")), headcounts, day))
+    scores.replace(with_scores(with_summed_signals(grown, counts.read(spark), day)))
+    signals = feed.read(spark, tables.ACTIVITIES).where(F.col("activity_type").isin(*SIGNAL_TYPES))
+    entries = signals.select("activity_id", "company_id", "activity_type", "activity_date").dropna()
+
+    def rescore(touched: DataFrame, batch: DataFrame) -> None:
+        moved = materialized(batch.select("company_id").distinct())
+        recounted = needed_for(moved, touched, ["company_id"]).groupBy(*counts.key)
+        counts.upsert(recounted.agg(F.count("*").alias("signals")))
+        own_rows, own_counts = (table.join(moved, "company_id", "left_semi") for table in (grown, counts.read(spark)))
+        scores.upsert(with_scores(with_summed_signals(own_rows, own_counts, day)))
+
+    return _start_counting(feed, entries, "activity_id", "activity_date", rescore, lake, "intent_signals")
+
+
 def _start_counting(
     feed: Feed,
     entries: DataFrame,
     row_id: str,
     window: str,
-    recount: Callable[[DataFrame], None],
+    recount: Callable[[DataFrame, DataFrame], None],
     lake: Lake,
     name: str,
 ) -> StreamingQuery:
-    """Enter each batch in the ledger, then pass ``recount`` all entries of the days that the batch touched."""
+    """Enter each batch in the ledger, then pass ``recount`` all entries of the days it touched, and itself."""
     dated = entries.withColumn("dt", utc_day(F.col(window))).withColumn("month", F.trunc("dt", "month"))
     ledger = Dataset(f"{lake.ops}/ledgers/{name}", dated.schema.toDDL(), ("month",), sort_by=("dt",), gather=False)
 
@@ -97,6 +139,6 @@ def _start_counting(
         days = distinct_days(batch, "dt")
         touched = is_one_of("dt", days)
         ledger.append_new(batch.distinct(), [row_id], among=touched)
-        recount(ledger.read(batch.sparkSession, {day.replace(day=1) for day in days}).where(touched))
+        recount(ledger.read(batch.sparkSession, {day.replace(day=1) for day in days}).where(touched), batch)
 
     return feed.start(dated, store, f"{lake.checkpoints}/{name}")

@@ -4,58 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from firmlake.frames import distinct_days
 from firmlake.functions.times import utc_day
-from firmlake.jobs.crm import published_contacts
+from firmlake.jobs.contacts import ContactPurge
 from firmlake.jobs.delivery import Channel
-from firmlake.operators.contacts import address_digests, first_requests, removal_records
-from firmlake.operators.leads import COMPANY_ATTRIBUTES, TYPED_FIELDS, LeadMatcher, attach_company, lead_events
-from firmlake.operators.ordering import top_per_key
-from firmlake.operators.skew import lookup_join
+from firmlake.jobs.leads import LEAD_KEY, route_leads
+from firmlake.operators.leads import COMPANY_ATTRIBUTES, TYPED_FIELDS, LeadMatcher, lead_events
 from firmlake.sources import tables
-from firmlake.sources.files import materialized
-from firmlake.sources.lake import Dataset, KeyedTable, Lake
+from firmlake.sources.lake import Dataset, Lake
 from firmlake.streaming.feed import Feed
 
-LEAD_KEY = ("tenant_id", "lead_id")
-LEAD_EVENT = "tenant_id bigint, lead_id bigint, event_id bigint"
-LEAD_STATES = f"""
-    {LEAD_EVENT}, match_type string, company_id string, action string, company_name string,
-    corporate_number string, industry_code string, employee_count int"""
-
 
 def landed_webhooks(bronze: str) -> Dataset:
     """Every CRM webhook, once, by the day it was received."""
     return Dataset(f"{bronze}/crm/webhooks", f"{tables.CRM_EVENTS}, dt date", ("dt",), format="json")
 
 
-def lead_states(silver: str) -> KeyedTable:
-    """What became of every lead's latest event."""
-    return KeyedTable(f"{silver}/crm_leads", LEAD_STATES, LEAD_KEY)
-
-
-def review_queue(ops: str) -> Dataset:
-    """The lead events that matched by name only, for a person to confirm."""
-    schema = f"{LEAD_EVENT}, typed_name string, company_id string, company_name string, similarity double"
-    return Dataset(f"{ops}/queues/lead_review", schema)
-
-
-def crawl_queue(ops: str) -> Dataset:
-    """The lead events that matched no company, for the crawler to look into."""
-    return Dataset(f"{ops}/queues/lead_crawl", f"{LEAD_EVENT}, typed_name string, website_url string")
-
-
-def contact_removals(ops: str) -> KeyedTable:
-    """The compliance record: which request each removed contact was removed for. It holds no address."""
-    schema = "contact_id bigint, request_id bigint, requested_at timestamp, matched_on string"
-    return KeyedTable(f"{ops}/compliance/contact_removals", schema, ("contact_id",))
-
-
-def removed_digests(ops: str) -> Dataset:
-    """Digests of the removed contacts' addresses, by which an earlier request that comes late still finds them."""
-    return Dataset(f"{ops}/compliance/removed_digests", "contact_id bigint, channel string, digest string")
-
-
 def land_webhooks(spark: SparkSession, feed: Feed, lake: Lake) -> StreamingQuery:
     """Land a feed of CRM events in bronze. Repeats are looked for only on the days that a batch touches."""
     events = feed.read(spark, tables.CRM_EVENTS).withColumn("dt", utc_day(F.col("received_at")))
@@ -75,40 +38,15 @@ def sync_leads(feed: Feed, companies: DataFrame, crm: Channel, lake: Lake) -> St
     attributes = companies.select("company_id", *COMPANY_ATTRIBUTES)
     newest = F.max(F.struct("occurred_at", "event_id", *TYPED_FIELDS, "website_url")).alias("event")
     leads = lead_events(feed.read(spark, tables.CRM_EVENTS)).groupBy(*LEAD_KEY).agg(newest)
-    match_type, action = F.col("match_type"), F.col("action")
-    next_step = F.when(match_type == "number", "push").when(match_type == "name", "review").otherwise("crawl")
+    latest = leads.select(*LEAD_KEY, "event.*").withColumn("dt", utc_day(F.col("occurred_at")))
 
     def act(batch: DataFrame) -> None:
-        typed = batch.withColumn("typed_name", F.col("company_name"))
-        matches = matcher.match(typed, keep=[*LEAD_KEY, "typed_name", "website_url"])
-        decided = materialized(attach_company(matches, attributes).withColumn("action", next_step))
-        crm.deliver(decided.where(action == "push").select("event_id", *LEAD_KEY, *attributes.columns), "event_id")
-        review_queue(lake.ops).append_new(decided.where(action == "review"), ["event_id"])
-        crawl_queue(lake.ops).append_new(decided.where(action == "crawl"), ["event_id"])
-        lead_states(lake.silver).upsert(decided)
-
-    return feed.start(leads.select(*LEAD_KEY, "event.*"), act, f"{lake.checkpoints}/lead_sync")
-
-
-def purge_opt_outs(spark: SparkSession, feed: Feed, lake: Lake) -> StreamingQuery:
-    """Remove published contacts as requests arrive, rewriting only the days that hold one.
-
-    A removal is recorded before the contact goes, so a repeated batch finishes the work and loses no record.
-    """
-    contacts, removals, removed = published_contacts(lake.silver), contact_removals(lake.ops), removed_digests(lake.ops)
-
-    def purge(batch: DataFrame) -> None:
-        requests = first_requests(batch)
-        live = address_digests(contacts.read(spark), "contact_id", "dt")
-        named = lookup_join(live, requests, ["channel", "digest"], ["contact_id"], "left_semi")
-        leaving = materialized(lookup_join(live, named, ["contact_id"], ["contact_id"], "left_semi"))
-        removed.append_new(leaving, ["contact_id", "channel"])
+        route_leads(batch, matcher, attributes, crm, lake)
 
-        found = removal_records(removed.read(spark), requests)
-        rivals = found.unionByName(removals.read(spark).join(found, "contact_id", "left_semi"))
-        removals.upsert(top_per_key(rivals, ["contact_id"], ["requested_at", "request_id"]))
+    return feed.start(latest, act, f"{lake.checkpoints}/lead_sync")
 
-        days = distinct_days(leaving, "dt")
-        contacts.replace_days(contacts.read(spark, days).join(leaving, "contact_id", "left_anti"), days)
 
+def purge_opt_outs(spark: SparkSession, feed: Feed, lake: Lake, secret: str | None = None) -> StreamingQuery:
+    """Remove published contacts as requests arrive. See ``ContactPurge`` for the ``secret``."""
+    purge = ContactPurge(spark, lake, secret)
     return feed.start(feed.read(spark, tables.OPT_OUTS), purge, f"{lake.checkpoints}/opt_outs")

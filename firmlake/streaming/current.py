@@ -1,24 +1,19 @@
-"""Streams that keep one current row per key: resolved companies, company signals and intent scores.
+"""Streams that keep one current row per key: resolved companies and company signals.
 
 A streaming aggregate holds each key's value in Spark's state store and emits only the keys that a batch
 touches, so the work per batch follows the size of the batch and not of the table.
 """
 
-from collections.abc import Iterator
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from firmlake.frames import no_rows
 from firmlake.functions.times import utc_today
 from firmlake.jobs.signals import activity_facts
 from firmlake.operators.activities import DELTA_STRENGTH, is_fresh
-from firmlake.operators.intent import score_companies, signal_counts, windowed_signals, with_scores
 from firmlake.operators.resolution import ENTITY_KEY_TYPE, entity_key, recency
-from firmlake.operators.skew import lookup_join
 from firmlake.sources import tables
 from firmlake.sources.lake import KeyedTable, Lake
 from firmlake.streaming.feed import Feed
@@ -26,9 +21,6 @@ from firmlake.streaming.feed import Feed
 CURRENT_SIGNALS = """
     company_id string, activity_type string, activity_id string, activity_date timestamp, title string,
     is_delta boolean, signal_strength double"""
-LIVE_SCORES = """
-    company_id string, score_date date, hiring_intent double, growth_intent double, funding_intent double,
-    composite_score double, employee_growth_rate double"""
 
 
 def live_companies(gold: str) -> KeyedTable:
@@ -42,11 +34,6 @@ def current_signals(gold: str) -> KeyedTable:
     return KeyedTable(f"{gold}/current_signals", CURRENT_SIGNALS, ("company_id", "activity_type"))
 
 
-def live_scores(features: str, day: date) -> KeyedTable:
-    """The intent scores of a day, as of the activities that have arrived so far."""
-    return KeyedTable(f"{features}/live_intent_scores/{day}", LIVE_SCORES, ("company_id",))
-
-
 def resolve_continuously(spark: SparkSession, feed: Feed, lake: Lake) -> StreamingQuery:
     """Keep ``live_companies`` current from a feed of company records. An older record never replaces a newer."""
     records = feed.read(spark, tables.COMPANY_RECORDS)
@@ -75,36 +62,3 @@ def track_signals(spark: SparkSession, feed: Feed, lake: Lake, as_of: date | Non
         current_signals(lake.gold).upsert(signals)
 
     return feed.start(newest.select("activity.*"), store, f"{lake.checkpoints}/current_signals")
-
-
-def score_continuously(
-    feed: Feed, companies: DataFrame, headcounts: DataFrame, lake: Lake, day: date
-) -> StreamingQuery:
-    """Keep a day's ``live_scores`` current from a feed of activities, starting from growth alone.
-
-    Each score date has its own checkpoint, and ids are remembered only inside its signal windows, which bounds
-    the state to 90 days of activities.
-    """
-    spark, scores = companies.sparkSession, live_scores(lake.features, day)
-    if not scores.exists(spark):
-        scores.replace(score_companies(companies, no_rows(spark, tables.ACTIVITIES), headcounts, day))
-
-    def rescore(counts: DataFrame) -> None:
-        known = scores.read(spark).select("company_id", "score_date", "employee_growth_rate")
-        scores.upsert(with_scores(lookup_join(known, counts, ["company_id"], ["company_id"], "inner")))
-
-    counts = signal_counts(_thinned(windowed_signals(feed.read(spark, tables.ACTIVITIES), day)))
-    return feed.start(counts, rescore, f"{lake.checkpoints}/live_intent_scores/{day}")
-
-
-def _thinned(rows: DataFrame) -> DataFrame:
-    """Drop the repeats within each Arrow batch.
-
-    A stream's ``distinct`` has no map-side step, so it would send every copy of a row to one task.
-    """
-
-    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct_rows, rows.schema)

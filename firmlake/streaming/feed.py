@@ -7,9 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from firmlake.sources.files import exists, scratch_folder
+from firmlake.sources.files import exists, scratch_folder, scratch_scope, touch
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+# Spark skips a file that is this much older than the newest it has seen, as a restored backfill would be.
+_MAX_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -37,8 +39,9 @@ class Feed:
         files = len(rows.inputFiles())
         if files < max(batches, 2):
             path = staging
-            if not exists(spark, f"{path}/_SUCCESS"):
-                rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path, mode="append")
+            if not exists(spark, f"{path}/_staged"):
+                rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path, "overwrite")
+                touch(spark, f"{path}/_staged")
             files = len(spark.read.schema(schema).parquet(path).inputFiles())
         # Every state partition writes a file per batch, so a small table should not be given hundreds.
         useful = max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
@@ -46,7 +49,7 @@ class Feed:
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The feed as a streaming DataFrame."""
-        reader = spark.readStream.schema(schema)
+        reader = spark.readStream.schema(schema).option("maxFileAge", _MAX_FILE_AGE)
         if self.files_per_batch:
             reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.path)
@@ -54,15 +57,18 @@ class Feed:
     def start(self, rows: DataFrame, store: Callable[[DataFrame], object], checkpoint: str) -> StreamingQuery:
         """Hand each batch of new or updated ``rows`` to ``store``.
 
-        After a stop the last batch may be handed over again, so ``store`` must be safe to repeat.
+        After a stop the last batch may be handed over again, so ``store`` must be safe to repeat. The scratch
+        tables of a batch are freed when it is stored.
         """
-        spark, staging = rows.sparkSession, scratch_folder(rows.sparkSession)
+        spark = rows.sparkSession
 
         def handle(batch: DataFrame, _batch_id: int) -> None:
             # Staged, the batch commits its state once and has a known size. It also leaves the stream's own
             # session, in which stateful queries turn adaptive execution off.
-            batch.write.parquet(staging, mode="overwrite")
-            store(spark.read.schema(batch.schema).parquet(staging))
+            with scratch_scope(spark):
+                staging = scratch_folder(spark)
+                batch.write.parquet(staging)
+                store(spark.read.schema(batch.schema).parquet(staging))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)

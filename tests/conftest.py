@@ -29,6 +29,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def tables(request):
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
 
 

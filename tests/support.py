@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from firmlake import frames
 from firmlake.operators import similarity, skew
 from firmlake.sources.tables import SCHEMAS, table_path
 
@@ -30,7 +29,6 @@ def misread(text):
 
 def treat_everything_as_large(monkeypatch):
     """Make a few rows take the paths meant for hot keys and for lookups too large to broadcast."""
-    monkeypatch.setattr(frames, "TRIVIAL_BYTES", -1)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(similarity, "_COMMON_COUNT", 3)
@@ -85,7 +83,11 @@ def assert_same_rows(actual, expected):
 
 def _comparable(value):
     if isinstance(value, dict):
-        return tuple((key, _comparable(json.loads(item) if key == "payload" else item)) for key, item in value.items())
+        return tuple((key, _comparable(_parsed(key, item))) for key, item in value.items())
     if isinstance(value, list):
         return tuple(map(_comparable, value))
     return f"{value:.12g}" if isinstance(value, float) else value
+
+
+def _parsed(column, value):
+    return json.loads(value) if column == "payload" and value else value

@@ -48,7 +48,7 @@ def cleansed_by_hand(sightings, code_lists):
         valid = (
             name
             and (not raw["corporate_number"] or len(number or "") == 13)
-            and re.fullmatch(r"(\d{3}-?\d{4})?", raw.get("postal_code") or "")
+            and re.fullmatch(r"(\d{3}-?\d{4}\n?)?", raw.get("postal_code") or "")
             and (raw["employee_count"] or 0) >= 0
         )
         row = (raw["origin"], raw["origin_id"], name, number, code, raw["employee_count"], raw["updated_at"])
@@ -114,6 +114,28 @@ def test_a_daily_run_can_stop_after_any_stage(spark, lake, code_lists, monkeypat
     assert job.run(DAYS).count() == 3
 
 
+def test_a_daily_run_leaves_the_rows_of_the_cleansing_job(spark, tables, lake):
+    published = values(silver_cleansing(spark, tables, lake.root).where("status = 'published'"), "origin", "origin_id")
+    whole_day = sum(sighting["updated_at"].date() == DAY for sighting in crawl_sightings(tables))
+    assert values(daily_run(spark, tables, lake.root, [DAY]), "items") == [whole_day]
+    assert values(companies.clean_companies(lake.silver).read(spark), "origin", "origin_id") == published
+
+
+def test_late_pages_add_to_a_day_or_withdraw_it_and_correct_the_later_days(spark, lake, code_lists):
+    def run(pages):
+        audit = DailyRun(frame(spark, schemas.CRAWL_PAGES, pages), code_lists, lake).run(DAYS[:2])
+        return [row[1:] for row in values(audit, "dt", "items", "inserted", "updated", "gold_rows")]
+
+    pages = [fetch(1, "06-01", "A", ONE), fetch(2, "06-02", "B", TWO)]
+    assert run(pages) == [(1, 1, 0, 1), (1, 1, 0, 2)]
+    pages.append(fetch(3, "06-01T18:00", "early B", TWO))
+    assert run(pages) == [(2, 2, 0, 2), (1, 0, 1, 2)]
+    assert values(crawled_companies(lake.gold).read(spark), "company_name") == ["A", "B"]
+    pages.append(fetch(4, "06-01T19:00", ""))
+    assert run(pages) == [(3, 0, 0, 0), (1, 1, 0, 1)]
+    assert values(crawled_companies(lake.gold).read(spark), "company_name") == ["B"]
+
+
 def test_a_day_without_pages_is_audited_and_not_published(spark, lake, code_lists):
     job = DailyRun(frame(spark, schemas.CRAWL_PAGES, [fetch(1, "06-01", "A")]), code_lists, lake)
     assert values(job.run(DAYS[:2]))[1] == (DAYS[1], 0, 0, 0.0, False, 0, 0, 1)
@@ -122,7 +144,8 @@ def test_a_day_without_pages_is_audited_and_not_published(spark, lake, code_list
 def test_numbers_without_digits_do_not_collapse_into_one_company(spark, lake, code_lists):
     pages = [fetch(1, "06-01", "A", "INVALID"), fetch(2, "06-01", "B", ""), fetch(3, "06-01", "C", "")]
     landing.land_crawl(frame(spark, schemas.CRAWL_PAGES, [*pages, fetch(4, "06-01", "crawled", ONE)]), lake.bronze)
-    line = json.dumps({"company_name": "registered", "corporate_number": ONE, "updated_at": "2026-06-01T00:00:00Z"})
+    registered = {"company_name": "registered", "corporate_number": ONE, "postal_code": "150-0031\n"}
+    line = json.dumps({**registered, "updated_at": "2026-06-01T00:00:00Z"})
     landing.land_register(frame(spark, schemas.REGISTRY_LINES, [(0, at("06-02"), line)]), lake.bronze)
     for _ in range(2):
         companies.cleanse_companies(code_lists, lake.bronze, lake.silver, DAY)

@@ -1,11 +1,16 @@
 """Stored deals and contacts. The addresses are made up for the tests."""
 
+import hashlib
+import hmac
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
-from firmlake.jobs import crm
+from firmlake.jobs import contacts, crm
+from firmlake.plans.streams import stream_opt_outs
 from firmlake.sources import tables as schemas
+from firmlake.sources.lake import Dataset
 from tests.support import at, frame, values
 
 
@@ -36,6 +41,57 @@ def test_no_file_keeps_a_contact_who_has_opted_out_since(spark, lake):
     rows = [(1, "c", None, "Gone@x.example", None, at("06-01")), (2, "c", None, "stays@x.example", "", at("06-02"))]
     for requests in ([], [(1, " ｇｏｎｅ@X.example", "", at("06-03"))]):
         registry = frame(spark, schemas.OPT_OUTS, requests)
-        crm.publish_contacts(frame(spark, schemas.CONTACTS, rows), registry, lake.silver)
+        contacts.publish_contacts(frame(spark, schemas.CONTACTS, rows), registry, lake)
     files = Path(lake.root).rglob("*.parquet")
     assert [email for file in files for email in pq.read_table(file)["email"].to_pylist()] == ["stays@x.example"]
+
+
+def people(spark, *ids):
+    return frame(spark, schemas.CONTACTS, [(n, "c", None, None, f"03{n}", at("06-01")) for n in ids])
+
+
+def request_for(spark, n):
+    return frame(spark, schemas.OPT_OUTS, [(n, None, f"03-{n}", at("06-20"))])
+
+
+def test_a_purge_killed_inside_the_rewrite_loses_nobody_else(spark, lake, monkeypatch):
+    def killed_after_clearing(dataset, rows, days, replace_days=Dataset.replace_days):
+        replace_days(dataset, rows.limit(0), days)
+        raise InterruptedError
+
+    contacts.publish_contacts(people(spark, 1, 2, 3), None, lake)
+    purge, published = contacts.ContactPurge(spark, lake), contacts.published_contacts(lake.silver)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Dataset, "replace_days", killed_after_clearing)
+        purge(request_for(spark, 1))
+    assert published.read(spark).isEmpty()
+    purge(request_for(spark, 1))
+    assert values(published.read(spark), "contact_id") == [2, 3]
+
+    contacts.publish_contacts(people(spark, 1, 2, 4), None, lake)
+    purge(request_for(spark, 4))
+    assert values(published.read(spark), "contact_id") == [2]
+
+
+def test_a_purge_opens_only_the_buckets_it_hits_and_keeps_keyed_digests(spark, lake):
+    contacts.publish_contacts(people(spark, *range(40)), None, lake)
+    # The secret and the unreadable files are made up for the test.
+    purge, index = contacts.ContactPurge(spark, lake, "made up", buckets=4), contacts.address_index(lake.ops)
+    purge(request_for(spark, 99))
+    (own,) = values(index.read(spark).where("contact_id = 7"), "bucket")
+    for bucket in set("0123") - {own}:
+        Path(index.path, f"bucket={bucket}", "broken.parquet").write_text("not parquet")
+    purge(request_for(spark, 7))
+    digest = hmac.new(hashlib.sha256(b"made up").digest(), b"037", "sha256").hexdigest()
+    assert values(contacts.removed_digests(lake.ops).read(spark)) == [(7, "phone", digest)]
+
+
+def test_no_contact_returns_where_spark_leaves_no_success_markers(spark, tables, lake):
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        for _ in range(2):
+            removed = set(values(stream_opt_outs(spark, tables, lake.root), "contact_id"))
+    finally:
+        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    everyone = set(values(schemas.read_table(spark, tables, "contacts"), "contact_id"))
+    assert removed and values(contacts.published_contacts(lake.silver).read(spark), "contact_id") == sorted(everyone - removed)

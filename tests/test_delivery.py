@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
@@ -54,29 +55,48 @@ def test_delays_double_up_to_the_cap():
 def test_an_exhausted_record_becomes_a_dead_letter_and_nothing_is_sent_twice(spark, channel, log):
     for _ in range(2):
         assert channel.deliver(records(spark, 1, 2, 3, 3), "id") == 1
-        outcomes = values(channel.outcomes.read(spark), "delivery_key", "status", "attempts")
+        outcomes = values(channel.outcomes(spark), "delivery_key", "status", "attempts")
         assert outcomes == [("1", "delivered", 1), ("2", "delivered", 2), ("3", "dead_letter", 2)]
-    assert values(channel.dead_letters.read(spark)) == [("3", '{"id":3,"note":null}', "bad record", 2)]
+    assert values(channel.dead_letters(spark)) == [("3", '{"id":3,"note":null}', "bad record", 2)]
     assert sorted(log()) == [["1", 1], ["2", 1], ["2", 2], ["3", 1], ["3", 2]]
 
 
 def test_a_restarted_replay_skips_what_it_had_recorded(spark, channel, log, monkeypatch):
-    def stop(table, rows):
+    def stop(table, rows, record=KeyedTable.upsert):
+        record(table, rows)
         raise InterruptedError
 
     channel.deliver(records(spark, 1, 3, 9), "id")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "replace", stop)
+        patch.setattr(KeyedTable, "upsert", stop)
         channel.replay(spark)
     assert channel.replay(spark) == 1
-    assert values(channel.dead_letters.read(spark), "delivery_key", "attempts") == [("9", 6)]
+    assert values(channel.dead_letters(spark), "delivery_key", "attempts") == [("9", 6)]
     assert sorted(key for key, _ in log()) == ["1"] + ["3"] * 3 + ["9"] * 6
 
 
+def test_a_dated_delivery_opens_no_other_day_and_files_the_letters_of_a_stopped_call(spark, channel, log, monkeypatch):
+    def stop(table, rows):
+        raise InterruptedError
+
+    def deliver(day, *ids):
+        return channel.deliver(records(spark, *ids).withColumn("day", F.lit(day).cast("date")), "id", day="day")
+
+    deliver("2026-06-01", 1)
+    # A deliberately unreadable file, made up to prove that the first day is left alone.
+    Path(channel.folder, "outcomes", "dt=2026-06-01", "broken.parquet").write_text("not parquet")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(KeyedTable, "upsert", stop)
+        deliver("2026-06-02", 3)
+    assert deliver("2026-06-02", 3) == 1
+    assert values(channel.dead_letters(spark), "payload") == ['{"id":3,"note":null}']
+    assert sorted(log()) == [["1", 1], ["3", 1], ["3", 2]]
+
+
 def test_an_error_that_is_not_retryable_is_not_retried(spark, channel):
     strict = replace(channel, policy=replace(channel.policy, retry_on=(ConnectionError,)))
     strict.deliver(records(spark, 2), "id")
-    assert values(strict.dead_letters.read(spark), "attempts") == [1]
+    assert values(strict.dead_letters(spark), "attempts") == [1]
 
 
 def test_a_channel_can_fix_its_number_of_senders(spark, channel, log):

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmlake.functions import json_values, language, names, rules, segments, text, times
-from firmlake.functions.numbers import round_exact
+from firmlake.functions.numbers import exact_sum, round_exact
 from firmlake.functions.urls import host_of
 from tests.support import applied, at, misread
 
@@ -166,6 +166,8 @@ def test_members_keep_their_types_and_the_last_repeat_counts(spark):
 
 def test_instants_need_a_zone_and_a_real_date(spark):
     same = ["2026-06-01T09:00:00+09:00", "2026-06-01T00:00:00Z", "2026-06-01T09:00+0900", "2026-05-31T19:00:00.0-05"]
+    same += ["20260601T000000Z", "20260601T0900+09", "2026-06-01T09:00:00,000+09:00"]
+    check(spark, times.parse_instant, {"20260601T090000,5+0900": at("06-01T00:00:00.5"), "20260230T000000Z": None})
     unusable = ["2026-06-01T00:00:00", "2026-06-01", "2026-02-30T00:00:00Z", "2026-06-01T25:00:00Z", "令和8年6月", None]
     check(spark, times.parse_instant, dict.fromkeys(same, at("06-01")) | dict.fromkeys(unusable))
 
@@ -180,3 +182,10 @@ def test_days_and_hours_are_utc_whatever_the_session_zone(spark):
 def test_host_of_takes_urls_as_typed(spark):
     examples = {"　HTTPS://WWW.A.example:8/x": "a.example", "www.www.b?q": "www.b", "ftp://c": "ftp", "/": ""}
     check(spark, host_of, examples)
+
+
+def test_a_total_that_overflows_is_an_error(spark):
+    amounts = spark.range(3).selectExpr("if(id > 0, 5000000000000000000, NULL) AS amount")
+    assert amounts.limit(2).agg(exact_sum(F.col("amount"))).first()[0] == 5 * 10**18
+    with pytest.raises(Exception, match="overflows"):
+        amounts.agg(exact_sum(F.col("amount"))).first()

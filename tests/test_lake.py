@@ -70,6 +70,18 @@ def test_upserts_apply_in_order_and_compact(spark, lake):
         assert len(table.live_folders(spark)) <= 3
 
 
+def test_few_changes_never_rewrite_a_large_snapshot(spark, lake):
+    table = KeyedTable(lake.gold, KEYED, ("key",), compact_after=2)
+    expected = {str(n): 0 for n in range(40)}
+    table.replace(frame(spark, KEYED, expected.items()))
+    (snapshot,) = table.live_folders(spark)
+    for changes in ({"1": 1}, {"1": 2, "new": 2}, {}, {"2": 4}):
+        table.upsert(frame(spark, KEYED, changes.items()))
+        expected |= changes
+    assert table.live_folders(spark)[:-1] == [snapshot]
+    assert values(table.read(spark)) == sorted(expected.items())
+
+
 def test_a_failed_write_leaves_the_earlier_table(spark, lake):
     table = KeyedTable(lake.gold, KEYED, ("key",))
     table.replace(frame(spark, KEYED, [("a", 1)]))

@@ -43,3 +43,12 @@ def test_date_bounds_and_column_pruning_reach_the_scan(explain, name):
 )
 def test_no_needless_shuffle(explain, name, shuffles):
     assert explain(name).count("Exchange") == shuffles
+
+
+def test_enrichment_drops_repeats_without_sorting_wide_rows(explain):
+    assert not re.search(r"Sort\b|SortAggregate", explain("company_enrichment"))
+
+
+def test_filters_come_before_unicode_folding_and_so_reach_the_scan(explain):
+    titles = [scan for scan in re.findall(r"FileScan.*activities\.parquet.*", explain("company_dossier")) if "title" in scan]
+    assert titles and all("LessThan(activity_date" in scan.partition("PushedFilters")[2] for scan in titles)

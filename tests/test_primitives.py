@@ -50,7 +50,6 @@ def test_salted_join_spreads_a_hot_key_over_all_tasks(spark, without_automatic_t
 
 def test_lookup_join_broadcasts_only_what_measures_small(rows, monkeypatch, without_automatic_tuning):
     lookup = rows.select("id", F.col("value").alias("extra"))
-    monkeypatch.setattr(frames, "TRIVIAL_BYTES", -1)
     assert "BroadcastHashJoin" in physical_plan(skew.lookup_join(rows, lookup, ["id"], ["id"]))
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
     assert "Broadcast" not in physical_plan(skew.lookup_join(rows, lookup, ["id"], ["id"]))
@@ -62,6 +61,19 @@ def test_a_small_batch_filters_a_large_table_before_any_shuffle(spark):
     assert values(fresh, "id") == [-2, -1]
 
 
+def test_only_keys_that_measure_small_are_broadcast_as_a_filter(rows, monkeypatch, without_automatic_tuning):
+    few = skew.needed_for(rows.where("id < 3"), rows, ["id"])
+    assert re.search("BroadcastHashJoin.*LeftSemi", physical_plan(few)) and values(few, "id") == [0, 1, 2]
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 10)
+    assert skew.needed_for(rows.where("id < 3"), rows, ["id"]) is rows
+
+
+def test_a_many_to_many_key_is_hot_by_the_product_of_its_sides(spark):
+    left, right = spark.range(40).selectExpr("id", "0 AS key"), spark.range(5000).selectExpr("id AS other", "0 AS key")
+    joined = skew.salted_join(left, right, ["key"], ["id"], "inner", fans_out=True)
+    assert "_salt" in physical_plan(joined) and joined.count() == 200_000
+
+
 def test_top_per_key_prunes_before_the_shuffle(rows):
     plan = physical_plan(ordering.top_per_key(rows, ["key"], ["id"], 3))
     assert plan.index("Exchange hashpartitioning(key") < plan.index("3, Partial")
@@ -98,6 +110,14 @@ def test_reachable_has_no_depth_limit_and_survives_cycles(spark):
     assert dict(values(reached)) == brute_force.depths([0, 99], edges)
 
 
+def test_a_long_pagination_takes_tens_of_steps(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(graph, "scratch_folder", lambda _: str(tmp_path))
+    edges = [edge for n in range(1000) for edge in [(n, n + 1), (n + 1, n), (n, 0), (n, 5000 + n)]] + [(100, 150)]
+    reached = graph.reachable(frame(spark, "node int", [(0,)]), frame(spark, "source int, target int", edges))
+    assert dict(values(reached)) == brute_force.depths([0], edges)
+    assert len(list(tmp_path.iterdir())) <= 25
+
+
 def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     draw = random.Random(4)
     edges = [(n, n + 1) for n in range(150)] + [(1000, n) for n in range(1001, 1200)] + [(7000, 7000)]

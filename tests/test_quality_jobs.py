@@ -69,10 +69,20 @@ def test_a_replay_publishes_the_recovered_once_and_keeps_only_the_invalid(spark,
     assert values(published, "record_id", "postal_code") == [(1, None), (3, "150-0031")]
 
 
+def test_a_replay_releases_a_failed_batch_only_when_told_to(spark, lake):
+    records = frame(spark, schemas.COMPANY_RECORDS, [record(1), record(2, employee_count=-1), record(3, company_name="")])
+    quality.gate_records(records, lake.silver)
+    published, held = quality.published_records(lake.silver), quality.held_records(lake.silver)
+    assert values(quality.replay_held_records(spark, lake.silver), "record_id") == [2, 3]
+    assert (values(published.read(spark), "record_id"), values(held.read(spark), "record_id")) == ([2], [1, 3])
+    quality.replay_held_records(spark, lake.silver, release_batches=True)
+    assert (values(published.read(spark), "record_id"), values(held.read(spark), "record_id")) == ([1, 2], [3])
+
+
 def test_profile_of_a_mixed_text(spark):
-    rows = frame(spark, "text string", [("株式会社AcmeCorpは企業データを提供します。",), (None,)])
+    rows = frame(spark, "text string", [("港の倉庫にRobotを導入。",), (None,)])
     profiles = values(with_language_profile(rows, "text").drop("text"))
-    assert profiles == [(0, 0.0, False, False, "empty"), (25, 0.667, True, False, "japanese")]
+    assert profiles == [(0, 0.0, False, False, "empty"), (14, 0.615, True, False, "japanese")]
 
 
 def test_texts_are_routed_and_repaired_once(spark, lake):
@@ -93,6 +103,20 @@ def test_the_gate_can_let_latin_text_pass(spark, lake):
     assert values(quality.text_routes(spark, lake.silver), "route") == ["publish"]
 
 
+def test_a_changed_text_or_verdict_replaces_the_earlier_route(spark, lake):
+    def gate(contents, **options):
+        texts = [("summary", str(n), text) for n, text in enumerate(contents)]
+        quality.gate_texts(frame(spark, quality.TEXTS, texts), lake.silver, **options)
+
+    gate(["hiring", "旧版", "求人", misread("お知らせです"), None, "不変"])
+    quality.repair_held_texts(spark, lake.silver)
+    gate(["hiring", "新版", "", "書き直し", None], require_japanese=False)
+    routes = [route for _, route in values(quality.text_routes(spark, lake.silver), "text_id", "route")]
+    assert routes == ["publish", "publish", "drop", "publish", "drop", "publish"]
+    published = values(quality.published_texts(lake.silver).read(spark), "text_id", "text")
+    assert published == [("0", "hiring"), ("1", "新版"), ("3", "書き直し"), ("5", "不変")]
+
+
 def test_a_monitoring_run_is_recorded_once_and_alerts_when_there_is_nothing_to_measure(spark, lake):
     company = {"company_id": "c", "company_name": "A", "prefecture_code": "13", "address": "x"}
     contents = {schemas.COMPANIES: [company], schemas.ACTIVITIES: [], schemas.CRM_EVENTS: []}

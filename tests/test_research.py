@@ -78,6 +78,16 @@ def test_an_opener_uses_only_its_own_tenants_history(spark, companies, activitie
     assert all(("新工場を建設" in talk) == (company == "a") for (company, _), talk in talks.items())
 
 
+def test_an_opener_cites_no_old_signal_and_is_written_once(spark, companies, activities):
+    def writer(facts):
+        return F.concat(templates.opener_template(facts), F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")))
+
+    deals = frame(spark, "tenant_id bigint, company_id string, outcome string", [])
+    openers = research.write_openers(companies, activities, deals, NOW + timedelta(days=1), writer)
+    assert values(openers, "signal_title") == [None, None]
+    assert values(openers, "hook_talk") == values(openers, "hook_talk")
+
+
 def test_every_sample_company_gets_an_opener(spark, tables):
     openers = plans.hook_talk_generation(spark, tables).where("tenant_id IS NULL AND hook_talk IS NOT NULL")
     assert values(openers, "company_id") == sorted(row["company_id"] for row in rows_of(tables, "companies"))
@@ -99,22 +109,31 @@ def test_only_a_well_formed_reply_scores_a_lead(spark, activities):
     assert statuses == [("scored", 70), *[("bad_reply", None)] * 3, ("unmatched", None)]
 
 
-def test_the_rubric_scores_every_matched_sample_lead(spark, tables):
+def test_the_rubric_scores_every_sample_lead(spark, tables):
     status = "if(company_id IS NULL, 'unmatched', 'scored')"
     expected = f"SELECT tenant_id, lead_id, company_id, {status} FROM {CURRENT_LEADS}"
-    rated = values(plans.lead_scoring(spark, tables), "tenant_id", "lead_id", "company_id", "status")
+    scored = plans.lead_scoring(spark, tables).where("lead_score BETWEEN 0 AND 100")
+    rated = values(scored, "tenant_id", "lead_id", "company_id", "status")
     assert rated == sorted(tuple(row.values()) for row in run_sql(tables, expected).to_pylist())
 
 
-def test_the_switch_model_finds_switchers_it_was_not_told_about(spark, tables):
-    master = rows_of(tables, "companies")
-    switchers = [row["company_id"] for row in master if (row["employee_count"] or 0) >= 50]
-    told, withheld = switchers[::2], switchers[1::2]
-    scores = plans.ec_switch_score(spark, tables, has_switched=F.col("company_id").isin(told)).collect()
+def test_the_switch_model_finds_switchers_it_was_not_told_about(spark, tables, tmp_path):
+    truth = {row["company_id"]: (row["employee_count"] or 0) >= 50 for row in rows_of(tables, "companies")}
+    told, withheld = list(truth.items())[::2], list(truth.items())[1::2]
+    frame(spark, "company_id string, switched boolean", told).write.parquet(str(tmp_path / "switches"))
+    scores = plans.ec_switch_score(spark, tables, switches=str(tmp_path / "switches")).collect()
     learned = {row.company_id: row.model_score for row in scores}
-    assert len(scores) == len(learned) == len(master)
-    assert auc([learned[company] for company in withheld], [learned[c] for c in learned.keys() - switchers]) > 0.9
-    assert all(row.ec_switch_score == round((row.rule_score + row.model_score) / 2, 4) for row in scores)
+    assert len(scores) == len(learned) == len(truth)
+    assert auc(*([learned[company] for company, did in withheld if did == side] for side in (True, False))) > 0.9
+    assert all(row.ec_switch_score == round((row.rule_score + row.model_percentile) / 2, 4) for row in scores)
+    assert scores[0].label == "known_switches" and scores[0].held_out_auc > 0.9
+
+
+def test_the_default_switch_score_names_its_proxy_and_is_more_than_the_rule(spark, tables):
+    scores = plans.ec_switch_score(spark, tables)
+    ((label, quality),) = values(scores.select("label", "held_out_auc").distinct())
+    assert label == "online_seller_proxy" and quality > 0.8
+    assert scores.corr("rule_score", "ec_switch_score") < 0.97
 
 
 def test_the_win_model_ranks_held_out_deals_and_stores_its_work(spark, lake):

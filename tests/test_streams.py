@@ -1,19 +1,25 @@
 """Streams across restarts: each delivery is a new run, and the last batch before it is made to repeat.
 
+The later delivery always looks 30 days older than the first, as a restored backfill does.
 The addresses are made up for the tests.
 """
 
+import os
+import time
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from firmlake.jobs.crm import publish_contacts
+from firmlake.jobs import leads
+from firmlake.jobs.contacts import contact_removals, publish_contacts
 from firmlake.jobs.delivery import drill_channel
 from firmlake.jobs.signals import activity_facts
 from firmlake.sources import tables as schemas
+from firmlake.sources.files import list_names, materialized, shared_folder
 from firmlake.streaming import counters, crm, current
 from firmlake.streaming.feed import Feed
 from tests.support import DAY, at, frame, values
@@ -39,7 +45,10 @@ def run_with_restart(spark, tmp_path):
         frame(spark, schema, first_rows).write.parquet(landing)
         with pytest.raises(StreamingQueryException, match="simulated crash"):
             start(CrashingFeed(landing)).awaitTermination()
+        on_time = set(Path(landing).glob("*.parquet"))
         frame(spark, schema, later_rows).write.parquet(landing, mode="append")
+        for file in set(Path(landing).glob("*.parquet")) - on_time:
+            os.utime(file, (time.time() - 30 * 86_400,) * 2)
         start(Feed(landing)).awaitTermination()
 
     return run
@@ -71,6 +80,15 @@ def test_a_stored_table_replays_in_batches_on_its_own_state_partitions(spark, ta
     assert spark.conf.get("spark.sql.shuffle.partitions") != "2"
 
 
+def test_a_batch_leaves_no_scratch_tables_behind(spark, lake, tmp_path):
+    feed = Feed(str(tmp_path / "landing"))
+    spark.range(3).write.parquet(feed.path)
+    outside = materialized(spark.range(1))
+    before = list_names(spark, shared_folder(spark))
+    feed.start(feed.read(spark, "id bigint"), materialized, lake.checkpoints).awaitTermination()
+    assert list_names(spark, shared_folder(spark)) == before and outside.count() == 1
+
+
 def test_webhooks_land_once(spark, lake, run_with_restart):
     early, late = lead(1, 1, "06-20"), lead(2, 2, "01-01")
     run_with_restart(lambda feed: crm.land_webhooks(spark, feed, lake), schemas.CRM_EVENTS, [early] * 2, [late, early])
@@ -94,18 +112,24 @@ def test_each_newly_current_fresh_signal_becomes_a_fact_once(spark, lake, run_wi
     assert values(activity_facts(lake.gold).read(spark), "activity_id") == ["1", "2", "4"]
 
 
-def test_scores_count_each_activity_once(spark, lake, run_with_restart):
+def test_scores_count_each_activity_once_and_a_new_date_replays_nothing(spark, lake, run_with_restart, tmp_path):
     companies = frame(spark, schemas.COMPANIES, [{"company_id": name} for name in "abc"])
 
-    def start(feed):
-        return current.score_continuously(feed, companies, frame(spark, schemas.HEADCOUNTS, []), lake, DAY)
+    def start(feed, day=DAY):
+        return counters.score_continuously(feed, companies, frame(spark, schemas.HEADCOUNTS, []), lake, day)
 
     first = [activity("1", "06-29"), activity("2", "06-29", company="b")]
     later = [*first, activity("3", "04-05", company="b"), activity("4", "06-01", company="unknown")]
     run_with_restart(start, schemas.ACTIVITIES, first, later)
-    scores = current.live_scores(lake.features, DAY).read(spark)
+    scores = counters.live_scores(lake.features, DAY).read(spark)
     assert values(scores, "company_id", "funding_intent") == [("a", 0.5), ("b", 1.0), ("c", 0.0)]
 
+    next_week = DAY + timedelta(days=7)
+    query = start(Feed(str(tmp_path / "landing")), next_week)
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 0
+    assert values(counters.live_scores(lake.features, next_week).read(spark), "funding_intent") == [0.0, 0.5, 0.5]
+
 
 def test_a_window_is_corrected_months_later(spark, lake, run_with_restart):
     first = [activity("1", "01-01T00:14:59"), activity("2", "06-30")]
@@ -133,22 +157,22 @@ def test_lead_events_are_pushed_or_queued_once(spark, lake, run_with_restart):
     later = [*first, lead(4, 1, "06-01"), lead(49, 3, "06-03", corporate_number=NUMBER)]
     run_with_restart(lambda feed: crm.sync_leads(feed, companies, channel, lake), schemas.CRM_EVENTS, first, later)
 
-    states = values(crm.lead_states(lake.silver).read(spark), "event_id", "action")
+    states = values(leads.lead_states(lake.silver).read(spark), "event_id", "action")
     assert states == [(1, "push"), (2, "review"), (49, "push")]
-    assert values(channel.outcomes.read(spark), "delivery_key", "attempts") == [("1", 1), ("49", 5)]
-    assert values(channel.dead_letters.read(spark), "delivery_key") == ["49"]
-    assert values(crm.review_queue(lake.ops).read(spark), "typed_name", "company_name") == [("青空物流社", "青空物流")]
-    assert values(crm.crawl_queue(lake.ops).read(spark), "event_id") == [3]
+    assert values(channel.outcomes(spark), "delivery_key", "attempts") == [("1", 1), ("49", 5)]
+    assert values(channel.dead_letters(spark), "delivery_key") == ["49"]
+    assert values(leads.review_queue(lake.ops).read(spark), "typed_name", "company_name") == [("青空物流社", "青空物流")]
+    assert values(leads.crawl_queue(lake.ops).read(spark), "event_id") == [3]
 
 
 def test_removed_contacts_leave_the_files_and_keep_their_earliest_request(spark, lake, run_with_restart):
     contacts = [(n, "c", None, f"{n}@x.example", f"03-{n}", at(f"06-0{min(n, 2)}")) for n in (1, 2, 3)]
-    publish_contacts(frame(spark, schemas.CONTACTS, contacts), frame(spark, schemas.OPT_OUTS, []), lake.silver)
+    publish_contacts(frame(spark, schemas.CONTACTS, contacts), frame(spark, schemas.OPT_OUTS, []), lake)
     first = [(10, "1@X.example", None, at("06-20"))]
     later = [(11, "1@x.example", "031", at("06-10")), (12, None, "032", at("06-21"))]
     run_with_restart(lambda feed: crm.purge_opt_outs(spark, feed, lake), schemas.OPT_OUTS, first, later)
 
-    removals = values(crm.contact_removals(lake.ops).read(spark), "contact_id", "request_id", "matched_on")
+    removals = values(contact_removals(lake.ops).read(spark), "contact_id", "request_id", "matched_on")
     assert removals == [(1, 11, "both"), (2, 12, "phone")]
     stored = str([pq.ParquetFile(file).read().to_pylist() for file in Path(lake.root).rglob("*.parquet")])
     assert stored.count("@x.example") == stored.count("3@x.example") == 1
