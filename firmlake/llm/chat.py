@@ -23,7 +23,7 @@ ROLE_ESCAPES = {**TEXT_ESCAPES, ":": r"\c"}
 
 @dataclass(frozen=True)
 class Said:
-    """A turn of a fixed role. Its text is the fields at ``paths``, a blank line apart; it is left out if all are null."""
+    """A turn of a fixed role: the fields at ``paths``, a blank line apart. It is left out if all are null."""
 
     role: str
     paths: tuple[str, ...]
@@ -163,7 +163,8 @@ def format_conversations(
     end = F.sum(F.octet_length(line)).over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - len(TURN_CLOSE)
     span = F.struct((F.col("end") - F.octet_length("body")).alias("start"), "end")
     placed = F.struct(span.alias("span"), role.isin(*trained_roles).alias("trained"), line.alias("line"))
-    parts = turns.withColumn("end", end).groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(placed)).alias("all"))
+    in_order = F.sort_array(F.collect_list(placed)).alias("all")
+    parts = turns.withColumn("end", end).groupBy("conv_id", "part").agg(in_order)
     loss_spans = F.filter("all", lambda one: one.trained)["span"]
     return parts.select("conv_id", "part", F.array_join("all.line", "").alias("text"), loss_spans.alias("loss_spans"))
 

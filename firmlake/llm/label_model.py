@@ -71,7 +71,8 @@ def _maximise(votes: np.ndarray, weights: np.ndarray, leanings: np.ndarray) -> L
     fired = alone[:, :, 1]
     overall = (fired + _PSEUDO_DOCUMENTS * expected) / (totals[:, None] + _PSEUDO_DOCUMENTS)
     given = np.eye(2)[_parent_votes(votes, parents)]
-    chances, hits = np.einsum("yn,niv->yiv", weights, given), np.einsum("yn,niv->yiv", weights, given * votes[..., None])
+    chances = np.einsum("yn,niv->yiv", weights, given)
+    hits = np.einsum("yn,niv->yiv", weights, given * votes[..., None])
     rates = (hits + _PSEUDO_DOCUMENTS * overall[..., None]) / (chances + _PSEUDO_DOCUMENTS)
 
     precision = (fired[1] + logistic(leanings)) / (fired.sum(axis=0) + 1)

@@ -24,6 +24,8 @@ from firmlake.sources.files import materialized
 # No word holds a space.
 END_TOKEN = " "
 _ENDING_BYTES = 3
+# With ``head_tokens``, this bounds the bytes that are collected and sent to every task.
+_LONGEST_HEAD_TOKEN = 64
 _COUNTING_BYTES = 32 * 2**20
 _MODELLING_BYTES = 8 * 2**20
 _BLOCK_ROWS = 256
@@ -176,11 +178,11 @@ def _choose_symbols(counts: DataFrame, settings: ModelSettings) -> Symbols:
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` of the most frequent tokens, in order.
+    """At most ``limit`` of the most frequent short tokens, in order.
 
     The cut comes from a histogram with a few hundred logarithmic bins, so that no task has to merge the others' tops.
     """
-    level = F.floor(F.log2("count") * 8)
+    counts, level = counts.where(F.octet_length("token") <= _LONGEST_HEAD_TOKEN), F.floor(F.log2("count") * 8)
     lowest, taken = math.inf, 0
     for candidate, tokens in sorted(counts.groupBy(level).count().collect(), reverse=True):
         taken += tokens

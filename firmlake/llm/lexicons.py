@@ -24,6 +24,7 @@ _PLAIN = bytes.maketrans(
 _WIDE_PUNCTUATION = "¡¿«»‘’“”„…–—、。！？"
 # One text vouches for a term with at most this many different words.
 _MAX_EVIDENCE = 3
+_LONGEST_TERM = 64
 
 
 def plain_words(texts: pa.Array) -> Words:
@@ -48,6 +49,17 @@ def term_matches(words: pa.Array, terms: Sequence[str]) -> pa.ListArray:
     return as_lists((found >= 0).sum(axis=1), found[found >= 0])
 
 
+def term_evidence(words: Words, matches: pa.ListArray) -> pa.ListArray:
+    """For each text, a term's position once for each different word that matches it, up to ``_MAX_EVIDENCE`` times."""
+    matching = np.flatnonzero((matches.value_lengths().to_numpy() > 0)[words.codes])
+    pairs = np.sort(words.owners[matching].astype(np.int64) << 32 | words.codes[matching])
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    lists = matches.take(pairs & 0xFFFFFFFF)
+    hits = np.sort(pairs[lists.value_parent_indices().to_numpy()] >> 32 << 32 | lists.flatten().to_numpy())
+    hits = np.delete(hits, _MAX_EVIDENCE + np.flatnonzero(hits[_MAX_EVIDENCE:] == hits[:-_MAX_EVIDENCE]))
+    return as_lists(np.bincount(hits >> 32, minlength=len(words.sizes)), (hits & 0xFFFFFFFF).astype(np.int32))
+
+
 def mine_terms(examples: DataFrame, min_evidence: float, max_terms: int, max_candidates: int) -> dict[str, float]:
     """The terms that mark ``label`` 1 in a bounded sample of ``text`` rows, with their evidence in nats, best first.
 
@@ -62,14 +74,14 @@ def mine_terms(examples: DataFrame, min_evidence: float, max_terms: int, max_can
         return {}
     base, marked, unmarked = positives / total, F.col("marked"), F.col("unmarked")
     promise = marked / (unmarked + 5)
-    candidates = counts.where((marked >= 3) & (marked > unmarked)).orderBy(promise.desc(), "term")
-    candidates = candidates.limit(max_candidates).toArrow()
+    candidates = counts.where((marked >= 3) & (marked > unmarked) & (F.length("term") <= _LONGEST_TERM))
+    candidates = candidates.orderBy(promise.desc(), "term").limit(max_candidates).toArrow()
     terms, against = candidates["term"].to_pylist(), candidates["unmarked"].to_numpy()
 
     @F.arrow_udf("array<int>")
     def vouched_for(texts: pa.Array) -> pa.Array:
         parts = map(plain_words, (texts[part] for part in text_portions(texts, PORTION_BYTES)))
-        return pa.concat_arrays([_evidence(words, term_matches(words.distinct, terms)) for words in parts])
+        return pa.concat_arrays([term_evidence(words, term_matches(words.distinct, terms)) for words in parts])
 
     lists = examples.where(F.col("label") == 1).select(vouched_for("text")).toArrow()[0].combine_chunks()
     owners, vouched = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
@@ -86,16 +98,6 @@ def mine_terms(examples: DataFrame, min_evidence: float, max_terms: int, max_can
     return chosen
 
 
-def _evidence(words: Words, matches: pa.ListArray) -> pa.ListArray:
-    """For each text, a term's position once for each different word that matches it, up to ``_MAX_EVIDENCE`` times."""
-    pairs = np.sort(words.owners.astype(np.int64) << 32 | words.codes)
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    lists = matches.take(pairs & 0xFFFFFFFF)
-    hits = np.sort(pairs[lists.value_parent_indices().to_numpy()] >> 32 << 32 | lists.flatten().to_numpy())
-    hits = np.delete(hits, _MAX_EVIDENCE + np.flatnonzero(hits[_MAX_EVIDENCE:] == hits[:-_MAX_EVIDENCE]))
-    return as_lists(np.bincount(hits >> 32, minlength=len(words.sizes)), (hits & 0xFFFFFFFF).astype(np.int32))
-
-
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in (batch[part] for batch in batches for part in text_portions(batch["text"], PORTION_BYTES)):
         words = plain_words(rows["text"])
@@ -104,7 +106,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forms = pa.concat_arrays([words.distinct, *stems]).dictionary_encode()
         long_enough = lengths[:, None] >= [1, *STEM_LENGTHS]
         codes = forms.indices.to_numpy().reshape(-1, len(lengths)).T[long_enough]
-        evidence = _evidence(words, as_lists(long_enough.sum(axis=1), codes))
+        evidence = term_evidence(words, as_lists(long_enough.sum(axis=1), codes))
         sides = (evidence.filter(pc.equal(rows["label"], label)).flatten().to_numpy() for label in (1, 0))
         marked, unmarked = (np.bincount(side, minlength=len(forms.dictionary)) for side in sides)
         counted = pa.record_batch({"term": forms.dictionary, "marked": marked, "unmarked": unmarked})

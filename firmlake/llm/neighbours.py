@@ -37,7 +37,7 @@ class SearchSettings:
     sample_rows: int = 4096
     rotation_steps: int = 15
     shard_rows: int = 16_384
-    block_queries: int = 512
+    block_queries: int = 8192
 
 
 @dataclass(frozen=True)
@@ -163,7 +163,8 @@ def nearest_neighbours(
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
-    return vectors.where(usable).select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").alias("embedding"))
+    # Fresh names keep the optimiser from confusing the two sides when the queries are taken from the stored vectors.
+    return vectors.where(usable).select(F.col("vec_id").cast("bigint"), "embedding").toDF("vec_id", "embedding")
 
 
 def _tiled(vectors: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:

@@ -32,7 +32,8 @@ def pack(pieces: DataFrame, capacity: int, lot_pieces: int = LOT_PIECES) -> Data
     def pack_lot(lot: pa.Table) -> pa.Table:
         lot = lot.sort_by([(name, "ascending") for name in ("doc_id", "piece", "serial")])
         bins, offsets = place_items(lot["length"].fill_null(0).to_pylist(), capacity)
-        return pa.table({"serial": lot["serial"], "sequence_id": bins * lots + lot["lot"][0].as_py(), "offset": offsets})
+        sequence_ids = bins * lots + lot["lot"][0].as_py()
+        return pa.table({"serial": lot["serial"], "sequence_id": sequence_ids, "offset": offsets})
 
     lengths = stored.select("serial", "row.doc_id", "row.piece", "row.length")
     dealt = lengths.withColumn("lot", F.pmod(F.xxhash64("serial"), F.lit(lots))).groupBy("lot")

@@ -4,6 +4,7 @@ Patterns find the standard spellings. A character-level BiLSTM-CRF, trained from
 of every text and adds the spans that they miss.
 """
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -22,6 +23,7 @@ from firmlake.sources.files import materialized
 SPANS = "array<struct<kind: string, start: int, end: int, learned: boolean>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "learned": pa.bool_()}))
 _PORTION_BYTES = 2**20
+_WORD = re.compile(r"\S+")
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,7 @@ class TaggerSettings:
 
 
 def train_tagger(docs: DataFrame, spans: str | None = None, settings: TaggerSettings = TaggerSettings()) -> Tagger:
-    """Learn from each ``text`` and its labelled spans, structs of ``kind``, ``start`` and ``end`` in the column ``spans``.
+    """Learn from each ``text`` and the column ``spans``, which lists its labels as ``kind``, ``start`` and ``end``.
 
     Without that column the patterns do the labelling. If there is no span to learn from, the tagger adds none.
     """
@@ -129,11 +131,18 @@ def _per_text(text: Column | str, tagger: Tagger, finish: Callable, kind: str, a
 
 
 def _additions(text: str, found: list[Span], tagged: list[Span]) -> list[Span]:
-    taken = np.zeros(len(text), bool)
+    """The tagged spans that are new and plausible. Values in a row may come as one span, so its words get a try too."""
+    taken, added = np.zeros(len(text), bool), []
     for _, start, end in found:
         taken[start:end] = True
-    free = (span for span in tagged if not taken[span.start : span.end].any())
-    return [span for span in free if is_plausible(span.kind, text[span.start : span.end])]
+
+    def fits(span: Span) -> bool:
+        return not taken[span.start : span.end].any() and is_plausible(span.kind, text[span.start : span.end])
+
+    for span in tagged:
+        words = (Span(span.kind, *word.span()) for word in _WORD.finditer(text, span.start, span.end))
+        added += [span] if fits(span) else filter(fits, words)
+    return added
 
 
 def _as_spans(labels: list[dict | None] | None) -> list[Span]:

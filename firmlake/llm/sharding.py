@@ -123,7 +123,8 @@ def _split_nodes(points: DataFrame, extents: dict[str, float | None], shard_weig
 def _with_running_weight(points: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``through``: the weight of all points up to this one and its ties. Ranges are summed in parallel."""
     ranged = points.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
-    local = materialized(ranged.withColumn("through", F.sum("weight").over(Window.partitionBy("range").orderBy(*order))))
+    within_range = F.sum("weight").over(Window.partitionBy("range").orderBy(*order))
+    local = materialized(ranged.withColumn("through", within_range))
     # One row per shuffle partition, whatever the size of the table.
     weights = dict(sorted(local.groupBy("range").sum("weight").collect()))
     before = [0, *accumulate(weights.values())][:-1]

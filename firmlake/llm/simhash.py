@@ -63,7 +63,8 @@ def near_duplicate_groups(
     component = F.coalesce("component", "fingerprint")
     members = materialized(distinct.join(labels, "fingerprint", "left").withColumn("component", component))
     names = materialized(members.groupBy("component").agg(F.min("first_id").alias("component_id")))
-    named = materialized(salted_join(members, names, ["component"], ["fingerprint"]).select("fingerprint", "component_id"))
+    named = salted_join(members, names, ["component"], ["fingerprint"])
+    named = materialized(named.select("fingerprint", "component_id"))
     return salted_join(prints, named, ["fingerprint"], ["doc_id"]).select("doc_id", "fingerprint", "component_id")
 
 

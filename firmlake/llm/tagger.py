@@ -48,7 +48,8 @@ class Tagger:
         random = np.random.default_rng(seed)
         gates = random.normal(0, 0.15, (2, 4 * hidden, width + hidden + 1))
         gates[:, hidden : 2 * hidden, -1] = 0.5
-        embedding, readout = random.normal(0, 1, (width, SYMBOLS)), random.uniform(-0.5, 0.5, (2, tags, hidden)) / hidden
+        embedding = random.normal(0, 1, (width, SYMBOLS))
+        readout = random.uniform(-0.5, 0.5, (2, tags, hidden)) / hidden
         parameters = embedding, gates, readout, 2.0 * (np.arange(tags) == 0)[:, None], np.zeros((tags, tags))
         return cls(*(values.astype(np.float32) for values in parameters))
 
@@ -127,7 +128,8 @@ class Tagger:
             _advance(gates[step].swapaxes(0, 1), cells[step + 1], outputs[step + 1])
         state[:] = cells[-1], outputs[-1]
         shares = self.readout @ outputs[1:]
-        loss, by_score, by_transition = _crf_gradients(shares[:, 0] + shares[::-1, 1] + self.bias, tags, self.transitions)
+        scores = shares[:, 0] + shares[::-1, 1] + self.bias
+        loss, by_score, by_transition = _crf_gradients(scores, tags, self.transitions)
 
         by_share = np.stack([by_score, by_score[::-1]], axis=1)
         by_output = self.readout.swapaxes(1, 2) @ by_share
@@ -164,7 +166,7 @@ class Tagger:
             state[..., step % 4 :: 4] = 0
             _, gradients = self.gradients(symbols, tags, state)
             size = max(np.sqrt(sum(np.sum(gradient**2) for gradient in gradients)), symbols.shape[1])
-            for values, gradient, momentum, variance in zip(self.parameters, gradients, momenta, variances, strict=True):
+            for values, gradient, momentum, variance in zip(self.parameters, gradients, momenta, variances):
                 momentum += 0.1 * (gradient / size - momentum)
                 variance += 0.01 * ((gradient / size) ** 2 - variance)
                 values -= rate * min(1, 2 - 2 * step / steps) * momentum / (np.sqrt(variance) + 1e-6)
@@ -198,7 +200,9 @@ def _advance(gates: np.ndarray, cell: np.ndarray, output: np.ndarray) -> None:
     output *= show
 
 
-def _crf_gradients(scores: np.ndarray, tags: np.ndarray, transitions: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _crf_gradients(
+    scores: np.ndarray, tags: np.ndarray, transitions: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
     """By forward-backward: the loss, and expected less observed counts of tags and of transitions."""
     scores = scores - scores.max(axis=1, keepdims=True)
     odds, moves = np.exp(scores), np.exp(transitions)

@@ -10,13 +10,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from firmlake.llm.batches import Words, offsets_of, portions, ranges, text_portions
+from firmlake.llm.batches import Words, offsets_of, ranges, text_portions
 from firmlake.operators.skew import on_all_cores
 
 ID_BYTES = 4
 _IDS = pa.list_(pa.uint32())
 _DICTIONARY_BYTES = 32 * 2**20
 _OUTPUT_BYTES = 2**20
+_WORDS_PER_CALL = 4096
 _PROBE = " The QUICK fox's Den, déjà vu.\n\tIt costs 1,250.50  Euros... ÉTÉ 東京, a.b, end. "
 
 
@@ -53,8 +54,10 @@ class TextEncoder:
         folded = pc.replace_substring_regex(pc.ascii_lower(words), r"([a-z])([.,])$", r"\1 \2")
         stems = Words.split(pc.if_else(simple, folded, words))
         letters = pc.and_(pc.ascii_is_alpha(stems.distinct), pc.ascii_is_lower(stems.distinct))
-        groups = [(self._direct, stems.distinct.filter(letters)), (self._plain, stems.distinct.filter(pc.invert(letters)))]
-        lists = [encode(group[part]) for encode, group in groups for part in portions(np.ones(len(group), int), 4096)]
+        lists = []
+        for encode, chosen in ((self._direct, letters), (self._plain, pc.invert(letters))):
+            group = stems.distinct.filter(chosen)
+            lists += [encode(group.slice(start, _WORDS_PER_CALL)) for start in range(0, len(group), _WORDS_PER_CALL)]
         places = np.argsort(np.argsort(~letters.to_numpy(zero_copy_only=False), kind="stable"))
         return stems.expand(pa.concat_arrays(lists).take(places))
 

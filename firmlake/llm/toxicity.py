@@ -56,8 +56,10 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            seen = (Observations.of(texts[part], self.voters, self.terms) for part in text_portions(texts, PORTION_BYTES))
-            margins = [_Features(part, self.voters, len(self.terms)).times(self.weights) for part in seen]
+            margins = []
+            for part in text_portions(texts, PORTION_BYTES):
+                seen = Observations.of(texts[part], self.voters, self.terms)
+                margins.append(_Features(seen, self.voters, len(self.terms)).times(self.weights))
             return pa.array(logistic(np.concatenate(margins)))
 
         return toxicity(text)
@@ -69,7 +71,7 @@ def train_toxicity_model(
     voters: Sequence[Voter] = STOCK_VOTERS,
     settings: ToxicitySettings = ToxicitySettings(),
 ) -> ToxicityModel:
-    """Learn from the texts of ``docs`` and from ``labels``, rows of ``doc_id`` and ``toxic``, of which there may be none.
+    """Learn from the texts of ``docs`` and from ``labels``, rows of ``doc_id`` and ``toxic``, if there are any.
 
     Labels other than 0 and 1 are ignored, and of several for one id the highest counts. Without documents the model
     calls everything clean.
@@ -84,7 +86,8 @@ def train_toxicity_model(
     terms = tuple(dict.fromkeys([*(term for voter in voters for term in voter.terms), *mined]))
 
     observed = materialized(_observe(on_all_cores(texts, docs), voters, terms).join(labels, "doc_id", "left"))
-    patterns = observed.groupBy("votes", "label").count().toArrow().sort_by([("votes", "ascending"), ("label", "ascending")])
+    patterns = observed.groupBy("votes", "label").count().toArrow()
+    patterns = patterns.sort_by([("votes", "ascending"), ("label", "ascending")])
     votes = patterns["votes"].to_numpy()[:, None] >> np.arange(len(voters)) & 1
     leanings = np.array([voter.leaning for voter in voters], float)
     label_model = fit_label_model(votes, patterns["count"].to_numpy(), _known(patterns), leanings)
@@ -131,7 +134,7 @@ def _known(rows: pa.Table) -> np.ndarray:
 
 
 class _Features:
-    """A sparse design matrix: a constant, the text's length, each voter's vote and hits, and each term's count."""
+    """A sparse design matrix: a constant, the text's length, each voter's vote and hits, and each term's evidence."""
 
     def __init__(self, seen: Observations, voters: Sequence[Voter], n_terms: int):
         length = np.log1p(seen.n_words / 100)
@@ -157,7 +160,8 @@ def _fit_logistic(features: _Features, targets: np.ndarray, penalty: float = 0.3
     resting[0] = -3.0
     weights, momentum, variance = resting.copy(), 0.0, 0.0
     for step in range(1, steps + 1):
-        gradient = features.transposed_times(logistic(features.times(weights)) - targets) + penalty * (weights - resting)
+        errors = logistic(features.times(weights)) - targets
+        gradient = features.transposed_times(errors) + penalty * (weights - resting)
         momentum, variance = 0.9 * momentum + 0.1 * gradient, 0.99 * variance + 0.01 * gradient**2
         weights -= 0.2 * (1 - step / steps) * momentum / (np.sqrt(variance) + 1e-9)
     return weights

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from firmlake.llm.lexicons import plain_words, term_matches
+from firmlake.llm.lexicons import plain_words, term_evidence, term_matches
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ STOCK_VOTERS = (
 
 @dataclass(frozen=True)
 class Observations:
-    """What the voters see in some texts: their words, each voter's hits, and the positions of all terms that occur."""
+    """What the voters see in some texts: their words, each voter's hits, and the ``term_evidence``."""
 
     n_words: np.ndarray
     hits: np.ndarray
@@ -71,7 +71,7 @@ class Observations:
             column += np.bincount(owners[counted], minlength=len(texts))
             if voter.pattern:
                 column += pc.count_substring_regex(texts, voter.pattern).fill_null(0).to_numpy()
-        return cls(words.sizes.astype(np.int64), hits, words.expand(matches))
+        return cls(words.sizes.astype(np.int64), hits, term_evidence(words, matches))
 
     def votes(self, voters: Sequence[Voter]) -> np.ndarray:
         """One row of 0 or 1 per text."""

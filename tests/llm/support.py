@@ -15,8 +15,8 @@ CLASHING = ("score", "rank", "ids", "length", "fingerprint", "label", "serial",
 def prose(seed, words=60):
     """Sentences of invented words."""
     draw = random.Random(seed)
-    syllables = "ba ke li mo nu ra se ti vo wu".split()
-    made = ("".join(draw.choices(syllables, k=draw.randint(1, 3))) + draw.choice([""] * 8 + [",", "."]) for _ in range(words))
+    syllables, endings = "ba ke li mo nu ra se ti vo wu".split(), [""] * 8 + [",", "."]
+    made = ("".join(draw.choices(syllables, k=draw.randint(1, 3))) + draw.choice(endings) for _ in range(words))
     return " ".join(made).capitalize()
 
 
@@ -38,7 +38,8 @@ ODD_ROWS = [
 
 def documents(spark, rows):
     """Rows of id and text, with extra columns whose names clash."""
-    return frame(spark, "doc_id bigint, text string", rows).selectExpr("*", *(f"'extra' AS `{name}`" for name in CLASHING))
+    extras = (f"'extra' AS `{name}`" for name in CLASHING)
+    return frame(spark, "doc_id bigint, text string", rows).selectExpr("*", *extras)
 
 
 def by_id(rows):

@@ -23,12 +23,13 @@ def test_every_layout_gives_canonical_turns(spark):
     listed = [{"role": role, "content": text} for role, text in EXCHANGE]
     authored = [{"author": {"role": role}, "content": {"text": text}} for role, text in EXCHANGE]
     spoken = [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A", "weight": 1}]
+    in_context = [("user", "Q\n\nC"), EXCHANGE[1]]
     cases = [
         ({"messages": listed, "prompt": "ignored", "response": "ignored"}, "messages", EXCHANGE),
         ({"messages": authored}, "authored_messages", EXCHANGE),
         ({"conversations": spoken, "system": "S"}, "speakers", [("system", "S"), *EXCHANGE]),
         ({"output": "A", "instruction": "Q", "input": ""}, "instruction_output", EXCHANGE),
-        ({"instruction": "Q", "context": "C", "response": "A"}, "instruction_response", [("user", "Q\n\nC"), EXCHANGE[1]]),
+        ({"instruction": "Q", "context": "C", "response": "A"}, "instruction_response", in_context),
         ({"prompt": "Q", "completion": "A", "meta": {"id": 1}}, "prompt_completion", EXCHANGE),
         ({"prompt": "Q", "response": None}, "prompt_response", EXCHANGE[:1]),
         ({"question": "Q", "answer": 42}, "question_answer", [EXCHANGE[0], ("assistant", "42")]),

@@ -18,7 +18,8 @@ def similarity(first, second):
 
 
 def test_the_collision_rate_is_the_generalised_jaccard_similarity(spark):
-    weightings = [([1, 1], [1, 9]), ([20, 3, 1], [5, 3, 8]), ([1] * 300 + [0] * 100, [0] * 100 + [3] * 300), ([1, 0], [0, 1])]
+    weightings = [([1, 1], [1, 9]), ([20, 3, 1], [5, 3, 8]), ([1, 0], [0, 1])]
+    weightings.append(([1] * 300 + [0] * 100, [0] * 100 + [3] * 300))
     trials = 150
     texts = [
         " ".join(f"w{trial}x{term}" for term, count in enumerate(weights) for _ in range(count))
@@ -46,4 +47,5 @@ def test_odd_rows_are_signed_without_python(spark):
 
 def test_likeness_and_hex(spark):
     first, second = F.lit([1, 255, 3, 4]), F.lit([1, 255, 4, 3])
-    assert values(spark.range(1).select(likeness(first, second), as_hex(first))) == [(0.5, "00000001000000ff0000000300000004")]
+    found = spark.range(1).select(likeness(first, second), as_hex(first))
+    assert values(found) == [(0.5, "00000001000000ff0000000300000004")]

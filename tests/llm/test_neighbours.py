@@ -67,8 +67,9 @@ def test_recall_on_the_sample_vectors(spark, tables):
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 2.0, 3.0]]
     usable = [(0, [1.0, 0.0]), (2, [1.0, 1.0]), (1, [1.0, -1.0]), (1, [1.0, -1.0])]
-    vectors = frame(spark, VECTORS, [*usable, (None, [1.0, 0.0]), *enumerate(unusable, 10)]).selectExpr("*", "1 AS shard")
-    assert values(nearest_neighbours(vectors, vectors.where("vec_id NOT IN (1, 2)"))) == [(0, 1, 1, 1.0), (0, 2, 2, 1.0)]
+    vectors = frame(spark, VECTORS, [*usable, (None, [1.0, 0.0]), *enumerate(unusable, 10)])
+    found = nearest_neighbours(vectors.selectExpr("*", "1 AS shard"), vectors.where("vec_id NOT IN (1, 2)"))
+    assert values(found) == [(0, 1, 1, 1.0), (0, 2, 2, 1.0)]
     assert nearest_neighbours(vectors, vectors.limit(0)).isEmpty()
     assert nearest_neighbours(vectors.limit(0), vectors).isEmpty()
     assert nearest_neighbours(vectors.where("vec_id = 0"), vectors.where("vec_id = 0")).isEmpty()

@@ -18,6 +18,7 @@ from tests.brute_force import rows_of
 from tests.llm.support import LONG_TEXT, ODD_ROWS, by_id, documents, prose
 from tests.support import applied, frame, values
 
+FRAGMENTS = [*"a@._+- (é٣019", "a@b.c", "1.2", "0255", "256", "4111 1111", "4111111111111111", "+1 555"]
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -48,7 +49,7 @@ def tagger(spark, tables):
 
 
 @settings(max_examples=1000, deadline=None)
-@given(st.lists(st.sampled_from([*"a@._+- (é٣019", "a@b.c", "1.2", "0255", "256", "4111 1111", "4111111111111111", "+1 555"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_the_linear_scans_equal_the_plain_patterns(fragments):
     assert pattern_spans("".join(fragments)) == spans_by_hand("".join(fragments))
 
@@ -61,12 +62,14 @@ def test_long_runs_take_linear_time(unit):
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     tagger = Tagger(*(values + random.normal(0, 0.3, values.shape) for values in Tagger.untrained(3, 4).parameters))
-    symbols, tags, state = random.integers(128, size=(9, 5)), random.integers(3, size=(9, 5)), random.random((2, 2, 4, 5))
+    symbols, tags = random.integers(128, size=(9, 5)), random.integers(3, size=(9, 5))
+    state = random.random((2, 2, 4, 5))
     loss, gradients = tagger.gradients(symbols, tags, state.copy())
     for parameters, gradient in zip(tagger.parameters, gradients, strict=True):
         nudge = random.normal(0, 1e-7, parameters.shape)
         parameters += nudge
-        assert tagger.gradients(symbols, tags, state.copy())[0] - loss == pytest.approx((gradient * nudge).sum(), rel=1e-3)
+        nudged_loss, _ = tagger.gradients(symbols, tags, state.copy())
+        assert nudged_loss - loss == pytest.approx((gradient * nudge).sum(), rel=1e-3)
         parameters -= nudge
 
 
@@ -85,7 +88,8 @@ def test_the_network_alone_finds_the_spans_of_held_out_documents(tagger, tables)
     truth = {(n, span) for n, text in enumerate(texts) for span in pattern_spans(text)}
     found = {(n, span) for n, spans in enumerate(pii.tagged_spans(texts, tagger)) for span in spans}
     # Only a checksum tells a card from another long number, and that is not the network's task.
-    found = {(n, span) for n, span in found if span.kind != "card" or is_plausible("card", texts[n][span.start : span.end])}
+    cards = [(n, span) for n, span in found if span.kind == "card"]
+    found -= {(n, span) for n, span in cards if not is_plausible("card", texts[n][span.start : span.end])}
     assert len(truth & found) >= 0.9 * max(len(truth), len(found)) > 0
 
 

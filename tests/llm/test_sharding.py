@@ -34,13 +34,14 @@ def split_by_hand(points, first, leaves, whole, before=0):
 def test_nodes_split_at_the_weighted_median_of_their_widest_dimension(spark):
     draw = random.Random(2)
     points = [(n, draw.randint(1, 90), draw.random(), 1000 * draw.random() ** 3) for n in range(500)]
-    total = sum(point[1] for point in points)
+    rows, total = frame(spark, POINTS, points), sum(point[1] for point in points)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        assigned = assign_shards(frame(spark, POINTS, points), "size", ["x", "y"], "doc_id", target_bytes=total // 5 + 1)
+        assigned = assign_shards(rows, "size", ["x", "y"], "doc_id", target_bytes=total // 5 + 1)
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert dict(values(assigned, "doc_id", "shard")) == split_by_hand(points, 0, 5, {"points": points, "share": total / 5})
+    expected = split_by_hand(points, 0, 5, {"points": points, "share": total / 5})
+    assert dict(values(assigned, "doc_id", "shard")) == expected
 
 
 def test_sample_shards_are_even_gapless_and_keep_copies_together(spark, tables):
