@@ -4,7 +4,7 @@ import argparse
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -45,11 +45,11 @@ def find_plans() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(available: Mapping[str, Callable[..., DataFrame]] | None = None) -> argparse.ArgumentParser:
     """One subcommand per plan, with the options that its signature takes."""
     parser = argparse.ArgumentParser(prog="firmlake", description="Run a plan on a folder of input tables.")
     commands = parser.add_subparsers(required=True, metavar="PLAN")
-    for name, plan in find_plans().items():
+    for name, plan in (available or find_plans()).items():
         about = inspect.getdoc(plan)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(plan=plan)
@@ -62,9 +62,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the plan that the arguments name."""
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, available: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
+    """Run the plan that the arguments name, out of those ``available`` or else those of ``firmlake.plans``."""
+    arguments = vars(build_parser(available).parse_args(argv))
     plan, output = arguments.pop("plan"), arguments.pop("output")
     result = plan(build_session(), **arguments)
     if output:

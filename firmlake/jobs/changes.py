@@ -100,7 +100,8 @@ def refresh_accounts(accounts: DataFrame, crm: Channel, lake: Lake) -> None:
             "delivery_key": F.concat_ws("/", F.lit(version), *ACCOUNT_KEY),
             "version": F.lit(version),
         }
-        decided = materialized(salted_join(accounts, updates, ["company_id"], ACCOUNT_KEY, "inner").withColumns(decision))
+        affected = salted_join(accounts, updates, ["company_id"], ACCOUNT_KEY, "inner")
+        decided = materialized(affected.withColumns(decision))
         crm.deliver(decided.where(unambiguous).select("delivery_key", *ACCOUNT_KEY, "payload"), "delivery_key")
         account_review_queue(lake.ops).replace_days(decided.where(~unambiguous), [version])
         account_refreshes(lake.ops).replace_days(decided, [version])

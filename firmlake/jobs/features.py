@@ -120,7 +120,7 @@ def learn_intent(featured_deals: DataFrame, scored: DataFrame, features: str, da
     and loaded again. Returns the deals that it was not trained on, with their ``win_probability``.
     """
     facts = scored.select("company_id", *COMPANY_INPUTS)
-    examples = checkpointed(salted_join(featured_deals, facts, ["company_id"], DEAL_KEY))
+    examples = checkpointed(salted_join(checkpointed(featured_deals), facts, ["company_id"], DEAL_KEY))
     settled = (F.col("closed_at") < cutoff).eqNullSafe(True)
     model = train_win_model(examples.where(settled))
     location = f"{features}/models/{WIN_MODEL_VERSION}/{day}/{uuid4().hex}" if model else None

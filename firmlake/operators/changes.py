@@ -47,7 +47,8 @@ def change_payload() -> Column:
 
 
 def _changed_fields() -> Column:
-    return F.array_compact(F.array(*(F.when(~F.equal_null(f"before.{name}", f"after.{name}"), name) for name in WATCHED)))
+    names = (F.when(~F.equal_null(f"before.{name}", f"after.{name}"), name) for name in WATCHED)
+    return F.array_compact(F.array(*names))
 
 
 def _is_change() -> Column:

@@ -26,8 +26,8 @@ def clean_contacts(contacts: DataFrame) -> DataFrame:
 def without_opt_outs(contacts: DataFrame, opt_outs: DataFrame) -> DataFrame:
     """The clean contacts whose email and phone are both absent from the opt-out registry."""
     contacts, requests = checkpointed(contacts), with_address_keys(opt_outs)
-    blocked = _addresses(requests).distinct()
-    named = salted_join(_addresses(contacts, "contact_id"), blocked, ["channel", "address"], ["contact_id"], "left_semi")
+    addresses, blocked = _addresses(contacts, "contact_id"), _addresses(requests).distinct()
+    named = salted_join(addresses, blocked, ["channel", "address"], ["contact_id"], "left_semi")
     return contacts.join(named, "contact_id", "left_anti")
 
 

@@ -99,7 +99,7 @@ def switch_scores(companies: DataFrame, code_lists: DataFrame, labels: DataFrame
 
     ranked = with_score_ranks(scored, "company_id", "model_score", {"model_rank": F.lit(0)})
     percentile = 1 - (F.col("model_rank") - 1) / scored.count() if model else F.lit(UNINFORMED)
-    blended = ranked.withColumn("model_percentile", percentile).withColumn("blend", (F.col("rule_score") + percentile) / 2)
+    blended = ranked.withColumns({"model_percentile": percentile, "blend": (F.col("rule_score") + percentile) / 2})
     score = round_exact(F.col("blend"), SCORE_PLACES).alias("ec_switch_score")
     quality = F.lit(auc).cast("double").alias("held_out_auc")
     return blended.select("company_id", "rule_score", "model_score", "model_percentile", score, quality)

@@ -73,7 +73,8 @@ def ai_feature_generation(
         summaries.replace(read_table(spark, tables, "ai_summaries"))
     jobs.features_from_gold(spark, zones, as_of, writer, version)
 
-    fact_counts = signals.clean_facts(zones.gold).read(spark).groupBy("company_id").agg(F.count("*").alias("fact_count"))
+    facts = signals.clean_facts(zones.gold).read(spark)
+    fact_counts = facts.groupBy("company_id").agg(F.count("*").alias("fact_count"))
     scores = jobs.intent_scores(zones.features).read(spark, [as_of])
     identity = F.col("last_action").alias("action"), row_key().alias("row_key"), "company_id", "company_name"
     return (

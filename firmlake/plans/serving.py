@@ -14,6 +14,7 @@ from firmlake.operators.dimension import newest_per_number
 from firmlake.operators.registry import parse_lines
 from firmlake.plans import AS_OF
 from firmlake.sources import serving
+from firmlake.sources.files import qualified
 from firmlake.sources.lake import open_lake
 from firmlake.sources.tables import read_table, read_tables
 
@@ -69,7 +70,7 @@ def publish_serving_store(
     """Upsert companies, activities and summaries into a store, by default a SQLite file in the lake."""
     ops = open_lake(spark, lake).ops
     companies, activities, summaries = read_tables(spark, tables, "companies", "activities", "ai_summaries")
-    store = store or serving.ServingStore.sqlite(f"{ops}/serving.db")
+    store = store or serving.ServingStore.sqlite(qualified(spark, f"{ops}/serving.db"))
     return publish(store, ops, companies, activities=activities, ai_summaries=summaries)
 
 

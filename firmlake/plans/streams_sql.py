@@ -24,7 +24,8 @@ STREAM_OPT_OUTS = f"""
 SELECT contact_id, request_id, requested_at,
     CASE WHEN r.email = c.email AND r.phone = c.phone THEN 'both' WHEN r.email = c.email THEN 'email'
         ELSE 'phone' END AS matched_on
-FROM {x.with_address_keys("contacts")} c JOIN {x.with_address_keys("opt_outs")} r ON r.email = c.email OR r.phone = c.phone
+FROM {x.with_address_keys("contacts")} c
+JOIN {x.with_address_keys("opt_outs")} r ON r.email = c.email OR r.phone = c.phone
 QUALIFY row_number() OVER (PARTITION BY contact_id ORDER BY requested_at, request_id) = 1
 """
 

@@ -64,6 +64,12 @@ def materialized(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme under which Spark resolves it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """True if there is a file or folder at the path."""
     file_system, location = _locate(spark, path)

@@ -94,4 +94,5 @@ def test_no_contact_returns_where_spark_leaves_no_success_markers(spark, tables,
     finally:
         spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
     everyone = set(values(schemas.read_table(spark, tables, "contacts"), "contact_id"))
-    assert removed and values(contacts.published_contacts(lake.silver).read(spark), "contact_id") == sorted(everyone - removed)
+    published = contacts.published_contacts(lake.silver).read(spark)
+    assert removed and values(published, "contact_id") == sorted(everyone - removed)

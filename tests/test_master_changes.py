@@ -55,12 +55,14 @@ def test_every_holder_of_an_account_gets_each_change_once(spark, lake, tmp_path)
         with (tmp_path / "sent").open("a") as log:
             log.write(delivery.payload + "\n")
 
-    held = [(1, "hubspot", "x", 1, "a"), (2, "hubspot", "x", 1, "a"), (1, "hubspot", "y", 2, "a"), (1, "hubspot", "z", 0, None)]
+    held = [(1, "hubspot", "x", 1, "a"), (2, "hubspot", "x", 1, "a"), (1, "hubspot", "y", 2, "a")]
+    held.append((1, "hubspot", "z", 0, None))
     accounts = frame(spark, "tenant_id bigint, crm string, account_id string, matches bigint, company_id string", held)
     for name in ("A", 'A "2"', 'A "2"'):
         changes.ChangeFeed(lake.gold).publish(scored(spark, company("a", name)))
         changes.refresh_accounts(accounts, Channel(f"{lake.ops}/crm", receiver), lake)
-    sent = sorted((push["tenant_id"], push["payload"]) for push in map(json.loads, (tmp_path / "sent").read_text().splitlines()))
+    pushes = map(json.loads, (tmp_path / "sent").read_text().splitlines())
+    sent = sorted((push["tenant_id"], push["payload"]) for push in pushes)
     assert sent == [(tenant, '{"company_id":"a","company_name":"A \\"2\\""}') for tenant in (1, 2)]
     assert values(changes.account_review_queue(lake.ops).read(spark), "account_id") == ["y"]
 

@@ -50,5 +50,6 @@ def test_enrichment_drops_repeats_without_sorting_wide_rows(explain):
 
 
 def test_filters_come_before_unicode_folding_and_so_reach_the_scan(explain):
-    titles = [scan for scan in re.findall(r"FileScan.*activities\.parquet.*", explain("company_dossier")) if "title" in scan]
+    scans = re.findall(r"FileScan.*activities\.parquet.*", explain("company_dossier"))
+    titles = [scan for scan in scans if "title" in scan]
     assert titles and all("LessThan(activity_date" in scan.partition("PushedFilters")[2] for scan in titles)

@@ -70,8 +70,8 @@ def test_a_replay_publishes_the_recovered_once_and_keeps_only_the_invalid(spark,
 
 
 def test_a_replay_releases_a_failed_batch_only_when_told_to(spark, lake):
-    records = frame(spark, schemas.COMPANY_RECORDS, [record(1), record(2, employee_count=-1), record(3, company_name="")])
-    quality.gate_records(records, lake.silver)
+    records = [record(1), record(2, employee_count=-1), record(3, company_name="")]
+    quality.gate_records(frame(spark, schemas.COMPANY_RECORDS, records), lake.silver)
     published, held = quality.published_records(lake.silver), quality.held_records(lake.silver)
     assert values(quality.replay_held_records(spark, lake.silver), "record_id") == [2, 3]
     assert (values(published.read(spark), "record_id"), values(held.read(spark), "record_id")) == ([2], [1, 3])

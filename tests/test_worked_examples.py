@@ -55,8 +55,9 @@ def test_enrichment_replaces_only_the_attributes_that_it_knows(spark, folder):
     stale = [("region", "old"), ("a", None)]
     full = record(1, " ㈱ＡＢＣ株式会社　", "１2-3", prefecture="大阪府", employee_count=300, attributes=stale)
     bare = record(2, "有限会社森", "none", prefecture="", address="\t港区 ", attributes=stale)
+    renewed = [("a", None), ("region", "kansai"), ("size_segment", "enterprise")]
     assert values(companies.company_enrichment(spark, folder(company_records=[full, full, bare]))) == [
-        (1, "ABC", "１23", None, "enterprise", "kansai", [stale[1], ("region", "kansai"), ("size_segment", "enterprise")]),
+        (1, "ABC", "１23", None, "enterprise", "kansai", renewed),
         (2, "有限会社森", "", "港区", None, None, stale[::-1]),
     ]
 
@@ -98,11 +99,13 @@ def test_equal_scores_share_a_rank_in_the_mart_but_not_in_the_call_list(spark, f
     mart = values(intent.intent_mart(spark, tables), "company_id", "prefecture_name", "overall_rank", "prefecture_rank")
     assert mart == [("a", None, 3, 1), ("b", "東京都", 1, 1), ("c", "東京都", 1, 1), ("d", None, 4, 1)]
     calls = values(intent.top_prospects(spark, tables), "prospect_rank", "company_id", "composite_score", "signal_type")
-    assert calls == [(1, "b", 0.125, "funding"), (2, "c", 0.125, "funding"), (3, "a", 0.01, "news"), (4, "d", 0.0, None)]
+    assert calls[:2] == [(1, "b", 0.125, "funding"), (2, "c", 0.125, "funding")]
+    assert calls[2:] == [(3, "a", 0.01, "news"), (4, "d", 0.0, None)]
 
 
 def test_only_well_typed_payload_members_are_totalled(spark, folder):
-    rounds = ['{"amount_jpy": 5, "investors": ["b", "B", 1]}', '{"amount_jpy": "7", "investors": ["b"]}', '{"round": "A"']
+    rounds = ['{"amount_jpy": 5, "investors": ["b", "B", 1]}', '{"amount_jpy": "7", "investors": ["b"]}']
+    rounds.append('{"round": "cut short"')
     postings = ['{"role": "営業", "openings": 3, "salary_jpy": {"min": 4, "max": 8}}', '{"role": "営業", "openings": -2}']
     payloads = [("funding", payload) for payload in rounds] + [("job_posting", payload) for payload in postings]
     rows = [activity(str(n), "c", kind, f"06-0{n + 1}", raw_payload=text) for n, (kind, text) in enumerate(payloads)]
