@@ -127,10 +127,8 @@ def packed_sequences(spark: SparkSession, tables: str, tokenizers: str | None =
 def piece_segmentations(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
     """The best SentencePiece segmentations of every document, and whether each decodes to the text again."""
     vocabulary = Vocabulary.load(tokenizer_file(PIECE_TOKENIZER, tokenizers))
-    docs = read_corpus_table(spark, tables, "documents").withColumn("digest", F.xxhash64(or_empty("text")))
-    encoded = segmentation.encode(docs, vocabulary, keep=["doc_id", "digest"])
-    round_trip = (F.xxhash64(segmentation.decode("ids", vocabulary)) == F.col("digest")).alias("round_trip")
-    return encoded.select("doc_id", "rank", "score", F.size("ids").cast("bigint").alias("n_pieces"), "ids", round_trip)
+    encoded = segmentation.encode(read_corpus_table(spark, tables, "documents"), vocabulary, verify=True)
+    return encoded.withColumn("n_pieces", F.size("ids").cast("bigint"))
 
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

@@ -24,12 +24,19 @@ _LATTICE_BYTES = 2**16
 _OUTPUT_BYTES = 2**19
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, n_best: int = N_BEST, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    n_best: int = N_BEST,
+    keep: Sequence[str] = ("doc_id",),
+    verify: bool = False,
+) -> DataFrame:
     """The likeliest segmentations of each text: its ``keep`` columns, ``rank`` from 1, ``score`` and piece ``ids``.
 
     The score is a natural log probability, and equal scores come in a fixed order. A text gets a leading space and is
     otherwise not normalised, so every segmentation decodes to exactly that text. A text with fewer segmentations
-    gets fewer rows; a null or empty one gets a single row without ids.
+    gets fewer rows; a null or empty one gets a single row without ids. ``verify`` adds ``round_trip``: whether the ids,
+    decoded on the spot, give the text again.
     """
     if n_best < 1:
         raise ValueError(f"n_best must be 1 or more, got {n_best}")
@@ -40,18 +47,17 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, n_best: int = N_BEST, keep:
             solved = _Solved(segments.distinct, vocabulary)
             for part in text_portions(rows["text"], _OUTPUT_BYTES):
                 owners, ranks, costs, paths = zip(*solved.n_best(segments.of_texts(part), n_best), strict=True)
-                yield pa.record_batch(
-                    {
-                        "kept": rows["kept"][part].take(pa.array(owners)),
-                        "rank": pa.array(ranks, pa.int32()),
-                        "score": -np.array(costs) * COST_UNIT,
-                        "ids": as_lists(np.array([len(path) for path in paths]), np.concatenate(paths)),
-                    }
-                )
+                sources = rows[part].take(pa.array(owners))
+                ids = as_lists(np.array([len(path) for path in paths]), np.concatenate(paths))
+                found = {"rank": pa.array(ranks, pa.int32()), "score": -np.array(costs) * COST_UNIT, "ids": ids}
+                if verify:
+                    found["round_trip"] = pc.equal(_spelled(ids, vocabulary), sources["text"].fill_null(""))
+                yield pa.record_batch({"kept": sources["kept"], **found})
 
     texts = on_all_cores(docs.select(F.struct(*keep).alias("kept"), "text"), docs)
-    schema = f"{texts.select('kept').schema.toDDL()}, rank int, score double, ids array<int>"
-    return texts.mapInArrow(segment, schema).select("kept.*", "rank", "score", "ids")
+    added = "rank int, score double, ids array<int>" + (", round_trip boolean" if verify else "")
+    encoded = texts.mapInArrow(segment, f"{texts.select('kept').schema.toDDL()}, {added}")
+    return encoded.select("kept.*", *encoded.columns[1:])
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -60,24 +66,24 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     Null gives null. Control pieces, null ids and ids outside the vocabulary spell nothing, and bytes that are not
     UTF-8 become U+FFFD.
     """
-    known = len(vocabulary.surfaces)
-    surfaces = pa.concat_arrays([vocabulary.surfaces, pa.array([b""])])
-
-    def spelled(lists: pa.ListArray) -> pa.Array:
-        pieces = np.minimum(lists.flatten().fill_null(known).to_numpy().view(np.uint32), known)
-        data, offsets = utf8_bytes(surfaces.take(pieces))
-        ends = offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())].tolist()
-        texts = [str(data[text], "utf-8", "replace").removeprefix(" ") for text in map(slice, ends, ends[1:])]
-        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
         parts = portions(lists.value_lengths().fill_null(0).to_numpy(), _OUTPUT_BYTES)
-        return pa.concat_arrays([spelled(lists[part]) for part in parts])
+        return pa.concat_arrays([_spelled(lists[part], vocabulary) for part in parts])
 
     return decoded((F.col(ids) if isinstance(ids, str) else ids).cast("array<int>"))
 
 
+def _spelled(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    known = len(vocabulary.surfaces)
+    pieces = np.minimum(lists.flatten().fill_null(known).to_numpy().view(np.uint32), known)
+    data, offsets = utf8_bytes(pa.concat_arrays([vocabulary.surfaces, pa.array([b""])]).take(pieces))
+    ends = offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())].tolist()
+    texts = [str(data[text], "utf-8", "replace").removeprefix(" ") for text in map(slice, ends, ends[1:])]
+    return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+
+
 def _segments(texts: pa.Array, vocabulary: Vocabulary) -> Words:
     """Give each text its leading space and cut it between all bytes that no piece joins."""
     texts = texts.cast(pa.string()).fill_null("")
