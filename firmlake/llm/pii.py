@@ -32,7 +32,7 @@ class TaggerSettings:
 
     snippets_per_kind: int = 1000
     hidden: int = 12
-    steps: int = 700
+    steps: int = 1200
 
 
 def train_tagger(docs: DataFrame, spans: str | None = None, settings: TaggerSettings = TaggerSettings()) -> Tagger:
