@@ -91,7 +91,8 @@ def personal_data_report(spark: SparkSession, tables: str) -> DataFrame:
 
     docs = read_corpus_table(spark, tables, "documents")
     spans = pii.personal_spans("text", pii.train_tagger(docs)).alias("all")
-    found = on_all_cores(docs, docs).select("doc_id", spans).withColumn("base", F.filter("all", lambda span: ~span.learned))
+    found = on_all_cores(docs, docs).select("doc_id", spans)
+    found = found.withColumn("base", F.filter("all", lambda span: ~span.learned))
     counts = {f"n_{kind}": F.size("base") - F.size(F.array_remove("base.kind", kind)) for kind in KINDS}
     return found.select(
         "doc_id",
