@@ -18,7 +18,10 @@ def listed(spark: SparkSession, name: str, values: Sequence) -> DataFrame:
 
 
 def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
-    """The sorted dates that occur in a column. The calendar bounds the list, however many rows there are."""
+    """The sorted dates that occur in a column. The calendar bounds the list, however many rows there are.
+
+    It also serves for other partition columns with few values, such as a route, a bucket or a version from 1.
+    """
     return sorted(value for (value,) in rows.select(day).distinct().collect() if value)
 
 

@@ -49,7 +49,8 @@ class Dataset:
     The declared schema also types the partition columns, which keeps the zero in ``hour=06``.
     ``sort_by`` orders the rows inside each file, so that filters on those columns skip row groups.
     ``gather`` shuffles rows by partition first, or every task would leave a small file in every partition;
-    turn it off where a write touches only a few.
+    turn it off where a write touches only a few. The ``days`` that methods take are values of the first partition
+    column, which need not be a date.
     """
 
     path: str
