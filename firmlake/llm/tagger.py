@@ -5,6 +5,7 @@ Tag 0 is "outside". Arrays have the batch as their last axis, so every step work
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -14,7 +15,7 @@ from firmlake.llm.batches import offsets_of, ranges
 SYMBOLS = 128
 # Texts are read in overlapping windows: a core, and a margin on either side in which each direction finds its feet.
 CORE, MARGIN = 256, 32
-_WINDOWS_PER_BATCH = 1024
+_WINDOWS_PER_BATCH = 768
 _BLANK = ord("\n")
 
 
@@ -66,19 +67,17 @@ class Tagger:
         """The tag of every symbol of a sequence of any length.
 
         The scores of the windows are laid end to end and decoded together, so a span may cross any number of seams.
-        A run of tags can beat "outside" only if one of its characters gains by its tag, so Viterbi's search need
-        only cover the surroundings of those.
+        Viterbi's search covers only the stretches that are in doubt, from the sure symbol before each to the one after.
         """
-        scores, moves = self.scores(symbols), self.transitions - self.transitions[0, 0]
-        best_moves = moves.max(axis=0) + np.maximum(moves[:, 0], 0)
-        gaining = np.zeros(len(symbols), bool)
-        for tag in range(1, len(scores)):
-            gaining |= scores[tag] > -best_moves[tag]
-        gaining = np.flatnonzero(gaining)
-        starts = np.maximum(gaining[np.diff(gaining, prepend=-np.inf) > 2 * MARGIN] - MARGIN, 0)
-        ends = np.minimum(gaining[np.diff(gaining, append=np.inf) > 2 * MARGIN] + MARGIN, len(symbols))
+        scores = self.scores(symbols)
+        doubtful = _in_doubt(scores, self.transitions)
+        padded = np.pad(doubtful, 1)
+        searched = padded[:-2] | doubtful | padded[2:]
+        starts, ends = np.flatnonzero(np.diff(searched, prepend=False, append=False)).reshape(-1, 2).T
         places, tags = ranges(starts, ends - starts), np.zeros(len(symbols), np.int8)
-        tags[places] = viterbi(scores[:, places].T, ends - starts, self.transitions)
+        rows = scores[:, places].T
+        rows[~doubtful[places], 1:] = -np.inf
+        tags[places] = viterbi(rows, ends - starts, self.transitions)
         return tags
 
     def scores(self, symbols: np.ndarray) -> np.ndarray:
@@ -188,6 +187,23 @@ def viterbi(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) ->
     return tags
 
 
+def _in_doubt(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """False where the best path is sure to be outside.
+
+    There, even with the best tag at every step, no run would gain the toll for entering and leaving one.
+    """
+    moves = transitions - transitions[0, 0]
+    onward = moves[1:].max(axis=0)
+    toll = -min((moves[0] - onward)[1:].max(), 0) - min(moves[1:, 0].max(), 0)
+    bonus = np.maximum(moves[0], onward) + np.maximum(moves[:, 0], 0)
+    gains = reduce(np.maximum, (scores[tag] + bonus[tag] for tag in range(1, len(scores))))
+    # A run at either end of the sequence saves a move.
+    gains[:1] += toll + np.ptp(moves)
+    gains[-1:] += toll
+    totals = np.cumulative_sum(gains, dtype=float, include_initial=True)
+    return np.fmax.accumulate(totals[:0:-1])[::-1] - np.fmin.accumulate(totals[:-1]) >= toll
+
+
 def _advance(gates: np.ndarray, cell: np.ndarray, output: np.ndarray) -> None:
     """One LSTM step in place. A gate is (1 + tanh) / 2, the logistic function of twice its input."""
     np.tanh(gates, out=gates)

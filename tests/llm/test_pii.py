@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 import re
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -83,6 +84,16 @@ def test_viterbi_finds_the_best_of_all_paths():
     assert viterbi(scores, lengths, transitions).tolist() == expected
 
 
+def test_searching_only_doubtful_stretches_finds_the_same_path(monkeypatch):
+    random = np.random.default_rng(2)
+    for length in random.integers(1, 200, 300):
+        scores = np.vstack([np.zeros(length), random.normal(-3, 2.5, (2, length))])
+        moves = random.normal(size=(3, 3)) + random.random() * 3 * np.eye(3)
+        tagger = replace(Tagger.untrained(3, 2), transitions=moves)
+        monkeypatch.setattr(Tagger, "scores", lambda *_: scores)
+        assert np.array_equal(tagger.tag(np.zeros(length)), viterbi(scores.T, np.array([length]), tagger.transitions))
+
+
 def test_the_network_alone_finds_the_spans_of_held_out_documents(tagger, tables):
     texts = [row["text"] or "" for row in rows_of(tables, "documents") if row["doc_id"] % 2]
     truth = {(n, span) for n, text in enumerate(texts) for span in pattern_spans(text)}
