@@ -145,10 +145,14 @@ def test_training_takes_given_spans_and_adds_nothing_without_any(spark):
         assert pii.tagged_spans(texts[:1], pii.train_tagger(documents(spark, rows))) == [[]]
 
 
-def test_the_sample_report_holds_exactly_the_patterns_spans(spark, tables):
+def test_the_sample_report_adds_to_the_patterns_exactly_the_cards_that_stand_side_by_side(spark, tables):
+    def joined(spans):
+        return ",".join(":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1]))
+
     expected = []
     for row in rows_of(tables, "documents"):
-        spans = spans_by_hand(row["text"] or "")
-        joined, kinds = ",".join(":".join(map(str, span)) for span in spans), [span[0] for span in spans]
-        expected.append((row["doc_id"], *map(kinds.count, KINDS), hashlib.sha256(joined.encode()).hexdigest(), joined))
+        base, numbers = spans_by_hand(row["text"] or ""), re.finditer(r"\b[0-9]{16}\b", row["text"] or "")
+        cards = {("card", *number.span()) for number in numbers if spans_by_hand(number[0])}
+        counts, digest = map([span[0] for span in base].count, KINDS), hashlib.sha256(joined(base).encode())
+        expected.append((row["doc_id"], *counts, digest.hexdigest(), joined(cards.union(base))))
     assert values(personal_data_report(spark, tables)) == sorted(expected)
