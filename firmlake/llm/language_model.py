@@ -26,7 +26,7 @@ END_TOKEN = " "
 _ENDING_BYTES = 3
 # With ``head_tokens``, this bounds the bytes that are collected and sent to every task.
 _LONGEST_HEAD_TOKEN = 64
-_COUNTING_BYTES = 32 * 2**20
+_COUNTING_BYTES = 16 * 2**20
 _MODELLING_BYTES = 8 * 2**20
 _BLOCK_ROWS = 256
 _MERGE_FAN_IN = 256
@@ -137,6 +137,8 @@ def _tokenized(batches: Iterator[pa.RecordBatch], budget: int) -> Iterator[tuple
         words = Words.split(pc.ascii_lower(rows["text"].cast(pa.string())))
         codes = np.insert(words.codes, words.offsets[1:], len(words.distinct))
         distinct = pa.concat_arrays([words.distinct, pa.array([END_TOKEN])])
+        # Splitting needs several times the text's size, which Arrow would otherwise keep for the worker's life.
+        pa.default_memory_pool().release_unused()
         yield rows, Words(distinct, codes, words.offsets + np.arange(len(words.offsets)))
 
 

@@ -14,6 +14,7 @@ FEATURES = ((1,), (2,), (1, 2))
 # Trigrams are too sparse to choose within a class, so only the features before them do that.
 _MEMBER_FEATURES = 2
 _BATCH_SYMBOLS = 1024
+_HASHED_AT_ONCE = 8 * _BATCH_SYMBOLS
 _LEARNING_RATE = 0.4
 _WARM_UP_UPDATES = 50
 
@@ -48,7 +49,8 @@ class MaxEnt:
         A row's step shrinks with the root of its uses, and a row that fills a batch moves by its mean gradient at most.
         """
         # Scattering costs by the element, so neighbouring weights are added as one complex number.
-        pairs, lanes = self.weights.view(np.complex64).ravel(), np.arange(self.weights.shape[1] // 2)
+        pairs, per_row = self.weights.view(np.complex64).ravel(), self.weights.shape[1] // 2
+        lanes = np.tile(np.arange(per_row), _BATCH_SYMBOLS)
         for _, nodes, rows, targets in self._decisions(symbols, positions):
             gradient, totals = self._odds(nodes, rows)
             gradient[np.arange(len(targets)), targets] -= totals
@@ -56,30 +58,35 @@ class MaxEnt:
             np.add.at(updates.view(np.float64), rows.ravel(), 1.0)
             uses = updates[rows]
             steps = np.minimum(_LEARNING_RATE / np.sqrt(uses + _WARM_UP_UPDATES), 1 / (uses - earlier)) / -totals
-            for feature_rows, step in zip(rows * len(lanes), steps.astype(np.float32), strict=True):
-                change = gradient * step[:, None]
-                np.add.at(pairs, (feature_rows[:, None] + lanes).ravel(), change.view(np.complex64).ravel())
+            for starts, step in zip(rows * per_row, steps.astype(np.float32), strict=True):
+                change = np.einsum("sw,s->sw", gradient, step).view(np.complex64).ravel()
+                np.add.at(pairs, starts.repeat(per_row) + lanes[: len(change)], change)
 
     def _decisions(self, symbols: np.ndarray, positions: np.ndarray) -> Iterator[tuple]:
         """For each batch and both factors: the batch, each symbol's softmax, its rows of weights and its outcome."""
-        width, table_rows = self.weights.shape[1], len(self.weights) // len(FEATURES)
-        before_text = width * width
-        for start in range(0, len(symbols), _BATCH_SYMBOLS):
-            batch = slice(start, min(start + _BATCH_SYMBOLS, len(symbols)))
-            places = np.arange(batch.start, batch.stop)
-            earlier = {
-                lag: np.where(positions[batch] < lag, before_text, symbols.take(places - lag, mode="clip"))
-                for lag in set().union(*FEATURES)
-            }
-            keys = np.zeros((len(FEATURES), len(places)), np.int64)
-            for key, lags in zip(keys, FEATURES, strict=True):
-                for lag in lags:
-                    key[:] = key * (before_text + 1) + earlier[lag]
-            keys *= width + 1
-            classes, members = np.divmod(symbols[batch], width)
-            tables = np.arange(len(FEATURES))[:, None] * table_rows
-            yield batch, np.zeros_like(classes), tables + keys % table_rows, classes
-            yield batch, classes + 1, (tables + (keys + classes + 1) % table_rows)[:_MEMBER_FEATURES], members
+        for start in range(0, len(symbols), _HASHED_AT_ONCE):
+            places = np.arange(start, min(start + _HASHED_AT_ONCE, len(symbols)))
+            classes, members = np.divmod(symbols[places], self.weights.shape[1])
+            contexts = np.stack([self._context(symbols, places, positions[places], lags) for lags in FEATURES])
+            factors = (np.zeros_like(classes), contexts, classes), (classes + 1, contexts[:_MEMBER_FEATURES], members)
+            hashed = [(nodes, self._rows(own, nodes), targets) for nodes, own, targets in factors]
+            for offset in range(0, len(places), _BATCH_SYMBOLS):
+                batch = slice(offset, offset + _BATCH_SYMBOLS)
+                for nodes, rows, targets in hashed:
+                    yield places[batch], nodes[batch], rows[:, batch], targets[batch]
+
+    def _context(self, symbols: np.ndarray, places: np.ndarray, positions: np.ndarray, lags: tuple) -> np.ndarray:
+        """The symbols at these lags as one number. One more symbol stands for what lies before a text."""
+        before_text, context = self.weights.shape[1] ** 2, np.zeros(len(places), np.int64)
+        for lag in lags:
+            context *= before_text + 1
+            context += np.where(positions < lag, before_text, symbols.take(places - lag, mode="clip"))
+        return context
+
+    def _rows(self, contexts: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Hash context and softmax into each feature's own table. numpy divides far faster than it takes remainders."""
+        table_rows, keys = len(self.weights) // len(FEATURES), contexts * len(self.prior) + nodes
+        return keys + (np.arange(len(keys))[:, None] - keys // table_rows) * table_rows
 
     def _odds(self, nodes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         logits = self.prior.take(nodes, axis=0)
