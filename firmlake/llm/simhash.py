@@ -25,6 +25,8 @@ MAX_DISTANCE = 3
 HASH_SEED = 42
 PIVOTS = 32
 BUCKET_LIMIT = 1024
+# The value of each bit of a signed 64-bit integer.
+_BITS = [1 << place for place in range(63)] + [-(2**63)]
 
 
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -97,7 +99,8 @@ def spanning_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_l
         raise ValueError(f"a distance of {max_distance} needs a bucket limit of 2 to that power or more")
     fingerprint = F.col("fingerprint")
     bucket = F.xxhash64("bucket", "block", fingerprint.bitwiseAND(F.col("block"))).alias("bucket")
-    crowd = prints.select(fingerprint, F.lit(0).alias("bucket"), _blocks(F.lit(-1), max_distance + 1).alias("blocks"))
+    first_blocks = F.lit([sum(_BITS[block :: max_distance + 1]) for block in range(max_distance + 1)])
+    crowd = prints.select(fingerprint, F.lit(0).alias("bucket"), first_blocks.alias("blocks"))
     settled = []
     while True:
         members = materialized(crowd.withColumn("block", F.explode("blocks")).select(bucket, fingerprint))
@@ -135,8 +138,7 @@ def close_pairs(buckets: np.ndarray, prints: np.ndarray, max_distance: int) -> n
 
 def _blocks(bits: Column, count: int) -> Column:
     """The set bits of a mask, dealt in turn into ``count`` masks."""
-    single_bits = F.lit([1 << place for place in range(63)] + [-(2**63)])
-    present = F.filter(single_bits, lambda bit: bit.bitwiseAND(bits) != 0)
+    present = F.filter(F.lit(_BITS), lambda bit: bit.bitwiseAND(bits) != 0)
 
     def deal(blocks: Column, bit: Column) -> Column:
         return F.array_append(F.slice(blocks, 2, count), blocks[0].bitwiseOR(bit))
