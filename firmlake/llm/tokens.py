@@ -1,6 +1,7 @@
 """Token ids from a ``tokenizers`` file, cut into pieces that fit a training sequence."""
 
 import os
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -18,7 +19,9 @@ _IDS = pa.list_(pa.uint32())
 _DICTIONARY_BYTES = 32 * 2**20
 _OUTPUT_BYTES = 2**20
 _WORDS_PER_CALL = 4096
-_PROBE = " The QUICK fox's Den, déjà vu.\n\tIt costs 1,250.50  Euros... ÉTÉ 東京, a.b, end. "
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+_ALPHABET = "".join(re.findall(_LETTER, bytes(range(256)).decode("latin-1")))
+_PROBE = f" The QUICK fox's Den, déjà, vu.\n\tIt costs 1,250.50  Euros... ÉTÉ 東京, a.b, {_ALPHABET}. "
 
 
 class TextEncoder:
@@ -33,6 +36,7 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.spellings = {ord(letter): self._as_model_sees(letter) for letter in _ALPHABET}
         probe = pa.array([_PROBE])
         words = Words.split(probe)
         self.by_word = words.expand(self._word_ids(words.distinct)).equals(self._plain(probe))
@@ -49,11 +53,11 @@ class TextEncoder:
             yield from (words.of_texts(part).expand(word_ids) for part in text_portions(texts[large], _OUTPUT_BYTES))
 
     def _word_ids(self, words: pa.Array) -> pa.ListArray:
-        """Fold case and split off a closing stop or comma, then hand plain a-z words straight to the model."""
-        simple = pc.match_substring_regex(words, r"^[A-Za-z\x{C0}-\x{17F}]+[.,]?$")
-        folded = pc.replace_substring_regex(pc.ascii_lower(words), r"([a-z])([.,])$", r"\1 \2")
+        """Fold case and split off a closing stop or comma, then hand words of Latin letters straight to the model."""
+        simple = pc.match_substring_regex(words, f"^{_LETTER}+[.,]?$")
+        folded = pc.replace_substring(pc.replace_substring(pc.utf8_lower(words), ".", " ."), ",", " ,")
         stems = Words.split(pc.if_else(simple, folded, words))
-        letters = pc.and_(pc.ascii_is_alpha(stems.distinct), pc.ascii_is_lower(stems.distinct))
+        letters = pc.match_substring_regex(stems.distinct, f"^{_LETTER}+$")
         lists = []
         for encode, chosen in ((self._direct, letters), (self._plain, pc.invert(letters))):
             group = stems.distinct.filter(chosen)
@@ -62,8 +66,13 @@ class TextEncoder:
         return stems.expand(pa.concat_arrays(lists).take(places))
 
     def _direct(self, words: pa.Array) -> pa.ListArray:
-        tokenize = self.tokenizer.model.tokenize
-        return pa.array([[token.id for token in tokenize(word)] for word in words.to_pylist()], _IDS)
+        spelled = (word.translate(self.spellings) for word in words.to_pylist())
+        return pa.array([[token.id for token in own] for own in map(self.tokenizer.model.tokenize, spelled)], _IDS)
+
+    def _as_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
 
     def _plain(self, texts: pa.Array) -> pa.ListArray:
         encodings = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
