@@ -18,8 +18,8 @@ from firmlake.jobs import leads
 from firmlake.jobs.contacts import contact_removals, publish_contacts
 from firmlake.jobs.delivery import drill_channel
 from firmlake.jobs.signals import activity_facts
+from firmlake.sources import files
 from firmlake.sources import tables as schemas
-from firmlake.sources.files import list_names, materialized, shared_folder
 from firmlake.streaming import counters, crm, current
 from firmlake.streaming.feed import Feed
 from tests.support import DAY, at, frame, values
@@ -80,13 +80,15 @@ def test_a_stored_table_replays_in_batches_on_its_own_state_partitions(spark, ta
     assert spark.conf.get("spark.sql.shuffle.partitions") != "2"
 
 
-def test_a_batch_leaves_no_scratch_tables_behind(spark, lake, tmp_path):
+def test_a_batch_leaves_no_scratch_tables_behind(spark, lake, tmp_path, monkeypatch):
+    # A folder of its own, since other sessions may be writing to the configured one.
+    shared = str(tmp_path / "shared")
+    monkeypatch.setattr(files, "shared_folder", lambda _: shared)
     feed = Feed(str(tmp_path / "landing"))
     spark.range(3).write.parquet(feed.path)
-    outside = materialized(spark.range(1))
-    before = list_names(spark, shared_folder(spark))
-    feed.start(feed.read(spark, "id bigint"), materialized, lake.checkpoints).awaitTermination()
-    assert list_names(spark, shared_folder(spark)) == before and outside.count() == 1
+    outside = files.materialized(spark.range(1))
+    feed.start(feed.read(spark, "id bigint"), files.materialized, lake.checkpoints).awaitTermination()
+    assert len(files.list_names(spark, shared)) == outside.count() == 1
 
 
 def test_webhooks_land_once(spark, lake, run_with_restart):
