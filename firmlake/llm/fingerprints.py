@@ -16,6 +16,8 @@ SAMPLES = 64
 # A text's winning draw, times its total weight, is a standard exponential variable: it exceeds this once in nine
 # million samples. Draws that are sure to exceed it are not worth their logarithms.
 _HOPELESS = 16.0
+# One hash is cut into a fine uniform for r and two coarse ones for c.
+_FINE_BITS, _COARSE_BITS = 28, 18
 
 
 def signatures(texts: DataFrame, keys: Sequence[str], text: str = "text", samples: int = SAMPLES) -> DataFrame:
@@ -32,15 +34,15 @@ def signatures(texts: DataFrame, keys: Sequence[str], text: str = "text", sample
     run_ends = F.filter(F.sequence(F.lit(0), total), lambda at: ~F.get(terms, at - 1).eqNullSafe(F.get(terms, at)))
     runs = hashed.withColumn("ends", run_ends).select("*", F.posexplode_outer(ends).alias("run", "start"))
     weight = F.get(ends, F.col("run") + 1) - F.col("start")
+    limit = F.try_divide(F.lit(_HOPELESS * 2 ** (_FINE_BITS + _COARSE_BITS)), total)
     weighted = runs.select(
         *names,
-        F.get(terms, F.col("start")).alias("term"),
-        F.when(weight > 1, F.log(weight)).otherwise(0.0).alias("log_weight"),
-        F.coalesce(F.try_divide(weight * _HOPELESS, total), F.lit(0.0)).alias("limit"),
+        F.coalesce(F.get(terms, F.col("start")), F.lit(0)).alias("term"),
+        F.coalesce(weight, F.lit(0.0)).alias("weight"),
+        F.coalesce(limit, F.lit(0.0)).alias("limit"),
     )
     winners = F.expr(f"array({', '.join(f'min({_draw(sample)})' for sample in range(samples))})")
-    signature = F.transform(winners, lambda packed: F.coalesce(packed, F.lit(0)).bitwiseAND(2**31 - 1).cast("int"))
-    return weighted.groupBy(*names).agg(signature).toDF(*keys, "signature")
+    return weighted.groupBy(*names).agg(F.transform(winners, _sample_of)).toDF(*keys, "signature")
 
 
 def likeness(first: Column, second: Column) -> Column:
@@ -53,18 +55,35 @@ def as_hex(signature: Column) -> Column:
     return F.lower(F.array_join(F.transform(signature, lambda sample: F.lpad(F.hex(sample), 8, "0")), ""))
 
 
+def _sample_of(draw: Column) -> Column:
+    """A draw depends on its term and level alone, so its hash stands for that pair."""
+    return F.when(draw.isNull(), 0).otherwise(F.shiftrightunsigned(F.xxhash64(draw), 33).cast("int"))
+
+
 def _draw(sample: int) -> str:
-    """SQL for a term's draw: its logarithm in the high half of a bigint, a hash of (term, level) in the low half.
+    """SQL for a term's draw, or for null where it is sure to be hopeless.
 
     With r and c from Gamma(2, 1) and a uniform offset, all fixed by term and sample, the level is
-    floor(ln(weight) / r + offset) and the draw is c / exp(r * (level - offset + 1)). That is at least
-    c * exp(-r) / weight, and c = -ln(v) is at least 2 * (1 - v) / (1 + v), which tells a hopeless draw cheaply.
+    floor(ln(weight) / r + offset) and the draw is c / exp(r * (level - offset + 1)).
+
+    Two uniforms give r = -ln(below * above). The first one's share of r is uniform and independent of r, so it serves
+    as the offset. The draw is then c * above * exp(-r) ** level, and the level is 0 if above * weight < 1, as for every
+    word that occurs once. At higher levels exp(-r) ** level is at least below / weight. Two more uniforms give
+    c = -ln((1 - x) * (1 - y)), which is at least x + y, so a hopeless draw is told without a logarithm.
     """
-    bits = f"xxhash64(term, {sample})"
-    uniform = [f"((shiftright({bits}, {shift}) & 65535) + 0.5D)" for shift in (0, 16, 32, 48)]
-    exp_minus_r, exp_minus_c = (f"({a} * {b} * {2.0**-32}D)" for a, b in (uniform[:2], uniform[2:]))
-    offset = f"(shiftrightunsigned(xxhash64({bits}), 32) * {2.0**-32}D)"
-    level = f"if(log_weight = 0, 0L, floor({offset} - log_weight / ln({exp_minus_r})))"
-    log_draw = f"ln(-ln({exp_minus_c})) + ln({exp_minus_r}) * ({level} - {offset} + 1)"
-    packed = f"shiftleft(floor(({log_draw}) * {2**24}), 32) | shiftrightunsigned(xxhash64({bits}, {level}), 32)"
-    return f"if(2 * {exp_minus_r} * (1 - {exp_minus_c}) < `limit` * (1 + {exp_minus_c}), {packed}, NULL)"
+    bits = f"xxhash64(term ^ {sample})"
+    fine = f"({bits} & {2**_FINE_BITS - 1})"
+    x = f"shiftrightunsigned({bits}, {64 - _COARSE_BITS})"
+    y = f"(shiftright({bits}, {_FINE_BITS}) & {2**_COARSE_BITS - 1})"
+    above = _uniform(fine, _FINE_BITS)
+    below = _uniform(f"shiftrightunsigned(xxhash64({bits}), {64 - _FINE_BITS})", _FINE_BITS)
+    on_lowest_level, exp_minus_r = f"{above} * weight < 1", f"{below} * {above}"
+    least = f"({x} + {y}) * {fine} * if({on_lowest_level}, weight, {below})"
+    c = f"-ln((1 - {_uniform(x, _COARSE_BITS)}) * (1 - {_uniform(y, _COARSE_BITS)}))"
+    descent = f"if({on_lowest_level}, 1D, pow({exp_minus_r}, floor(log({exp_minus_r}, {below} / weight))))"
+    return f"if({least} < `limit` * weight, {c} * {above} * {descent}, NULL)"
+
+
+def _uniform(number: str, bits: int) -> str:
+    """SQL that maps an integer of so many bits to a number strictly between 0 and 1."""
+    return f"(({number} + 0.5D) * {2.0**-bits}D)"

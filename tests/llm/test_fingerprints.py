@@ -5,10 +5,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from firmlake.llm.fingerprints import SAMPLES, as_hex, likeness, signatures
-from tests.llm.support import ODD_ROWS, documents
+from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, prose
 from tests.support import physical_plan, values
 
 
@@ -17,6 +18,35 @@ def similarity(first, second):
     return (a & b).total() / (a | b).total()
 
 
+def spark_hash(data):
+    return xxhash.xxh64_intdigest(data.to_bytes(8, "little") if isinstance(data, int) else data, 42)
+
+
+def textbook_sample(weights, sample):
+    """The winning (term, level) by the published formulas, with no draw skipped."""
+    bits = [spark_hash(spark_hash(term.encode()) ^ sample) for term in weights]
+    above, below = (np.array([[one % 2**28, spark_hash(one) >> 36] for one in bits]).T + 0.5) / 2**28
+    x, y = (np.array([divmod(one >> 28, 2**18) for one in bits]).T + 0.5) / 2**18
+    r, c = -np.log(below * above), -np.log((1 - x) * (1 - y))
+    offset = -np.log(below) / r
+    level = np.floor(np.log(list(weights.values())) / r + offset)
+    winner = np.argmin(c / np.exp(r * (level - offset + 1)))
+    return list(weights)[winner], level[winner]
+
+
+def test_samples_agree_exactly_where_those_of_the_textbook_sampler_do(spark):
+    texts = [prose("one", words).lower() for words in (1, 2, 30, 60, 500, 900)]
+    texts += [LONG_TEXT.lower(), LONG_TEXT[:150_000].lower(), "ba " * 7 + "ke", "ba " * 9 + "ke ke"]
+    pairs = {
+        (sample, found, textbook_sample(weights, sample))
+        for number, signature in values(signatures(documents(spark, enumerate(texts)), ["doc_id"]))
+        for weights in [Counter(texts[number].split())]
+        for sample, found in enumerate(signature)
+    }
+    assert len(pairs) == len({pair[:2] for pair in pairs}) == len({pair[::2] for pair in pairs})
+    assert len(pairs) < 0.8 * SAMPLES * len(texts)
+
+
 def test_the_collision_rate_is_the_generalised_jaccard_similarity(spark):
     weightings = [([1, 1], [1, 9]), ([20, 3, 1], [5, 3, 8]), ([1, 0], [0, 1])]
     weightings.append(([1] * 300 + [0] * 100, [0] * 100 + [3] * 300))
