@@ -12,6 +12,7 @@ from firmlake.operators.contacts import (
     clean_contacts,
     first_requests,
     removal_records,
+    sealed_requests,
     without_opt_outs,
 )
 from firmlake.operators.ordering import top_per_key
@@ -75,11 +76,19 @@ class ContactPurge:
         self.secret = secret or read_note(spark, kept_at)
 
     def __call__(self, opt_outs: DataFrame) -> None:
+        """Apply requests that hold plain addresses."""
+        self.apply_sealed(self.seal(opt_outs))
+
+    def seal(self, opt_outs: DataFrame) -> DataFrame:
+        """The requests with this lake's digests in place of their addresses."""
+        return sealed_requests(opt_outs, self.secret)
+
+    def apply_sealed(self, sealed: DataFrame) -> None:
         """A removal is recorded before the contact goes, so a repeated call finishes the work and loses no record."""
         spark, removals = self.spark, contact_removals(self.lake.ops)
         self.contacts.recover(spark)
         self._refresh_index()
-        requests = first_requests(opt_outs, self.secret)
+        requests = first_requests(sealed)
         entries = self.index.read(spark, distinct_days(requests, self._bucket()))
         hits = materialized(lookup_join(entries, requests, ["channel", "digest"], ["contact_id"], "inner"))
         leaving = self.contacts.read(spark, distinct_days(hits, "dt")).join(hits, "contact_id", "left_semi")

@@ -36,9 +36,14 @@ def address_digests(keyed: DataFrame, secret: str, *keep: str) -> DataFrame:
     return _addresses(keyed, *keep).select(*keep, "channel", _hmac(F.col("address"), secret).alias("digest"))
 
 
-def first_requests(opt_outs: DataFrame, secret: str) -> DataFrame:
-    """Per address digest, the earliest ``request`` that names it."""
-    addresses = address_digests(with_address_keys(opt_outs), secret, "requested_at", "request_id")
+def sealed_requests(opt_outs: DataFrame, secret: str) -> DataFrame:
+    """Requests that are safe to store: ``email`` and ``phone`` hold the keyed digests of their addresses."""
+    return with_address_keys(opt_outs).withColumns({channel: _hmac(F.col(channel), secret) for channel in CHANNELS})
+
+
+def first_requests(sealed: DataFrame) -> DataFrame:
+    """Per address digest of the ``sealed_requests``, the earliest ``request`` that names it."""
+    addresses = _addresses(sealed, "requested_at", "request_id").withColumnRenamed("address", "digest")
     earliest = F.min(F.struct("requested_at", "request_id")).alias("request")
     return checkpointed(addresses.groupBy("channel", "digest").agg(earliest))
 

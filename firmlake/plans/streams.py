@@ -67,7 +67,10 @@ def stream_opt_outs(spark: SparkSession, tables: str, lake: str | None = None, f
     zones = open_lake(spark, lake)
     if not contacts_edition(spark, zones):
         publish_contacts(read_table(spark, tables, "contacts"), None, zones)
-    crm.purge_opt_outs(spark, feed or _replay(spark, tables, "opt_outs", zones), zones).awaitTermination()
+    if feed:
+        crm.purge_opt_outs(spark, feed, zones).awaitTermination()
+    else:
+        crm.replay_opt_outs(spark, table_path(tables, "opt_outs"), zones).awaitTermination()
     return contact_removals(zones.ops).read(spark)
 
 

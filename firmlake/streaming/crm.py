@@ -47,6 +47,18 @@ def sync_leads(feed: Feed, companies: DataFrame, crm: Channel, lake: Lake) -> St
 
 
 def purge_opt_outs(spark: SparkSession, feed: Feed, lake: Lake, secret: str | None = None) -> StreamingQuery:
-    """Remove published contacts as requests arrive. See ``ContactPurge`` for the ``secret``."""
+    """Remove published contacts as requests arrive. See ``ContactPurge`` for the ``secret``.
+
+    Addresses become digests as they are read, so a batch that a killed job leaves staged holds none.
+    """
     purge = ContactPurge(spark, lake, secret)
-    return feed.start(feed.read(spark, tables.OPT_OUTS), purge, f"{lake.checkpoints}/opt_outs")
+    return feed.start(purge.seal(feed.read(spark, tables.OPT_OUTS)), purge.apply_sealed, f"{lake.checkpoints}/opt_outs")
+
+
+def replay_opt_outs(spark: SparkSession, path: str, lake: Lake, secret: str | None = None) -> StreamingQuery:
+    """Like ``purge_opt_outs``, from a stored table. If that has to be copied, the copy holds digests only."""
+    purge, staging = ContactPurge(spark, lake, secret), f"{lake.ops}/replays/sealed_opt_outs"
+    feed = Feed.replaying(spark, path, tables.OPT_OUTS, staging, stage_as=purge.seal)
+    requests = feed.read(spark, tables.OPT_OUTS)
+    sealed = requests if feed.path == staging else purge.seal(requests)
+    return feed.start(sealed, purge.apply_sealed, f"{lake.checkpoints}/opt_out_replay")

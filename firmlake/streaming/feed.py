@@ -29,18 +29,28 @@ class Feed:
     state_partitions: int | None = None
 
     @classmethod
-    def replaying(cls, spark: SparkSession, path: str, schema: str, staging: str, batches: int = 3) -> "Feed":
+    def replaying(
+        cls,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        staging: str,
+        batches: int = 3,
+        stage_as: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> "Feed":
         """A stored table as a feed of about this many batches, to build a job's state from history.
 
         The table is streamed where it lies unless it has too few files. Then it is split into ``staging``,
-        once, so that a restarted job finds the files that its checkpoint names.
+        once, so that a restarted job finds the files that its checkpoint names. ``stage_as`` can mask the values
+        that such a copy must not hold.
         """
         rows = spark.read.schema(schema).parquet(path)
         files = len(rows.inputFiles())
         if files < max(batches, 2):
             path = staging
             if not exists(spark, f"{path}/_staged"):
-                rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path, mode="append")
+                rows_per_file = math.ceil(rows.count() / batches)
+                stage_as(rows).write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="append")
                 touch(spark, f"{path}/_staged")
             files = len(spark.read.schema(schema).parquet(path).inputFiles())
         # Every state partition writes a file per batch, so a small table should not be given hundreds.

@@ -96,3 +96,16 @@ def test_no_contact_returns_where_spark_leaves_no_success_markers(spark, tables,
     everyone = set(values(schemas.read_table(spark, tables, "contacts"), "contact_id"))
     published = contacts.published_contacts(lake.silver).read(spark)
     assert removed and values(published, "contact_id") == sorted(everyone - removed)
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_replaying_requests_leaves_none_of_their_addresses_in_the_lake(spark, lake, tmp_path, files):
+    everyone = [(n, "c", None, f"{n}@x.example", None, at("06-01")) for n in (1, 2, 3, 4)]
+    contacts.publish_contacts(frame(spark, schemas.CONTACTS, everyone), None, lake)
+    published, leaving = contacts.published_contacts(lake.silver), [f"{n}@x.example" for n in (1, 2, 3)]
+    requests = frame(spark, schemas.OPT_OUTS, [(n, email, None, at("06-20")) for n, email in enumerate(leaving)])
+    requests.coalesce(1).write.option("maxRecordsPerFile", 3 // files).parquet(str(tmp_path / "opt_outs.parquet"))
+    assert values(stream_opt_outs(spark, str(tmp_path), lake.root), "contact_id") == [1, 2, 3]
+    assert values(published.read(spark), "contact_id") == [4]
+    stored = str([pq.ParquetFile(file).read().to_pylist() for file in Path(lake.root).rglob("*.parquet")])
+    assert not [email for email in leaving if email in stored]
