@@ -68,12 +68,14 @@ def rematch_leads(spark: SparkSession, crm: Channel, lake: Lake) -> DataFrame:
     current = DataFrame.union(*entries).join(states.read(spark), ["event_id", "action"], "left_semi")
     waiting = materialized(current.distinct().withColumnsRenamed({**TYPED, "action": "previous_action"}))
 
-    master = company_dimension(lake.gold).read(spark).withColumn("row_key", row_key())
+    needed = ["company_id", *COMPANY_ATTRIBUTES, "prefecture_code", "last_action"]
+    master = materialized(company_dimension(lake.gold).read(spark).select(*needed)).withColumn("row_key", row_key())
     established_first = F.struct(F.col("last_action") == "inserted", "row_key")
     facts = master.select("company_id", *COMPANY_ATTRIBUTES, F.col("last_action").alias("company_action"), "row_key")
     decided = route_leads(waiting, LeadMatcher(master, precedence=established_first), facts, crm, lake)
     for action, (queue, entry) in queues.items():
-        staying = states.read(spark).where(F.col("action") == action)
+        # Every lead that waited has just been decided, so the stored states need not be merged again.
+        staying = decided.where(F.col("action") == action)
         queue.remove(materialized(queue.read(spark).join(staying, entry, "left_anti")), entry)
     return decided.join(waiting.select("event_id", "previous_action"), "event_id")
 

@@ -11,17 +11,21 @@ that join small where this trigram is common:
 * Equal tails are merged. Such a tail holds only more common trigrams, so the thousands of names that end in
   ``キャピタル`` are a few rows there.
 * The tails must also agree on the next trigram that they share, so each is listed once per choice of it.
+
+Tails and their pairs far outnumber the names, so only names are stored and shuffled. They meet in *tiles*: small
+blocks share one, and a large block is cut into parts by the trigrams that its tails are joined on. A name goes to the
+parts that its own tails fall in, however many the block has, and is unfolded there.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions.names import jaccard
-from firmlake.operators.skew import salted_join
 from firmlake.sources.files import materialized
 
 # How many of the commonest trigrams are ranked. The rest count as equally rare: any fixed order is exact.
@@ -30,91 +34,209 @@ _RANKED_TRIGRAMS = 100_000
 _COMMON_COUNT = 400
 # Beyond this many trigrams, a name has too many choices of a second one to list them.
 _LONG_NAME = 64
+# A block gets one part for this many indexed names.
+_NAMES_PER_PART = 100_000
+# A side of a tile with more rows than this is cut into slices, and each meets every slice of the other side.
+_ROWS_PER_SLICE = 200_000
+# About how many tails, pairs or trigrams a task unfolds at a time.
+_STEP = 2**17
 _CODE_POINT_BITS = 21
-_SIGNATURE = ["head", "second", "block"]
-_TAIL = [*_SIGNATURE, "other_size", "other_tail"]
+_MATCH = ["name", "block", "id"]
 
 
 class NameIndex:
-    """The tails of a table of names that also has an ``id``, stored once and searched any number of times."""
+    """A table of names that also has an ``id``, placed in tiles once and searched any number of times."""
 
     def __init__(self, names: DataFrame, threshold: float):
         if not 0 < threshold <= 1:
             raise ValueError(f"threshold must be above 0 and at most 1, got {threshold}")
         self.threshold = threshold
-        self._rare_first = _rarity_order(names)
-        tails = self._tails(names).withColumnsRenamed({"size": "other_size", "tail": "other_tail"})
-        self._members = tails.select(*_TAIL, "id")
-        self._merged = materialized(self._members.groupBy(*_TAIL).agg(F.min("id").alias("id")))
-        self._longest = self._merged.agg(F.max("other_size")).first()[0] or 0
+        context, names = names.sparkSession.sparkContext, materialized(names.select(*_MATCH))
+        self._frequencies = context.broadcast(_frequencies(names))
+        self._shared_tiles = 4 * max(context.defaultParallelism, names.count() // _NAMES_PER_PART)
+        widths = names.groupBy("block").agg(F.ceil(F.count("*") / _NAMES_PER_PART).alias("width"))
+        self._widths = materialized(widths.where(F.col("width") > 1))
+        self._names = self._placed(names.orderBy("id").withColumn("rank", F.monotonically_increasing_id()))
 
     def best_matches(self, queries: DataFrame) -> DataFrame:
         """Each query's most similar name at the threshold or above, ties to the lowest id.
 
         Returns the query's ``block`` and ``name``, the match's ``id`` and the ``similarity``.
         """
-        pairs = self._probe(queries)
+        pairs = self._probe(queries, best_only=True)
         closest = F.min(F.struct((-F.col("similarity")).alias("distance"), "id"))
         return pairs.groupBy("name", "block").agg(closest["id"].alias("id"), F.max("similarity").alias("similarity"))
 
     def all_matches(self, queries: DataFrame) -> DataFrame:
         """Every match at the threshold or above, in the columns of ``best_matches``."""
-        expanded = salted_join(materialized(self._members), self._probe(queries).drop("id"), _TAIL, ["id"], "inner")
-        return expanded.groupBy("name", "block", "id").agg(F.max("similarity").alias("similarity"))
+        return self._probe(queries, best_only=False).groupBy(*_MATCH).agg(F.max("similarity").alias("similarity"))
 
-    def _probe(self, queries: DataFrame) -> DataFrame:
-        """Pair queries with the merged tails that reach the threshold, each under the lowest id that has it.
+    def _probe(self, queries: DataFrame, best_only: bool) -> DataFrame:
+        """Pair queries with the indexed names whose tails reach the threshold. Tiles without a query are not shuffled.
 
         The similarity is exact where the tails start at the rarest shared trigram, and never too high.
         """
-        size, other_size = F.col("size"), F.col("other_size")
-        at_best = jaccard(F.least(F.size("tail"), F.size("other_tail")), size, other_size)
-        similarity = jaccard(F.size(F.array_intersect("tail", "other_tail")), size, other_size)
-        # A text far longer than any indexed name cannot match, and is not worth unfolding.
-        asked = materialized(self._tails(queries).where(self._longest / size >= self.threshold))
-        return (
-            salted_join(asked, self._merged, _SIGNATURE, ["name"], "inner", fans_out=True)
-            .withColumn("similarity", F.when(at_best >= self.threshold, similarity))
-            .where(F.col("similarity") >= self.threshold)
-        )
+        frequencies, threshold, indexed = self._frequencies, self.threshold, F.col("rank").isNotNull()
+        rows = self._names.unionByName(self._placed(queries.select("name", "block")), allowMissingColumns=True)
+        counts = rows.groupBy("tile").agg(*(F.ceil(F.count_if(side) / _ROWS_PER_SLICE) for side in (indexed, ~indexed)))
+        tiles = counts.toDF("tile", "index_slices", "query_slices").where("index_slices > 0 AND query_slices > 0")
+
+        def slices(own_side: Column, count: str) -> Column:
+            own = F.array(F.pmod(F.xxhash64("name", "rank"), F.col(count)))
+            return F.explode(F.when(own_side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from _tile_matches(pa.Table.from_batches(batches), frequencies.value, threshold, best_only)
 
-    def _tails(self, names: DataFrame) -> DataFrame:
-        """Each ``tail`` long enough to reach the threshold, with its signature and the whole set's ``size``."""
-        size, start, common = F.col("size"), F.col("start"), F.col("head") < 0
-        # The positions at which a tail may resume after its head; -1 leaves it open, and matches on the head alone.
-        open_ended = F.when(~common | (_LONG_NAME * self.threshold <= size), F.array(F.lit(-1))).otherwise(F.array())
-        choices = F.when(common & (size <= _LONG_NAME), F.sequence(start + 1, size)).otherwise(F.array())
-        resume = F.greatest("choice", start + 1)
-        tail = F.concat(F.array("head"), F.slice("grams", resume + 1, size)).alias("tail")
-        second = F.coalesce(F.get("grams", "choice"), F.lit(0)).alias("second")
         return (
-            names.withColumn("grams", self._rare_first("name"))
-            .withColumn("size", F.size("grams"))
-            .select("*", F.posexplode("grams").alias("start", "head"))
-            .where((size - start) / size >= self.threshold)
-            .withColumn("choice", F.explode(F.concat(open_ended, choices)))
-            .where((size - resume + 1) / size >= self.threshold)
-            .select(*names.columns, "size", "head", second, tail)
+            rows.join(F.broadcast(tiles), "tile")
+            .withColumn("index_slice", slices(indexed, "index_slices"))
+            .withColumn("query_slice", slices(~indexed, "query_slices"))
+            .drop("index_slices", "query_slices")
+            .groupBy("tile", "index_slice", "query_slice")
+            .applyInArrow(search, rows.select(*_MATCH, F.lit(None).cast("double").alias("similarity")).schema)
         )
 
+    def _placed(self, names: DataFrame) -> DataFrame:
+        """Each name once per ``part`` that it has a tail in, of its block's ``width`` parts, with the ``tile``."""
+        frequencies, threshold, wide = self._frequencies, self.threshold, F.col("width") > 1
 
-def _rarity_order(names: DataFrame) -> Callable[[str], Column]:
-    """A column function from a name to its trigram codes, rarest among ``names`` first."""
+        @F.arrow_udf("array<bigint>")
+        def parts_of(texts: pa.Array, widths: pa.Array) -> pa.Array:
+            width = widths.to_numpy()
+            tails = _tails(_trigram_codes(texts.to_pylist(), frequencies.value), threshold)
+            placed = [(owner, signature % width[owner]) for owner, signature, _, _ in tails]
+            return _sorted_sets(*np.concatenate(placed, axis=1), len(texts))
 
-    def ordered_by(frequencies: pa.Table) -> Callable[[str], Column]:
-        shared = names.sparkSession.sparkContext.broadcast(frequencies)
+        sized = names.dropna(subset="block").join(F.broadcast(self._widths), "block", "left").fillna({"width": 1})
+        # In a block of one part any text falls in that part, so the name need not be unfolded.
+        parts = parts_of(F.when(wide, F.col("name")).otherwise(""), "width")
+        stored = materialized(sized.withColumns({"parts": parts, "block_text": F.to_json(F.struct("block"))}))
+        shared_tile = F.pmod(F.xxhash64("block"), F.lit(self._shared_tiles))
+        tile = F.when(wide, F.xxhash64("block", "part")).otherwise(shared_tile)
+        return stored.withColumn("part", F.explode("parts")).withColumn("tile", tile).drop("parts")
 
-        @F.arrow_udf("array<bigint>")
-        def trigram_codes(texts: pa.Array) -> pa.Array:
-            return _trigram_codes(texts.to_pylist(), shared.value)
 
-        # Keeps Catalyst from copying the call into the filters on its result.
-        return trigram_codes.asNondeterministic()
+def _tile_matches(rows: pa.Table, frequencies: pa.Table, threshold: float, best_only: bool) -> Iterator[pa.RecordBatch]:
+    """The matches between a tile's queries and its indexed names, which have a ``rank`` in the order of their ids."""
+    rows = rows.sort_by("rank").combine_chunks()
+    grams = _trigram_codes(rows["name"].to_pylist(), frequencies)
+    first_query = len(rows) - rows["rank"].null_count
+    asked, offered = _tile_tails(rows, grams, threshold, first_query)
+    # Trigrams are numbered as the queries have them. All others are 0, since no query can tell them apart.
+    sought = grams[first_query:].flatten()
+    trigrams = pc.index_in(grams.values, sought).fill_null(-1).to_numpy() + 1
+    held = np.sort((grams.value_parent_indices().to_numpy() << 32 | trigrams)[-len(sought) :])
+    members, firsts = _runs_of_equals(offered, trigrams)
+    run_lengths = np.diff(firsts, append=len(members))
+
+    def matches(query: np.ndarray, other: np.ndarray, similarity: np.ndarray) -> list[pa.RecordBatch]:
+        found = rows.select(["name", "block"]).take(query).append_column("id", rows["id"].take(other))
+        return found.append_column("similarity", pa.array(similarity)).to_batches()
+
+    for query, run, similarity in _similar(asked, members.take(firsts), trigrams, held, threshold):
+        if best_only:
+            other = members.owner[firsts[run]]
+            order = np.lexsort((other, -similarity, query))
+            best = order[np.diff(query[order], prepend=-1) != 0]
+            yield from matches(query[best], other[best], similarity[best])
+        else:
+            for pair, member in _ranges(firsts[run], run_lengths[run]):
+                yield from matches(query[pair], members.owner[member], similarity[pair])
+
+
+def _similar(
+    asked: np.recarray, offered: np.recarray, trigrams: np.ndarray, held: np.ndarray, threshold: float
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Query rows, the offered tails with which they reach the threshold, and the similarities.
+
+    ``offered`` is sorted by signature. ``held`` lists the queries' trigrams in order, with the row in the upper half.
+    """
+    low, high = (np.searchsorted(offered.signature, asked.signature, side) for side in ("left", "right"))
+    for ours, theirs in _ranges(low, high - low):
+        # Each bit in which the masks differ stands for at least one trigram that only one of the tails has.
+        unshared = np.bitwise_count(asked.bits[ours] ^ offered.bits[theirs])
+        length, other_length = asked.length[ours], offered.length[theirs]
+        at_most = np.minimum(np.minimum(length, other_length), (length + other_length - unshared) // 2)
+        hopeful = jaccard(at_most, asked.whole[ours], offered.whole[theirs]) >= threshold
+        query, other = asked.take(ours[hopeful]), offered.take(theirs[hopeful])
+
+        shared = np.ones(len(query))
+        for pair, position in _ranges(other.resume, other.length - 1):
+            sought = query.owner[pair] << 32 | trigrams[position]
+            shared += np.bincount(pair, held.take(np.searchsorted(held, sought), mode="clip") == sought, len(shared))
+        similarity = jaccard(shared, query.whole, other.whole)
+        found = (similarity >= threshold) & (query.head == other.head) & (query.block == other.block)
+        yield query.owner[found], theirs[hopeful][found], similarity[found]
+
+
+def _runs_of_equals(tails: np.recarray, trigrams: np.ndarray) -> tuple[np.recarray, np.ndarray]:
+    """The tails by signature, and where each run of equal ones begins. Within a run they keep their order."""
+    tails = tails.take(np.lexsort((tails.bits, tails.whole, tails.signature)))
+    outline = tails[["signature", "block", "head", "whole", "length", "bits"]]
+    alike = np.flatnonzero(outline[1:] == outline[:-1]) + 1
+    first = np.ones(len(tails), bool)
+    first[alike] = False
+    back = tails.resume[alike] - tails.resume[alike - 1]
+    for tail, position in _ranges(tails.resume[alike], tails.length[alike] - 1):
+        first[alike[tail[trigrams[position] != trigrams[position - back[tail]]]]] = True
+    return tails, np.flatnonzero(first)
+
 
-    unranked = ordered_by(pa.table({"code": [0], "count": [0]}))
-    counts = names.select(F.explode(unranked("name")).alias("code")).groupBy("code").count()
+def _tile_tails(rows: pa.Table, grams: pa.ListArray, threshold: float, first_query: int) -> tuple[np.recarray, ...]:
+    """The tails that fall in a tile: those of the queries, and the indexed ones with a signature that is asked for.
+
+    Each has the size of its ``whole`` name, and a mask of 64 ``bits`` of which each of its trigrams sets one.
+    """
+    width, part, in_part = rows["width"].to_numpy(), rows["part"].to_numpy(), []
+    for step in _tails(grams, threshold):
+        owner, signature, _, _ = step
+        in_part.append(step.compress(signature % width[owner] == part[owner], axis=1))
+    owner, signature, _, _ = found = np.concatenate(in_part, axis=1)
+    wanted = pc.is_in(signature, pa.array(signature[owner >= first_query])).to_numpy(zero_copy_only=False)
+    owner, signature, start, resume = found.compress(wanted, axis=1)
+
+    codes, offsets = grams.values.to_numpy(), grams.offsets.to_numpy()
+    block = rows["block_text"].combine_chunks().dictionary_encode().indices.to_numpy()[owner]
+    length, bits = offsets[owner + 1] - resume + 1, _bit(codes[start])
+    for tail, position in _ranges(resume, length - 1):
+        np.bitwise_or.at(bits, tail, _bit(codes[position]))
+    columns = [owner, signature ^ block, block, codes[start], resume, length, np.diff(offsets)[owner], bits]
+    tails = np.rec.fromarrays(columns, names="owner,signature,block,head,resume,length,whole,bits", aligned=True)
+    indexed = np.searchsorted(owner, first_query)
+    return tails[indexed:], tails[:indexed]
+
+
+def _tails(grams: pa.ListArray, threshold: float) -> Iterator[np.ndarray]:
+    """Each tail long enough to reach the threshold: its row, its signature, and where it starts and then resumes."""
+    codes, offsets = grams.values.to_numpy(), grams.offsets.to_numpy()
+    sizes = np.diff(offsets)
+    shortest = np.ceil(sizes * threshold).astype(np.int64)
+    shortest -= (shortest - 1) / sizes >= threshold
+    for owner, head in _ranges(offsets[:-1], sizes - shortest + 1):
+        size, end, common = sizes[owner], offsets[owner + 1], codes[head] < 0
+        # The choice of the head itself leaves the second trigram open, and matches on the head alone.
+        open_ended = ~common | (_LONG_NAME * threshold <= size)
+        choices = np.where(common & (size <= _LONG_NAME), end - head - shortest[owner] + 1, 0)
+        for tail, choice in _ranges(head + 1 - open_ended, choices + open_ended):
+            start = head[tail]
+            second = np.where((start < choice) & (choice < end[tail]), codes.take(choice, mode="clip"), 0)
+            yield np.stack([owner[tail], _hashed(_hashed(codes[start]) ^ second), start, np.maximum(choice, start + 1)])
+
+
+def _frequencies(names: DataFrame) -> pa.Table:
+    """The ``count`` of each of the commonest trigrams among ``names``, by ``code``."""
+    unranked = pa.table({"code": [0], "count": [0]})
+
+    @F.arrow_udf("array<bigint>")
+    def trigram_codes(texts: pa.Array) -> pa.Array:
+        return _trigram_codes(texts.to_pylist(), unranked)
+
+    # Keeps Catalyst from copying the call into the filters on its result.
+    codes = trigram_codes.asNondeterministic()("name")
+    counts = names.select(F.explode(codes).alias("code")).groupBy("code").count()
     commonest = counts.where(F.col("count") > 1).orderBy(F.desc("count")).limit(_RANKED_TRIGRAMS).toArrow()
-    return ordered_by(commonest.sort_by("code")) if commonest.num_rows else unranked
+    return commonest.sort_by("code") if commonest.num_rows else unranked
 
 
 def _trigram_codes(texts: list[str], frequencies: pa.Table) -> pa.Array:
@@ -125,12 +247,42 @@ def _trigram_codes(texts: list[str], frequencies: pa.Table) -> pa.Array:
     points = np.frombuffer("".join(f"  {text} " for text in texts).encode("utf-32-le"), np.uint32).astype(np.int64)
     owners = np.repeat(np.arange(len(texts)), [len(text) + 3 for text in texts])
     inside = owners[:-2] == owners[2:]
-    codes = ((points[:-2] << _CODE_POINT_BITS | points[1:-1]) << _CODE_POINT_BITS | points[2:])[inside]
-    owners = owners[2:][inside]
+    found = pa.array(((points[:-2] << _CODE_POINT_BITS | points[1:-1]) << _CODE_POINT_BITS | points[2:])[inside])
+    found = found.dictionary_encode()
+    codes = found.dictionary.to_numpy()
 
     known, counts = frequencies["code"].to_numpy(), frequencies["count"].to_numpy()
-    slots = np.searchsorted(known, codes).clip(max=len(known) - 1)
-    frequency = np.where(known[slots] == codes, counts[slots], 0)
-    codes = np.where(frequency > _COMMON_COUNT, ~codes, codes)[np.lexsort((codes, frequency, owners))]
-    first = (np.diff(codes, prepend=0) != 0) | (np.diff(owners, prepend=-1) != 0)
-    return pa.ListArray.from_arrays(np.searchsorted(owners[first], np.arange(len(texts) + 1)), codes[first])
+    by_code = np.argsort(codes)
+    slots = np.searchsorted(known, codes[by_code]).clip(max=len(known) - 1)
+    frequency = np.where(known[slots] == codes[by_code], counts[slots], 0)
+    order = by_code[np.argsort(frequency, kind="stable")]
+    ordered = np.where(np.sort(frequency) > _COMMON_COUNT, ~codes[order], codes[order])
+    places = _sorted_sets(owners[2:][inside], np.argsort(order)[found.indices.to_numpy()], len(texts))
+    return pa.ListArray.from_arrays(places.offsets, ordered[places.values.to_numpy()])
+
+
+def _sorted_sets(owners: np.ndarray, numbers: np.ndarray, count: int) -> pa.ListArray:
+    """The distinct 32-bit numbers of each of ``count`` owners, in order."""
+    pairs = np.sort(owners << 32 | numbers)
+    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+    return pa.ListArray.from_arrays(np.searchsorted(pairs, np.arange(count + 1) << 32), pairs & 0xFFFFFFFF)
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The members of many ranges of integers, a step at a time: which range each is in, and its value."""
+    ends = np.cumsum(lengths)
+    shifts, done = starts + lengths - ends, 0
+    cuts = np.unique(np.searchsorted(ends, np.arange(_STEP, lengths.sum(), _STEP)))
+    for step in np.split(np.arange(len(lengths)), cuts):
+        which = np.repeat(step, lengths[step])
+        yield which, np.arange(done, done + len(which)) + shifts[which]
+        done += len(which)
+
+
+def _bit(codes: np.ndarray) -> np.ndarray:
+    return np.uint64(1) << (_hashed(codes) & 63).astype(np.uint64)
+
+
+def _hashed(codes: np.ndarray) -> np.ndarray:
+    spread = (codes ^ codes >> 31) * 0x2545F4914F6CDD1D
+    return spread ^ spread >> 32

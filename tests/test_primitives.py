@@ -136,6 +136,8 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
         (0.5, {"_COMMON_COUNT": 10, "_LONG_NAME": 9}),
         (0.6, {}),
         (1.0, {"_COMMON_COUNT": 10}),
+        (0.5, {"_COMMON_COUNT": 10, "_NAMES_PER_PART": 20, "_STEP": 7}),
+        (0.3, {"_COMMON_COUNT": 10, "_LONG_NAME": 9, "_NAMES_PER_PART": 60, "_ROWS_PER_SLICE": 25}),
     ],
     ids=str,
 )
@@ -162,3 +164,28 @@ def test_name_index_misses_no_match(spark, monkeypatch, threshold, limits):
     best = [max(group, key=lambda match: match[3]) for _, group in itertools.groupby(matches, lambda match: match[:2])]
     assert values(index.all_matches(queries), "block", "name", "id", "similarity") == matches
     assert values(index.best_matches(queries), "block", "name", "id", "similarity") == best
+
+
+def test_name_index_stores_no_more_than_a_row_per_name(spark, monkeypatch):
+    sizes, store = [], similarity.materialized
+
+    def counted(rows):
+        stored = store(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(similarity, "materialized", counted)
+    names = spark.range(2000).selectExpr("'x' AS block", "left(md5(string(id)), 12) AS name", "id")
+    found = similarity.NameIndex(names, 0.5).best_matches(names.drop("id"))
+    assert values(found, "name", "id") == values(names, "name", "id")
+    assert max(sizes) <= 2000
+
+
+def test_name_index_keeps_blocks_apart_that_share_a_tile(spark):
+    names = spark.range(599, -1, -1).selectExpr("array(string(id % 300)) AS block", "'青空物流' AS name", "id")
+    queries = spark.range(150, 450).selectExpr("array(string(id)) AS block", "'青空物流' AS name")
+    index = similarity.NameIndex(names, 0.5)
+    assert values(index.best_matches(queries), "id") == list(range(150, 300))
+    assert values(index.all_matches(queries), "id") == [*range(150, 300), *range(450, 600)]
+    assert index.best_matches(queries.limit(0)).isEmpty()
+    assert similarity.NameIndex(names.limit(0), 0.5).all_matches(queries).isEmpty()
